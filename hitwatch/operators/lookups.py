@@ -1,0 +1,53 @@
+"""Join per-key figures back onto rows when one key may hold a large share of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_SETTING = "spark.hitwatch.broadcastBytes"
+BROADCAST_BYTES = 16 * 2**20
+
+ROWS_PER_SALT_SETTING = "spark.hitwatch.rowsPerSalt"
+ROWS_PER_SALT = 1_000_000
+
+# A key outside the this-many heaviest holds less than one such share of the rows.
+MAX_SALTED_KEYS = 10_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    size_bytes: int,
+    weight: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join of ``rows`` with ``lookup``, which has one row per ``key``.
+
+    ``size_bytes`` is the measured size of the table that ``lookup`` is read from. A small lookup
+    is broadcast, so the rows do not move. Beyond that size the join shuffles, and each key whose
+    ``weight`` (a lookup column that counts its rows) is too much for one task is spread over many.
+    Rows with a null key match nothing and are spread too.
+    """
+    settings = rows.sparkSession.conf
+    if size_bytes <= int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    hot = F.broadcast(
+        lookup.where(F.col(weight) > rows_per_salt)
+        .orderBy(F.desc(weight), key)
+        .limit(MAX_SALTED_KEYS)
+        .select(key, F.ceil(F.col(weight) / rows_per_salt).cast("int").alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    # The partition number separates even identical rows and is the same when a task is retried.
+    origin = F.spark_partition_id()
+    one_salt = F.when(F.col(key).isNull(), origin).otherwise(origin % salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
+    return joined.drop("_salt")
