@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
+FINGERPRINT = ("fingerprint_1", "fingerprint_2")
+
 
 def fingerprint(fields: Iterable[StructField]) -> list[Column]:
     """Two 64-bit hash columns that are equal for rows equal in ``fields``, null equal to null.
@@ -22,6 +24,6 @@ def fingerprint(fields: Iterable[StructField]) -> list[Column]:
         value = name if isinstance(field.dataType, AtomicType) else f"to_json({name})"
         parts += [value, f"isnull({name})"]
     return [
-        F.expr(f"xxhash64({half}, {', '.join(parts)})").alias(f"_fingerprint_{half}")
-        for half in (1, 2)
+        F.expr(f"xxhash64({seed}, {', '.join(parts)})").alias(name)
+        for seed, name in enumerate(FINGERPRINT)
     ]

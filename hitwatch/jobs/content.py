@@ -18,7 +18,7 @@ def find_missing_node_ids(spark: SparkSession, events_path: str, output_dir: str
     if "node_id" in files.absent:
         raise ValueError(f"the events at {events_path} have no node_id column")
     checked = [name for name in content.CONTENT_COLUMNS if name not in files.absent]
-    problems = content.problem_rows(files.events)
+    problems = stage(content.problem_rows(files.events)).rows
     reports = {"top_urls": content.top_urls(problems)}
     if checked:
         reports["filled_columns"] = content.reasons(problems, checked)

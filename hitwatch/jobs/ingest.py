@@ -17,7 +17,7 @@ from hitwatch.sources.events import DAILY_FILES, load_events
 from hitwatch.sources.exports import read_parquet, write_parquet
 from hitwatch.sources.layouts import conform, describe_layout
 from hitwatch.sources.schemas import EVENT, SESSION, VISITOR
-from hitwatch.sources.tables import AppendTable, clustered
+from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import stage
 
 
@@ -151,15 +151,13 @@ def merge_into_store(rows: DataFrame, store_dir: str) -> JobRun:
     """
     spark = rows.sparkSession
     dated = rows.select(*EVENT.names, F.to_date("ts").alias("date"))
-    new = dated.distinct()
-    before = dated.limit(0)
+    before = touched = dated.limit(0)
     if filesystem.exists(spark, store_dir):
         before = read_parquet(spark, store_dir, dated.schema)
         dates = [row.date for row in dated.select("date").distinct().collect()]
         touched = before.where(F.col("date").isin(dates) | F.col("date").isNull())
-        same_event = [new[name].eqNullSafe(touched[name]) for name in EVENT.names]
-        new = new.join(touched, same_event, "left_anti")
-    clustered(new, ["date"]).write.mode("append").partitionBy("date").parquet(store_dir)
+    new = cleaning.unseen_events(dated, touched).withColumn("date", F.to_date("ts"))
+    new.write.mode("append").partitionBy("date").parquet(store_dir)
 
     # A DataFrame keeps the file list that it was made with, so `before` is still the old store.
     after = read_parquet(spark, store_dir, dated.schema)

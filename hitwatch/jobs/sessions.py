@@ -1,12 +1,16 @@
 """Checks within sessions: page numbering and devices."""
 
-from pyspark.sql import SparkSession
+from functools import partial
 
+from pyspark.sql import Observation, SparkSession
+
+from hitwatch.concurrency import run_together
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import devices, page_order
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import read_parquet, write_parquet
 from hitwatch.sources.schemas import SESSION, VISITOR
+from hitwatch.sources.tables import small_table
 from hitwatch.sources.workspace import stage
 
 
@@ -19,17 +23,30 @@ def check_page_order(
 ) -> JobRun:
     """Remove copies and tagged bots, then store the resets and skips of each session's numbering."""
     files = load_events(spark, events_path)
-    pages = stage(page_order.page_events(files.events, visitor_column, session_column)).rows
-    anomalies = page_order.anomalies(pages)
-    path = write_parquet(anomalies, f"{output_dir}/page_order_anomalies_{run_stamp()}")
-    found = read_parquet(spark, path, anomalies.schema)
-    return finish(
-        found,
-        reports={
-            "row_counts": page_order.cleaning_counts(pages),
-            "shares": page_order.shares(pages, found),
+    pages = page_order.page_events(files.events, visitor_column, session_column)
+    ordered = Observation()
+    steps = page_order.steps_by_time(pages).observe(ordered, *page_order.step_counts())
+    anomalies = page_order.anomalies(steps)
+    done = run_together(
+        spark,
+        {
+            "path": partial(write_parquet, anomalies, f"{output_dir}/page_order_{run_stamp()}"),
+            "left_out": page_order.left_out_counts(pages).first,
+            "rows_read": files.events.count,
         },
-        written={"anomalies": path},
+    )
+    figures = ordered.get | done["left_out"].asDict() | {"rows_read": done["rows_read"]}
+    counts = small_table(spark, [figures], ", ".join(f"{name} bigint" for name in figures))
+    row_counts = counts.selectExpr(
+        "rows_read",
+        "ordered + unordered + bots AS without_copies",
+        "ordered + unordered AS without_bots",
+        "unordered AS dropped_for_nulls",
+    )
+    return finish(
+        read_parquet(spark, done["path"], anomalies.schema),
+        reports={"row_counts": row_counts, "shares": page_order.shares(counts)},
+        written={"anomalies": done["path"]},
         notes=files.warnings,
     )
 

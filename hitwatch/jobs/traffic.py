@@ -85,21 +85,24 @@ def _inspect(
     strict: bool,
 ) -> JobRun:
     files = load_events(spark, events_path)
-    events = files.events.where(in_period)
-    tallies = stage(traffic.hourly_tallies(events), rows=F.count("*"))
-    if strict and not tallies.metrics["rows"]:
+    period = files.events.where(in_period).select("ts", "ip", "ua_is_bot", "ua_header")
+    events = stage(period, rows=F.count("*"))
+    if strict and not events.metrics["rows"]:
         raise ValueError(f"there are no rows in period {label}")
-    per_address = traffic.sum_per_address(tallies.rows)
+    per_address = traffic.address_tallies(events.rows)
     hitters = stage(traffic.heavy_hitters(per_address, threshold), rows=F.count("*"))
-    rows = traffic.hitter_rows(events, hitters)
+    rows = traffic.hitter_rows(events.rows, hitters)
     export = partial(write_csv, rows, f"{output_dir}/heavy_rows_{label}_{run_stamp()}")
     run = finish(
         rows,
-        reports=reports(tallies.rows) | {"heavy_hitters": traffic.summarise_hitters(hitters.rows)},
+        reports={
+            **reports(traffic.hourly_tallies(events.rows)),
+            "heavy_hitters": traffic.summarise_hitters(hitters.rows),
+        },
         writes={"heavy_rows": export} if hitters.metrics["rows"] else {},
         notes=files.warnings,
     )
-    if not tallies.metrics["rows"]:
+    if not events.metrics["rows"]:
         run.note(f"there are no rows in period {label}")
     elif not hitters.metrics["rows"]:
         run.note(f"no address is heavy in period {label}")

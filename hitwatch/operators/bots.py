@@ -24,7 +24,7 @@ from hitwatch.functions.bots import (
     is_tagged,
 )
 from hitwatch.functions.clock import MINUTE, SECOND, bin_start, floor_to, from_micros, to_micros
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join, merge_hot_copies
 from hitwatch.operators.ranking import top
 from hitwatch.operators.series import TOP_PEAKS, is_page_view
 from hitwatch.sources.workspace import Staged, stage
@@ -231,18 +231,18 @@ def burst_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
     width = max(15 * MINUTE, span)
     home, reach = floor_to(F.col("at"), width), floor_to(F.col("at") + span, width)
     in_block = Window.partitionBy("ip", "block").orderBy("at")
-    so_far = F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, -span))
+    so_far = F.sum("copies").over(in_block.rangeBetween(Window.unboundedPreceding, 0))
+    too_old = F.sum("copies").over(in_block.rangeBetween(Window.unboundedPreceding, -span))
     highest_first = F.struct((-F.col("load")).alias("negated_load"), "at")
+    moments = with_address(events).where(F.col("ts").isNotNull()).select("ip", "ts")
     return (
-        with_address(events)
-        .where(F.col("ts").isNotNull())
-        .select("ip", to_micros("ts").alias("at"))
+        merge_hot_copies(moments, ["ts"])
+        .select("ip", to_micros("ts").alias("at"), "copies")
         .withColumn("block", F.explode(F.sequence(home, reach, F.lit(width).cast("bigint"))))
-        .withColumn("load", so_far - too_old)
+        .withColumn("load", so_far - F.coalesce(too_old, F.lit(0)))
         .where(F.col("block") == home)
         .groupBy("ip")
-        .agg(F.count("*").alias("requests"), F.min(highest_first).alias("peak"))
+        .agg(F.sum("copies").alias("requests"), F.min(highest_first).alias("peak"))
         .select(
             "ip",
             "requests",

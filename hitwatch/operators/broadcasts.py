@@ -12,6 +12,7 @@ from hitwatch.operators.ranking import top
 from hitwatch.operators.series import is_page_view, page_view_series
 from hitwatch.operators.spans import LONGEST_SPAN, join_spans
 from hitwatch.sources.schemas import SESSION
+from hitwatch.sources.workspace import stage
 
 # The schedule's catch-all programme type ("other"), which is never rated as popular.
 UNRATED_TYPES = ("Прочее",)
@@ -119,6 +120,7 @@ def drops_with_endings(
 
 def type_lift(minutes: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per programme type, mean requests in the minutes it is on air against all other minutes."""
+    minutes = stage(minutes).rows
     on = (
         join_spans(minutes, on_air(schedule))
         .select("event_type", "ts", "requests")
@@ -151,15 +153,15 @@ def audience(events: DataFrame, schedule: DataFrame) -> DataFrame:
     slot lies before that broadcast's start, so counts per pair of slots add up to distinct counts.
     """
     views = events.where(is_page_view() & F.col("ts").isNotNull()).select(
-        to_micros("ts").alias("at"), is_tagged().alias("tagged"), "ip", SESSION
+        to_micros("ts").alias("at"), is_tagged().alias("tagged"), "ip", F.col(SESSION).alias("id")
     )
     shows = on_air(schedule).select("line_no", "span_start", "span_end")
     slot_pairs = (
         _with_slot(views, shows)
-        .unpivot(["slot", "tagged"], ["ip", SESSION], "kind", "value")
-        .groupBy("kind", "value", "slot")
+        .unpivot(["slot", "tagged"], ["ip", "id"], "kind", "value")
+        .groupBy("value", "kind", "slot")
         .agg(F.count("*").alias("views"), F.count_if("tagged").alias("bot_views"))
-        .withColumn("last", F.lag("slot").over(Window.partitionBy("kind", "value").orderBy("slot")))
+        .withColumn("last", F.lag("slot").over(Window.partitionBy("value", "kind").orderBy("slot")))
         .groupBy("kind", "slot", "last")
         .agg(
             F.sum("views").alias("views"),

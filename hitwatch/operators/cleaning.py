@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_confirmed_bot
-from hitwatch.functions.identity import fingerprint
+from hitwatch.functions.identity import FINGERPRINT, fingerprint
 from hitwatch.functions.parsing import file_date
 from hitwatch.operators.series import is_page_view
-from hitwatch.sources.schemas import ARRIVAL_COLUMNS, SESSION
+from hitwatch.operators.skew import merge_hot_copies
+from hitwatch.sources.schemas import ARRIVAL_COLUMNS, EVENT, SESSION
 
 
 def event_fingerprint(rows: DataFrame) -> list[Column]:
@@ -24,6 +25,27 @@ def distinct_events(rows: DataFrame) -> DataFrame:
     return rows.drop(*ARRIVAL_COLUMNS).distinct()
 
 
+def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each offered event that is not among the stored ones.
+
+    Copies have the same time, so one shuffle by ranges of time brings them together. It also leaves
+    each task with a short stretch of time, from which a write by date makes few files.
+    """
+    old = stored.select(*EVENT.names, F.lit(True).alias("is_stored"))
+    new = offered.select(*EVENT.names, F.lit(False).alias("is_stored"))
+    return (
+        merge_hot_copies(new, ["ts"])
+        .drop("copies")
+        .union(old)
+        .withColumn("spread", F.hash(*EVENT.names))
+        .repartitionByRange("ts", "spread")
+        .groupBy(*EVENT.names, "spread")
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where(~F.col("is_stored"))
+        .select(*EVENT.names)
+    )
+
+
 def without_bots(rows: DataFrame) -> DataFrame:
     """Leave out the rows whose bot tag is exactly 1."""
     return rows.where(~is_confirmed_bot())
@@ -41,32 +63,34 @@ def file_inventory(rows: DataFrame) -> DataFrame:
 
 def audit_files(rows: DataFrame) -> DataFrame:
     """Per daily file: copies, events seen in an earlier file, late rows and missing keys."""
-    counted = {
-        "late_rows": F.to_date("ts") < file_date(F.col("file_name")),
-        "null_ts": F.col("ts").isNull(),
-        "null_ip": F.col("ip").isNull(),
-        "null_session": F.col(SESSION).isNull(),
-    }
     marked = rows.select(
         *event_fingerprint(rows),
         "file_name",
+        F.to_date("ts").alias("date"),
         is_confirmed_bot().alias("is_bot"),
-        *(condition.alias(name) for name, condition in counted.items()),
+        F.col("ip").isNull().alias("no_ip"),
+        F.col(SESSION).isNull().alias("no_session"),
     )
-    first_file = F.min("file_name").over(Window.partitionBy(*marked.columns[:2]))
+    seen_before = F.min("file_name").over(Window.partitionBy(*FINGERPRINT)) < F.col("file_name")
+
+    def total(count: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
     return (
         marked.groupBy(*marked.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("first_file", first_file)
+        .withColumn("seen_before", seen_before)
+        .groupBy(*marked.drop(*FINGERPRINT).columns, "seen_before")
+        .agg(F.sum("copies").alias("records"), F.count("*").alias("events"))
         .groupBy("file_name")
         .agg(
-            F.sum("copies").alias("records"),
-            F.count("*").alias("distinct_events"),
-            F.count_if(~F.col("is_bot")).alias("clean_events"),
-            F.count_if(F.col("first_file") < F.col("file_name")).alias("seen_before"),
-            *(
-                F.sum(F.when(F.col(name), F.col("copies")).otherwise(0)).alias(name)
-                for name in counted
-            ),
+            F.sum("records").alias("records"),
+            F.sum("events").alias("distinct_events"),
+            total("events", ~F.col("is_bot")).alias("clean_events"),
+            total("events", F.col("seen_before")).alias("seen_before"),
+            total("records", F.col("date") < file_date(F.col("file_name"))).alias("late_rows"),
+            total("records", F.col("date").isNull()).alias("null_ts"),
+            total("records", F.col("no_ip")).alias("null_ip"),
+            total("records", F.col("no_session")).alias("null_session"),
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join
 from hitwatch.operators.ranking import top
 from hitwatch.sources.workspace import Staged
 

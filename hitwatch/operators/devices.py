@@ -12,7 +12,7 @@ from hitwatch.functions.devices import (
     flags_set,
     uses_device,
 )
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources.schemas import SESSION
 from hitwatch.sources.workspace import stage
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join, shuffle_partitions
 from hitwatch.session import ship_with_tasks
 from hitwatch.sources.workspace import Staged, stage
 
@@ -109,10 +109,8 @@ def _split_by_size(
     by_start = nodes.rows.withColumnRenamed("node", "a")
     arcs = lookup_join(_both_ways(edges), by_start, "a", size_bytes=nodes.size_bytes, weight="degree")
     arcs = lookup_join(arcs, sizes.rows, "component", size_bytes=sizes.size_bytes, weight="edge_ends")
-    tasks = max(
-        math.ceil((sizes.metrics["small_ends"] or 0) / edges_per_task),
-        int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
+    full_tasks = math.ceil((sizes.metrics["small_ends"] or 0) / edges_per_task)
+    tasks = max(full_tasks, shuffle_partitions(edges))
     return (
         arcs.where(is_small).repartition(tasks, "component").select("a", "b", "seed"),
         arcs.where(~is_small & (F.col("a") < F.col("b"))).select("a", "b"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_tagged
 from hitwatch.operators.graph import EDGES_PER_TASK, connected_components, nearest_seeds
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources.schemas import VISITOR
 from hitwatch.sources.workspace import stage
 

@@ -3,8 +3,8 @@
 A step from one row to the next is a ``reset`` if the number falls and a ``skip`` if it rises by
 more than 1. Rows with bot tag 1 are left out, and copies of an event count once.
 
-One session can hold a large share of all rows, so sessions are worked on in pieces
-(see :func:`hitwatch.operators.sequences.with_predecessor`).
+The functions work on *pages*, the narrow form of events that :func:`page_events` gives. A session
+that holds a large share of all rows is found first and worked on in pieces.
 """
 
 from collections.abc import Sequence
@@ -13,113 +13,118 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_confirmed_bot
-from hitwatch.functions.clock import bin_start
-from hitwatch.operators.cleaning import event_fingerprint, without_bots
-from hitwatch.operators.sequences import with_predecessor, with_quantile_block
+from hitwatch.functions.identity import FINGERPRINT
+from hitwatch.operators.cleaning import event_fingerprint
+from hitwatch.operators.sequences import number_sequences, quantile_blocks, time_blocks
+from hitwatch.operators.skew import hot_keys
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 
 SESSION_KEYS = ("user_id", "session_id")
-ANOMALY_COLUMNS = (
-    *SESSION_KEYS, "event_index", PAGE_NUMBER, "previous_number", "delta", "anomaly_type"
-)
+TIME_ORDER = ("ts", PAGE_NUMBER)
+STEP_COLUMNS = ("event_index", PAGE_NUMBER, "previous_number", "delta", "anomaly_type")
 
-# The most of one session that a single task sorts.
-PIECE = "15 minutes"
-
-
-def session_columns(visitor: str = VISITOR, session: str = SESSION) -> list[Column]:
-    """The columns that place an event in its session's page sequence."""
-    keys = F.col(visitor).alias("user_id"), F.col(session).alias("session_id")
-    return [*keys, F.col("ts"), F.col(PAGE_NUMBER)]
-
-
-def can_be_ordered(by: str = "ts") -> Column:
-    """The row has a visitor, a session, a page number and a value to order it ``by``."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*SESSION_KEYS, PAGE_NUMBER, by)))
+# The most of a very long session that a single task sorts.
+PIECE = "1 minute"
 
 
 def page_events(
     events: DataFrame, visitor: str = VISITOR, session: str = SESSION, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One narrow row per distinct event, with ``is_bot`` and its number of ``copies``."""
-    narrow = [*session_columns(visitor, session), *keep, is_confirmed_bot().alias("is_bot")]
-    counted = events.groupBy(*narrow, *event_fingerprint(events)).agg(F.count("*").alias("copies"))
-    return counted.select(*counted.columns[: len(narrow)], "copies")
+    """Each row's place in its session, ``is_bot``, its fingerprint and the ``keep`` columns."""
+    return events.select(
+        F.col(visitor).alias("user_id"),
+        F.col(session).alias("session_id"),
+        *TIME_ORDER,
+        is_confirmed_bot().alias("is_bot"),
+        *event_fingerprint(events),
+        *keep,
+    )
 
 
-def judge_steps(steps: DataFrame) -> DataFrame:
-    """Add ``delta`` and ``anomaly_type`` (null if in order) to rows with ``previous_number``."""
-    number, previous = F.col(PAGE_NUMBER), F.col("previous_number")
-    kind = F.when(number < previous, "reset").when(number > F.try_add(previous, F.lit(1)), "skip")
-    return steps.withColumns({"delta": F.try_subtract(number, previous), "anomaly_type": kind})
+def takes_part(order_by: str = "ts") -> Column:
+    """The page is no bot's and has a visitor, a session, a number and a value to order it by."""
+    filled = (f"{name} IS NOT NULL" for name in (*SESSION_KEYS, PAGE_NUMBER, order_by))
+    return F.expr(" AND ".join(["NOT is_bot", *filled]))
 
 
-def _judged(sequenced: DataFrame) -> DataFrame:
-    named = sequenced.withColumnRenamed("position", "event_index")
-    return judge_steps(named.withColumn("previous_number", F.col("previous")[PAGE_NUMBER]))
+def _judged(numbered: DataFrame) -> DataFrame:
+    number, previous = F.col(PAGE_NUMBER), F.col("previous_number")
+    kind = F.when(number < previous, "reset").when(number > F.try_add(previous, F.lit(1)), "skip")
+    return numbered.withColumnsRenamed(
+        {"position": "event_index", f"previous_{PAGE_NUMBER}": "previous_number"}
+    ).withColumns({"delta": F.try_subtract(number, previous), "anomaly_type": kind})
 
 
 def steps_by_time(
-    pages: DataFrame, ties: Sequence[str] = (), resume: DataFrame | None = None
+    pages: DataFrame, ties: Sequence[str] = FINGERPRINT, resume: DataFrame | None = None
 ) -> DataFrame:
-    """Order each session's rows by time, number and ``ties``, and judge every step.
+    """Order each session's pages by time, number and ``ties``, and judge every step.
 
-    ``resume`` tells where sessions stood after earlier rows, if there were any.
+    Pages that are equal in all of these count once. ``anomaly_type`` is null for a step that is in
+    order. ``resume`` tells where the sessions stood after earlier pages, if there were any.
     """
-    sequenced = with_predecessor(
-        pages.where(can_be_ordered()),
+    pages = pages.where(takes_part()).select(*SESSION_KEYS, *TIME_ORDER, *ties)
+    numbered = number_sequences(
+        pages,
         keys=SESSION_KEYS,
-        order=["ts", PAGE_NUMBER, *ties],
-        block=bin_start("ts", PIECE),
+        order=[*TIME_ORDER, *ties],
+        is_long=hot_keys(pages, SESSION_KEYS),
+        blocks=time_blocks("ts", PIECE),
+        carry=[PAGE_NUMBER],
         resume=resume,
     )
-    return _judged(sequenced)
+    return _judged(numbered)
 
 
-def only_anomalies(steps: DataFrame) -> DataFrame:
+def anomalies(steps: DataFrame, *also: Column | str) -> DataFrame:
     """The resets and skips among judged steps."""
-    return steps.where(F.col("anomaly_type").isNotNull())
-
+    return steps.where(F.col("anomaly_type").isNotNull()).select(*SESSION_KEYS, *STEP_COLUMNS, *also)
 
-def anomalies(pages: DataFrame) -> DataFrame:
-    """The resets and skips in :func:`page_events`, each with its position in the session."""
-    return only_anomalies(steps_by_time(pages.where(~F.col("is_bot")))).select(*ANOMALY_COLUMNS)
 
-
-def breaks(events: DataFrame) -> DataFrame:
-    """The resets and skips without their positions, which is cheaper than :func:`anomalies`.
+def breaks_per_session(events: DataFrame) -> DataFrame:
+    """The number of resets and skips, ``order_breaks``, of each session that has any.
 
     Rows with the same time and number step by 0, so it does not matter whether they are copies.
     The wide columns are therefore not even read.
     """
-    moments = without_bots(events).select(*session_columns()).distinct()
-    return only_anomalies(steps_by_time(moments)).select(*SESSION_KEYS, "anomaly_type")
-
-
-def cleaning_counts(pages: DataFrame) -> DataFrame:
-    """How many rows are left after each cleaning step that :func:`page_events` prepares."""
-    is_human = ~F.col("is_bot")
-    return pages.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
-        F.count("*").alias("without_copies"),
-        F.count_if(is_human).alias("without_bots"),
-        F.count_if(is_human & ~can_be_ordered()).alias("dropped_for_nulls"),
-    )
+    found = anomalies(steps_by_time(page_events(events), ties=()))
+    return found.groupBy("session_id").agg(F.count("*").alias("order_breaks"))
 
 
-def shares(pages: DataFrame, found: DataFrame) -> DataFrame:
-    """Resets, skips and normal records as counts and percentages, always three rows."""
+def step_counts() -> list[Column]:
+    """Aggregates of judged steps: all ``ordered`` events, ``resets`` and ``skips``."""
     kind = F.col("anomaly_type")
-    records = pages.where(~F.col("is_bot")).select(F.lit("record").alias("anomaly_type"))
-    totals = records.union(found.select(kind)).agg(
-        F.count_if(kind == "reset").alias("reset"),
-        F.count_if(kind == "skip").alias("skip"),
-        F.count_if(kind != "record").alias("anomalous"),
-        F.count_if(kind == "record").alias("total"),
-    )
-    per_kind = totals.withColumn("normal", F.col("total") - F.col("anomalous")).unpivot(
-        ["total", "anomalous"], ["reset", "skip", "normal"], "kind", "records"
+    return [
+        F.count("*").alias("ordered"),
+        F.count_if(kind == "reset").alias("resets"),
+        F.count_if(kind == "skip").alias("skips"),
+    ]
+
+
+def left_out_counts(pages: DataFrame) -> DataFrame:
+    """One row: the distinct events that take no part, as ``bots`` or as ``unordered`` for a null."""
+    events = pages.where(~takes_part()).select("is_bot", *FINGERPRINT).distinct()
+    return events.agg(
+        F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("unordered")
     )
+
+
+def all_counts(pages: DataFrame) -> DataFrame:
+    """One row with both :func:`step_counts` and :func:`left_out_counts`."""
+    counts = steps_by_time(pages).agg(*step_counts())
+    both = counts.unionByName(left_out_counts(pages), allowMissingColumns=True)
+    return both.agg(*(F.sum(name).alias(name) for name in both.columns))
+
+
+def shares(counts: DataFrame) -> DataFrame:
+    """Turn :func:`all_counts` into three rows: resets, skips and normal records, in percent too."""
+    per_kind = counts.selectExpr(
+        "resets AS reset",
+        "skips AS skip",
+        "resets + skips AS anomalous",
+        "ordered + unordered AS total",
+        "total - anomalous AS normal",
+    ).unpivot(["total", "anomalous"], ["reset", "skip", "normal"], "kind", "records")
     hundredfold = 100.0 * F.col("records")
     of_anomalies = F.when(F.col("kind") != "normal", F.try_divide(hundredfold, "anomalous"))
     return per_kind.select(
@@ -132,18 +137,13 @@ def shares(pages: DataFrame, found: DataFrame) -> DataFrame:
 
 def faults_by_agent(events: DataFrame) -> DataFrame:
     """Steps, resets and skips per user agent; a step belongs to the row that it leads to."""
-    pages = page_events(without_bots(events), keep=["ua_header"])
-    kind = F.col("anomaly_type")
     return (
-        steps_by_time(pages, ties=["ua_header"])
-        .where(F.col("previous_number").isNotNull())
+        steps_by_time(page_events(events, keep=["ua_header"]), ties=["ua_header", *FINGERPRINT])
+        .where(F.col("event_index") > 0)
         .groupBy("ua_header")
-        .agg(
-            F.count("*").alias("transitions"),
-            F.count_if(kind == "reset").alias("resets"),
-            F.count_if(kind == "skip").alias("skips"),
-            (F.count(kind) / F.count("*")).alias("fault_rate"),
-        )
+        .agg(*step_counts())
+        .withColumnRenamed("ordered", "transitions")
+        .withColumn("fault_rate", F.expr("(resets + skips) / transitions"))
     )
 
 
@@ -153,23 +153,18 @@ def anomalies_by_arrival(deliveries: DataFrame) -> DataFrame:
     ``out_of_order`` marks those whose row is older than the one delivered before it: a fault of
     the transport rather than of the tracker's numbering.
     """
-    narrow = deliveries.select(
-        "delivery_id", "ua_is_bot", *session_columns(), *event_fingerprint(deliveries)
+    pages = page_events(deliveries, keep=["delivery_id"]).where(takes_part("delivery_id"))
+    first_deliveries = pages.groupBy(*SESSION_KEYS, *TIME_ORDER, *FINGERPRINT).agg(
+        F.min("delivery_id").alias("delivery_id")
     )
-    first_deliveries = (
-        without_bots(with_quantile_block(narrow, "delivery_id"))
-        .where(can_be_ordered(by="delivery_id"))
-        .groupBy(*narrow.columns[2:])
-        .agg(F.min("delivery_id").alias("delivery_id"), F.min("block").cast("int").alias("block"))
-    )
-    sequenced = with_predecessor(
-        first_deliveries,
+    numbered = number_sequences(
+        first_deliveries.drop(*FINGERPRINT),
         keys=SESSION_KEYS,
         order=["delivery_id"],
-        block=F.col("block"),
-        carry=[PAGE_NUMBER, "ts"],
-    )
-    out_of_order = F.coalesce(F.col("ts") < F.col("previous.ts"), F.lit(False))
-    return only_anomalies(_judged(sequenced)).select(
-        "delivery_id", *ANOMALY_COLUMNS, out_of_order.alias("out_of_order")
+        is_long=hot_keys(pages, SESSION_KEYS),
+        blocks=quantile_blocks("delivery_id"),
+        carry=TIME_ORDER,
     )
+    out_of_order = F.coalesce(F.col("ts") < F.col("previous_ts"), F.lit(False))
+    found = anomalies(_judged(numbered), out_of_order.alias("out_of_order"), "delivery_id")
+    return found.select("delivery_id", *found.columns[:-1])

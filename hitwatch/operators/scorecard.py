@@ -33,5 +33,5 @@ def session_scorecard(events: DataFrame, threshold: int = REQUEST_THRESHOLD) ->
             F.count_if("lacks_node_id").alias("missing_nodes"),
         )
     )
-    breaks = page_order.breaks(events).groupBy("session_id").agg(F.count("*").alias("order_breaks"))
+    breaks = page_order.breaks_per_session(events)
     return sessions.join(breaks, "session_id", "left").fillna(0, "order_breaks")

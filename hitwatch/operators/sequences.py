@@ -1,71 +1,130 @@
-"""``row_number`` and ``lag`` for sequences that are too long for one task."""
+"""``row_number`` and ``lag`` for sequences of which some are too long for one task.
 
-from collections.abc import Sequence
+Both functions add ``position`` (from 0) within ``keys`` by ``order``, and the ``carry`` columns of
+the row before as ``previous_<name>``. Keys must not be null. Earlier rows that these ones continue
+can be passed as ``resume``, in the form of their :func:`sequence_ends`.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitwatch.functions.clock import bin_start
+from hitwatch.operators.skew import shuffle_partitions
 
-def sequence_ends(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each sequence's ``length`` and, as ``last``, the ``order`` columns of its last row."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("length"), F.max(F.struct(*order)).alias("last")
-    )
+BLOCK = "_block"
+
+# Adds a non-null column BLOCK that cuts sequences into pieces and never falls as their order rises.
+Blocks = Callable[[DataFrame], DataFrame]
+
+
+def time_blocks(column: str, width: str) -> Blocks:
+    """Pieces of a fixed length of time."""
+    return lambda rows: rows.withColumn(BLOCK, bin_start(column, width))
+
+
+def quantile_blocks(column: str) -> Blocks:
+    """Pieces of about equally many rows, two per shuffle partition, for a number without a unit."""
+
+    def add_block(rows: DataFrame) -> DataFrame:
+        count = 2 * shuffle_partitions(rows)
+        borders = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
+        splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
+        numbered = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
+        return numbered.withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
+    return add_block
 
-def with_predecessor(
+
+def sequence_ends(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """Each sequence's ``length`` and, as ``last``, the ``carry`` columns of its last row."""
+    last = F.max_by(F.struct(*carry), F.struct(*order))
+    return rows.groupBy(*keys).agg(F.count("*").alias("length"), last.alias("last"))
+
+
+def number_in_pieces(
     rows: DataFrame,
     *,
-    keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
+    keys: Sequence[str] = (),
     carry: Sequence[str] = (),
     resume: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``position`` (from 0) within ``keys`` by ``order``, and the row before as ``previous``.
-
-    ``previous`` holds that row's ``order`` and ``carry`` columns and is null on a first row.
-    ``block`` cuts each sequence into pieces and must never fall as ``order`` rises; neither it nor
-    a key may be null. The pieces are numbered in parallel. Only one row per piece, its length and
-    its last values, is then gathered per key to join the pieces up.
+    """Number long sequences whose rows differ in ``order``.
 
-    ``resume`` holds the :func:`sequence_ends` of earlier rows that these ones continue.
+    The pieces are numbered in parallel. Only one row per piece, its length and its last values, is
+    then gathered per key to join the pieces up.
     """
-    piece = [*keys, "_block"]
-    in_piece = Window.partitionBy(*piece).orderBy(*order)
-    values = F.struct(*order, *carry)
-    pieces = rows.withColumn("_block", block).repartition(*piece)
-
-    ends = sequence_ends(pieces, piece, [*order, *carry])
+    piece = [*keys, BLOCK]
+    pieces = blocks(rows).repartition(*piece)
+    ends = sequence_ends(pieces, piece, order, carry)
     if resume is not None:
         ends = ends.unionByName(resume, allowMissingColumns=True)
-    before = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_block"))
-    handovers = ends.select(
+    along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(BLOCK))
+    before = ends.select(
         *piece,
-        (F.sum("length").over(before) - F.col("length")).alias("_offset"),
-        F.lag("last").over(before).alias("_handed_over"),
-    ).where(F.col("_offset") > 0)
-    return (
-        pieces.withColumns(
-            {"_rank": F.row_number().over(in_piece), "_lagged": F.lag(values).over(in_piece)}
-        )
-        .join(handovers, piece, "left")
-        .select(
-            *(F.col(f"`{name}`") for name in rows.columns),
-            (F.coalesce("_offset", F.lit(0)) + F.col("_rank") - 1).alias("position"),
-            F.coalesce("_lagged", "_handed_over").alias("previous"),
-        )
+        (F.sum("length").over(along) - F.col("length")).alias("length"),
+        F.lag("last").over(along).alias("last"),
     )
+    return _number(pieces, piece, order, carry, before.where("length > 0")).drop(BLOCK)
 
 
-def with_quantile_block(rows: DataFrame, column: str, name: str = "block") -> DataFrame:
-    """Number ranges of a non-null numeric ``column`` that hold about equally many rows.
+def number_sequences(
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    is_long: Column | None,
+    blocks: Blocks,
+    carry: Sequence[str] = (),
+    resume: DataFrame | None = None,
+) -> DataFrame:
+    """Number sequences of any length; rows that are equal in ``keys`` and ``order`` count once.
 
-    This is a ``block`` for :func:`with_predecessor` when the order has no natural unit. There are
-    twice as many ranges as shuffle partitions; finding them takes one pass over the column.
+    Ordinary sequences take one shuffle and one window. Those that ``is_long`` picks (see
+    :func:`hitwatch.operators.skew.hot_keys`) go through :func:`number_in_pieces`.
     """
-    blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = rows.approxQuantile(column, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+    if is_long is None:
+        return _number(rows, keys, order, carry, resume)
+    long = number_in_pieces(
+        rows.where(is_long).dropDuplicates([*keys, *order]),
+        keys=keys,
+        order=order,
+        blocks=blocks,
+        carry=carry,
+        resume=None if resume is None else resume.where(is_long),
+    )
+    return _number(rows.where(~is_long), keys, order, carry, resume).unionByName(long)
+
+
+def _number(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    before: DataFrame | None,
+) -> DataFrame:
+    along = Window.partitionBy(*keys).orderBy(*order)
+    position = F.dense_rank().over(along).cast("bigint") - 1
+    previous = {name: F.lag(name).over(along) for name in carry}
+    columns = [F.col(f"`{name}`") for name in rows.columns]
+    if before is not None:
+        before = before.select(*keys, F.struct("length", "last").alias("_before"))
+        rows = rows.join(before, list(keys), "left")
+        previous = {
+            name: F.when(position == 0, F.col("_before.last")[name]).otherwise(lagged)
+            for name, lagged in previous.items()
+        }
+        position += F.coalesce("_before.length", F.lit(0))
+    numbered = rows.select(
+        *columns,
+        position.alias("position"),
+        *(value.alias(f"previous_{name}") for name, value in previous.items()),
+        (F.rank().over(along) < F.row_number().over(along)).alias("_is_repeat"),
+    )
+    return numbered.where(~F.col("_is_repeat")).drop("_is_repeat")

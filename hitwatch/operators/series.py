@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import MINUTE, bin_start, from_micros, to_micros
 from hitwatch.operators.extrema import NEIGHBOURS, local_maxima
 from hitwatch.operators.ranking import top
-from hitwatch.operators.sequences import with_predecessor
+from hitwatch.operators.sequences import number_in_pieces, time_blocks
 
 PAGE_VIEW = "page_view"
 TOP_PEAKS = 10
@@ -74,16 +74,18 @@ def peak_pages(events: DataFrame, peaks: int = TOP_PEAKS, pages: int = 5) -> Dat
 
 def outages(events: DataFrame, min_silent_minutes: int = 10) -> DataFrame:
     """Stretches between two active minutes in which no event of any kind was recorded."""
-    minutes = count_series(events).withColumn("at", to_micros("ts"))
-    steps = with_predecessor(
-        minutes, keys=[], order=["at"], block=F.to_date("ts"), carry=["requests"]
+    minutes = number_in_pieces(
+        count_series(events),
+        order=["ts"],
+        blocks=time_blocks("ts", "1 day"),
+        carry=["ts", "requests"],
     )
-    gap_start = F.col("previous.at") + MINUTE
-    return steps.select(
+    gap_start = to_micros("previous_ts") + MINUTE
+    return minutes.select(
         from_micros(gap_start).alias("gap_start"),
-        from_micros(F.col("at")).alias("gap_end"),
-        ((F.col("at") - gap_start) / MINUTE).cast("bigint").alias("silent_minutes"),
-        F.col("previous.requests").alias("requests_before"),
+        F.col("ts").alias("gap_end"),
+        ((to_micros("ts") - gap_start) / MINUTE).cast("bigint").alias("silent_minutes"),
+        F.col("previous_requests").alias("requests_before"),
         F.col("requests").alias("requests_after"),
     ).where(F.col("silent_minutes") >= min_silent_minutes)
 

@@ -1,7 +1,7 @@
 """Traffic reports by day, hour and night, and the addresses that are heavy in them.
 
-Here a row is a bot's if it has any tag other than 0. All reports are built from
-:func:`hourly_tallies`, so a job that needs several of them scans the events once.
+Here a row is a bot's if it has any tag other than 0. The reports are built from *tallies*, counts
+per address that are combined before the shuffle, so a busy address weighs no more than any other.
 """
 
 import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import REQUEST_THRESHOLD, has_any_tag
 from hitwatch.functions.clock import check_hour, within_hours
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join
 from hitwatch.operators.ranking import top
 from hitwatch.sources.workspace import Staged
 
@@ -25,7 +25,7 @@ def is_night(start_hour: int = NIGHT_START, end_hour: int = NIGHT_END) -> Column
 
 
 def is_in_hour(date: datetime.date, hour: int) -> Column:
-    """Whether ``ts`` is in one clock hour, as a range that Parquet can skip row groups by."""
+    """Whether ``ts`` is in one clock hour of one date."""
     start = F.lit(f"{date.isoformat()} {check_hour(hour):02}:00:00").cast("timestamp_ntz")
     return (F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 HOUR"))
 
@@ -42,11 +42,6 @@ def address_tallies(events: DataFrame, *also_by: Column) -> DataFrame:
     return groups.agg(F.count("*").alias("requests"), F.count_if(has_any_tag()).alias("bots"))
 
 
-def sum_per_address(tallies: DataFrame) -> DataFrame:
-    """Add hourly tallies up to one per address."""
-    return tallies.groupBy("ip").agg(*(F.sum(name).alias(name) for name in ("requests", "bots")))
-
-
 def traffic_profile(tallies: DataFrame) -> DataFrame:
     """Traffic in ``total``, per ``date`` and per ``hour`` of day, told apart by ``level``.
 

@@ -33,11 +33,6 @@ def small_table(spark: SparkSession, rows: list[dict], schema: StructType | str)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per folder, a large folder on many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 class AppendTable:
     """A table whose rows are those of all its commits.
 
@@ -100,7 +95,7 @@ class AppendTable:
         note = {"progress": progress, "first_commit": first_commit, "schema": schema.jsonValue()}
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
-        clustered(typed, self.partition_by).write.partitionBy(*self.partition_by).parquet(draft)
+        typed.write.partitionBy(*self.partition_by).parquet(draft)
         filesystem.write_bytes(self.spark, f"{draft}/{_NOTE}", json.dumps(note).encode())
         filesystem.publish(self.spark, draft, self._folder(self.commits + 1))
         self.commits += 1

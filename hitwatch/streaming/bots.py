@@ -11,7 +11,7 @@ from hitwatch.functions.bots import (
 )
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators.bots import with_address
-from hitwatch.operators.lookups import lookup_join
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources.tables import AppendTable, KeyedTable
 from hitwatch.sources.workspace import Staged, stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed, wall_clock

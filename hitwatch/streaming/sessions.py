@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.devices import devices_used
-from hitwatch.functions.identity import fingerprint
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import page_order
-from hitwatch.operators.page_order import SESSION_KEYS
+from hitwatch.operators.page_order import SESSION_KEYS, TIME_ORDER
 from hitwatch.operators.sequences import sequence_ends
 from hitwatch.operators.series import is_page_view
-from hitwatch.sources.schemas import EVENT, PAGE_NUMBER, SESSION, VISITOR
+from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 from hitwatch.sources.tables import AppendTable, KeyedTable
 from hitwatch.streaming.feed import EVENT_TIME, Feed
 from hitwatch.streaming.runner import StreamJob, has_batch
@@ -20,10 +19,7 @@ _ANOMALY = (
     f"user_id string, session_id string, event_index long, ts timestamp_ntz, {PAGE_NUMBER} long, "
     "previous_number long, delta long, anomaly_type string"
 )
-_POSITION = (
-    "user_id string, session_id string, length long, "
-    f"last struct<ts: timestamp_ntz, {PAGE_NUMBER}: long>"
-)
+_POSITION = f"user_id string, session_id string, length long, last struct<{PAGE_NUMBER}: long>"
 
 
 def cut_visits(feed: Feed, output_dir: str, pause: str = "30 minutes") -> JobRun:
@@ -54,31 +50,30 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
     through the same operator as the daily files.
     """
     has_keys = F.col(VISITOR).isNotNull() & F.col(SESSION).isNotNull()
-    final_events = (
-        feed.timely(has_keys & F.col(PAGE_NUMBER).isNotNull() & ~is_confirmed_bot())
-        .groupBy(EVENT_TIME, *page_order.session_columns(), *fingerprint(EVENT))
-        .count()
-        .select(*SESSION_KEYS, "ts", PAGE_NUMBER)
-    )
+    events = feed.timely(has_keys & F.col(PAGE_NUMBER).isNotNull() & ~is_confirmed_bot())
+    pages = page_order.page_events(events, keep=[EVENT_TIME])
+    final_pages = pages.groupBy(*pages.columns).count().drop(EVENT_TIME, "count")
     job = StreamJob(feed, output_dir)
     anomalies = AppendTable(feed.spark, job.path("anomalies"), schema=_ANOMALY)
     positions = KeyedTable(feed.spark, job.path("positions"), SESSION_KEYS, schema=_POSITION)
 
-    def judge_batch(pages: DataFrame, batch: int, _scratch: str) -> None:
+    def judge_batch(new: DataFrame, batch: int, _scratch: str) -> None:
         # The positions are committed last, so a batch that is run again finds the same anomalies.
         if has_batch(positions, batch):
             return
-        known = positions.lookup(pages)
+        known = positions.lookup(new)
         if not has_batch(anomalies, batch):
-            steps = page_order.steps_by_time(pages, resume=known)
-            anomalies.add(page_order.only_anomalies(steps), batch=batch)
-        ends = known.unionByName(sequence_ends(pages, SESSION_KEYS, ["ts", PAGE_NUMBER]))
-        moved = ends.groupBy(*SESSION_KEYS).agg(
-            F.sum("length").alias("length"), F.max("last").alias("last")
+            steps = page_order.steps_by_time(new, resume=known)
+            anomalies.add(page_order.anomalies(steps, "ts"), batch=batch)
+        earlier = known.select(*SESSION_KEYS, F.col("length").alias("earlier"))
+        moved = (
+            sequence_ends(new, SESSION_KEYS, TIME_ORDER, [PAGE_NUMBER])
+            .join(earlier, list(SESSION_KEYS), "left")
+            .withColumn("length", F.expr("length + coalesce(earlier, 0)"))
         )
         positions.add(moved, batch=batch)
 
-    job.for_each_batch("anomalies", final_events, judge_batch)
+    job.for_each_batch("anomalies", final_pages, judge_batch)
     job.set_aside_untimely()
     job.run()
     return job.finish(anomalies.read())
