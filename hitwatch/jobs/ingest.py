@@ -142,15 +142,15 @@ def clean_events(spark: SparkSession, events_path: str, output_dir: str) -> JobR
     )
 
 
-def merge_into_store(rows: DataFrame, store_dir: str) -> JobRun:
+def merge_into_store(events: DataFrame, store_dir: str) -> JobRun:
     """Add the events that the date-partitioned store lacks, and count the outcome per date.
 
-    Only the stored dates that ``rows`` touch are compared, and only dates with new events get new
+    Only the stored dates that ``events`` touch are compared, and only dates with new events get new
     files. What is added depends on nothing but the store's content, so a merge that was stopped
     midway or is repeated stores no event twice.
     """
-    spark = rows.sparkSession
-    dated = rows.select(*EVENT.names, F.to_date("ts").alias("date"))
+    spark = events.sparkSession
+    dated = events.select(*EVENT.names, F.to_date("ts").alias("date"))
     before = touched = dated.limit(0)
     if filesystem.exists(spark, store_dir):
         before = read_parquet(spark, store_dir, dated.schema)

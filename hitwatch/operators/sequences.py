@@ -61,7 +61,7 @@ def number_in_pieces(
     then gathered per key to join the pieces up.
     """
     piece = [*keys, BLOCK]
-    pieces = blocks(rows).repartition(*piece)
+    pieces = blocks(rows).repartition(shuffle_partitions(rows), *piece)
     ends = sequence_ends(pieces, piece, order, carry)
     if resume is not None:
         ends = ends.unionByName(resume, allowMissingColumns=True)

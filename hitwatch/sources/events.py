@@ -1,8 +1,9 @@
 """Find and read daily event files, whatever their layout, leaving out the unreadable ones."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,14 +23,32 @@ ALL_FILES = "*.parquet"
 _UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
 
 
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 @dataclass(frozen=True)
 class EventFiles:
-    """Loaded events with ``file_name`` and all event columns, and how the load went."""
+    """One scan per layout, each with ``file_name``, and the names of the files behind them."""
 
-    events: DataFrame
+    scans: list[DataFrame]
     loaded: list[str]
     skipped: list[str]
-    layouts: list[Layout]
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """All rows, with every event column under its declared name and type."""
+        return _union(map(conform, self.scans))
+
+    @property
+    def as_written(self) -> DataFrame:
+        """All rows with the columns and types of the files, for jobs that check those."""
+        return _union(self.scans)
+
+    @property
+    def layouts(self) -> list[Layout]:
+        """How each scan differs from the declared schema."""
+        return [describe_layout(scan.schema) for scan in self.scans]
 
     @property
     def absent(self) -> set[str]:
@@ -78,12 +97,10 @@ def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> E
             scans[schema, _depth(source)].append(source)
     if not scans:
         raise ValueError(f"none of the {len(sources)} event files at {path} can be read")
-    tables = [conform(_scan(spark, paths, *layout)) for layout, paths in scans.items()]
     return EventFiles(
-        events=reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables),
+        scans=[_scan(spark, paths, *layout) for layout, paths in scans.items()],
         loaded=[filesystem.base_name(s) for s in sources if schemas[s] is not None],
         skipped=[filesystem.base_name(s) for s in sources if schemas[s] is None],
-        layouts=[describe_layout(schema) for schema, _ in scans],
     )
 
 

@@ -79,8 +79,10 @@ def _converted(found: StructField, wanted: StructField) -> Column:
 def conform(rows: DataFrame) -> DataFrame:
     """Give ``rows`` every event column under its declared name and type.
 
-    Absent columns and values that cannot be converted are null. Other columns stay, in front.
+    Absent columns and values that cannot be converted are null. Other columns stay.
     """
+    if not describe_layout(rows.schema).differences():
+        return rows
     found = _event_fields(rows.schema)
     used = {field.name for field in found.values()}
     others = [F.col(f"`{name}`") for name in rows.columns if name not in used]

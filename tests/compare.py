@@ -53,12 +53,14 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the column names, the scalar types and the rows that ``sql`` gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Check column names, scalar types and rows against ``sql``; return the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         for (name, got), wanted in zip(actual.dtypes, expected.types):
             if wanted.id != "list":
                 assert got == _SPARK_TYPES.get(wanted.id, wanted.id), f"type of {name}"
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
