@@ -1,10 +1,7 @@
 """Checks within sessions: page numbering and devices."""
 
-from functools import partial
-
 from pyspark.sql import Observation, SparkSession
 
-from hitwatch.concurrency import run_together
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import devices, page_order
 from hitwatch.sources.events import load_events
@@ -21,32 +18,19 @@ def check_page_order(
     visitor_column: str = VISITOR,
     session_column: str = SESSION,
 ) -> JobRun:
-    """Remove copies and tagged bots, then store the resets and skips of each session's numbering."""
+    """Remove copies and tagged bots, then store the resets and skips in each session's numbers."""
     files = load_events(spark, events_path)
     pages = page_order.page_events(files.events, visitor_column, session_column)
-    ordered = Observation()
-    steps = page_order.steps_by_time(pages).observe(ordered, *page_order.step_counts())
-    anomalies = page_order.anomalies(steps)
-    done = run_together(
-        spark,
-        {
-            "path": partial(write_parquet, anomalies, f"{output_dir}/page_order_{run_stamp()}"),
-            "left_out": page_order.left_out_counts(pages).first,
-            "rows_read": files.events.count,
-        },
-    )
-    figures = ordered.get | done["left_out"].asDict() | {"rows_read": done["rows_read"]}
+    counted = Observation()
+    events = page_order.judge_events(pages).observe(counted, *page_order.event_counts())
+    anomalies = page_order.anomalies(events)
+    path = write_parquet(anomalies, f"{output_dir}/page_order_{run_stamp()}")
+    figures = {"rows_read": files.events.count()} | counted.get
     counts = small_table(spark, [figures], ", ".join(f"{name} bigint" for name in figures))
-    row_counts = counts.selectExpr(
-        "rows_read",
-        "ordered + unordered + bots AS without_copies",
-        "ordered + unordered AS without_bots",
-        "unordered AS dropped_for_nulls",
-    )
     return finish(
-        read_parquet(spark, done["path"], anomalies.schema),
-        reports={"row_counts": row_counts, "shares": page_order.shares(counts)},
-        written={"anomalies": done["path"]},
+        read_parquet(spark, path, anomalies.schema),
+        reports={"row_counts": counts.drop("resets", "skips"), "shares": page_order.shares(counts)},
+        written={"anomalies": path},
         notes=files.warnings,
     )
 

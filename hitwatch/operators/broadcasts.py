@@ -188,16 +188,15 @@ def audience(events: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _with_slot(views: DataFrame, shows: DataFrame) -> DataFrame:
-    """Add ``slot``: the last moment up to ``at`` when a half hour began or the programme changed."""
-    cell = 30 * MINUTE
-    changes = (
+    """Add ``slot``: when, up to ``at``, a half hour last began or the programme last changed."""
+    width = 30 * MINUTE
+    next_change = F.lead("change").over(Window.partitionBy("cell").orderBy("change"))
+    slots = (
         shows.select(F.explode(F.array("span_start", F.col("span_end") + 1)).alias("change"))
-        .groupBy(floor_to(F.col("change"), cell).alias("cell"))
-        .agg(F.collect_set("change").alias("changes"))
-    )
-    last_change = F.array_max(F.filter("changes", lambda change: change <= F.col("at")))
-    return (
-        views.withColumn("cell", floor_to(F.col("at"), cell))
-        .join(changes, "cell", "left")
-        .withColumn("slot", F.coalesce(last_change, "cell"))
+        .withColumn("cell", floor_to(F.col("change"), width))
+        .withColumn("until", F.coalesce(next_change, F.col("cell") + width))
+        .where(F.col("change") < F.col("until"))
     )
+    at, cell = F.col("at"), floor_to(F.col("at"), width)
+    within = [cell == F.col("cell"), at >= F.col("change"), at < F.col("until")]
+    return views.join(slots, within, "left").withColumn("slot", F.coalesce("change", cell))

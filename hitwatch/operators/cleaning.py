@@ -62,32 +62,38 @@ def file_inventory(rows: DataFrame) -> DataFrame:
 
 
 def audit_files(rows: DataFrame) -> DataFrame:
-    """Per daily file: copies, events seen in an earlier file, late rows and missing keys."""
+    """Per daily file: copies, events seen in an earlier file, late rows and missing keys.
+
+    One shuffle lines the copies of each event up by file. Only its fingerprint travels.
+    """
     marked = rows.select(
         *event_fingerprint(rows),
         "file_name",
-        F.to_date("ts").alias("date"),
+        "ts",
         is_confirmed_bot().alias("is_bot"),
         F.col("ip").isNull().alias("no_ip"),
         F.col(SESSION).isNull().alias("no_session"),
     )
-    seen_before = F.min("file_name").over(Window.partitionBy(*FINGERPRINT)) < F.col("file_name")
+    file_before = F.lag("file_name").over(Window.partitionBy(*FINGERPRINT).orderBy("file_name"))
 
     def total(count: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
     return (
-        marked.groupBy(*marked.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("seen_before", seen_before)
-        .groupBy(*marked.drop(*FINGERPRINT).columns, "seen_before")
-        .agg(F.sum("copies").alias("records"), F.count("*").alias("events"))
+        merge_hot_copies(marked, ["ts"])
+        .withColumn("file_before", file_before)
+        .groupBy("file_name", F.to_date("ts").alias("date"), "is_bot", "no_ip", "no_session")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.count_if(F.expr("file_before IS DISTINCT FROM file_name")).alias("events"),
+            F.count_if(F.col("file_before") < F.col("file_name")).alias("seen_before"),
+        )
         .groupBy("file_name")
         .agg(
             F.sum("records").alias("records"),
             F.sum("events").alias("distinct_events"),
             total("events", ~F.col("is_bot")).alias("clean_events"),
-            total("events", F.col("seen_before")).alias("seen_before"),
+            F.sum("seen_before").alias("seen_before"),
             total("records", F.col("date") < file_date(F.col("file_name"))).alias("late_rows"),
             total("records", F.col("date").isNull()).alias("null_ts"),
             total("records", F.col("no_ip")).alias("null_ip"),

@@ -5,14 +5,16 @@ shows as some value of some column taking more of a time window than it usually
 window's volume being off. So the detector needs no rule per column:
 
 1. Count the rows of every *facet*, a column and one of its values, per window. Null is a value.
-2. Measure each count's *surprise* against its expected count, as a signed Poisson deviance. A facet
-   is expected to keep its usual share of the window, and the volume its median for the time of day.
+2. Measure each count's *surprise* against its expected count, as a Poisson deviance. A facet is
+   expected to keep its usual share of the window, and the volume its median for the time of day.
 3. Take each column's most surprising value of the window.
 4. Turn that into a ``score``: how far it lies above the column's typical top surprise, in robust
    standard deviations. Visitors click in bursts, so some address is surprising in every window;
    this step learns how much of that is normal for each column.
 
-The same :class:`Baseline` scores the history it was fitted on and the windows of a live stream.
+Only the first step grows with the traffic, because a value with a negligible share of its window
+cannot be a surprise. The same :class:`Baseline` scores the history it was fitted on and the
+windows of a live stream.
 """
 
 from collections.abc import Sequence
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, StructField
 
+from hitwatch.functions.clock import bin_start
 from hitwatch.operators.intervals import interval_width
 from hitwatch.sources.schemas import ARRIVAL_COLUMNS
 from hitwatch.sources.tables import AppendTable
@@ -33,10 +36,13 @@ VOLUME = "*"
 WINDOW_MINUTES = 15
 MIN_SCORE = 5.0
 
-# Values rarer than this are not stored but expected at this share. A baseline thus holds at most
-# 1 / RARE_SHARE values per column.
+# Values that are rarer than this are not stored in a baseline but expected at this share.
 RARE_SHARE = 0.001
 
+# Every value is taken to have at least this share of every window. So a window and a baseline
+# each hold at most 1 / NEGLIGIBLE_SHARE values per column.
+NEGLIGIBLE_SHARE = RARE_SHARE / 2
+
 FINDING_SCHEMA = (
     "window_start timestamp_ntz, column_name string, value string, direction string, "
     "observed bigint, expected double, score double"
@@ -46,11 +52,73 @@ FINDING_SCHEMA = (
 _QUARTILE_RANGE = 1.349
 
 
+@dataclass(frozen=True)
+class Baseline:
+    """What is normal for some columns. Its size depends on their number and not on the traffic."""
+
+    columns: list[str]
+    minutes: int
+    levels: DataFrame
+    scales: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Baseline":
+        """The baseline that :func:`search_history` last stored in ``folder``."""
+        scales = AppendTable(spark, f"{folder}/scales")
+        levels = AppendTable(spark, f"{folder}/levels")
+        return cls(levels=levels.read(), scales=scales.read(), **scales.progress)
+
+    def findings(self, counts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The anomalies in the :func:`facet_counts` of whole windows."""
+        notable = _notable(counts, counts.where(_is_volume()))
+        return _findings(_top_surprises(notable, self.levels), self.scales, min_score)
+
+
+def search_history(
+    events: DataFrame,
+    baseline_folder: str,
+    columns: Sequence[str] | None = None,
+    minutes: int = WINDOW_MINUTES,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """Fit a baseline on ``events``, store it and return the anomalies among those same events.
+
+    A finding names its window, column and value, with the rows ``observed`` and ``expected``.
+    """
+    columns = list(columns or searchable_columns(events))
+    volumes = stage(facet_counts(events, [], minutes)).rows
+    notable = stage(_notable(facet_counts(events, columns, minutes), volumes)).rows
+    levels = AppendTable(events.sparkSession, f"{baseline_folder}/levels")
+    levels.replace(_usual_levels(notable, volumes))
+    surprises = stage(_top_surprises(notable, levels.read())).rows
+    scales = AppendTable(events.sparkSession, f"{baseline_folder}/scales")
+    scales.replace(_scales(surprises, columns), columns=columns, minutes=minutes)
+    return _findings(surprises, scales.read(), min_score)
+
+
 def searchable_columns(events: DataFrame) -> list[str]:
     """All columns but the event time and those that say how a row arrived."""
     return [name for name in events.columns if name not in ("ts", *ARRIVAL_COLUMNS)]
 
 
+def facet_counts(
+    events: DataFrame, columns: Sequence[str], minutes: int, *also_by: str
+) -> DataFrame:
+    """``observed`` rows per ``window_start``, ``column_name`` and ``value``.
+
+    A stream also groups by a watermarked column that is constant within each window.
+    """
+    values = [F.lit(None), *(_facet_value(events.schema[name]) for name in columns)]
+    return (
+        events.withColumn("window_start", bin_start("ts", interval_width(minutes)))
+        .select("window_start", *also_by, F.posexplode(F.array(*values)).alias("column", "value"))
+        .groupBy("window_start", *also_by, "column", "value")
+        .agg(F.count("*").alias("observed"))
+        .withColumn("column_name", F.get(F.lit([VOLUME, *columns]), "column"))
+        .select("window_start", "column_name", "value", "observed")
+    )
+
+
 def _facet_value(field: StructField) -> Column:
     """A column as text; measurements, which hardly ever repeat, by their order of magnitude."""
     value = F.col(field.name)
@@ -60,120 +128,88 @@ def _facet_value(field: StructField) -> Column:
     return value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
 
 
-def facet_counts(
-    events: DataFrame, columns: Sequence[str], minutes: int, time_column: str = "ts"
-) -> DataFrame:
-    """``observed`` rows per ``window``, ``column_name`` and ``value``, in batch or on a stream."""
-    facets = [F.lit(VOLUME), F.lit(None).cast("string")]
-    for name in columns:
-        facets += [F.lit(name), _facet_value(events.schema[name])]
-    melted = F.stack(F.lit(len(columns) + 1), *facets).alias("column_name", "value")
-    return (
-        events.select(F.window(time_column, interval_width(minutes)), *columns)
-        .select("window", melted)
-        .groupBy("window", "column_name", "value")
-        .agg(F.count("*").alias("observed"))
-    )
+def _is_volume() -> Column:
+    return F.col("column_name") == VOLUME
 
 
 def _time_of_day() -> Column:
     return F.hour("window_start").cast("string")
 
 
-def _usual_levels(counts: DataFrame) -> DataFrame:
+def _notable(counts: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The counts that are not negligible in their window, each with that window's ``volume``."""
+    sizes = volumes.select("window_start", F.col("observed").alias("volume"))
+    is_notable = F.col("observed") > NEGLIGIBLE_SHARE * F.col("volume")
+    return counts.join(sizes, "window_start").where(is_notable)
+
+
+def _usual_levels(notable: DataFrame, volumes: DataFrame) -> DataFrame:
     """``usual`` is a common value's share of all rows, or the median volume of an hour of day."""
-    is_volume = F.col("column_name") == VOLUME
-    volumes = counts.where(is_volume)
+    all_rows = volumes.agg(F.sum("observed")).scalar()
     shares = (
-        counts.where(~is_volume)
+        notable.where(~_is_volume())
         .groupBy("column_name", "value")
-        .agg(F.sum("observed").alias("rows"))
-        .withColumn("usual", F.col("rows") / volumes.agg(F.sum("observed")).scalar())
+        .agg((F.sum("observed") - NEGLIGIBLE_SHARE * F.sum("volume")).alias("usual"))
+        .withColumn("usual", NEGLIGIBLE_SHARE + F.col("usual") / all_rows)
         .where(F.col("usual") > RARE_SHARE)
     )
     by_hour = volumes.groupBy("column_name", _time_of_day().alias("value"))
-    return shares.drop("rows").unionByName(by_hour.agg(F.median("observed").alias("usual")))
+    return shares.unionByName(by_hour.agg(F.median("observed").alias("usual")))
 
 
-def _top_surprises(counts: DataFrame, levels: DataFrame) -> DataFrame:
+def _top_surprises(notable: DataFrame, levels: DataFrame) -> DataFrame:
     """The most surprising value of each window and column; only the volume can be too low."""
-    is_volume = F.col("column_name") == VOLUME
-    volumes = counts.where(is_volume).select("window_start", F.col("observed").alias("volume"))
-    level_key = F.when(is_volume, _time_of_day()).otherwise(F.col("value"))
     known = F.broadcast(levels.toDF("level_column", "level_value", "usual"))
-    its_level = [F.col("column_name") == F.col("level_column"), level_key.eqNullSafe(F.col("level_value"))]
+    its_level = [
+        F.col("level_column") == F.col("column_name"),
+        F.col("level_value").eqNullSafe(
+            F.when(_is_volume(), _time_of_day()).otherwise(F.col("value"))
+        ),
+    ]
+    usual_volume = F.coalesce("usual", F.lit(1))
+    at_usual_share = F.col("volume") * F.coalesce("usual", F.lit(RARE_SHARE))
 
     observed, expected = F.col("observed"), F.col("expected")
-    at_usual_share = F.col("volume") * F.coalesce("usual", F.lit(RARE_SHARE))
     deviance = 2 * (observed * F.log(observed / expected) - (observed - expected))
-    surprise = F.when(is_volume | (observed > expected), F.sqrt(F.abs(deviance))).otherwise(0.0)
+    surprise = F.when(_is_volume() | (observed > expected), F.sqrt(F.abs(deviance))).otherwise(0.0)
     finding = F.struct(surprise.alias("surprise"), "value", "observed", "expected")
     return (
-        counts.join(volumes, "window_start")
-        .join(known, its_level, "left")
-        .withColumn("expected", F.when(is_volume, F.coalesce("usual", F.lit(1))).otherwise(at_usual_share))
+        notable.join(known, its_level, "left")
+        .withColumn("expected", F.when(_is_volume(), usual_volume).otherwise(at_usual_share))
         .groupBy("window_start", "column_name")
         .agg(F.max(finding).alias("top"))
         .select("window_start", "column_name", "top.*")
     )
 
 
-def _scales(surprises: DataFrame) -> DataFrame:
-    """Each column's typical top surprise and its spread, which pure chance makes at least 1."""
-    low, middle, high = (F.percentile("surprise", [0.25, 0.5, 0.75])[i] for i in range(3))
+def _scales(surprises: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's typical top surprise and its spread, which pure chance makes at least 1.
+
+    A window in which a column has no notable value counts with a surprise of 0.
+    """
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "surprise")))
+    surprise = F.coalesce(F.try_element_at("surprises", "column_name"), F.lit(0.0))
+    low, middle, high = (F.percentile(surprise, [0.25, 0.5, 0.75])[i] for i in range(3))
     spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(1.0))
-    return surprises.groupBy("column_name").agg(middle.alias("typical"), spread.alias("spread"))
+    return (
+        surprises.groupBy("window_start")
+        .agg(by_column.alias("surprises"))
+        .withColumn("column_name", F.explode(F.lit([VOLUME, *columns])))
+        .groupBy("column_name")
+        .agg(middle.alias("typical"), spread.alias("spread"))
+    )
 
 
 def _findings(surprises: DataFrame, scales: DataFrame, min_score: float) -> DataFrame:
     direction = F.when(F.col("observed") > F.col("expected"), "surge").otherwise("drop")
     score = (F.col("surprise") - F.col("typical")) / F.col("spread")
-    return (
-        surprises.join(F.broadcast(scales), "column_name")
-        .withColumns({"direction": direction, "score": score})
-        .where(F.col("score") > min_score)
-        .select("window_start", "column_name", "value", "direction", "observed", "expected", "score")
+    scored = surprises.join(F.broadcast(scales), "column_name").select(
+        "window_start",
+        "column_name",
+        "value",
+        direction.alias("direction"),
+        "observed",
+        "expected",
+        score.alias("score"),
     )
-
-
-@dataclass(frozen=True)
-class Baseline:
-    """What is normal for some columns. Its size depends on their number and not on the traffic."""
-
-    columns: list[str]
-    minutes: int
-    levels: DataFrame
-    scales: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Baseline":
-        """The baseline that :func:`search_history` last stored in ``folder``."""
-        scales = AppendTable(spark, f"{folder}/scales")
-        levels = AppendTable(spark, f"{folder}/levels")
-        return cls(levels=levels.read(), scales=scales.read(), **scales.progress)
-
-    def findings(self, counts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The anomalies in the facet counts of whole windows, keyed by ``window_start``."""
-        return _findings(_top_surprises(counts, self.levels), self.scales, min_score)
-
-
-def search_history(
-    events: DataFrame,
-    baseline_folder: str,
-    columns: Sequence[str] | None = None,
-    minutes: int = WINDOW_MINUTES,
-    min_score: float = MIN_SCORE,
-) -> DataFrame:
-    """Fit a baseline on ``events``, store it and return the anomalies among those same events.
-
-    A finding names its window, column and value, with the rows ``observed`` and ``expected``.
-    """
-    columns = list(columns or searchable_columns(events))
-    counts = facet_counts(events, columns, minutes)
-    counts = stage(counts.withColumn("window_start", F.col("window.start")).drop("window")).rows
-    levels = AppendTable(events.sparkSession, f"{baseline_folder}/levels")
-    levels.replace(_usual_levels(counts))
-    surprises = stage(_top_surprises(counts, levels.read())).rows
-    scales = AppendTable(events.sparkSession, f"{baseline_folder}/scales")
-    scales.replace(_scales(surprises), columns=columns, minutes=minutes)
-    return _findings(surprises, scales.read(), min_score)
+    return scored.where(F.col("score") > min_score)

@@ -30,14 +30,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which shorten chains geometrically. The small-star step merges everything
-    that a task sees. It also runs before its shuffle, so a hub sends one edge per task.
+    that a task sees, so tasks are filled up to ``edges_per_task`` once the edges are counted. It
+    also runs before its shuffle, so a hub sends one edge per task.
     """
     merge = partial(_merge_into_stars, limit=edges_per_task)
     schema = "a string, b string"
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    tasks = shuffle_partitions(edges)
     while True:
-        by_child = edges.mapInArrow(merge, schema).repartition("a").sortWithinPartitions("a")
-        stars = stage(by_child.mapInArrow(merge, schema)).rows
+        by_child = edges.mapInArrow(merge, schema).repartition(tasks, "a").sortWithinPartitions("a")
+        merged = stage(by_child.mapInArrow(merge, schema), edges=F.count("*"))
+        stars, tasks = merged.rows, math.ceil(merged.metrics["edges"] / edges_per_task)
         is_unsettled = (F.col("component") != F.col("node")) & (F.col("degree") > 1)
         nodes = stage(
             _both_ways(stars)
@@ -106,9 +109,11 @@ def _split_by_size(
         small_ends=F.sum(F.when(is_small, F.col("edge_ends"))),
         large=F.count_if(~is_small),
     )
-    by_start = nodes.rows.withColumnRenamed("node", "a")
-    arcs = lookup_join(_both_ways(edges), by_start, "a", size_bytes=nodes.size_bytes, weight="degree")
-    arcs = lookup_join(arcs, sizes.rows, "component", size_bytes=sizes.size_bytes, weight="edge_ends")
+    arcs, by_start = _both_ways(edges), nodes.rows.withColumnRenamed("node", "a")
+    arcs = lookup_join(arcs, by_start, "a", size_bytes=nodes.size_bytes, weight="degree")
+    arcs = lookup_join(
+        arcs, sizes.rows, "component", size_bytes=sizes.size_bytes, weight="edge_ends"
+    )
     full_tasks = math.ceil((sizes.metrics["small_ends"] or 0) / edges_per_task)
     tasks = max(full_tasks, shuffle_partitions(edges))
     return (

@@ -12,7 +12,7 @@ from hitwatch.functions.bots import is_tagged
 from hitwatch.functions.clock import MINUTE, bin_start, floor_to, from_micros, to_micros
 from hitwatch.operators.forest import CONTAMINATION, ForestModel, IsolationForest
 from hitwatch.operators.ranking import top
-from hitwatch.operators.sequences import number_in_pieces, time_blocks
+from hitwatch.operators.sequences import number_in_pieces
 from hitwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -122,10 +122,10 @@ def episodes(judged: DataFrame, schedule: DataFrame, minutes: int = INTERVAL_MIN
         bin_start("start_ts", interval_width(minutes)).alias("time_interval")
     ).agg(F.count("*").alias("shows"))
     flagged = judged.where("is_anomaly").select("time_interval", "requests")
-    by_day, at = time_blocks("time_interval", "1 day"), to_micros("time_interval")
+    at = to_micros("time_interval")
     is_surge = F.col("peak_requests") > judged.agg(F.median("requests")).scalar()
     return (
-        number_in_pieces(flagged, order=["time_interval"], blocks=by_day)
+        number_in_pieces(flagged, order=["time_interval"], piece=F.to_date("time_interval"))
         .join(starts, "time_interval", "left")
         .groupBy((at - F.col("position") * width).alias("run"))
         .agg(

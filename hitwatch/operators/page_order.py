@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.identity import FINGERPRINT
 from hitwatch.operators.cleaning import event_fingerprint
-from hitwatch.operators.sequences import number_sequences, quantile_blocks, time_blocks
+from hitwatch.operators.sequences import number_sequences
 from hitwatch.operators.skew import hot_keys
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 
@@ -23,9 +23,6 @@ SESSION_KEYS = ("user_id", "session_id")
 TIME_ORDER = ("ts", PAGE_NUMBER)
 STEP_COLUMNS = ("event_index", PAGE_NUMBER, "previous_number", "delta", "anomaly_type")
 
-# The most of a very long session that a single task sorts.
-PIECE = "1 minute"
-
 
 def page_events(
     events: DataFrame, visitor: str = VISITOR, session: str = SESSION, keep: Sequence[str] = ()
@@ -55,30 +52,54 @@ def _judged(numbered: DataFrame) -> DataFrame:
     ).withColumns({"delta": F.try_subtract(number, previous), "anomaly_type": kind})
 
 
-def steps_by_time(
-    pages: DataFrame, ties: Sequence[str] = FINGERPRINT, resume: DataFrame | None = None
+def _by_time(
+    pages: DataFrame, keys: Sequence[str], ties: Sequence[str], resume: DataFrame | None = None
 ) -> DataFrame:
-    """Order each session's pages by time, number and ``ties``, and judge every step.
-
-    Pages that are equal in all of these count once. ``anomaly_type`` is null for a step that is in
-    order. ``resume`` tells where the sessions stood after earlier pages, if there were any.
-    """
-    pages = pages.where(takes_part()).select(*SESSION_KEYS, *TIME_ORDER, *ties)
     numbered = number_sequences(
-        pages,
-        keys=SESSION_KEYS,
+        pages.select(*keys, *TIME_ORDER, *ties),
+        keys=keys,
         order=[*TIME_ORDER, *ties],
         is_long=hot_keys(pages, SESSION_KEYS),
-        blocks=time_blocks("ts", PIECE),
         carry=[PAGE_NUMBER],
         resume=resume,
     )
     return _judged(numbered)
 
 
+def steps_by_time(
+    pages: DataFrame, ties: Sequence[str] = FINGERPRINT, resume: DataFrame | None = None
+) -> DataFrame:
+    """Order each session's pages by time, number and ``ties``, and judge every step.
+
+    Pages that are equal in all of these count once. ``anomaly_type`` is null for a step that is in
+    order. ``resume`` tells where the sessions stood after earlier pages, if there were any.
+    """
+    return _by_time(pages.where(takes_part()), SESSION_KEYS, ties, resume)
+
+
+def judge_events(pages: DataFrame) -> DataFrame:
+    """Like :func:`steps_by_time`, but with a row for every distinct event and its ``role``.
+
+    It is ``ordered``, ``bot``, or ``unordered`` for lack of a key, time or number. The last two
+    ride along in the same shuffle, so that they can be counted without reading the events again.
+    """
+    role = F.when(takes_part(), "ordered").when(F.col("is_bot"), "bot").otherwise("unordered")
+    events = _by_time(pages.withColumn("role", role), [*SESSION_KEYS, "role"], FINGERPRINT)
+    verdict = F.when(F.col("role") == "ordered", F.col("anomaly_type"))
+    return events.withColumn("anomaly_type", verdict)
+
+
 def anomalies(steps: DataFrame, *also: Column | str) -> DataFrame:
     """The resets and skips among judged steps."""
-    return steps.where(F.col("anomaly_type").isNotNull()).select(*SESSION_KEYS, *STEP_COLUMNS, *also)
+    faulty = steps.where(F.col("anomaly_type").isNotNull())
+    return faulty.select(*SESSION_KEYS, *STEP_COLUMNS, *also)
+
+
+def session_positions(steps: DataFrame) -> DataFrame:
+    """Where each session stands after ``steps``, in the form that ``resume`` takes."""
+    last = F.struct(F.max_by(PAGE_NUMBER, "event_index").alias(PAGE_NUMBER))
+    length = F.max("event_index") + 1
+    return steps.groupBy(*SESSION_KEYS).agg(length.alias("length"), last.alias("last"))
 
 
 def breaks_per_session(events: DataFrame) -> DataFrame:
@@ -91,38 +112,29 @@ def breaks_per_session(events: DataFrame) -> DataFrame:
     return found.groupBy("session_id").agg(F.count("*").alias("order_breaks"))
 
 
-def step_counts() -> list[Column]:
-    """Aggregates of judged steps: all ``ordered`` events, ``resets`` and ``skips``."""
+def _fault_counts() -> list[Column]:
     kind = F.col("anomaly_type")
-    return [
-        F.count("*").alias("ordered"),
-        F.count_if(kind == "reset").alias("resets"),
-        F.count_if(kind == "skip").alias("skips"),
-    ]
-
-
-def left_out_counts(pages: DataFrame) -> DataFrame:
-    """One row: the distinct events that take no part, as ``bots`` or as ``unordered`` for a null."""
-    events = pages.where(~takes_part()).select("is_bot", *FINGERPRINT).distinct()
-    return events.agg(
-        F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("unordered")
-    )
+    return [F.count_if(kind == "reset").alias("resets"), F.count_if(kind == "skip").alias("skips")]
 
 
-def all_counts(pages: DataFrame) -> DataFrame:
-    """One row with both :func:`step_counts` and :func:`left_out_counts`."""
-    counts = steps_by_time(pages).agg(*step_counts())
-    both = counts.unionByName(left_out_counts(pages), allowMissingColumns=True)
-    return both.agg(*(F.sum(name).alias(name) for name in both.columns))
+def event_counts() -> list[Column]:
+    """Aggregates of :func:`judge_events`: what each cleaning step leaves, resets and skips."""
+    role = F.col("role")
+    return [
+        F.count("*").alias("without_copies"),
+        F.count_if(role != "bot").alias("without_bots"),
+        F.count_if(role == "unordered").alias("dropped_for_nulls"),
+        *_fault_counts(),
+    ]
 
 
 def shares(counts: DataFrame) -> DataFrame:
-    """Turn :func:`all_counts` into three rows: resets, skips and normal records, in percent too."""
+    """Turn :func:`event_counts` into three rows: resets, skips and normal records."""
     per_kind = counts.selectExpr(
         "resets AS reset",
         "skips AS skip",
         "resets + skips AS anomalous",
-        "ordered + unordered AS total",
+        "without_bots AS total",
         "total - anomalous AS normal",
     ).unpivot(["total", "anomalous"], ["reset", "skip", "normal"], "kind", "records")
     hundredfold = 100.0 * F.col("records")
@@ -141,8 +153,7 @@ def faults_by_agent(events: DataFrame) -> DataFrame:
         steps_by_time(page_events(events, keep=["ua_header"]), ties=["ua_header", *FINGERPRINT])
         .where(F.col("event_index") > 0)
         .groupBy("ua_header")
-        .agg(*step_counts())
-        .withColumnRenamed("ordered", "transitions")
+        .agg(F.count("*").alias("transitions"), *_fault_counts())
         .withColumn("fault_rate", F.expr("(resets + skips) / transitions"))
     )
 
@@ -162,7 +173,6 @@ def anomalies_by_arrival(deliveries: DataFrame) -> DataFrame:
         keys=SESSION_KEYS,
         order=["delivery_id"],
         is_long=hot_keys(pages, SESSION_KEYS),
-        blocks=quantile_blocks("delivery_id"),
         carry=TIME_ORDER,
     )
     out_of_order = F.coalesce(F.col("ts") < F.col("previous_ts"), F.lit(False))

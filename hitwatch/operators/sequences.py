@@ -1,41 +1,23 @@
 """``row_number`` and ``lag`` for sequences of which some are too long for one task.
 
 Both functions add ``position`` (from 0) within ``keys`` by ``order``, and the ``carry`` columns of
-the row before as ``previous_<name>``. Keys must not be null. Earlier rows that these ones continue
-can be passed as ``resume``, in the form of their :func:`sequence_ends`.
+the row before as ``previous_<name>``. Earlier rows that these ones continue can be passed as
+``resume``, in the form of their :func:`sequence_ends`. Under a null key the rows are kept, but
+their numbering is undefined.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import bin_start
 from hitwatch.operators.skew import shuffle_partitions
+from hitwatch.sources.workspace import stage
 
-BLOCK = "_block"
+# Pieces reach their tasks by hash, so several per task are needed for an even load.
+PIECES_PER_TASK = 4
 
-# Adds a non-null column BLOCK that cuts sequences into pieces and never falls as their order rises.
-Blocks = Callable[[DataFrame], DataFrame]
-
-
-def time_blocks(column: str, width: str) -> Blocks:
-    """Pieces of a fixed length of time."""
-    return lambda rows: rows.withColumn(BLOCK, bin_start(column, width))
-
-
-def quantile_blocks(column: str) -> Blocks:
-    """Pieces of about equally many rows, two per shuffle partition, for a number without a unit."""
-
-    def add_block(rows: DataFrame) -> DataFrame:
-        count = 2 * shuffle_partitions(rows)
-        borders = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-        splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
-        numbered = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
-        return numbered.withColumn(BLOCK, F.col(BLOCK).cast("int"))
-
-    return add_block
+_PIECE = "_piece"
 
 
 def sequence_ends(
@@ -46,62 +28,69 @@ def sequence_ends(
     return rows.groupBy(*keys).agg(F.count("*").alias("length"), last.alias("last"))
 
 
-def number_in_pieces(
-    rows: DataFrame,
-    *,
-    order: Sequence[str],
-    blocks: Blocks,
-    keys: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    resume: DataFrame | None = None,
-) -> DataFrame:
-    """Number long sequences whose rows differ in ``order``.
-
-    The pieces are numbered in parallel. Only one row per piece, its length and its last values, is
-    then gathered per key to join the pieces up.
-    """
-    piece = [*keys, BLOCK]
-    pieces = blocks(rows).repartition(shuffle_partitions(rows), *piece)
-    ends = sequence_ends(pieces, piece, order, carry)
-    if resume is not None:
-        ends = ends.unionByName(resume, allowMissingColumns=True)
-    along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(BLOCK))
-    before = ends.select(
-        *piece,
-        (F.sum("length").over(along) - F.col("length")).alias("length"),
-        F.lag("last").over(along).alias("last"),
-    )
-    return _number(pieces, piece, order, carry, before.where("length > 0")).drop(BLOCK)
-
-
 def number_sequences(
     rows: DataFrame,
     *,
     keys: Sequence[str],
     order: Sequence[str],
     is_long: Column | None,
-    blocks: Blocks,
     carry: Sequence[str] = (),
     resume: DataFrame | None = None,
 ) -> DataFrame:
-    """Number sequences of any length; rows that are equal in ``keys`` and ``order`` count once.
+    """Number sequences of any length. Rows that tie must be equal throughout, and count once.
 
     Ordinary sequences take one shuffle and one window. Those that ``is_long`` picks (see
-    :func:`hitwatch.operators.skew.hot_keys`) go through :func:`number_in_pieces`.
+    :func:`hitwatch.operators.skew.hot_keys`) are cut into ranges of equally many rows, however
+    unevenly their rows lie. The cut is written out because Spark draws its borders at random.
     """
     if is_long is None:
         return _number(rows, keys, order, carry, resume)
+    ranges = stage(
+        rows.where(is_long)
+        .distinct()
+        .repartitionByRange(PIECES_PER_TASK * shuffle_partitions(rows), *keys, *order)
+        .withColumn(_PIECE, F.spark_partition_id())
+    )
     long = number_in_pieces(
-        rows.where(is_long).dropDuplicates([*keys, *order]),
+        ranges.rows,
         keys=keys,
         order=order,
-        blocks=blocks,
+        piece=F.col(_PIECE),
         carry=carry,
         resume=None if resume is None else resume.where(is_long),
     )
     return _number(rows.where(~is_long), keys, order, carry, resume).unionByName(long)
 
 
+def number_in_pieces(
+    rows: DataFrame,
+    *,
+    order: Sequence[str],
+    piece: Column,
+    keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    resume: DataFrame | None = None,
+) -> DataFrame:
+    """Number long sequences whose rows differ in ``order``.
+
+    ``piece`` cuts them up: it is never null and never falls as the order rises. The pieces are
+    numbered in parallel. Only one row per piece, its length and its last values, is then gathered
+    per key to join the pieces up.
+    """
+    piece_keys = [*keys, _PIECE]
+    pieces = rows.withColumn(_PIECE, piece)
+    ends = sequence_ends(pieces, piece_keys, order, carry)
+    if resume is not None:
+        ends = ends.unionByName(resume, allowMissingColumns=True)
+    along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_PIECE))
+    before = ends.select(
+        *piece_keys,
+        (F.sum("length").over(along) - F.col("length")).alias("length"),
+        F.lag("last").over(along).alias("last"),
+    )
+    return _number(pieces, piece_keys, order, carry, before.where("length > 0")).drop(_PIECE)
+
+
 def _number(
     rows: DataFrame,
     keys: Sequence[str],

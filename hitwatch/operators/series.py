@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.clock import MINUTE, bin_start, from_micros, to_micros
 from hitwatch.operators.extrema import NEIGHBOURS, local_maxima
 from hitwatch.operators.ranking import top
-from hitwatch.operators.sequences import number_in_pieces, time_blocks
+from hitwatch.operators.sequences import number_in_pieces
 
 PAGE_VIEW = "page_view"
 TOP_PEAKS = 10
@@ -75,10 +75,7 @@ def peak_pages(events: DataFrame, peaks: int = TOP_PEAKS, pages: int = 5) -> Dat
 def outages(events: DataFrame, min_silent_minutes: int = 10) -> DataFrame:
     """Stretches between two active minutes in which no event of any kind was recorded."""
     minutes = number_in_pieces(
-        count_series(events),
-        order=["ts"],
-        blocks=time_blocks("ts", "1 day"),
-        carry=["ts", "requests"],
+        count_series(events), order=["ts"], piece=F.to_date("ts"), carry=["ts", "requests"]
     )
     gap_start = to_micros("previous_ts") + MINUTE
     return minutes.select(

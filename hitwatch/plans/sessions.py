@@ -18,8 +18,8 @@ def page_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_order_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of resets, skips and normal records."""
-    pages = page_order.page_events(site_hits(spark, data_dir))
-    return page_order.shares(page_order.all_counts(pages))
+    events = page_order.judge_events(page_order.page_events(site_hits(spark, data_dir)))
+    return page_order.shares(events.agg(*page_order.event_counts()))
 
 
 def page_order_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

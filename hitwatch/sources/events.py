@@ -1,9 +1,11 @@
 """Find and read daily event files, whatever their layout, leaving out the unreadable ones."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,6 +20,9 @@ from hitwatch.sources.layouts import Layout, conform, describe_layout
 DAILY_FILES = "data_*.parquet"
 ALL_FILES = "*.parquet"
 
+# The footers of any number of sources are read by this many Spark jobs.
+FOOTER_JOBS = 32
+
 # Spark's error conditions for a source that is not Parquet or holds no data file. Any other
 # failure, such as a lost connection, says nothing about the file and must stop the job.
 _UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
@@ -66,21 +71,22 @@ def find_event_files(spark: SparkSession, path: str, pattern: str = DAILY_FILES)
     """The Parquet sources that ``path`` stands for; a source is a file or a folder of parts.
 
     ``path`` is one source (its name ends in ``.parquet``), a glob pattern or a folder. In a folder
-    the names that match ``pattern`` are taken or, if none does, all ``*.parquet`` names.
+    the names that match ``pattern`` are taken or, if none does, all ``*.parquet`` names, or else
+    the ``date=...`` partitions of an event store.
     """
     if not filesystem.exists(spark, path):
-        sources = filesystem.glob(spark, path)
+        patterns = [path]
     elif filesystem.base_name(path).lower().endswith(".parquet"):
-        sources = filesystem.glob(spark, filesystem.literal(path))
+        patterns = [filesystem.literal(path)]
     elif filesystem.is_folder(spark, path):
         folder = filesystem.literal(path)
-        sources = filesystem.glob(spark, f"{folder}/{pattern}")
-        sources = sources or filesystem.glob(spark, f"{folder}/{ALL_FILES}")
+        patterns = [f"{folder}/{names}" for names in (pattern, ALL_FILES, "date=*")]
     else:
         raise ValueError(f"{path} is neither a .parquet file nor a folder")
-    if not sources:
-        raise FileNotFoundError(f"no Parquet event file found at {path}")
-    return sources
+    for candidate in patterns:
+        if sources := filesystem.glob(spark, candidate):
+            return sources
+    raise FileNotFoundError(f"no Parquet event file found at {path}")
 
 
 def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> EventFiles:
@@ -90,41 +96,58 @@ def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> E
     with the number of layouts and not of files. It is an error if no source can be read.
     """
     sources = find_event_files(spark, path, pattern)
-    schemas = run_together(spark, {s: partial(_schema_of, spark, s) for s in sources})
-    scans = defaultdict(list)
-    for source, schema in schemas.items():
-        if schema is not None:
-            scans[schema, _depth(source)].append(source)
-    if not scans:
+    schemas = _readable_schemas(spark, sources)
+    if not schemas:
         raise ValueError(f"none of the {len(sources)} event files at {path} can be read")
+    alike = defaultdict(list)
+    for source in sorted(schemas):
+        alike[schemas[source], source.count("/")].append(source)
     return EventFiles(
-        scans=[_scan(spark, paths, *layout) for layout, paths in scans.items()],
-        loaded=[filesystem.base_name(s) for s in sources if schemas[s] is not None],
-        skipped=[filesystem.base_name(s) for s in sources if schemas[s] is None],
+        scans=[_scan(spark, paths, schema) for (schema, _), paths in alike.items()],
+        loaded=[filesystem.base_name(source) for source in sources if source in schemas],
+        skipped=[filesystem.base_name(source) for source in sources if source not in schemas],
+    )
+
+
+def _readable_schemas(spark: SparkSession, sources: list[str]) -> dict[str, StructType]:
+    """The schema to read each source with, leaving out those that cannot be read.
+
+    Many sources are looked at in groups. Only a group that fails is taken apart.
+    """
+    size = math.ceil(len(sources) / FOOTER_JOBS)
+    groups = {sources[i]: sources[i : i + size] for i in range(0, len(sources), size)}
+    merged = run_together(
+        spark, {first: partial(_merged_schema, spark, group) for first, group in groups.items()}
     )
+    schemas = {}
+    for first, group in groups.items():
+        if merged[first] is not None:
+            schemas |= dict.fromkeys(group, merged[first])
+        elif len(group) > 1:
+            schemas |= _readable_schemas(spark, group)
+    return schemas
 
 
-def _schema_of(spark: SparkSession, source: str) -> StructType | None:
+def _merged_schema(spark: SparkSession, sources: list[str]) -> StructType | None:
     try:
-        return spark.read.parquet(filesystem.literal(source), mergeSchema=True).schema
+        return spark.read.parquet(*map(filesystem.literal, sources), mergeSchema=True).schema
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _UNREADABLE):
             return None
         raise
 
 
-def _scan(spark: SparkSession, sources: list[str], schema: StructType, depth: int) -> DataFrame:
+def _scan(spark: SparkSession, sources: list[str], schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(*map(filesystem.literal, sources))
     if "file_name" in schema.names:
         return rows
-    return rows.select(_source_name(depth).alias("file_name"), "*")
-
-
-def _depth(source: str) -> int:
-    return len([part for part in source.split("/") if part])
+    return rows.select(_source_name(sources).alias("file_name"), "*")
 
 
-def _source_name(depth: int) -> Column:
-    """The part of a row's file path that names its source, which may be a folder of parts."""
-    part = F.element_at(F.split(F.col("_metadata.file_path"), "/+"), depth)
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+def _source_name(sources: list[str]) -> Column:
+    """Which of ``sources``, all at one depth, a row is from. A filter on it skips whole files."""
+    source = F.substring_index("_metadata.file_path", "/", sources[0].count("/") + 1)
+    name = F.substring_index(source, "/", -1)
+    if all(quote(plain, "=") == plain for plain in map(filesystem.base_name, sources)):
+        return name
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

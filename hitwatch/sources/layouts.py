@@ -36,22 +36,22 @@ class Layout:
         return [f"{kind}: {', '.join(names)}" for kind, names in kinds.items() if names]
 
 
-def _event_fields(schema: StructType) -> dict[str, StructField]:
-    """The field that holds each event column. Case is ignored and the right spelling wins."""
-    fields = {field.name.lower(): field for field in schema}
+def _event_fields(schema: StructType) -> dict[str, list[StructField]]:
+    """The fields that hold each event column, the right spelling first. Case is ignored."""
+    fields = {field.name.lower(): [field] for field in schema}
     for misspelt, name in MISSPELT_COLUMNS.items():
-        if misspelt in fields:
-            fields.setdefault(name, fields[misspelt])
-    return {name: fields[name] for name in EVENT.names if name in fields}
+        fields[name] = fields.get(name, []) + fields.get(misspelt, [])
+    return {name: fields.get(name, []) for name in EVENT.names}
 
 
 def describe_layout(schema: StructType) -> Layout:
     """Compare a file's ``schema`` with the declared one."""
     found = _event_fields(schema)
+    pairs = [(name, field) for name, fields in found.items() for field in fields]
     return Layout(
-        absent=[name for name in EVENT.names if name not in found],
-        renamed={field.name: name for name, field in found.items() if field.name != name},
-        retyped=[name for name, field in found.items() if field.dataType != EVENT[name].dataType],
+        absent=[name for name, fields in found.items() if not fields],
+        renamed={field.name: name for name, field in pairs if field.name != name},
+        retyped=[name for name, field in pairs if field.dataType != EVENT[name].dataType],
     )
 
 
@@ -79,17 +79,17 @@ def _converted(found: StructField, wanted: StructField) -> Column:
 def conform(rows: DataFrame) -> DataFrame:
     """Give ``rows`` every event column under its declared name and type.
 
-    Absent columns and values that cannot be converted are null. Other columns stay.
+    Absent columns and values that cannot be converted are null. Where a column is there in both
+    spellings, the misspelt one fills the gaps of the other. Other columns stay.
     """
     if not describe_layout(rows.schema).differences():
         return rows
     found = _event_fields(rows.schema)
-    used = {field.name for field in found.values()}
+    used = {field.name for fields in found.values() for field in fields}
     others = [F.col(f"`{name}`") for name in rows.columns if name not in used]
-    declared = [
-        _converted(found[field.name], field).alias(field.name)
-        if field.name in found
-        else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in EVENT
-    ]
-    return rows.select(*others, *declared)
+
+    def declared(wanted: StructField) -> Column:
+        values = (_converted(field, wanted) for field in found[wanted.name])
+        return F.coalesce(*values, F.lit(None).cast(wanted.dataType)).alias(wanted.name)
+
+    return rows.select(*others, *map(declared, EVENT))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.functions import parsing
-from hitwatch.operators.sequences import BLOCK, number_in_pieces
+from hitwatch.operators.sequences import number_in_pieces
 from hitwatch.sources import filesystem
 from hitwatch.sources.schemas import BROADCAST, TV_SCHEDULE
 
@@ -94,6 +94,6 @@ def _require(spark: SparkSession, path: str) -> None:
 def _numbered(scan: DataFrame, first: int) -> DataFrame:
     """Add ``line_no``, the position in file order, to rows that come straight from a file scan."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = scan.select("*", split.alias(BLOCK), F.monotonically_increasing_id().alias("_row"))
-    numbered = number_in_pieces(rows, order=["_row"], blocks=lambda in_splits: in_splits)
+    rows = scan.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_row"))
+    numbered = number_in_pieces(rows, order=["_row"], piece=F.col("_split"))
     return numbered.withColumn("line_no", F.col("position") + first)

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -14,6 +17,7 @@ from hitwatch.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +46,17 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return filesystem.make_scratch_folder(spark, parent)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within the block at its end, for jobs that run without end."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
+
+
 @dataclass(frozen=True)
 class Staged:
     """A written intermediate table: its rows, place and size on disk, and what was measured."""
@@ -52,15 +67,15 @@ class Staged:
     metrics: dict[str, Any]
 
 
-def stage(rows: DataFrame, folder: str | None = None, /, **metrics: Column) -> Staged:
+def stage(rows: DataFrame, /, **metrics: Column) -> Staged:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     Unlike a cache this survives the loss of executors and cuts the lineage, and later plans know
-    the table's true size. ``metrics`` are aggregates to take during the write. A job that runs
-    without end passes a shorter-lived ``folder`` to put the table in.
+    the table's true size. ``metrics`` are aggregates to take during the write.
     """
     spark = rows.sparkSession
-    path = f"{folder or _scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))

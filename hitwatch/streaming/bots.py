@@ -1,6 +1,6 @@
 """Alerts on heavy addresses and hidden bots in the live feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import (
@@ -17,7 +17,9 @@ from hitwatch.sources.workspace import Staged, stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed, wall_clock
 from hitwatch.streaming.runner import StreamJob, has_batch
 
-_ALERT = "ip string, delivery_id long, received_ts timestamp_ntz, reason string, requests_so_far long"
+_ALERT = (
+    "ip string, delivery_id long, received_ts timestamp_ntz, reason string, requests_so_far long"
+)
 _ADDRESS = "ip string, requests long, has_untagged boolean, has_alerted boolean"
 
 
@@ -62,13 +64,13 @@ def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_T
     alerts = AppendTable(feed.spark, job.path("alerts"), schema=_ALERT)
     addresses = KeyedTable(feed.spark, job.path("addresses"), ["ip"], schema=_ADDRESS)
 
-    def judge_batch(rows: DataFrame, batch: int, scratch: str) -> None:
+    def judge_batch(rows: DataFrame, batch: int) -> None:
         # The state is committed last, so a batch that is run again finds the same alerts.
         if has_batch(addresses, batch):
             return
-        changes = stage(_advance_addresses(rows, addresses.lookup(rows), threshold), scratch)
+        changes = stage(_advance_addresses(rows, addresses.lookup(rows), threshold))
         if not has_batch(alerts, batch):
-            alerts.add(_describe_alerts(rows, changes), batch=batch)
+            alerts.add(_pinpoint_alerts(rows, changes, threshold), batch=batch)
         addresses.add(changes.rows, batch=batch)
 
     job.for_each_batch("alerts", signs, judge_batch)
@@ -77,53 +79,65 @@ def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_T
 
 
 def _advance_addresses(rows: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
-    """Each address's state after the batch, and the delivery ``alert_id`` if it alerts in it."""
+    """Each address's state after the batch, and whether it ``alerts_now``."""
     delivery = F.col("delivery_id")
     news = rows.groupBy("ip").agg(
         F.count("*").alias("new_rows"),
         F.min(F.when(F.col("is_untagged"), delivery)).alias("first_untagged"),
         F.min(F.when(F.col("is_giveaway"), delivery)).alias("first_giveaway"),
     )
-    # Whatever came before, the threshold is passed within an address's first threshold + 1 rows.
-    earliest = (
-        rows.withColumn("nth", F.row_number().over(Window.partitionBy("ip").orderBy(delivery)))
-        .where(F.col("nth") <= threshold + 1)
-        .groupBy("ip")
-        .agg(F.sort_array(F.collect_list(delivery)).alias("earliest"))
-    )
-    room = F.greatest(threshold - F.col("requests"), F.lit(0)).cast("int")
-    first_over = F.get("earliest", room)
+    requests = F.col("requests") + F.col("new_rows")
     has_untagged = F.col("has_untagged") | F.col("first_untagged").isNotNull()
-    newly_untagged = F.when(~F.col("has_untagged"), F.col("first_untagged"))
-    by_volume = F.when(has_untagged & first_over.isNotNull(), F.greatest(first_over, newly_untagged))
-    alert_id = F.when(~F.col("has_alerted"), F.least("first_giveaway", by_volume))
+    is_caught = F.col("first_giveaway").isNotNull() | (has_untagged & (requests > threshold))
     return (
-        news.join(earliest, "ip")
-        .join(known, "ip", "left")
+        news.join(known, "ip", "left")
         .fillna({"requests": 0, "has_untagged": False, "has_alerted": False})
-        .withColumn("alert_id", alert_id)
         .select(
-            *("ip", "new_rows", "alert_id"),
-            F.when(F.col("alert_id") == F.col("first_giveaway"), "agent")
-            .otherwise("volume")
-            .alias("reason"),
-            (F.col("requests") + F.col("new_rows")).alias("requests"),
+            "ip",
+            requests.alias("requests"),
             has_untagged.alias("has_untagged"),
-            (F.col("has_alerted") | F.col("alert_id").isNotNull()).alias("has_alerted"),
+            (F.col("has_alerted") | is_caught).alias("has_alerted"),
+            (~F.col("has_alerted") & is_caught).alias("alerts_now"),
+            "new_rows",
+            "first_giveaway",
+            F.when(~F.col("has_untagged"), F.col("first_untagged")).alias("first_untagged"),
         )
     )
 
 
-def _describe_alerts(rows: DataFrame, changes: Staged) -> DataFrame:
-    alerting = changes.rows.where(F.col("alert_id").isNotNull())
-    earlier_rows = F.first(F.col("requests") - F.col("new_rows"))
+def _pinpoint_alerts(rows: DataFrame, changes: Staged, threshold: int) -> DataFrame:
+    """Find the delivery at which each address that ``alerts_now`` does so.
+
+    It is its first giveaway, its first untagged row or the row that takes it over the threshold.
+    Only the last needs an order, and of no more than an address's first ``threshold + 1`` rows.
+    """
+    caught = changes.rows.where("alerts_now")
+    suspects = lookup_join(rows, caught, "ip", size_bytes=changes.size_bytes, weight="new_rows")
+    delivery, earlier_rows = F.col("delivery_id"), F.col("requests") - F.col("new_rows")
+
+    def moment(at: Column, received: Column, so_far: Column) -> Column:
+        fields = {"delivery_id": at, "received_ts": received, "requests_so_far": so_far}
+        return F.when(at.isNotNull(), F.struct(*(v.alias(name) for name, v in fields.items())))
+
+    def moment_of(name: str) -> Column:
+        received = F.max(F.when(delivery == F.col(name), F.col("received_ts")))
+        so_far = F.max(earlier_rows) + F.count_if(delivery <= F.col(name))
+        return moment(F.max(name), received, so_far).alias(name)
+
+    nth = F.row_number().over(Window.partitionBy("ip").orderBy(delivery))
+    crossings = (
+        suspects.withColumn("nth", nth)
+        .where(F.col("nth") <= threshold + 1)
+        .withColumn("crossing", moment(delivery, F.col("received_ts"), earlier_rows + F.col("nth")))
+        .where(F.col("crossing.requests_so_far") == threshold + 1)
+        .select("ip", "crossing")
+    )
+    by_volume = F.when(F.col("requests") > threshold, F.greatest("crossing", "first_untagged"))
+    reason = F.when(F.col("alert") == F.col("first_giveaway"), "agent").otherwise("volume")
     return (
-        lookup_join(rows, alerting, "ip", size_bytes=changes.size_bytes, weight="new_rows")
-        .where(F.col("delivery_id") <= F.col("alert_id"))
-        .groupBy("ip", "reason")
-        .agg(
-            F.max("delivery_id").alias("delivery_id"),
-            F.max_by("received_ts", "delivery_id").alias("received_ts"),
-            (earlier_rows + F.count("*")).alias("requests_so_far"),
-        )
+        suspects.groupBy("ip", "requests")
+        .agg(moment_of("first_giveaway"), moment_of("first_untagged"))
+        .join(crossings, "ip", "left")
+        .withColumn("alert", F.least("first_giveaway", by_volume))
+        .select("ip", "alert.*", reason.alias("reason"))
     )

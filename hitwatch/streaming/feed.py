@@ -69,8 +69,9 @@ class Feed:
     def timely(self, keep: Column | None = None) -> DataFrame:
         """The timely deliveries that meet ``keep``, with ``ts`` as a watermarked ``event_time``.
 
-        Row filters belong in ``keep``. Spark would move a later filter in front of the watermark,
-        where it would swallow the mark that ends the feed.
+        Their number shows in the stream's progress reports as the metric ``timely``. Observing it
+        also keeps Spark from moving a later filter in front of the watermark, where that filter
+        would swallow the mark that ends the feed.
         """
         is_end, end_of_time = F.col(_END_MARK).isNotNull(), F.lit(_END_OF_TIME_MICROS)
         wanted = is_timely() if keep is None else is_timely() & keep
@@ -82,6 +83,7 @@ class Feed:
             .drop(_END_MARK)
             .withWatermark(EVENT_TIME, WATERMARK_DELAY)
             .where(F.col(EVENT_TIME) < F.timestamp_micros(end_of_time))
+            .observe("timely", F.count("*").alias("rows"))
         )
 
     def close(self) -> None:

@@ -25,14 +25,13 @@ def track_intervals(feed: Feed, output_dir: str, minutes: int = INTERVAL_MINUTES
     Distinct addresses are estimated, so the state is one sketch per open interval.
     """
     bots = F.count_if(is_tagged())
+    addresses = F.hll_sketch_agg(sketch_key("ip"), SKETCH_SIZE_LOG2)
     features = (
         feed.timely()
         .groupBy(F.window(EVENT_TIME, interval_width(minutes)))
         .agg(
             F.count("ip").alias("requests"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("ip"), SKETCH_SIZE_LOG2)).alias(
-                "unique_ips"
-            ),
+            F.hll_sketch_estimate(addresses).alias("unique_ips"),
             (bots / F.count("*")).alias("bot_ratio"),
             bots.alias("bot_count"),
             (F.count("*") - bots).alias("human_count"),
@@ -80,19 +79,21 @@ def search_live_columns(
 ) -> JobRun:
     """Search each finished window for anomalies of any kind, against a stored baseline."""
     baseline = facets.Baseline.load(feed.spark, baseline_dir)
-    counts = facets.facet_counts(feed.timely(), baseline.columns, baseline.minutes, EVENT_TIME)
+    rows = feed.timely().withColumn("window", F.window(EVENT_TIME, f"{baseline.minutes} minutes"))
+    rows = rows.withColumn("closes_at", F.window_time("window"))
+    counts = facets.facet_counts(rows, baseline.columns, baseline.minutes, "closes_at")
     job = StreamJob(feed, output_dir)
     findings = AppendTable(feed.spark, job.path("findings"), schema=facets.FINDING_SCHEMA)
 
-    def search(windows: DataFrame, batch: int, _scratch: str) -> None:
+    def search(windows: DataFrame, batch: int) -> None:
         if not has_batch(findings, batch):
             findings.add(baseline.findings(windows, min_score), batch=batch)
 
-    job.for_each_batch("findings", _by_start(counts, "window_start"), search)
+    job.for_each_batch("findings", counts, search)
     job.set_aside_untimely()
     job.run()
     return job.finish(findings.read())
 
 
-def _by_start(windows: DataFrame, name: str = "time_interval") -> DataFrame:
-    return windows.select(wall_clock("window.start").alias(name), *windows.columns[1:])
+def _by_start(windows: DataFrame) -> DataFrame:
+    return windows.select(wall_clock("window.start").alias("time_interval"), *windows.columns[1:])

@@ -32,7 +32,7 @@ def track_minutes(feed: Feed, output_dir: str) -> JobRun:
     job = StreamJob(feed, output_dir)
     minutes = KeyedTable(feed.spark, job.path("minutes"), ["ts"], schema=counts.schema)
 
-    def upsert(changed: DataFrame, batch: int, _scratch: str) -> None:
+    def upsert(changed: DataFrame, batch: int) -> None:
         if not has_batch(minutes, batch):
             minutes.add(changed, batch=batch)
 
@@ -74,7 +74,7 @@ def alert_on_spikes(
         peaks = local_maxima(series, order=neighbours).where(is_due).select("ts", "requests")
         alerts.add(judge_peaks(peaks, schedule), **progress)
 
-    def judge_batch(minutes: DataFrame, batch: int, _scratch: str) -> None:
+    def judge_batch(minutes: DataFrame, batch: int) -> None:
         if not has_batch(alerts, batch):
             series = minutes.union(recorded_minutes())
             newest = series.select(to_micros("ts").alias("at"), "requests").orderBy(F.desc("at"))

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from hitwatch.jobs.run import JobRun, finish
 from hitwatch.session import default_settings
-from hitwatch.sources import filesystem
 from hitwatch.sources.exports import read_parquet
 from hitwatch.sources.tables import AppendTable
-from hitwatch.sources.workspace import shared_folder, stage
+from hitwatch.sources.workspace import short_lived_stages, stage
 from hitwatch.streaming.feed import Feed
 
 # Keep state off the heap, and merge a busy visitor's events into visits before the shuffle.
@@ -25,8 +24,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Takes a micro-batch's rows, its number and a folder for intermediate tables.
-BatchHandler = Callable[[DataFrame, int, str], None]
+# Takes a micro-batch's rows and its number.
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def has_batch(table: AppendTable, batch: int) -> bool:
@@ -68,10 +67,10 @@ class StreamJob:
         spark = self.feed.spark
 
         def handle_staged(batch: DataFrame, number: int) -> None:
-            with filesystem.temporary_folder(spark, shared_folder(spark)) as scratch:
-                staged = stage(batch, scratch, rows=F.count("*"))
+            with short_lived_stages(spark):
+                staged = stage(batch, rows=F.count("*"))
                 if staged.metrics["rows"]:
-                    handle(read_parquet(spark, staged.path, batch.schema), number, scratch)
+                    handle(read_parquet(spark, staged.path, batch.schema), number)
 
         self._writers[table] = rows.writeStream.outputMode(mode).foreachBatch(handle_staged)
 

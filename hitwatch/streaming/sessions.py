@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.devices import devices_used
+from hitwatch.functions.identity import FINGERPRINT
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import page_order
-from hitwatch.operators.page_order import SESSION_KEYS, TIME_ORDER
-from hitwatch.operators.sequences import sequence_ends
+from hitwatch.operators.page_order import SESSION_KEYS
 from hitwatch.operators.series import is_page_view
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 from hitwatch.sources.tables import AppendTable, KeyedTable
+from hitwatch.sources.workspace import stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed
 from hitwatch.streaming.runner import StreamJob, has_batch
 
@@ -57,21 +58,15 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
     anomalies = AppendTable(feed.spark, job.path("anomalies"), schema=_ANOMALY)
     positions = KeyedTable(feed.spark, job.path("positions"), SESSION_KEYS, schema=_POSITION)
 
-    def judge_batch(new: DataFrame, batch: int, _scratch: str) -> None:
+    def judge_batch(new: DataFrame, batch: int) -> None:
         # The positions are committed last, so a batch that is run again finds the same anomalies.
         if has_batch(positions, batch):
             return
-        known = positions.lookup(new)
+        steps = page_order.steps_by_time(new, resume=positions.lookup(new))
+        steps = stage(steps.drop(*FINGERPRINT)).rows
         if not has_batch(anomalies, batch):
-            steps = page_order.steps_by_time(new, resume=known)
             anomalies.add(page_order.anomalies(steps, "ts"), batch=batch)
-        earlier = known.select(*SESSION_KEYS, F.col("length").alias("earlier"))
-        moved = (
-            sequence_ends(new, SESSION_KEYS, TIME_ORDER, [PAGE_NUMBER])
-            .join(earlier, list(SESSION_KEYS), "left")
-            .withColumn("length", F.expr("length + coalesce(earlier, 0)"))
-        )
-        positions.add(moved, batch=batch)
+        positions.add(page_order.session_positions(steps), batch=batch)
 
     job.for_each_batch("anomalies", final_pages, judge_batch)
     job.set_aside_untimely()

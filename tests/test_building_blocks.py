@@ -65,7 +65,6 @@ def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark,
         keys=["key"],
         order=["order"],
         is_long=long_keys and F.col("key").isin(long_keys),
-        blocks=sequences.quantile_blocks("order"),
         carry=["value"],
         resume=sequences.sequence_ends(table.where("order < 100"), ["key"], ["order"], ["value"]),
     )
