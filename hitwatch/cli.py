@@ -25,6 +25,7 @@ from hitwatch.plans.registry import run_query
 from hitwatch.session import build_session
 from hitwatch.sources import filesystem
 from hitwatch.sources.events import load_events
+from hitwatch.sources.exports import write_parquet
 from hitwatch.sources.schedule import read_schedule, read_schedule_lines
 from hitwatch.streaming import bots as live_bots
 from hitwatch.streaming import hygiene as live_hygiene
@@ -126,6 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--show", type=int, default=0, help="print this many result rows")
+        command.add_argument("--output", help="also write the result to this new Parquet folder")
+        command.add_argument("--json", action="store_true", help="print the reports as JSON")
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
     return parser
@@ -166,10 +169,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, spark = COMMANDS[given.command], build_session(f"hitwatch {given.command}")
     try:
         run = job(*(_argument(spark, p, given) for p in inspect.signature(job).parameters.values()))
+        if given.output:
+            run.outputs["result"] = write_parquet(run.result, given.output)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         print(f"hitwatch {given.command}: {error}", file=sys.stderr)
         return 2
-    if given.show or not (run.reports or run.outputs):
+    if given.show or not (run.reports or run.outputs or given.json):
         run.result.show(given.show or 20, truncate=60)
-    print(run.render())
+    print(run.to_json() if given.json else run.render())
     return 0

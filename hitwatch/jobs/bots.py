@@ -10,7 +10,7 @@ from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import behaviour, bots
 from hitwatch.operators.ranking import top
 from hitwatch.sources.events import load_events
-from hitwatch.sources.exports import write_csv_if_any
+from hitwatch.sources.exports import write_csv
 from hitwatch.sources.workspace import stage
 
 
@@ -20,7 +20,10 @@ def find_hidden_bots(
     """Flag untagged bots by request volume or user-agent text, and export every bot row."""
     files = load_events(spark, events_path)
     profiles = stage(bots.address_profiles(files.events))
-    bot_rows = bots.flag_bots(files.events, threshold, profiles).where("is_bot")
+    caught = bots.bot_addresses(profiles.rows, threshold).select("ip", "requests")
+    caught = stage(caught, addresses=F.count("*"))
+    bot_rows = bots.flag_bots(files.events, threshold, caught).where("is_bot")
+    export = partial(write_csv, bot_rows, f"{output_dir}/bots_{run_stamp()}")
     return finish(
         bot_rows,
         reports={
@@ -28,7 +31,7 @@ def find_hidden_bots(
             "rows_per_hour": bots.rows_per_hour(files.events).orderBy("hour"),
             "top_bots": bots.top_bots(profiles.rows, threshold),
         },
-        writes={"bots": partial(write_csv_if_any, bot_rows, f"{output_dir}/bots_{run_stamp()}")},
+        writes={"bots": export} if caught.metrics["addresses"] else {},
         notes=files.warnings,
     )
 

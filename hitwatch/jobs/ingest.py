@@ -14,7 +14,7 @@ from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import cleaning
 from hitwatch.sources import filesystem
 from hitwatch.sources.events import DAILY_FILES, load_events
-from hitwatch.sources.exports import read_parquet, write_parquet
+from hitwatch.sources.exports import append_parquet, read_parquet, write_parquet
 from hitwatch.sources.layouts import conform, describe_layout
 from hitwatch.sources.schemas import EVENT, SESSION, VISITOR
 from hitwatch.sources.tables import AppendTable
@@ -157,7 +157,7 @@ def merge_into_store(events: DataFrame, store_dir: str) -> JobRun:
         dates = [row.date for row in dated.select("date").distinct().collect()]
         touched = before.where(F.col("date").isin(dates) | F.col("date").isNull())
     new = cleaning.unseen_events(dated, touched).withColumn("date", F.to_date("ts"))
-    new.write.mode("append").partitionBy("date").parquet(store_dir)
+    append_parquet(new, store_dir, "date")
 
     # A DataFrame keeps the file list that it was made with, so `before` is still the old store.
     after = read_parquet(spark, store_dir, dated.schema)

@@ -1,6 +1,7 @@
 """What every job hands back, and the last step that they share."""
 
 import datetime
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -41,6 +42,11 @@ class JobRun:
         sections += [f"wrote {name}: {path}" for name, path in self.outputs.items()]
         return "\n".join(sections)
 
+    def to_json(self) -> str:
+        """The same as one line of JSON, for schedulers and dashboards."""
+        outcome = {"reports": self.reports, "notes": self.notes, "outputs": self.outputs}
+        return json.dumps(outcome, default=str, ensure_ascii=False)
+
 
 def run_stamp() -> str:
     """The current time, for output names that no other run uses."""

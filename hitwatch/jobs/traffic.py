@@ -90,20 +90,21 @@ def _inspect(
     if strict and not events.metrics["rows"]:
         raise ValueError(f"there are no rows in period {label}")
     per_address = traffic.address_tallies(events.rows)
-    hitters = stage(traffic.heavy_hitters(per_address, threshold), rows=F.count("*"))
-    rows = traffic.hitter_rows(events.rows, hitters)
+    heavy = stage(traffic.heavy_tallies(per_address, threshold), rows=F.count("*"))
+    hitters = traffic.heavy_hitters(heavy.rows, threshold)
+    rows = traffic.hitter_rows(events.rows, heavy)
     export = partial(write_csv, rows, f"{output_dir}/heavy_rows_{label}_{run_stamp()}")
     run = finish(
         rows,
         reports={
             **reports(traffic.hourly_tallies(events.rows)),
-            "heavy_hitters": traffic.summarise_hitters(hitters.rows),
+            "heavy_hitters": traffic.summarise_hitters(hitters),
         },
-        writes={"heavy_rows": export} if hitters.metrics["rows"] else {},
+        writes={"heavy_rows": export} if heavy.metrics["rows"] else {},
         notes=files.warnings,
     )
     if not events.metrics["rows"]:
         run.note(f"there are no rows in period {label}")
-    elif not hitters.metrics["rows"]:
+    elif not heavy.metrics["rows"]:
         run.note(f"no address is heavy in period {label}")
     return run

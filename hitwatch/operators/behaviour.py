@@ -40,9 +40,10 @@ def _habits() -> dict[str, Column]:
         return F.count_if(condition) / F.count("*")
 
     event = F.col("event")
+    seconds_active = F.coalesce((F.max("ts") - F.min("ts")).cast("long"), F.lit(0))
     return {
         "log_requests": F.log(F.count("*")),
-        "log_seconds_active": F.log1p(F.coalesce((F.max("ts") - F.min("ts")).cast("long"), F.lit(0))),
+        "log_seconds_active": F.log1p(seconds_active),
         "hours_of_day": F.bit_count(F.coalesce(F.expr("bit_or(1 << hour(ts))"), F.lit(0))),
         "night_share": share(is_night()),
         "page_view_share": share(is_page_view()),
@@ -105,7 +106,8 @@ def _train(training: DataFrame, features: dict[str, Column], tagged_share: float
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
         examples.withColumn("label", F.col("is_tagged").cast("double"))
     )
-    *weights, intercept = (round(float(w), DECIMALS) for w in (*model.coefficients, model.intercept))
+    weights = [round(float(weight), DECIMALS) for weight in model.coefficients]
+    intercept = round(model.intercept, DECIMALS)
     margin = sum((F.col(name) * weight for name, weight in zip(features, weights)), intercept)
     return 1 / (1 + F.exp(-margin))
 

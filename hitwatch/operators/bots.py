@@ -23,10 +23,12 @@ from hitwatch.functions.bots import (
     is_confirmed_bot,
     is_tagged,
 )
-from hitwatch.functions.clock import MINUTE, SECOND, bin_start, floor_to, from_micros, to_micros
-from hitwatch.operators.skew import lookup_join, merge_hot_copies
+from hitwatch.functions.clock import bin_start
+from hitwatch.functions.networks import network
 from hitwatch.operators.ranking import top
 from hitwatch.operators.series import TOP_PEAKS, is_page_view
+from hitwatch.operators.skew import lookup_join
+from hitwatch.operators.traffic import is_night
 from hitwatch.sources.workspace import Staged, stage
 
 SWEEP_THRESHOLDS = (25, 50, 100, 200, 500, 1000)
@@ -69,22 +71,22 @@ def hidden_rows(is_heavy: Column) -> Column:
     return F.when(is_heavy, untagged).otherwise(F.col("suspicious_rows"))
 
 
+def bot_addresses(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
+    """The profiles of the addresses that have a tagged or hidden row."""
+    return profiles.where(F.col("tagged_rows") + hidden_rows(F.col("requests") > threshold) > 0)
+
+
 def flag_bots(
     events: DataFrame, threshold: int = REQUEST_THRESHOLD, counts: Staged | None = None
 ) -> DataFrame:
     """Add ``request_count``, ``suspicious_ua``, ``is_hidden_bot`` and ``is_bot`` to each row.
 
     ``is_bot`` covers tagged and hidden rows. A caller that has already staged ``ip`` and
-    ``requests`` of these events can pass them as ``counts``.
+    ``requests`` can pass them as ``counts``, and gets the rows of those addresses only.
     """
     counts = counts or stage(requests_per_address(events))
-    counted = lookup_join(
-        with_address(events),
-        counts.rows.select("ip", F.col("requests").alias("request_count")),
-        "ip",
-        size_bytes=counts.size_bytes,
-        weight="request_count",
-    )
+    counts = counts.select("ip", F.col("requests").alias("request_count"))
+    counted = lookup_join(with_address(events), counts, "ip", weight="request_count")
     gives_itself_away = (F.col("request_count") > threshold) | F.col("suspicious_ua")
     return (
         counted.select(*events.columns, "request_count")
@@ -99,17 +101,15 @@ def with_heavy_address(
 ) -> DataFrame:
     """Add ``is_heavy`` to ``rows``: whether their ``ip`` is over the threshold in ``events``."""
     heavy = stage(requests_per_address(events).where(F.col("requests") > threshold))
-    counts = heavy.rows.withColumnRenamed("requests", "_requests")
-    joined = lookup_join(
-        rows, counts, "ip", size_bytes=heavy.size_bytes, weight="_requests", how="left"
-    )
+    counts = heavy.select("ip", F.col("requests").alias("_requests"))
+    joined = lookup_join(rows, counts, "ip", weight="_requests", how="left")
     return joined.withColumn("is_heavy", F.col("_requests").isNotNull()).drop("_requests")
 
 
 def top_bots(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD, n: int = 10) -> DataFrame:
     """The ``n`` busiest addresses that have bot rows, with the time span of those rows."""
     is_heavy = F.col("requests") > threshold
-    bots = profiles.where(F.col("tagged_rows") + hidden_rows(is_heavy) > 0).select(
+    bots = bot_addresses(profiles, threshold).select(
         "ip",
         F.col("requests").alias("total_requests"),
         F.when(is_heavy, F.col("first_seen")).otherwise(F.col("first_marked")).alias("first_seen"),
@@ -183,6 +183,45 @@ def threshold_sweep(profiles: DataFrame, thresholds: Sequence[int] = SWEEP_THRES
     return outcomes.select(F.inline("outcomes"))
 
 
+def evidence_overlap(events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
+    """Addresses and requests for each combination of the signs of a bot that occurs.
+
+    It shows what each detector adds to the others, and what would be lost by dropping one.
+    """
+    signs = {
+        "by_tag": F.bool_or(is_tagged()),
+        "by_agent": F.bool_or(has_suspicious_agent()),
+        "by_volume": F.count("*") > threshold,
+        "by_night": F.count_if(is_night()) > threshold,
+    }
+    return (
+        with_address(events)
+        .groupBy("ip")
+        .agg(F.count("*").alias("requests"), *(sign.alias(name) for name, sign in signs.items()))
+        .groupBy(*signs)
+        .agg(F.count("*").alias("addresses"), F.sum("requests").alias("requests"))
+    )
+
+
+def heavy_networks(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
+    """The networks whose several addresses have more than ``threshold`` rows together.
+
+    A bot that changes its address and drops its cookies often stays within one network.
+    ``quiet_requests`` are the rows of the addresses that the threshold misses one by one.
+    """
+    requests = F.col("requests")
+    return (
+        profiles.groupBy(network("ip").alias("network"))
+        .agg(
+            F.count("*").alias("addresses"),
+            F.sum(requests).alias("requests"),
+            F.sum("tagged_rows").alias("tagged_rows"),
+            F.sum(F.when(requests <= threshold, requests).otherwise(0)).alias("quiet_requests"),
+        )
+        .where(F.col("network").isNotNull() & (F.col("addresses") > 1) & (requests > threshold))
+    )
+
+
 def suspicious_agents(events: DataFrame) -> DataFrame:
     """Each bot-like user-agent text, with its traffic and how much of that has no bot tag."""
     return (
@@ -218,40 +257,6 @@ def tag_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def burst_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
-    """Each address's greatest number of rows within ``span_seconds``, and when it was reached.
-
-    An address's timeline is cut into blocks, and rows near a block's end are lent to the next, so
-    a busy address is spread over many tasks. The load is a difference of two running sums because
-    a sliding frame would be added up anew for every row.
-    """
-    if span_seconds < 1:
-        raise ValueError(f"the span must be at least one second, not {span_seconds}")
-    span = span_seconds * SECOND
-    width = max(15 * MINUTE, span)
-    home, reach = floor_to(F.col("at"), width), floor_to(F.col("at") + span, width)
-    in_block = Window.partitionBy("ip", "block").orderBy("at")
-    so_far = F.sum("copies").over(in_block.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = F.sum("copies").over(in_block.rangeBetween(Window.unboundedPreceding, -span))
-    highest_first = F.struct((-F.col("load")).alias("negated_load"), "at")
-    moments = with_address(events).where(F.col("ts").isNotNull()).select("ip", "ts")
-    return (
-        merge_hot_copies(moments, ["ts"])
-        .select("ip", to_micros("ts").alias("at"), "copies")
-        .withColumn("block", F.explode(F.sequence(home, reach, F.lit(width).cast("bigint"))))
-        .withColumn("load", so_far - F.coalesce(too_old, F.lit(0)))
-        .where(F.col("block") == home)
-        .groupBy("ip")
-        .agg(F.sum("copies").alias("requests"), F.min(highest_first).alias("peak"))
-        .select(
-            "ip",
-            "requests",
-            (-F.col("peak.negated_load")).alias("peak_requests"),
-            from_micros(F.col("peak.at")).alias("peak_at"),
-        )
-    )
-
-
 def classes_by_minute(events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
     """Page views per minute, split into human, tagged and hidden."""
     views = with_address(events.where(is_page_view())).select(

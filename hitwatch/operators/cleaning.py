@@ -11,7 +11,7 @@ from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.identity import FINGERPRINT, fingerprint
 from hitwatch.functions.parsing import file_date
 from hitwatch.operators.series import is_page_view
-from hitwatch.operators.skew import merge_hot_copies
+from hitwatch.operators.skew import merge_hot_copies, spread_dates
 from hitwatch.sources.schemas import ARRIVAL_COLUMNS, EVENT, SESSION
 
 
@@ -28,18 +28,14 @@ def distinct_events(rows: DataFrame) -> DataFrame:
 def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each offered event that is not among the stored ones.
 
-    Copies have the same time, so one shuffle by ranges of time brings them together. It also leaves
-    each task with a short stretch of time, from which a write by date makes few files.
+    The one shuffle that brings copies together also lays the rows out for a write by date.
     """
     old = stored.select(*EVENT.names, F.lit(True).alias("is_stored"))
     new = offered.select(*EVENT.names, F.lit(False).alias("is_stored"))
+    both = merge_hot_copies(new, ["ts"]).drop("copies").union(old)
     return (
-        merge_hot_copies(new, ["ts"])
-        .drop("copies")
-        .union(old)
-        .withColumn("spread", F.hash(*EVENT.names))
-        .repartitionByRange("ts", "spread")
-        .groupBy(*EVENT.names, "spread")
+        spread_dates(both, EVENT.names)
+        .groupBy("task", *EVENT.names)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where(~F.col("is_stored"))
         .select(*EVENT.names)

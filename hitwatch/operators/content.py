@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from hitwatch.operators.skew import lookup_join
 from hitwatch.operators.ranking import top
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources.workspace import Staged
 
 # A value in any of these columns shows that the row is about a piece of content.
@@ -115,17 +115,12 @@ def repair_node_ids(events: DataFrame, plan: Staged) -> DataFrame:
 
     Only the few rows that can be repaired take part in the join; the others never move.
     """
-    recovered = plan.rows.where(F.col("status") == "recovered").select(
+    recovered = plan.where(F.col("status") == "recovered").select(
         "url", F.col("node_id").alias("recovered_id"), "problem_rows"
     )
     repairable = F.col("node_id").isNull() & F.col("url").isNotNull()
     repaired = lookup_join(
-        events.where(repairable),
-        recovered,
-        "url",
-        size_bytes=plan.size_bytes,
-        weight="problem_rows",
-        how="left",
+        events.where(repairable), recovered, "url", weight="problem_rows", how="left"
     ).withColumns(
         {"node_id": F.col("recovered_id"), "node_id_repaired": F.col("recovered_id").isNotNull()}
     )

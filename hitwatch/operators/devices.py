@@ -52,19 +52,14 @@ def mark_multi_device(events: DataFrame) -> DataFrame:
     ``multi_by_types`` means different devices. ``multi_by_flags`` means more than one true flag
     in all, which nearly every session of two rows has; it is there to show the difference.
     """
-    marked = stage(
-        session_devices(events)
-        .where(F.col("session_id").isNotNull() & (F.col("true_flags") > 1))
-        .select(F.col("session_id").alias(SESSION), "device_count", "requests")
-    )
-    joined = lookup_join(
-        events, marked.rows, SESSION, size_bytes=marked.size_bytes, weight="requests", how="left"
-    )
-    return joined.select(
-        *events.columns,
-        F.coalesce(F.col("device_count") > 1, F.lit(False)).alias("multi_by_types"),
-        F.col("device_count").isNotNull().alias("multi_by_flags"),
+    marks = {"multi_by_types": F.col("device_count") > 1, "multi_by_flags": F.col("true_flags") > 1}
+    sessions = stage(
+        session_devices(events.where(F.col(SESSION).isNotNull()))
+        .withColumns(marks)
+        .select(F.col("session_id").alias(SESSION), "requests", *marks)
     )
+    joined = lookup_join(events, sessions, SESSION, weight="requests", how="left")
+    return joined.select(*events.columns, *marks).fillna(False, list(marks))
 
 
 def device_usage(events: DataFrame, per: Sequence[str] = ("file_name",)) -> DataFrame:

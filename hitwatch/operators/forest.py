@@ -124,11 +124,15 @@ class IsolationForest:
         """Each tree takes the rows with the lowest draws.
 
         Only draws that can be among them are shuffled: as many as the sample needs and ten
-        standard deviations to spare, whatever the size of the input.
+        standard deviations to spare. The trees of a large input draw from a random pool of four
+        times their joint needs, so that most rows are hashed once and not once per tree.
         """
         features, sample_size, seed = list(self.features), self.sample_size, self.seed
-        enough = (sample_size + 10 * math.sqrt(sample_size) + 50) / count
-        draw = F.xxhash64(F.lit(seed), "tree", key) / 2.0**64 + 0.5
+        pool = min(count, 4 * self.trees * sample_size)
+        enough = (sample_size + 10 * math.sqrt(sample_size) + 50) / pool
+
+        def draw(*columns: str) -> Column:
+            return F.xxhash64(F.lit(seed), *columns) / 2.0**64 + 0.5
 
         def grow(candidates: pa.Table) -> pa.Table:
             number = candidates["tree"][0].as_py()
@@ -138,8 +142,9 @@ class IsolationForest:
             return pa.table({"tree": pa.array([number], pa.int32()), **arrays})
 
         grown = (
-            rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-            .select("tree", draw.alias("draw"), *features)
+            rows.where(draw(key) <= pool / count)
+            .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+            .select("tree", draw("tree", key).alias("draw"), *features)
             .where(F.col("draw") <= enough)
             .groupBy("tree")
             .applyInArrow(grow, _TREE_SCHEMA)

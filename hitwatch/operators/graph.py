@@ -36,10 +36,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merge = partial(_merge_into_stars, limit=edges_per_task)
     schema = "a string, b string"
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    tasks = shuffle_partitions(edges)
+    tasks = None
     while True:
-        by_child = edges.mapInArrow(merge, schema).repartition(tasks, "a").sortWithinPartitions("a")
-        merged = stage(by_child.mapInArrow(merge, schema), edges=F.count("*"))
+        thinned = edges.mapInArrow(merge, schema)
+        by_child = thinned.repartition(tasks, "a") if tasks else thinned.repartition("a")
+        merged = by_child.sortWithinPartitions("a").mapInArrow(merge, schema)
+        merged = stage(merged, edges=F.count("*"))
         stars, tasks = merged.rows, math.ceil(merged.metrics["edges"] / edges_per_task)
         is_unsettled = (F.col("component") != F.col("node")) & (F.col("degree") > 1)
         nodes = stage(
@@ -50,8 +52,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         if not nodes.metrics["unsettled"]:
             return nodes
-        parents = nodes.rows.withColumnRenamed("node", "b")
-        edges = lookup_join(stars, parents, "b", size_bytes=nodes.size_bytes, weight="degree")
+        parents = nodes.select(F.col("node").alias("b"), "component", "degree")
+        edges = lookup_join(stars, parents, "b", weight="degree")
         edges = edges.select("a", F.col("component").alias("b"))
 
 
@@ -109,11 +111,9 @@ def _split_by_size(
         small_ends=F.sum(F.when(is_small, F.col("edge_ends"))),
         large=F.count_if(~is_small),
     )
-    arcs, by_start = _both_ways(edges), nodes.rows.withColumnRenamed("node", "a")
-    arcs = lookup_join(arcs, by_start, "a", size_bytes=nodes.size_bytes, weight="degree")
-    arcs = lookup_join(
-        arcs, sizes.rows, "component", size_bytes=sizes.size_bytes, weight="edge_ends"
-    )
+    by_start = nodes.select(F.col("node").alias("a"), "degree", "seed", "component")
+    arcs = lookup_join(_both_ways(edges), by_start, "a", weight="degree")
+    arcs = lookup_join(arcs, sizes, "component", weight="edge_ends")
     full_tasks = math.ceil((sizes.metrics["small_ends"] or 0) / edges_per_task)
     tasks = max(full_tasks, shuffle_partitions(edges))
     return (
@@ -127,9 +127,8 @@ def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFram
     """One step: the edges away from the frontier, the next frontier and whether it has a node."""
     known = stage(_with_degree(edges, frontier))
     for end in "ab":
-        ends = known.rows.withColumnsRenamed({"node": end, "seed": f"{end}_seed"})
-        edges = lookup_join(edges, ends, end, size_bytes=known.size_bytes, weight="degree")
-        edges = edges.drop("degree")
+        ends = known.select(F.col("node").alias(end), F.col("seed").alias(f"{end}_seed"), "degree")
+        edges = lookup_join(edges, ends, end, weight="degree").drop("degree")
     a_is_new, b_is_new = F.col("a_seed").isNull(), F.col("b_seed").isNull()
     open_edges = stage(edges.where(a_is_new | b_is_new), outward=F.count_if(a_is_new != b_is_new))
     reached = (

@@ -13,12 +13,15 @@ from hitwatch.functions.clock import MINUTE, bin_start, floor_to, from_micros, t
 from hitwatch.operators.forest import CONTAMINATION, ForestModel, IsolationForest
 from hitwatch.operators.ranking import top
 from hitwatch.operators.sequences import number_in_pieces
+from hitwatch.operators.skew import lookup_join
 from hitwatch.session import ship_with_tasks
+from hitwatch.sources.workspace import stage
 
 ship_with_tasks(__name__)
 
 INTERVAL_MINUTES = 5
 FOREST_FEATURES = ("requests", "unique_ips")
+SUSPECT_COLUMNS = ("ip", "url", "ua_header")
 
 
 def interval_width(minutes: int) -> str:
@@ -144,6 +147,44 @@ def episodes(judged: DataFrame, schedule: DataFrame, minutes: int = INTERVAL_MIN
     )
 
 
+def main_causes(
+    events: DataFrame,
+    judged: DataFrame,
+    minutes: int = INTERVAL_MINUTES,
+    columns: Sequence[str] = SUSPECT_COLUMNS,
+) -> DataFrame:
+    """For each flagged interval and each of ``columns``, the value with the most unexpected rows.
+
+    A value is ``expected`` at its share of all rows in unflagged intervals. ``explained_share`` is
+    its excess over that as a share of the interval: high for an address in a scraper's surge, for a
+    url when a story breaks, and for neither when the whole audience comes at once.
+    """
+    sized = judged.withColumn("volume", F.col("bot_count") + F.col("human_count"))
+    flagged = stage(sized.where("is_anomaly").select("time_interval", "volume"))
+    calm_volume = sized.where("NOT is_anomaly").agg(F.sum("volume")).scalar()
+    rows = events.select(bin_start("ts", interval_width(minutes)).alias("time_interval"), *columns)
+
+    # All unflagged intervals are counted as one, with a null start and volume.
+    is_flagged = F.col("volume").isNotNull()
+    same_value = Window.partitionBy("value", "column_name")
+    calm_rows = F.sum(F.when(is_flagged, 0).otherwise(F.col("observed"))).over(same_value)
+    excesses = (
+        lookup_join(rows, flagged, "time_interval", weight="volume", how="left")
+        .withColumn("time_interval", F.when(is_flagged, F.col("time_interval")))
+        .unpivot(["time_interval", "volume"], list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("time_interval", "volume", "column_name", "value")
+        .agg(F.count("*").alias("observed"))
+        .withColumn("calm_rows", calm_rows)
+        .where(is_flagged)
+        .withColumn("expected", F.col("calm_rows") / calm_volume * F.col("volume"))
+        .withColumn("explained_share", (F.col("observed") - F.col("expected")) / F.col("volume"))
+    )
+    per = ["time_interval", "column_name"]
+    causes = top(excesses, 1, by="explained_share", ties="value", per=per)
+    return causes.select(*per, "value", "observed", "expected", "explained_share")
+
+
 def clip_by_hour_of_day(
     events: DataFrame, minutes: int = INTERVAL_MINUTES, deviations: int = 3
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def _edges(sightings: DataFrame) -> DataFrame:
     """Address-visitor edges, without the many visitors who have one address and so link nothing."""
     pairs = sightings.where(F.col("visitor").isNotNull()).select("node", "visitor")
     shared = stage(pairs.groupBy("visitor").count().where(F.col("count") > 1))
-    linking = lookup_join(pairs, shared.rows, "visitor", size_bytes=shared.size_bytes, weight="count")
+    linking = lookup_join(pairs, shared, "visitor", weight="count")
     return linking.select(F.col("visitor").alias("a"), F.col("node").alias("b"))
 
 
@@ -53,19 +53,23 @@ def address_groups(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     members = stage(
         sightings.groupBy("node")
         .agg(F.sum("requests").alias("requests"), F.sum("tagged").alias("tagged"))
-        .join(components, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("group"), "requests", "tagged")
+        .join(components.select("node", "component"), "node", "left")
+    ).rows
+    linked_groups = stage(
+        members.where(F.col("component").isNotNull())
+        .groupBy("component")
+        .agg(
+            F.count("*").alias("group_ips"),
+            F.sum("requests").alias("group_requests"),
+            F.sum("tagged").alias("group_tagged"),
+        )
     )
-    totals = members.rows.groupBy("group").agg(
-        F.count("*").alias("group_ips"),
-        F.sum("requests").alias("group_requests"),
-        F.sum("tagged").alias("group_tagged"),
-    )
-    grouped = lookup_join(
-        members.rows, totals, "group", size_bytes=members.size_bytes, weight="group_ips"
-    )
-    return grouped.select(
-        _address("node").alias("ip"), _address("group").alias("group_ip"), *totals.columns[1:]
+    return lookup_join(members, linked_groups, "component", weight="group_ips", how="left").select(
+        _address("node").alias("ip"),
+        F.coalesce(_address("component"), _address("node")).alias("group_ip"),
+        F.coalesce("group_ips", F.lit(1)).alias("group_ips"),
+        F.coalesce("group_requests", "requests").alias("group_requests"),
+        F.coalesce("group_tagged", "tagged").alias("group_tagged"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.identity import FINGERPRINT
 from hitwatch.operators.cleaning import event_fingerprint
-from hitwatch.operators.sequences import number_sequences
+from hitwatch.operators.sequences import number_sequences, sequence_ends
 from hitwatch.operators.skew import hot_keys
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 
@@ -97,9 +97,8 @@ def anomalies(steps: DataFrame, *also: Column | str) -> DataFrame:
 
 def session_positions(steps: DataFrame) -> DataFrame:
     """Where each session stands after ``steps``, in the form that ``resume`` takes."""
-    last = F.struct(F.max_by(PAGE_NUMBER, "event_index").alias(PAGE_NUMBER))
-    length = F.max("event_index") + 1
-    return steps.groupBy(*SESSION_KEYS).agg(length.alias("length"), last.alias("last"))
+    numbered = steps.withColumnRenamed("event_index", "position")
+    return sequence_ends(numbered, SESSION_KEYS, [PAGE_NUMBER])
 
 
 def breaks_per_session(events: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""``row_number`` and ``lag`` for sequences of which some are too long for one task.
+"""``row_number``, ``lag`` and running sums for sequences of which some are too long for one task.
 
-Both functions add ``position`` (from 0) within ``keys`` by ``order``, and the ``carry`` columns of
-the row before as ``previous_<name>``. Earlier rows that these ones continue can be passed as
-``resume``, in the form of their :func:`sequence_ends`. Under a null key the rows are kept, but
-their numbering is undefined.
+Ordinary sequences take one shuffle and one window. Those that ``is_long`` picks (see
+:func:`hitwatch.operators.skew.hot_keys`) are cut into pieces of equally many rows, however unevenly
+their rows lie, and the window runs over each piece. Only one row per piece is then gathered per key
+to join the pieces up. Rows with a null key are kept, but their figures are undefined.
 """
 
 from collections.abc import Sequence
@@ -14,20 +14,9 @@ from pyspark.sql import functions as F
 from hitwatch.operators.skew import shuffle_partitions
 from hitwatch.sources.workspace import stage
 
-# Pieces reach their tasks by hash, so several per task are needed for an even load.
-PIECES_PER_TASK = 4
-
 _PIECE = "_piece"
 
 
-def sequence_ends(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Each sequence's ``length`` and, as ``last``, the ``carry`` columns of its last row."""
-    last = F.max_by(F.struct(*carry), F.struct(*order))
-    return rows.groupBy(*keys).agg(F.count("*").alias("length"), last.alias("last"))
-
-
 def number_sequences(
     rows: DataFrame,
     *,
@@ -37,83 +26,121 @@ def number_sequences(
     carry: Sequence[str] = (),
     resume: DataFrame | None = None,
 ) -> DataFrame:
-    """Number sequences of any length. Rows that tie must be equal throughout, and count once.
+    """Add ``position`` (from 0) and the ``carry`` columns of the row before as ``previous_<name>``.
 
-    Ordinary sequences take one shuffle and one window. Those that ``is_long`` picks (see
-    :func:`hitwatch.operators.skew.hot_keys`) are cut into ranges of equally many rows, however
-    unevenly their rows lie. The cut is written out because Spark draws its borders at random.
+    Rows that tie in ``keys`` and ``order`` count once. Earlier rows that these ones continue can be
+    passed as ``resume``, in the form of their :func:`sequence_ends`.
     """
+    short = _numbered(rows if is_long is None else rows.where(~is_long), keys, order, carry)
+    if resume is not None:
+        short = _continued(short, keys, carry, resume)
     if is_long is None:
-        return _number(rows, keys, order, carry, resume)
-    ranges = stage(
-        rows.where(is_long)
-        .distinct()
-        .repartitionByRange(PIECES_PER_TASK * shuffle_partitions(rows), *keys, *order)
-        .withColumn(_PIECE, F.spark_partition_id())
-    )
-    long = number_in_pieces(
-        ranges.rows,
-        keys=keys,
-        order=order,
-        piece=F.col(_PIECE),
-        carry=carry,
-        resume=None if resume is None else resume.where(is_long),
-    )
-    return _number(rows.where(~is_long), keys, order, carry, resume).unionByName(long)
+        return short
+    pieces = _cut_evenly(rows.where(is_long).dropDuplicates([*keys, *order]), [*keys, *order])
+    long = stage(_numbered(pieces, [*keys, _PIECE], order, carry)).rows
+    resume_long = None if resume is None else resume.where(is_long)
+    return short.unionByName(_joined_up(long, keys, carry, resume_long))
 
 
 def number_in_pieces(
+    rows: DataFrame, *, order: Sequence[str], piece: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`number_sequences` for one sequence with natural pieces, such as the days of a series.
+
+    ``piece`` is never null and never falls as the order rises.
+    """
+    numbered = _numbered(rows.withColumn(_PIECE, piece), [_PIECE], order, carry)
+    return _joined_up(numbered, [], carry, resume=None)
+
+
+def sequence_ends(numbered: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Each numbered sequence's ``length`` and, as ``last``, the ``carry`` of its last row."""
+    last = F.struct(*(F.max_by(name, "position").alias(name) for name in carry))
+    return numbered.groupBy(*keys).agg((F.max("position") + 1).alias("length"), last.alias("last"))
+
+
+def running_sums(
     rows: DataFrame,
     *,
-    order: Sequence[str],
-    piece: Column,
-    keys: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    resume: DataFrame | None = None,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    is_long: Column | None,
 ) -> DataFrame:
-    """Number long sequences whose rows differ in ``order``.
+    """``keys``, ``order`` and the sums of ``values`` up to and including all rows that tie.
 
-    ``piece`` cuts them up: it is never null and never falls as the order rises. The pieces are
-    numbered in parallel. Only one row per piece, its length and its last values, is then gathered
-    per key to join the pieces up.
+    Rows that tie thus become equal, and may or may not be merged.
     """
-    piece_keys = [*keys, _PIECE]
-    pieces = rows.withColumn(_PIECE, piece)
-    ends = sequence_ends(pieces, piece_keys, order, carry)
+    rows = rows.select(*keys, order, *values)
+
+    def summed(part: DataFrame, *within: str) -> DataFrame:
+        along = Window.partitionBy(*within).orderBy(order)
+        return part.withColumns({name: F.sum(name).over(along) for name in values})
+
+    if is_long is None:
+        return summed(rows, *keys)
+    merged = rows.where(is_long).groupBy(*keys, order).agg(*(F.sum(v).alias(v) for v in values))
+    pieces = stage(summed(_cut_evenly(merged, [*keys, order]), *keys, _PIECE)).rows
+    earlier = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        pieces.groupBy(*keys, _PIECE)
+        .agg(*(F.max_by(name, order).alias(name) for name in values))
+        .select(*keys, _PIECE, *(F.sum(name).over(earlier).alias(f"_{name}") for name in values))
+    )
+    long = pieces.join(offsets, [*keys, _PIECE], "left").withColumns(
+        {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in values}
+    )
+    return summed(rows.where(~is_long), *keys).union(long.select(*rows.columns))
+
+
+def _cut_evenly(rows: DataFrame, sort_order: Sequence[str]) -> DataFrame:
+    """Add a piece number that follows ``sort_order``, and give each piece a task of its own.
+
+    Spark draws the borders at random, so whatever is made of the pieces has to be staged.
+    """
+    tasks = shuffle_partitions(rows)
+    ranges = rows.repartitionByRange(tasks, *sort_order).withColumn(_PIECE, F.spark_partition_id())
+    return ranges.repartitionById(tasks, _PIECE)
+
+
+def _numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    along = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.select(
+        "*",
+        (F.dense_rank().over(along).cast("bigint") - 1).alias("position"),
+        *(F.lag(name).over(along).alias(f"previous_{name}") for name in carry),
+        (F.rank().over(along) < F.row_number().over(along)).alias("_is_repeat"),
+    )
+    return numbered.where(~F.col("_is_repeat")).drop("_is_repeat")
+
+
+def _joined_up(
+    numbered: DataFrame, keys: Sequence[str], carry: Sequence[str], resume: DataFrame | None
+) -> DataFrame:
+    """Continue each piece from the one before it, and the first one from ``resume``."""
+    ends = sequence_ends(numbered, [*keys, _PIECE], carry)
     if resume is not None:
         ends = ends.unionByName(resume, allowMissingColumns=True)
     along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_PIECE))
     before = ends.select(
-        *piece_keys,
+        *keys,
+        _PIECE,
         (F.sum("length").over(along) - F.col("length")).alias("length"),
         F.lag("last").over(along).alias("last"),
     )
-    return _number(pieces, piece_keys, order, carry, before.where("length > 0")).drop(_PIECE)
+    return _continued(numbered, [*keys, _PIECE], carry, before).drop(_PIECE)
 
 
-def _number(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    before: DataFrame | None,
+def _continued(
+    numbered: DataFrame, keys: Sequence[str], carry: Sequence[str], before: DataFrame
 ) -> DataFrame:
-    along = Window.partitionBy(*keys).orderBy(*order)
-    position = F.dense_rank().over(along).cast("bigint") - 1
-    previous = {name: F.lag(name).over(along) for name in carry}
-    columns = [F.col(f"`{name}`") for name in rows.columns]
-    if before is not None:
-        before = before.select(*keys, F.struct("length", "last").alias("_before"))
-        rows = rows.join(before, list(keys), "left")
-        previous = {
-            name: F.when(position == 0, F.col("_before.last")[name]).otherwise(lagged)
-            for name, lagged in previous.items()
-        }
-        position += F.coalesce("_before.length", F.lit(0))
-    numbered = rows.select(
-        *columns,
-        position.alias("position"),
-        *(value.alias(f"previous_{name}") for name, value in previous.items()),
-        (F.rank().over(along) < F.row_number().over(along)).alias("_is_repeat"),
-    )
-    return numbered.where(~F.col("_is_repeat")).drop("_is_repeat")
+    """Shift the numbering of each group of ``keys`` to follow on its row in ``before``, if any."""
+    position = F.col("position")
+    shifted = {"position": position + F.coalesce("_before.length", F.lit(0))}
+    for name in carry:
+        inherited = F.when(position == 0, F.col("_before.last")[name])
+        shifted[f"previous_{name}"] = inherited.otherwise(F.col(f"previous_{name}"))
+    before = before.select(*keys, F.struct("length", "last").alias("_before"))
+    return numbered.join(before, list(keys), "left").withColumns(shifted).drop("_before")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_tagged
@@ -13,6 +13,9 @@ from hitwatch.sources.schemas import SESSION
 # has a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 
+# The sketches of this many input tasks are merged first, so no task merges all of a busy date's.
+MERGE_FAN_IN = 256
+
 PERMILLES = (500, 900, 950, 990, 999)
 
 
@@ -21,16 +24,27 @@ def sketch_key(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
 
+def _by_date_and_input(events: DataFrame) -> GroupedData:
+    timed = events.where(F.col("ts").isNotNull())
+    in_batches = timed.withColumn("batch", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+    return in_batches.groupBy(F.to_date("ts").alias("date"), "batch")
+
+
 def daily_summaries(events: DataFrame) -> DataFrame:
     """Per date, the exact row count and one sketch each of its addresses and sessions."""
     return (
-        events.where(F.col("ts").isNotNull())
-        .groupBy(F.to_date("ts").alias("date"))
+        _by_date_and_input(events)
         .agg(
             F.count("*").alias("requests"),
             F.theta_sketch_agg(sketch_key("ip"), SKETCH_SIZE_LOG2).alias("ips"),
             F.theta_sketch_agg(sketch_key(SESSION), SKETCH_SIZE_LOG2).alias("sessions"),
         )
+        .groupBy("date")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.theta_union_agg("ips", SKETCH_SIZE_LOG2).alias("ips"),
+            F.theta_union_agg("sessions", SKETCH_SIZE_LOG2).alias("sessions"),
+        )
     )
 
 
@@ -69,12 +83,17 @@ def dominant_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
         raise ValueError(f"share must be from 0.0001 to 1, not {share}")
     candidates, counters = math.ceil(2 / share), math.ceil(16 / share)
     return (
-        events.where(F.col("ts").isNotNull() & F.col("ip").isNotNull())
-        .groupBy(F.to_date("ts").alias("date"))
+        _by_date_and_input(events.where(F.col("ip").isNotNull()))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(ip, {counters})").alias("sketch"),
+        )
+        .groupBy("date")
         .agg(
-            F.count("*").alias("day_requests"),
-            F.expr(f"approx_top_k(ip, {candidates}, {counters})").alias("frequent"),
+            F.sum("rows").alias("day_requests"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select("date", F.inline("frequent").alias("ip", "requests"), "day_requests")
         .where(F.col("requests") >= 0.75 * share * F.col("day_requests"))
     )

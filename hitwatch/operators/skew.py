@@ -1,10 +1,13 @@
 """Ways to keep a key that holds a large share of all rows from landing on one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitwatch.sources.workspace import Staged, stage
+
 # Session settings and their defaults: the largest stored table that is broadcast, and the fewest
 # rows of one key that are worth spreading over several tasks.
 BROADCAST_BYTES = "spark.hitwatch.broadcastBytes", 16 * 2**20
@@ -36,8 +39,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(_SAMPLED_ROWS_PER_KEY / min_rows, 1.0)
     key = f"xxhash64({', '.join(keys)})"
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    limit = max(min_rows * fraction, heaviest.pop(None, 0) / shuffle_partitions(rows) / 2)
+    large = counts.where(F.col("count") > min_rows * fraction)
+    heaviest = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    limit = heaviest.pop(None, 0) / shuffle_partitions(rows) / 2
     hot = [f"{value}L" for value, count in heaviest.items() if count > limit]
     return F.expr(f"{key} IN ({', '.join(hot)})") if hot else None
 
@@ -56,28 +60,21 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    *,
-    size_bytes: int,
-    weight: str,
-    how: str = "inner",
+    rows: DataFrame, lookup: Staged, key: str, *, weight: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join of ``rows`` with ``lookup``, which has one row per ``key``.
 
-    ``size_bytes`` is the measured size of the table that ``lookup`` is read from. A small lookup
-    is broadcast, so the rows do not move. Beyond that size the join shuffles, and each key whose
-    ``weight`` (a lookup column that counts its rows) is too much for one task is spread over many.
-    Rows with a null key match nothing and are spread too.
+    A lookup whose measured size is small is broadcast, so the rows do not move. Beyond that size
+    the join shuffles, and each key whose ``weight`` (a lookup column that counts its rows) is too
+    much for one task is spread over many. Rows with a null key match nothing and are spread too.
     """
-    if size_bytes <= _setting(rows, *BROADCAST_BYTES):
-        return rows.join(F.broadcast(lookup), key, how)
+    if lookup.size_bytes <= _setting(rows, *BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup.rows), key, how)
 
     hot_rows = _setting(rows, *HOT_KEY_ROWS)
     ways = F.least(F.ceil(F.col(weight) / hot_rows), F.lit(4 * shuffle_partitions(rows)))
     hot = F.broadcast(
-        lookup.where(F.col(weight) > hot_rows)
+        lookup.rows.where(F.col(weight) > hot_rows)
         .orderBy(F.desc(weight), key)
         .limit(MAX_HOT_KEYS)
         .select(key, ways.cast("int").alias("_salts"))
@@ -91,5 +88,26 @@ def lookup_join(
     origin = F.spark_partition_id()
     one_salt = F.when(F.col(key).isNull(), origin).otherwise(origin % salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
+    joined = salted(rows, one_salt).join(salted(lookup.rows, every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
+
+
+def spread_dates(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``task`` and shuffle by it, so that each date of ``ts`` fills a run of equal tasks.
+
+    A write by date then makes few files, yet a busy date is written by many tasks. Rows of a date
+    that are equal in ``spread_by`` meet in one task. ``repartitionByRange`` would do the same, but
+    it reads every column once more to find its borders, where this reads only ``ts``.
+    """
+    dated = rows.withColumn("_day", F.coalesce(F.unix_date(F.to_date("ts")), F.lit(-(2**31))))
+    counts = dated.groupBy("_day").agg(F.count("*").alias("_rows"))
+    ends = counts.withColumn("_end", F.sum("_rows").over(Window.orderBy("_day")))
+    days = stage(ends, total=F.sum("_rows"))
+    total = days.metrics["total"] or 1
+    tasks = min(shuffle_partitions(rows), math.ceil(total / _setting(rows, *HOT_KEY_ROWS)))
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*spread_by), "_rows")
+    return (
+        lookup_join(dated, days, "_day", weight="_rows")
+        .select(*rows.columns, (place / total * tasks).cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+    )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import REQUEST_THRESHOLD, has_any_tag
 from hitwatch.functions.clock import check_hour, within_hours
-from hitwatch.operators.skew import lookup_join
 from hitwatch.operators.ranking import top
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources.workspace import Staged
 
 # The night runs from 00:00:00 to 07:59:59.
@@ -81,6 +81,12 @@ def top_addresses(per_address: DataFrame, n: int = 10) -> DataFrame:
     return top(known, n, by="requests", ties="ip")
 
 
+def heavy_tallies(tallies: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
+    """The tallies in which an address has more than ``threshold`` rows of one bot status."""
+    larger_part = F.greatest("bots", F.col("requests") - F.col("bots"))
+    return tallies.where(F.col("ip").isNotNull() & (larger_part > threshold))
+
+
 def heavy_hitters(tallies: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
     """Split each tally by bot status (``is_bot``) and keep the parts above the threshold."""
     parts = F.stack(
@@ -103,12 +109,10 @@ def summarise_hitters(hitters: DataFrame) -> DataFrame:
     )
 
 
-def hitter_rows(events: DataFrame, hitters: Staged) -> DataFrame:
-    """The key columns of every row of a heavy address, also those of its other bot status."""
-    addresses = hitters.rows.groupBy("ip").agg(F.sum("requests").alias("requests"))
+def hitter_rows(events: DataFrame, heavy: Staged) -> DataFrame:
+    """The key columns of every row of the ``heavy`` addresses, whatever its bot status."""
     rows = events.where(F.col("ip").isNotNull()).select("ts", "ip", "ua_is_bot", "ua_header")
-    heavy = lookup_join(rows, addresses, "ip", size_bytes=hitters.size_bytes, weight="requests")
-    return heavy.select(
+    return lookup_join(rows, heavy, "ip", weight="requests").select(
         "ts",
         "ip",
         has_any_tag().alias("is_bot"),
@@ -137,10 +141,9 @@ def night_hitters(
 def repeat_offenders(night_events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
     """Per address, the dates on which it was a heavy hitter and its longest run of them."""
     nights = address_tallies(night_events, F.to_date("ts").alias("date"))
-    larger_part = F.greatest("bots", F.col("requests") - F.col("bots"))
     nth_night = F.row_number().over(Window.partitionBy("ip").orderBy("date"))
     return (
-        nights.where(F.col("ip").isNotNull() & (larger_part > threshold))
+        heavy_tallies(nights, threshold)
         .withColumn("streak", F.date_sub("date", nth_night))
         .withColumn("streak_length", F.count("*").over(Window.partitionBy("ip", "streak")))
         .groupBy("ip")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.jobs.bots import find_hidden_bots, score_bot_behaviour
-from hitwatch.operators import behaviour, bots, links
+from hitwatch.operators import behaviour, bots, links, pacing
 from hitwatch.sources.catalog import legacy_hits, site_hits, table_path
 from hitwatch.sources.workspace import new_folder
 
@@ -54,7 +54,22 @@ def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_burst_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's greatest number of requests within 60 seconds."""
-    return bots.burst_rates(site_hits(spark, data_dir))
+    return pacing.burst_rates(site_hits(spark, data_dir))
+
+
+def ip_request_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's most common pause between page views, to find scripts that keep a beat."""
+    return pacing.request_rhythms(site_hits(spark, data_dir))
+
+
+def bot_evidence_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses each combination of tag, user agent, volume and night traffic catches."""
+    return bots.evidence_overlap(site_hits(spark, data_dir))
+
+
+def heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The /24 and /64 networks whose addresses pass the request threshold together."""
+    return bots.heavy_networks(bots.address_profiles(site_hits(spark, data_dir)))
 
 
 def peaks_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:

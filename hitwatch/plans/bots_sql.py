@@ -1,6 +1,6 @@
 """The queries of :mod:`hitwatch.plans.bots` in DuckDB SQL."""
 
-from hitwatch.plans.common_sql import BOT_WORD, SUSPICIOUS, TAGGED, as_number
+from hitwatch.plans.common_sql import BOT_WORD, NIGHT, SUSPICIOUS, TAGGED, as_number
 
 _JUDGED = f"""judged AS (
     SELECT *, count(*) OVER (PARTITION BY ip) AS request_count,
@@ -78,6 +78,26 @@ FROM (SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY epoch_us(ts)
 GROUP BY ip
 """
 
+IP_REQUEST_RHYTHM_SQL = """
+WITH seconds AS (
+    SELECT DISTINCT ip, epoch(date_trunc('second', ts))::BIGINT AS second
+    FROM site_hits WHERE event = 'page_view' AND ip IS NOT NULL AND ts IS NOT NULL),
+pauses AS (
+    SELECT ip, second - lag(second) OVER (PARTITION BY ip ORDER BY second) AS gap FROM seconds)
+SELECT ip, sum(n)::BIGINT AS gaps, first(gap ORDER BY n DESC, gap) AS usual_gap_seconds,
+       max(n) / gaps AS usual_gap_share, gaps >= 20 AND usual_gap_share >= 0.5 AS keeps_a_beat
+FROM (SELECT ip, gap, count(*) AS n FROM pauses WHERE gap IS NOT NULL GROUP BY ip, gap)
+GROUP BY ip
+"""
+
+BOT_EVIDENCE_OVERLAP_SQL = f"""
+SELECT by_tag, by_agent, by_volume, by_night, count(*) AS addresses, sum(n)::BIGINT AS requests
+FROM (SELECT count(*) AS n, bool_or({TAGGED}) AS by_tag, bool_or({SUSPICIOUS}) AS by_agent,
+             n > 100 AS by_volume, count(*) FILTER ({NIGHT}) > 100 AS by_night
+      FROM site_hits WHERE ip IS NOT NULL GROUP BY ip)
+GROUP BY ALL
+"""
+
 PEAKS_WITHOUT_BOTS_SQL = f"""
 WITH {_JUDGED}
 SELECT *, row_number() OVER (ORDER BY requests DESC, ts) AS place_all,
@@ -106,7 +126,8 @@ totals AS (
     SELECT group_ip, count(DISTINCT ip) AS group_ips, count(*) AS group_requests,
            count(*) FILTER ({TAGGED}) AS group_tagged
     FROM labels JOIN site_hits USING (ip) GROUP BY group_ip)
-SELECT ip, group_ip, group_ips, group_requests, group_tagged FROM labels JOIN totals USING (group_ip)
+SELECT ip, group_ip, group_ips, group_requests, group_tagged
+FROM labels JOIN totals USING (group_ip)
 """
 
 BOT_LINK_DISTANCE_SQL = f"""

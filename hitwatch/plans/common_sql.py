@@ -73,7 +73,8 @@ def page_steps(events: str, order: str) -> str:
         FROM ({events})
         WHERE {NOT_CONFIRMED_BOT} AND randpas_user_agent_id IS NOT NULL
           AND randpas_session_id IS NOT NULL AND page_view_order_number IS NOT NULL
-        WINDOW along AS (PARTITION BY randpas_user_agent_id, randpas_session_id ORDER BY {order}))"""
+        WINDOW along AS (PARTITION BY randpas_user_agent_id, randpas_session_id
+                         ORDER BY {order}))"""
 
 
 def as_number(text: str) -> str:

@@ -23,7 +23,8 @@ def missing_node_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_node_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five urls most often seen without a content id."""
-    return content.top_urls(content.problem_rows(site_hits(spark, data_dir).select("node_id", "url")))
+    pages = site_hits(spark, data_dir).select("node_id", "url")
+    return content.top_urls(content.problem_rows(pages))
 
 
 def legacy_missing_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import backfill, incremental, ingest, schedule
 from hitwatch.jobs.run import JobRun
-from hitwatch.operators import cleaning
+from hitwatch.operators import cleaning, health
 from hitwatch.sources import catalog
+from hitwatch.sources.layouts import conform
 from hitwatch.sources.workspace import new_folder
 
 
@@ -22,6 +23,17 @@ def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit_files(catalog.site_hits(spark, data_dir))
 
 
+def column_fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column is filled in each current and old-layout file, against the usual."""
+    old = conform(catalog.legacy_hits(spark, data_dir))
+    return health.fill_drift(catalog.site_hits(spark, data_dir).unionByName(old))
+
+
+def feed_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's feed would be untimely under several tolerances."""
+    return health.tolerance_sweep(catalog.hit_feed(spark, data_dir))
+
+
 def legacy_file_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which old-layout files are accepted, and how many of their times are missing or bad."""
     rows = catalog.legacy_hits(spark, data_dir)

@@ -17,9 +17,11 @@ _LEGACY_TIME = rf"""
     CASE WHEN regexp_full_match(ts, '\d{{4}}-\d\d-\d\d[ T]{_TIME_OF_DAY}(\.\d{{1,6}})?')
           AND ts NOT LIKE '0000%' THEN try_cast(ts AS TIMESTAMP) END"""
 
+_FILE_DATE = r"try_cast(regexp_extract(file_name, '^data_(\d{4}-\d\d-\d\d)\.parquet$', 1) AS DATE)"
+
 CLEAN_HITS_SQL = f"SELECT DISTINCT * EXCLUDE (file_name) FROM site_hits WHERE {NOT_CONFIRMED_BOT}"
 
-DAILY_FILE_AUDIT_SQL = rf"""
+DAILY_FILE_AUDIT_SQL = f"""
 WITH events AS (
     SELECT * EXCLUDE (file_name), list(DISTINCT file_name) AS files FROM site_hits GROUP BY ALL),
 per_event AS (
@@ -28,8 +30,7 @@ per_event AS (
            count(*) FILTER (list_min(files) < file_name) AS seen_before
     FROM (SELECT *, unnest(files) AS file_name FROM events) GROUP BY file_name)
 SELECT file_name, count(*) AS records, distinct_events, clean_events, seen_before,
-       count(*) FILTER (ts::DATE < try_cast(
-           regexp_extract(file_name, '^data_(\d{{4}}-\d\d-\d\d)\.parquet$', 1) AS DATE)) AS late_rows,
+       count(*) FILTER (ts::DATE < {_FILE_DATE}) AS late_rows,
        count(*) - count(ts) AS null_ts, count(*) - count(ip) AS null_ip,
        count(*) - count(randpas_session_id) AS null_session
 FROM site_hits JOIN per_event USING (file_name) GROUP BY ALL
@@ -42,8 +43,7 @@ SELECT file_name, count(*) AS records, count(*) FILTER (coalesce(ts, '') = '') A
 FROM (SELECT *, {_LEGACY_TIME} AS parsed FROM legacy_hits) GROUP BY file_name
 """
 
-MIXED_LAYOUT_NORMALIZE_SQL = f"""
-WITH both_layouts AS (
+_BOTH_LAYOUTS = f"""both_layouts AS (
     SELECT 'site_hits' AS source, * REPLACE (ua_is_bot::DOUBLE AS ua_is_bot) FROM site_hits
     UNION ALL BY NAME
     SELECT 'legacy_hits' AS source, randpass_session_id AS randpas_session_id, * REPLACE (
@@ -52,7 +52,32 @@ WITH both_layouts AS (
         CASE WHEN node_id = floor(node_id) THEN try_cast(node_id AS BIGINT) END AS node_id,
         CASE WHEN main_rubric_id = floor(main_rubric_id)
              THEN try_cast(main_rubric_id AS BIGINT) END AS main_rubric_id)
-    FROM legacy_hits)
+    FROM legacy_hits)"""
+
+COLUMN_FILL_DRIFT_SQL = f"""
+WITH {_BOTH_LAYOUTS},
+per_file AS (
+    SELECT file_name, count(*) AS records,
+           count(COLUMNS(* EXCLUDE (source, file_name, randpass_session_id)))
+    FROM both_layouts GROUP BY file_name)
+SELECT file_name, records, column_name, filled / records AS filled_share,
+       median(filled / records) OVER (PARTITION BY column_name) AS usual_share,
+       abs(filled_share - usual_share) > 0.05 AS has_drifted
+FROM (UNPIVOT per_file ON COLUMNS(* EXCLUDE (file_name, records))
+      INTO NAME column_name VALUE filled)
+"""
+
+FEED_TOLERANCE_SWEEP_SQL = """
+SELECT received_ts::DATE AS date, tolerance_seconds, count(*) AS deliveries,
+       count(*) FILTER (ts < received_ts - to_seconds(tolerance_seconds)) AS late,
+       count(*) FILTER (ts > received_ts + to_seconds(tolerance_seconds)) AS early,
+       (count(ts) - late - early) / deliveries AS kept_share
+FROM (SELECT *, unnest([10, 60, 600, 3600, 21600, 86400]) AS tolerance_seconds FROM hit_feed)
+GROUP BY 1, 2
+"""
+
+MIXED_LAYOUT_NORMALIZE_SQL = f"""
+WITH {_BOTH_LAYOUTS}
 SELECT source, file_name, ts, ts::DATE AS date, hour(ts)::INT AS hour, minute(ts)::INT AS minute,
        event, ip, {TAGGED} AS is_bot, ua_header, ua_is_pc IS TRUE AS ua_is_pc,
        ua_is_mobile IS TRUE AS ua_is_mobile, ua_is_tablet IS TRUE AS ua_is_tablet,
@@ -131,7 +156,8 @@ WITH found AS (
     SELECT file_name, 'missing_node', 1 FROM site_hits WHERE {LACKS_NODE_ID}),
 expected AS (
     SELECT file_name,
-           unnest(['hidden_bots', 'night_heavy_hitters', 'multi_device', 'missing_node']) AS detector
+           unnest(['hidden_bots', 'night_heavy_hitters', 'multi_device', 'missing_node'])
+               AS detector
     FROM (SELECT DISTINCT file_name FROM site_hits))
 SELECT file_name, detector, count(finding) AS findings
 FROM expected LEFT JOIN found USING (file_name, detector) GROUP BY 1, 2

@@ -40,6 +40,11 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.episodes(_judged_intervals(spark, data_dir), tv_schedule(spark, data_dir))
 
 
+def anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address, url and user agent that account for most of each flagged interval."""
+    return intervals.main_causes(site_hits(spark, data_dir), _judged_intervals(spark, data_dir))
+
+
 def forest_train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All intervals as scored by a stored forest that was trained without the newest day."""
     run = train_then_score(spark, table_path(data_dir, "site_hits"), new_folder(spark, "forest"))

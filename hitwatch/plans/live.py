@@ -84,7 +84,7 @@ def universal_anomaly_search(spark: SparkSession, data_dir: str) -> DataFrame:
             "feed": partial(_feed, spark, data_dir),
         },
     ).values()
-    live = intervals.search_live_columns(feed, baseline_dir, new_folder(spark, "live-search")).result
+    live = intervals.search_live_columns(feed, baseline_dir, new_folder(spark, "live-search"))
     return history.select(F.lit("site_hits").alias("source"), "*").union(
-        live.select(F.lit("hit_feed").alias("source"), "*")
+        live.result.select(F.lit("hit_feed").alias("source"), "*")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs.run import JobRun, finish
 from hitwatch.plans import bots, content, ingest, intervals, live, peaks, sessions, traffic
-from hitwatch.sources.exports import write_parquet
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -17,9 +16,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> JobRun:
-    """Run a ready-made query over a data folder, and write it as Parquet if ``output`` is given."""
+def run_query(spark: SparkSession, name: str, data_dir: str) -> JobRun:
+    """Run a ready-made query over a data folder."""
     if name not in QUERIES:
         raise ValueError(f"there is no query {name!r}; choose from {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, data_dir)
-    return finish(result, written={name: write_parquet(result, output)} if output else {})
+    return finish(QUERIES[name](spark, data_dir))

@@ -1,10 +1,10 @@
-"""Page numbering and devices within sessions."""
+"""Page numbering, devices and movement within sessions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.functions.devices import DEVICE_FLAGS
 from hitwatch.jobs.sessions import check_page_order, profile_devices
-from hitwatch.operators import devices, page_order, scorecard
+from hitwatch.operators import devices, journeys, page_order, scorecard
 from hitwatch.sources.catalog import hit_feed, site_hits, table_path
 from hitwatch.sources.schemas import SESSION
 from hitwatch.sources.workspace import new_folder
@@ -61,6 +61,16 @@ def sessions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.sessions_by_hour(site_hits(spark, data_dir))
 
 
+def shared_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that several addresses use, and how often they go back and forth."""
+    return journeys.shared_sessions(site_hits(spark, data_dir))
+
+
+def navigation_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each session's way through the sections of the site is."""
+    return journeys.navigation_surprise(site_hits(spark, data_dir))
+
+
 def session_anomaly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot, night, device, page-order and content-id findings of each session."""
     return scorecard.session_scorecard(site_hits(spark, data_dir))

@@ -45,7 +45,8 @@ FROM ({page_steps(_FIRST_DELIVERIES, "delivery_id")}) WHERE anomaly_type IS NOT
 
 PAGE_ORDER_BY_AGENT_SQL = f"""
 SELECT ua_header, count(*) AS transitions, count(*) FILTER (anomaly_type = 'reset') AS resets,
-       count(*) FILTER (anomaly_type = 'skip') AS skips, (resets + skips) / transitions AS fault_rate
+       count(*) FILTER (anomaly_type = 'skip') AS skips,
+       (resets + skips) / transitions AS fault_rate
 FROM ({page_steps(_TIMED_EVENTS, _BY_TIME + ", ua_header NULLS FIRST")})
 WHERE event_index > 0 GROUP BY ua_header
 """
@@ -111,3 +112,27 @@ breaks AS (
     FROM ({page_steps("SELECT * FROM site_hits WHERE ts IS NOT NULL", _BY_TIME)}) GROUP BY 1)
 SELECT sessions.*, coalesce(n, 0) AS order_breaks FROM sessions LEFT JOIN breaks USING (session_id)
 """
+
+SHARED_SESSIONS_SQL = """
+SELECT session_id, count(*) AS requests, count(DISTINCT ip) AS addresses,
+       count(*) FILTER (ip <> previous_ip) AS switches, switches - addresses + 1 AS returns
+FROM (SELECT randpas_session_id AS session_id, ip,
+             lag(ip) OVER (PARTITION BY randpas_session_id ORDER BY ts, ip) AS previous_ip
+      FROM site_hits WHERE randpas_session_id <> '' AND ip <> '' AND ts IS NOT NULL)
+GROUP BY session_id HAVING addresses > 1
+"""
+
+NAVIGATION_SURPRISE_SQL = """
+WITH stops AS (
+    SELECT DISTINCT randpas_session_id AS session_id, ts, main_rubric_id AS target FROM site_hits
+    WHERE event = 'page_view' AND randpas_session_id <> '' AND ts IS NOT NULL),
+steps AS (
+    SELECT *, lag(target) OVER along AS origin FROM stops
+    WINDOW along AS (PARTITION BY session_id ORDER BY ts, target NULLS FIRST)
+    QUALIFY row_number() OVER along > 1),
+rated AS (
+    SELECT session_id,
+           count(*) OVER (PARTITION BY origin, target) / count(*) OVER (PARTITION BY origin) AS p
+    FROM steps)
+SELECT session_id, count(*) AS moves, avg(-log2(p)) AS surprise_bits FROM rated GROUP BY session_id
+"""

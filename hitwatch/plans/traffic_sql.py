@@ -58,7 +58,8 @@ WITH heavy AS (
     FROM site_hits WHERE ip IS NOT NULL AND {NIGHT} GROUP BY 1, 2
     HAVING count(*) FILTER ({ANY_TAG}) > 100 OR count(*) FILTER (NOT {ANY_TAG}) > 100),
 numbered AS (
-    SELECT *, night - (row_number() OVER (PARTITION BY ip ORDER BY night))::INT AS streak FROM heavy)
+    SELECT *, night - (row_number() OVER (PARTITION BY ip ORDER BY night))::INT AS streak
+    FROM heavy)
 SELECT ip, count(*) AS heavy_nights, min(night) AS first_night, max(night) AS last_night,
        max(nights) AS longest_streak, sum(requests)::BIGINT AS requests
 FROM (SELECT *, count(*) OVER (PARTITION BY ip, streak) AS nights FROM numbered) GROUP BY ip

@@ -15,6 +15,11 @@ def build_session(app_name: str) -> SparkSession:
     return running or builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task-side functions along with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,4 +1,6 @@
-"""One-off exports to new folders. CSV reads back without loss, lists travelling as JSON text."""
+"""Plain Parquet and CSV folders. CSV reads back without loss, lists travelling as JSON text."""
+
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ def write_parquet(rows: DataFrame, path: str) -> str:
     return path
 
 
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add ``rows`` to a partitioned Parquet folder.
+
+    Hadoop commits every finished task that it finds under the write's attempt number, also those
+    of an earlier run that was killed. So each write takes a number of its own.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.options(**attempt).partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet folder whose ``schema`` is known, even if it holds no file yet."""
     return spark.read.schema(schema).parquet(filesystem.literal(path)).select(*schema.names)

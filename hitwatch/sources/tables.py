@@ -94,8 +94,8 @@ class AppendTable:
         schema = self.schema or rows.schema
         note = {"progress": progress, "first_commit": first_commit, "schema": schema.jsonValue()}
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema))
-        typed.write.partitionBy(*self.partition_by).parquet(draft)
+        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
+        rows.selectExpr(*typed).write.partitionBy(*self.partition_by).parquet(draft)
         filesystem.write_bytes(self.spark, f"{draft}/{_NOTE}", json.dumps(note).encode())
         filesystem.publish(self.spark, draft, self._folder(self.commits + 1))
         self.commits += 1

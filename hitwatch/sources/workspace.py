@@ -6,12 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hitwatch.session import is_local
 from hitwatch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hitwatch-"))
         return context.getCheckpointDir()
@@ -66,6 +67,14 @@ class Staged:
     size_bytes: int
     metrics: dict[str, Any]
 
+    def where(self, condition: Column | str) -> "Staged":
+        """Some of the rows; the whole table's size is still a bound on theirs."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def select(self, *columns: Column | str) -> "Staged":
+        """Some of the columns, possibly renamed, under the same bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
 
 def stage(rows: DataFrame, /, **metrics: Column) -> Staged:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.

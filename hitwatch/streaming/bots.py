@@ -111,8 +111,7 @@ def _pinpoint_alerts(rows: DataFrame, changes: Staged, threshold: int) -> DataFr
     It is its first giveaway, its first untagged row or the row that takes it over the threshold.
     Only the last needs an order, and of no more than an address's first ``threshold + 1`` rows.
     """
-    caught = changes.rows.where("alerts_now")
-    suspects = lookup_join(rows, caught, "ip", size_bytes=changes.size_bytes, weight="new_rows")
+    suspects = lookup_join(rows, changes.where("alerts_now"), "ip", weight="new_rows")
     delivery, earlier_rows = F.col("delivery_id"), F.col("requests") - F.col("new_rows")
 
     def moment(at: Column, received: Column, so_far: Column) -> Column:

@@ -105,8 +105,13 @@ class Feed:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
-def replay(archive: DataFrame, folder: str, order_by: str = "received_ts", batches: int = 2) -> Feed:
-    """Lay archived deliveries out as a closed feed, to be read in order in about ``batches`` steps."""
+def replay(
+    archive: DataFrame, folder: str, order_by: str = "received_ts", batches: int = 2
+) -> Feed:
+    """Lay archived deliveries out as a closed feed whose files follow ``order_by``.
+
+    It is read in about ``batches`` steps, or in more if those would exceed a feed's usual bound.
+    """
     spark = archive.sparkSession
     parts = batches * max(archive.rdd.getNumPartitions(), 2) - 1
     archive.repartitionByRange(parts, order_by, "delivery_id").write.parquet(folder)
@@ -116,7 +121,7 @@ def replay(archive: DataFrame, folder: str, order_by: str = "received_ts", batch
     oldest = int(time.time() - 60) * 1000 - len(files)
     for age, file in enumerate(sorted(files, key=_part_number)):
         filesystem.set_modified(spark, file, oldest + age)
-    feed = Feed(spark, folder, files_per_batch=math.ceil((len(files) + 1) / batches))
+    feed = Feed(spark, folder, min(math.ceil((len(files) + 1) / batches), Feed.files_per_batch))
     feed.close()
     return feed
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def clean_feed(feed: Feed, output_dir: str) -> JobRun:
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep a flood of copies off one task: a stream's ``dropDuplicates`` has no partial step."""
     for batch in batches:
-        yield batch.filter(~batch.select(FINGERPRINT).to_pandas().duplicated().to_numpy())
+        fingerprints = np.column_stack([batch[name] for name in FINGERPRINT])
+        _, firsts = np.unique(fingerprints, axis=0, return_index=True)
+        yield batch.take(np.sort(firsts))
 
 
 def route_missing_nodes(feed: Feed, output_dir: str) -> JobRun:

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitwatch.jobs.run import JobRun, finish
-from hitwatch.session import default_settings
+from hitwatch.session import default_settings, is_local
 from hitwatch.sources.exports import read_parquet
 from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import short_lived_stages, stage
@@ -28,13 +28,19 @@ STREAM_DEFAULTS = {
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """A stream cannot merge small partitions, so on one machine it takes one per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_DEFAULTS | (per_core if is_local(spark) else {})
+
+
 def has_batch(table: AppendTable, batch: int) -> bool:
     """Whether ``table`` holds the effect of a micro-batch, as it may when one is run again."""
     return table.progress.get("batch", -1) >= batch
 
 
 class StreamJob:
-    """The streams that a job runs over one feed. Its tables and checkpoints share ``output_dir``."""
+    """The streams that a job runs over one feed, with tables and checkpoints in ``output_dir``."""
 
     def __init__(self, feed: Feed, output_dir: str):
         self.feed = feed
@@ -81,7 +87,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         reaches_end = bool(every) or feed.is_closed()
         try:
-            with default_settings(feed.spark, STREAM_DEFAULTS):
+            with default_settings(feed.spark, _stream_defaults(feed.spark)):
                 for table, writer in self._writers.items():
                     checkpoint = self.path(f"checkpoints/{table}")
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

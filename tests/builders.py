@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hitwatch.sources import schemas
+from hitwatch.sources.tables import small_table
 
 START = datetime(2024, 10, 3)
 
@@ -32,7 +33,7 @@ SCHEMAS = {
     "schedule_lines": to_arrow_schema(schemas.SCHEDULE_LINES),
 }
 
-_SHORT_NAMES = {"session": schemas.SESSION, "visitor": schemas.VISITOR, "number": schemas.PAGE_NUMBER}
+_SHORT_NAMES = dict(session=schemas.SESSION, visitor=schemas.VISITOR, number=schemas.PAGE_NUMBER)
 
 
 def at(**offset: float) -> datetime:
@@ -46,14 +47,9 @@ def hit(**values) -> dict:
     return row | {_SHORT_NAMES.get(name, name): value for name, value in values.items()}
 
 
-def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    """``rows`` with the schema of the input table ``name``."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[name]))
-
-
 def hits(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """``rows`` as daily events."""
-    return table(spark, "site_hits", rows)
+    return small_table(spark, rows, schemas.SITE_HITS)
 
 
 def write_file(path: Path, name: str, rows: list[dict], without: tuple[str, ...] = ()) -> str:

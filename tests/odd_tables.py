@@ -1,4 +1,4 @@
-"""Input tables that dwell on border cases. All values, the broken ones too, are made up for tests."""
+"""Input tables full of border cases. All values, the broken ones too, are made up for tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -7,7 +7,8 @@ from tests.builders import at, hit
 
 AGENTS = [None, "", "Browser/1", "Browser/2", "MegaBOT", "a Spider crawls", "bоt", "SPİDER", '"q"']
 URLS = [None, "", "/", "/a", "/a/", "/A", "/a?x=1#y", "/б"]
-TITLES = [None, "", " padded ", 'a "b", c', "line\nbreak\r\n", "back\\slash", "\\", "Матч 🏒", "null"]
+TITLES = [None, "", " padded ", 'a "b", c', "line\nbreak\r\n", "back\\slash", "\\"]
+TITLES += ["Матч 🏒", "null"]
 TYPES = [None, "Прочее", "прочее", "Прочее ", "", "Я", "￿", "😀", *"abcdefghij"]
 NUMBERS = [None, 0, -1, 1, 1, 2, 2, 3, 3, 4, 7, 4294967295]
 
@@ -83,13 +84,15 @@ def _site_hits(draw: random.Random) -> list[dict]:
     rows += [hit(ip="evening", ts=at(hours=20, microseconds=-1), ua_is_bot=t) for t in (0, -1)]
     for unit in ("minutes", "hours"):
         dip = at(days=20 if unit == "hours" else 10)
-        rows += [hit(ts=dip + timedelta(**{unit: n})) for n in range(-10, 11) if n] * 2 + [hit(ts=dip)]
+        rows += [hit(ts=dip + timedelta(**{unit: n})) for n in range(-10, 11) if n] * 2
+        rows.append(hit(ts=dip))
     rows += [hit(ip=f"chain{n + end}", visitor=f"link{n}") for n in range(12) for end in (0, 1)]
     rows += [hit(ip=end, ua_is_bot=1) for end in ("chain0", "chain12")]
     rows += [hit(url="/one", node_id=node) for node in (5, 5, None)] + [hit(url="/none")]
     rows += [hit(ts=datetime(1969, 12, 31, 23, 59, 59, 500_000)), hit(ts=datetime(2200, 1, 1))]
     rows += draw.choices(rows[:2400], k=200) + [rows[0]] * 150
-    names = [f"data_2024-10-0{day}.parquet" for day in (3, 4, 6)] + ["data_2024-13-40.parquet", "x y"]
+    names = [f"data_2024-10-0{day}.parquet" for day in (3, 4, 6)]
+    names += ["data_2024-13-40.parquet", "x y"]
     return [row | {"file_name": draw.choice(names)} for row in rows]
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions import clock
 from hitwatch.operators import extrema, sequences, skew, spans
 from hitwatch.operators.ranking import top
+from hitwatch.sources.workspace import stage
 from tests.builders import at
 from tests.compare import assert_same_rows
 
@@ -52,7 +54,8 @@ def test_ends_and_plateaus_are_no_maxima(spark, counts, maxima):
 @pytest.mark.parametrize("long_keys", [None, ["hot"], ["hot", "k1", "k2", "k3"]])
 def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark, long_keys):
     draw = random.Random(1)
-    rows = [(draw.choice(["hot", "hot", "k1", "k2"]), n, draw.choice([None, n])) for n in range(400)]
+    keys = ["hot", "hot", "k1", "k2"]
+    rows = [(draw.choice(keys), n, draw.choice([None, n])) for n in range(400)]
     rows.append(("k3", 2**62, None))
     expected, seen = [], defaultdict(list)
     for key, order, value in rows:
@@ -60,15 +63,36 @@ def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark,
         seen[key].append(value)
 
     table = spark.createDataFrame(rows + rows[200::3], "key string, order long, value long")
-    numbered = sequences.number_sequences(
-        table.where("order >= 100"),
+    number = partial(
+        sequences.number_sequences,
         keys=["key"],
         order=["order"],
         is_long=long_keys and F.col("key").isin(long_keys),
         carry=["value"],
-        resume=sequences.sequence_ends(table.where("order < 100"), ["key"], ["order"], ["value"]),
     )
-    assert_same_rows(numbered, expected[100:])
+    earlier = number(table.where("order < 100"))
+    assert_same_rows(earlier, expected[:100])
+    ends = sequences.sequence_ends(earlier, ["key"], ["value"])
+    assert_same_rows(number(table.where("order >= 100"), resume=ends), expected[100:])
+
+
+@pytest.mark.parametrize("long_keys", [None, ["hot"], ["hot", "k1"]])
+def test_running_sums_include_ties_wherever_the_cuts_fall(spark, long_keys):
+    draw = random.Random(5)
+    keys = draw.choices(["hot", "hot", "k1", "k2"], k=400)
+    rows = [(key, draw.randrange(-40, 40), draw.randrange(-3, 9)) for key in keys]
+    expected = {
+        (key, order, sum(v for k, o, v in rows if k == key and o <= order))
+        for key, order, _ in rows
+    }
+    sums = sequences.running_sums(
+        spark.createDataFrame(rows, "key string, order long, value long"),
+        keys=["key"],
+        order="order",
+        values=["value"],
+        is_long=long_keys and F.col("key").isin(long_keys),
+    )
+    assert_same_rows(sums.distinct(), expected)
 
 
 @pytest.mark.parametrize("keep_unmatched", [False, True])
@@ -107,7 +131,7 @@ def largest_task_share(rows) -> float:
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, as_if_huge):
     rows = skewed_rows(spark)
     counts = rows.where("key IS NOT NULL").groupBy("key").count()
-    joined = skew.lookup_join(rows, counts, "key", size_bytes=1, weight="count", how="left")
+    joined = skew.lookup_join(rows, stage(counts), "key", weight="count", how="left")
     keys = [row.key for row in rows.collect()]
     frequency = Counter(filter(None, keys))
     assert_same_rows(joined, [(key, frequency.get(key)) for key in keys])

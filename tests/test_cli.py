@@ -1,5 +1,7 @@
 """The command line reaches the jobs with every kind of argument."""
 
+import json
+
 import pytest
 
 from hitwatch.cli import COMMANDS, main
@@ -22,7 +24,8 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_a_job_prints_its_reports_and_outputs(run, odd_dir, tmp_path):
-    printed = run("hour", f"{odd_dir}/site_hits.parquet", tmp_path, "2024-10-03", 19, "--threshold", 50)
+    events = f"{odd_dir}/site_hits.parquet"
+    printed = run("hour", events, tmp_path, "2024-10-03", 19, "--threshold", 50)
     assert "== top_addresses ==" in printed and "evening" in printed
     assert f"wrote heavy_rows: {tmp_path}/heavy_rows_20241003_1900_" in printed
 
@@ -48,6 +51,13 @@ def test_a_query_is_shown_or_written(run, spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_reports_can_be_printed_as_json(run, odd_dir):
+    outcome = json.loads(run("traffic", f"{odd_dir}/site_hits.parquet", "--json"))
+    assert outcome["reports"]["top_addresses"][0]["ip"] == "hot"
+    assert "2024-10-03" in {row["date"] for row in outcome["reports"]["traffic"]}
+
+
 def test_bad_input_gives_a_message_and_no_stack_trace(spark, tmp_path, capsys):
     assert main(["traffic", str(tmp_path)]) == 2
-    assert capsys.readouterr().err == f"hitwatch traffic: no Parquet event file found at {tmp_path}\n"
+    message = capsys.readouterr().err
+    assert message == f"hitwatch traffic: no Parquet event file found at {tmp_path}\n"

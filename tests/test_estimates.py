@@ -41,7 +41,8 @@ def test_daily_and_weekly_visitors_are_close(spark, data_dir):
         """SELECT day, count(*) FILTER (today), count(DISTINCT ip) FILTER (today),
                   count(DISTINCT randpas_session_id) FILTER (today),
                   count(DISTINCT ip), count(DISTINCT randpas_session_id)
-           FROM (SELECT *, ts::DATE = day AS today FROM (SELECT DISTINCT ts::DATE AS day FROM site_hits)
+           FROM (SELECT *, ts::DATE = day AS today
+                 FROM (SELECT DISTINCT ts::DATE AS day FROM site_hits)
                  JOIN site_hits ON ts::DATE BETWEEN day - 6 AND day)
            GROUP BY day ORDER BY day""",
     )
@@ -99,7 +100,8 @@ def test_live_interval_features_are_exact_but_for_distinct_addresses(spark, data
     features = live.stream_interval_features(spark, data_dir).orderBy("time_interval")
     exact = f"""
         SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS time_interval, count(ip) AS requests,
-               count(DISTINCT ip) AS unique_ips, count(*) FILTER (ua_is_bot > 0) / count(*) AS bot_ratio,
+               count(DISTINCT ip) AS unique_ips,
+               count(*) FILTER (ua_is_bot > 0) / count(*) AS bot_ratio,
                count(*) FILTER (ua_is_bot > 0) AS bot_count, count(*) - bot_count AS human_count
         FROM {TIMELY} GROUP BY 1 ORDER BY 1"""
     counted = f"SELECT * EXCLUDE unique_ips FROM ({exact})"
@@ -130,7 +132,9 @@ def test_bot_scores_ignore_row_order_and_what_clients_say_of_themselves(spark, s
 def test_an_address_is_scored_without_its_own_label(spark, odd_dir):
     events = site_hits(spark, odd_dir)
     retagged = events.withColumn("ua_is_bot", F.expr("if(ip = 'hot', 1, ua_is_bot)"))
-    before, after = (behaviour.bot_likeness(e).where("ip = 'hot'").first() for e in (events, retagged))
+    before, after = (
+        behaviour.bot_likeness(rows).where("ip = 'hot'").first() for rows in (events, retagged)
+    )
     assert (before.is_tagged, after.is_tagged) == (False, True)
     assert before.bot_score == after.bot_score
 

@@ -10,7 +10,7 @@ from tests.builders import at, hit, write_tables
 
 
 def traffic(days: range, incidents: dict) -> list[dict]:
-    """Steady made-up traffic. An incident gives its window's size and values forced on half of it."""
+    """Steady made-up traffic. An incident sets its window's size and half of its rows' values."""
     draw, rows = random.Random(days.start), []
     for start in (at(days=day, minutes=minute) for day in days for minute in range(0, 1440, 15)):
         size, forced = incidents.get(start, (draw.randint(110, 130), {}))

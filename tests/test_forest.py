@@ -85,6 +85,13 @@ def test_order_and_partitioning_do_not_matter_but_the_seed_does(cloud):
     assert IsolationForest(["x", "y"], seed=1).fit(cloud, "key")[0].trees != model.trees
 
 
+def test_a_forest_of_many_rows_scores_like_a_textbook_one(spark):
+    rows = spark.range(150_000).selectExpr("id", "pow(id / 15000, 3) AS x", "id % 7 AS y")
+    scored = IsolationForest(["x", "y"]).fit(rows, "id")[1].where("id % 50 = 0").collect()
+    points = columns(scored, "x", "y")
+    assert [row.score for row in scored] == pytest.approx(textbook_scores(points, points), abs=0.07)
+
+
 def test_a_saved_model_reads_back_equal_and_is_never_overwritten(spark, cloud, tmp_path):
     model, rows = IsolationForest(["x", "y"], contamination=0.2).fit(cloud, "key")
     model.save(spark, str(tmp_path))
@@ -102,12 +109,14 @@ def test_equal_rows_are_all_ordinary(spark, count):
 
 
 def test_interval_scores_are_those_of_a_textbook_forest(judged, data_dir):
-    features = f"SELECT * EXCLUDE width_minutes FROM ({INTERVAL_FEATURES_SQL}) WHERE width_minutes = 5"
+    features = f"""
+        SELECT * EXCLUDE width_minutes FROM ({INTERVAL_FEATURES_SQL}) WHERE width_minutes = 5"""
     assert_matches_sql(judged.drop("score", "is_anomaly"), features, data_dir)
     rows = judged.collect()
     points = columns(rows, "requests", "unique_ips")
     assert [row.score for row in rows] == pytest.approx(textbook_scores(points, points), abs=0.07)
-    assert len({(*point, row.score) for point, row in zip(points, rows)}) == len({*map(tuple, points)})
+    scored_points = {(*point, row.score) for point, row in zip(points, rows)}
+    assert len(scored_points) == len({*map(tuple, points)})
     assert_flags_top_twentieth(rows)
 
 
@@ -151,6 +160,29 @@ def test_episodes_are_the_runs_of_flagged_intervals(spark, judged, data_dir):
     assert_same_rows(intervals.anomaly_episodes(spark, data_dir), expected)
 
 
+def test_causes_are_the_values_with_the_greatest_excess(spark, judged, data_dir):
+    flagged = ", ".join(f"'{row.time_interval}'" for row in judged.where("is_anomaly").collect())
+    expected = f"""
+        WITH binned AS (
+            SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS time_interval, ip, url, ua_header,
+                   time_interval IN ({flagged}) AS is_flagged
+            FROM site_hits WHERE ts IS NOT NULL),
+        melted AS (
+            UNPIVOT (SELECT *, count(*) OVER (PARTITION BY time_interval) AS volume FROM binned)
+            ON ip, url, ua_header INTO NAME column_name VALUE value),
+        usual AS (
+            SELECT column_name, value, count(*) FILTER (NOT is_flagged)
+                   / (SELECT count(*) FROM binned WHERE NOT is_flagged) AS share
+            FROM melted GROUP BY column_name, value)
+        SELECT time_interval, column_name, value, count(*) AS observed,
+               share * volume AS expected, (observed - expected) / volume AS explained_share
+        FROM melted JOIN usual USING (column_name, value) WHERE is_flagged
+        GROUP BY time_interval, column_name, value, share, volume
+        QUALIFY row_number() OVER (PARTITION BY time_interval, column_name
+                                   ORDER BY explained_share DESC, value) = 1"""
+    assert assert_matches_sql(intervals.anomaly_causes(spark, data_dir), expected, data_dir) > 0
+
+
 def test_the_newest_day_is_scored_by_a_forest_of_the_others(spark, data_dir):
     rows = intervals.forest_train_then_score(spark, data_dir).collect()
     newest = max(row.time_interval for row in rows).date()

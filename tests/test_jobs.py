@@ -21,7 +21,8 @@ def daily(tmp_path):
     """Write rows as one daily file, optionally without some columns, and return its folder."""
 
     def write(rows: list[dict], *without: str) -> str:
-        write_file(tmp_path / "in/data_2024-10-03.parquet", "site_hits", rows, ("file_name", *without))
+        path = tmp_path / "in/data_2024-10-03.parquet"
+        write_file(path, "site_hits", rows, ("file_name", *without))
         return str(tmp_path / "in")
 
     return write
@@ -38,9 +39,9 @@ def csv_rows(folder: str) -> list[dict]:
 def test_spikes_get_all_three_verdicts_and_are_exported(spark, daily, tmp_path, out):
     views = [hit(ts=at(minutes=m)) for m, n in enumerate([1, 4, 3, 2, 1]) for _ in range(n)]
     shows = [
-        {"line_no": 9, "start_ts": at(), "dur": 60, "title": "late", "event_type": "match"},
-        {"line_no": 2, "start_ts": at(minutes=1), "dur": 0, "title": "early", "event_type": "match"},
-        {"line_no": 1, "start_ts": at(minutes=1), "dur": 60, "event_type": "Прочее"},
+        dict(line_no=9, start_ts=at(), dur=60, title="late", event_type="match"),
+        dict(line_no=2, start_ts=at(minutes=1), dur=0, title="early", event_type="match"),
+        dict(line_no=1, start_ts=at(minutes=1), dur=60, event_type="Прочее"),
     ]
     inputs = daily(views), write_file(tmp_path / "plan.parquet", "tv_schedule", shows)
     run = spikes.explain_spikes(spark, *inputs, out, peaks=3)
@@ -77,7 +78,9 @@ def test_without_tag_and_agent_columns_there_are_no_bots_and_no_export(spark, da
     assert run.result.count() == 0 and not run.outputs and not Path(out).exists()
 
 
-@pytest.mark.parametrize("options", [{"minutes": 0}, {"contamination": 0.009}, {"contamination": 0.6}])
+@pytest.mark.parametrize(
+    "options", [{"minutes": 0}, {"contamination": 0.009}, {"contamination": 0.6}]
+)
 def test_interval_settings_are_checked(spark, daily, out, options):
     with pytest.raises(ValueError):
         intervals.find_odd_intervals(spark, daily([hit()]), out, **options)
@@ -103,7 +106,8 @@ def test_a_stored_forest_scores_new_files_at_its_own_width(spark, odd_dir, out):
 
 def test_the_overview_reports_the_busiest_addresses(spark, daily):
     run = traffic.summarise_traffic(spark, daily([hit(), hit(ip="b"), hit(ip="b")], "ua_is_bot"))
-    assert [(row["ip"], row["requests"]) for row in run.reports["top_addresses"]] == [("b", 2), ("a", 1)]
+    busiest = run.reports["top_addresses"]
+    assert [(row["ip"], row["requests"]) for row in busiest] == [("b", 2), ("a", 1)]
     assert {row["bots"] for row in run.reports["traffic"]} == {0}
 
 
@@ -129,8 +133,10 @@ def test_one_hour_is_reported(spark, daily, out):
     rows = [hit(), hit(), hit(ip="b", ua_is_bot=1), hit(ts=at(hours=1)), hit(ts=at(days=1))]
     run = traffic.inspect_hour(spark, daily(rows), out, "2024-10-03", 0)
     (figures,) = run.reports["traffic"]
-    assert [figures[n] for n in ("requests", "unique_ips", "bots", "requests_per_ip")] == [3, 2, 1, 1.5]
-    assert [(r["ip"], r["is_bot"]) for r in run.reports["top_addresses"]] == [("a", False), ("b", True)]
+    names = "requests", "unique_ips", "bots", "requests_per_ip"
+    assert [figures[name] for name in names] == [3, 2, 1, 1.5]
+    busiest = run.reports["top_addresses"]
+    assert [(row["ip"], row["is_bot"]) for row in busiest] == [("a", False), ("b", True)]
     assert not run.outputs
 
 
@@ -152,7 +158,7 @@ def test_page_order_reports_each_cleaning_step(spark, daily, out):
 
 
 def test_devices_are_profiled_in_an_old_layout_and_conflicts_are_noted(spark, tmp_path):
-    row = {"ts": "2024-10-03 05:00:00", "randpass_session_id": "s", "ua_is_pc": 1, "ua_is_mobile": 1}
+    row = dict(ts="2024-10-03 05:00:00", randpass_session_id="s", ua_is_pc=1, ua_is_mobile=1)
     path = write_file(tmp_path / "old.parquet", "legacy_hits", [row], without=("file_name",))
     run = sessions.profile_devices(spark, path)
     assert_same_rows(run.result, [("old.parquet", 1, 1.0, 1.0, 0.0, 1.0, 0.0, 1, 0, 1)])

@@ -40,7 +40,13 @@ def test_the_page_view_filter_reaches_the_scan(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["minute_show_matches", "show_audience", "programme_type_lift", "traffic_drops", "peaks_without_bots"],
+    [
+        "minute_show_matches",
+        "show_audience",
+        "programme_type_lift",
+        "traffic_drops",
+        "peaks_without_bots",
+    ],
 )
 def test_no_join_compares_all_pairs(plan, name):
     assert not re.search("CartesianProduct|NestedLoop", plan(name))

@@ -18,13 +18,16 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 # These choose another plan when a table is too large to broadcast or a key is hot.
 SIZE_DEPENDENT = [
     "bot_link_distance",
+    "daily_file_audit",
     "feed_store_merge",
     "hidden_bot_job",
     "hour_drilldown_job",
     "ip_burst_rates",
+    "ip_request_rhythm",
     "linked_address_groups",
     "minute_show_matches",
     "multi_device_marks",
+    "navigation_surprise",
     "night_activity_job",
     "page_order_by_agent",
     "page_order_by_arrival",
@@ -32,6 +35,7 @@ SIZE_DEPENDENT = [
     "page_order_shares",
     "peaks_without_bots",
     "session_anomaly_scorecard",
+    "shared_sessions",
     "show_audience",
     "stream_hidden_bot_alerts",
     "stream_page_order",

@@ -2,12 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hitwatch.jobs.ingest import merge_into_store
 from hitwatch.sources import catalog, exports, filesystem, workspace
+from hitwatch.sources import events as event_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.schedule import parse_schedule_lines, read_schedule, read_schedule_lines
 from hitwatch.sources.schemas import SESSION, SITE_HITS
@@ -46,7 +49,9 @@ def test_without_a_match_all_files_are_loaded_and_absent_columns_are_null(spark,
     assert "absent columns: ua_is_bot, ua_header" in files.warnings and not files.absent
 
 
-@pytest.mark.parametrize("path, rows", [("data_*-0[12].parquet", 3), ("data_2024-10-02.parquet", 2)])
+@pytest.mark.parametrize(
+    "path, rows", [("data_*-0[12].parquet", 3), ("data_2024-10-02.parquet", 2)]
+)
 def test_a_glob_or_a_single_source_can_be_loaded(spark, daily_folder, path, rows):
     assert load_events(spark, f"{daily_folder}/{path}").events.count() == rows
 
@@ -67,6 +72,34 @@ def test_unusable_input_fails_clearly(spark, daily_folder, path, error, message)
         load_events(spark, f"{daily_folder}/{path}")
 
 
+def test_many_files_take_few_jobs_and_broken_ones_are_still_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_files, "FOOTER_JOBS", 3)
+    for n in range(27):
+        write_daily(tmp_path / f"data_{n:02}.parquet", [hit(session="s")])
+    pq.write_table(pa.table({"randpass_session_id": ["s"]}), tmp_path / "data_20.parquet")
+    # A deliberately corrupt file, made up for the test.
+    (tmp_path / "data_04.parquet").write_text("this is not Parquet")
+    footer_jobs = Mock(wraps=event_files._merged_schema)
+    monkeypatch.setattr(event_files, "_merged_schema", footer_jobs)
+    files = load_events(spark, str(tmp_path))
+    assert files.skipped == ["data_04.parquet"] and footer_jobs.call_count == 9
+    assert_same_rows(files.events.select("file_name", SESSION), [(n, "s") for n in files.loaded])
+
+
+def test_a_filter_on_the_file_name_opens_no_other_file(spark, daily_folder):
+    events = load_events(spark, daily_folder).events
+    # Damage made up for the test: this file would fail the scan if it were opened.
+    Path(daily_folder, "data_2024-10-01.parquet").write_text("overwritten")
+    assert len(events.where("file_name = 'data_2024-10-02.parquet'").collect()) == 2
+
+
+def test_an_event_store_can_be_loaded_like_daily_files(spark, tmp_path):
+    merge_into_store(hits(spark, [hit(), hit(ts=at(days=1)), hit(ts=None)]), f"{tmp_path}/store")
+    events = load_events(spark, f"{tmp_path}/store").events
+    assert events.count() == 3
+    assert_same_rows(events.where("file_name = 'date=2024-10-03'").select("ts"), [(at(),)])
+
+
 def test_old_layouts_are_converted_next_to_current_ones(spark, tmp_path):
     write_daily(tmp_path / "data_new.parquet", [hit(ua_is_bot=0, session="new", node_id=1)])
     old = {
@@ -163,6 +196,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert staged.rows.count() == 3 and staged.size_bytes > 0
 
 
+def test_short_lived_tables_are_gone_after_their_block(spark):
+    with workspace.short_lived_stages(spark):
+        inside = workspace.stage(spark.range(3))
+        assert inside.rows.count() == 3
+    assert not filesystem.exists(spark, inside.path)
+    assert workspace.stage(spark.range(3)).rows.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -10,7 +10,7 @@ from hitwatch.jobs import backfill, incremental, ingest, schedule
 from hitwatch.plans import ingest_sql
 from hitwatch.sources import catalog, filesystem
 from hitwatch.sources.tables import AppendTable
-from tests.builders import at, hit, hits
+from tests.builders import at, hit, hits, write_file
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -31,7 +31,9 @@ def data_files(folder) -> set[Path]:
     ],
     ids=["minutes", "bot register"],
 )
-def test_files_count_once_despite_stops_and_repeats(events, odd_dir, tmp_path, fail_once, update, sql):
+def test_files_count_once_despite_stops_and_repeats(
+    events, odd_dir, tmp_path, fail_once, update, sql
+):
     run, files = partial(update, events, str(tmp_path)), incremental.file_names(events)
     run(files[:1])
     fail_once(filesystem, "publish")
@@ -95,10 +97,18 @@ def test_a_merge_that_got_only_halfway_is_completed(spark, odd_dir, tmp_path):
     feed, store = catalog.hit_feed(spark, odd_dir), f"{tmp_path}/store"
     ingest.merge_into_store(feed.where("event = 'page_view'"), store)
     ingest.merge_into_store(feed, store)
-    expected = "SELECT DISTINCT * EXCLUDE (delivery_id, received_ts), ts::DATE AS date FROM hit_feed"
+    expected = """
+        SELECT DISTINCT * EXCLUDE (delivery_id, received_ts), ts::DATE AS date FROM hit_feed"""
     assert_matches_sql(spark.read.parquet(store), expected, odd_dir)
 
 
+def test_the_finished_tasks_of_a_killed_merge_are_not_stored_later(spark, tmp_path):
+    left_behind = tmp_path / "_temporary/0/task_202410030000_0001_m_000000/date=2024-10-03"
+    write_file(left_behind / "part-00000.parquet", "site_hits", [hit()], without=("file_name",))
+    ingest.merge_into_store(hits(spark, [hit()]), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_cleaning_reports_its_row_counts(spark, tmp_path):
     rows = [hit(), hit(file_name="later"), hit(ua_is_bot=1), hit(ua_is_bot=2)]
     hits(spark, rows).write.parquet(f"{tmp_path}/in.parquet")
@@ -116,7 +126,9 @@ def test_no_row_of_a_rejected_file_is_loaded(spark, odd_dir, tmp_path):
     assert rejected.where("bad_value = 'now'").count() == 1
 
 
-def test_normalizing_loses_no_row_and_a_rerun_adds_none(spark, events, odd_dir, tmp_path, fail_once):
+def test_normalizing_loses_no_row_and_a_rerun_adds_none(
+    spark, events, odd_dir, tmp_path, fail_once
+):
     sources = {"site_hits": events, "legacy_hits": catalog.legacy_hits(spark, odd_dir)}
     ingest.normalize_layouts({"site_hits": events.where("file_name = 'x y'")}, str(tmp_path))
     fail_once(filesystem, "publish", when="quarantine")

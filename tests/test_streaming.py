@@ -93,12 +93,14 @@ def test_a_batch_that_fails_around_its_commit_takes_effect_once(
     with pytest.raises(StreamingQueryException):
         jobs[name](feed, out)
     assert not spark.streams.active
-    assert_matches_sql(jobs[name](feed, out).result, getattr(live_sql, f"{name.upper()}_SQL"), odd_dir)
+    expected = getattr(live_sql, f"{name.upper()}_SQL")
+    assert_matches_sql(jobs[name](feed, out).result, expected, odd_dir)
 
 
 def test_an_interval_is_written_only_when_no_timely_row_can_join_it(feed, out):
     deliver(feed, on_time([hit(), hit(ts=at(minutes=5)), hit(ts=at(hours=2, minutes=6))]))
-    assert [row.time_interval for row in intervals.track_intervals(feed, out).result.collect()] == [at()]
+    written = intervals.track_intervals(feed, out).result
+    assert [row.time_interval for row in written.collect()] == [at()]
     feed.close()
     assert intervals.track_intervals(feed, out).result.count() == 3
 
@@ -123,6 +125,12 @@ def test_untimely_rows_are_set_aside_with_their_reason(spark, feed, out):
     assert dates == {"date=2024-10-02", "date=2024-10-03"}
 
 
+def test_an_event_is_forgotten_once_no_copy_of_it_can_be_timely(spark, feed, out):
+    deliver(feed, on_time([hit(), hit(), hit(ts=at(hours=1)), hit(ts=at(hours=3))]))
+    assert hygiene.clean_feed(feed, out).result.count() == 3
+    assert spark.read.format("statestore").load(f"{out}/checkpoints/events").count() == 2
+
+
 def test_quarantined_rows_name_their_filled_columns(spark, feed, out):
     deliver(feed, on_time([hit(url="", content_author_ids=[]), hit(url="/", node_id=1), hit()]))
     run = hygiene.route_missing_nodes(feed, out)
