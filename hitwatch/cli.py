@@ -32,7 +32,8 @@ from hitwatch.streaming import hygiene as live_hygiene
 from hitwatch.streaming import intervals as live_intervals
 from hitwatch.streaming import peaks as live_peaks
 from hitwatch.streaming import sessions as live_sessions
-from hitwatch.streaming.feed import Feed, replay
+from hitwatch.streaming.feed import Feed
+from hitwatch.streaming.replay import replay
 
 
 def _replay_feed(rows: DataFrame, folder: str, order_by: str = "received_ts") -> JobRun:

@@ -34,6 +34,11 @@ def from_micros(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
+def from_nanos(nanos: Column) -> Column:
+    """Like :func:`from_micros` for nanoseconds, the unit of pandas; the last three digits go."""
+    return from_micros(F.call_function("div", floor_to(nanos, 1000), F.lit(1000)))
+
+
 def floor_to(micros: Column, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above ``micros``, also before 1970."""
     return micros - F.pmod(micros, F.lit(step))

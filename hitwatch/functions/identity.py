@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, StructField
 
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 
@@ -14,16 +14,21 @@ def fingerprint(fields: Iterable[StructField]) -> list[Column]:
 
     Shuffling these 16 bytes replaces shuffling urls, titles and user agents. Among a trillion
     different events, the chance that any two share all 128 bits is about one in 10^15.
+    """
+    parts = ", ".join(part for field in fields for part in _hashed_parts(field))
+    return [F.expr(f"xxhash64({n}, {parts})").alias(name) for n, name in enumerate(FINGERPRINT)]
+
+
+def _hashed_parts(field: StructField) -> list[str]:
+    """Spark's hash skips nulls, so ``(null, 7)`` would equal ``(7, null)``, and ``[null]`` ``[]``.
 
-    Spark's hash skips nulls, so each value is paired with its null flag and lists are hashed as
-    JSON; otherwise ``(null, 7)`` would equal ``(7, null)`` and ``[7, null]`` would equal ``[7]``.
+    Each value therefore comes with its null flag, and a nested one as JSON. A flat list needs that
+    slow form only if it holds a null.
     """
-    parts = []
-    for field in fields:
-        name = "`{}`".format(field.name.replace("`", "``"))
-        value = name if isinstance(field.dataType, AtomicType) else f"to_json({name})"
-        parts += [value, f"isnull({name})"]
-    return [
-        F.expr(f"xxhash64({seed}, {', '.join(parts)})").alias(name)
-        for seed, name in enumerate(FINGERPRINT)
-    ]
+    name, kind = "`{}`".format(field.name.replace("`", "``")), field.dataType
+    if isinstance(kind, AtomicType):
+        return [name, f"isnull({name})"]
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+        with_nulls = f"if(isnull(get(sort_array({name}), 0)), to_json({name}), '')"
+        return [name, with_nulls, f"isnull({name})"]
+    return [f"to_json({name})", f"isnull({name})"]

@@ -10,6 +10,7 @@ from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.sources.exports import write_parquet
 from hitwatch.sources.schedule import parse_schedule_lines
 from hitwatch.sources.tables import KeyedTable
+from hitwatch.sources.workspace import stage
 
 SLOT = ["channel_id", "start_ts"]
 DETAILS = ["dur", "title", "event_type"]
@@ -17,7 +18,7 @@ DETAILS = ["dur", "title", "event_type"]
 
 def load_delivery(lines: DataFrame, output_dir: str) -> JobRun:
     """Write a delivery's readable lines as a schedule table and quarantine the others."""
-    parsed = parse_schedule_lines(lines)
+    parsed = stage(parse_schedule_lines(lines)).rows
     is_ok = F.col("status") == "ok"
     tables = {
         "schedule": parsed.where(is_ok).drop("raw_line", "status"),
@@ -54,7 +55,7 @@ def apply_delivery(lines: DataFrame, store_dir: str) -> JobRun:
     or name no slot are set aside.
     """
     store = KeyedTable(lines.sparkSession, f"{store_dir}/slots", SLOT)
-    parsed = parse_schedule_lines(lines)
+    parsed = stage(parse_schedule_lines(lines)).rows
     before = store.read()
     changes = _with_action(_last_listings(parsed), before).where("action != 'unchanged'")
     problem = F.when(F.col("status") == "ok", "no_slot").otherwise(F.col("status"))

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     tasks = None
     while True:
-        thinned = edges.mapInArrow(merge, schema)
+        # Sorted input makes a task that is run again send the very same edges into the shuffle.
+        thinned = edges.sortWithinPartitions("a", "b").mapInArrow(merge, schema)
         by_child = thinned.repartition(tasks, "a") if tasks else thinned.repartition("a")
         merged = by_child.sortWithinPartitions("a").mapInArrow(merge, schema)
         merged = stage(merged, edges=F.count("*"))

@@ -1,11 +1,11 @@
 """How fast and how evenly an address sends its requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitwatch.functions.clock import SECOND, floor_to, from_micros, to_micros
+from hitwatch.functions.clock import MINUTE, SECOND, floor_to, from_micros, to_micros
 from hitwatch.operators.bots import with_address
-from hitwatch.operators.sequences import number_sequences, running_sums
+from hitwatch.operators.sequences import long_running_sums, number_sequences
 from hitwatch.operators.series import is_page_view
 from hitwatch.operators.skew import hot_keys
 
@@ -22,35 +22,55 @@ def _moments(events: DataFrame) -> DataFrame:
 def burst_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
     """Each address's greatest number of rows within ``span_seconds``, and when it was reached.
 
-    Every row enters the span at its own time and leaves it ``span_seconds`` later, so the load is
-    the difference of two running sums. Unlike a sliding frame these can be cut anywhere, even
-    inside a flood that is shorter than the span.
+    An address's timeline is cut into blocks, and rows near a block's end are lent to the next, so
+    a busy address is spread over many tasks. A block that holds a flood is split further.
     """
     if span_seconds < 1:
         raise ValueError(f"the span must be at least one second, not {span_seconds}")
-    moments = _moments(events)
-    changes = moments.selectExpr(
-        "ip", f"stack(2, at, 1, 0, at + {span_seconds * SECOND}, 0, 1) AS (at, entered, exited)"
-    )
-    so_far = running_sums(
-        changes,
-        keys=["ip"],
-        order="at",
-        values=["entered", "exited"],
-        is_long=hot_keys(moments, ["ip"]),
+    span = span_seconds * SECOND
+    width = max(15 * MINUTE, span)
+    home, reach = floor_to(F.col("at"), width), floor_to(F.col("at") + span, width)
+    blocks = _moments(events).withColumn(
+        "block", F.explode(F.sequence(home, reach, F.lit(width).cast("bigint")))
     )
+    is_flood = hot_keys(blocks, ["block", "ip"])
+    loads = _loads(blocks if is_flood is None else blocks.where(~is_flood), span)
+    if is_flood is not None:
+        loads = loads.unionByName(_flood_loads(blocks.where(is_flood), span))
+    highest_first = F.struct((-F.col("load")).alias("negated_load"), "at")
     return (
-        so_far.groupBy("ip", (F.col("entered") - F.col("exited")).alias("load"))
-        .agg(F.min("at").alias("first_at"), F.max("entered").alias("entered"))
+        loads.where(F.col("block") == home)
         .groupBy("ip")
-        .agg(
-            F.max("entered").alias("requests"),
-            F.max("load").alias("peak_requests"),
-            from_micros(F.max_by("first_at", "load")).alias("peak_at"),
+        .agg(F.sum("entered").alias("requests"), F.min(highest_first).alias("peak"))
+        .select(
+            "ip",
+            "requests",
+            (-F.col("peak.negated_load")).alias("peak_requests"),
+            from_micros(F.col("peak.at")).alias("peak_at"),
         )
     )
 
 
+def _loads(blocks: DataFrame, span: int) -> DataFrame:
+    """The load is a difference of running counts; a sliding frame is added up anew for each row."""
+    in_block = Window.partitionBy("ip", "block").orderBy("at")
+    so_far, too_old = (
+        F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, end))
+        for end in (0, -span)
+    )
+    return blocks.withColumns({"entered": F.lit(1), "load": so_far - too_old})
+
+
+def _flood_loads(blocks: DataFrame, span: int) -> DataFrame:
+    """Each row enters the span and exits it later. Sums of these changes can be cut anywhere."""
+    changes = blocks.selectExpr(
+        "ip", "block", f"stack(2, at, 1, 0, at + {span}, 0, 1) AS (at, entered, exited)"
+    )
+    return long_running_sums(
+        changes, keys=["ip", "block"], order="at", values=["entered", "exited"]
+    ).selectExpr(*blocks.columns, "entered", "entered_so_far - exited_so_far AS load")
+
+
 def request_rhythms(
     events: DataFrame, min_gaps: int = BEAT_GAPS, min_share: float = BEAT_SHARE
 ) -> DataFrame:

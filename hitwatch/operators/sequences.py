@@ -1,6 +1,6 @@
 """``row_number``, ``lag`` and running sums for sequences of which some are too long for one task.
 
-Ordinary sequences take one shuffle and one window. Those that ``is_long`` picks (see
+Ordinary sequences take one shuffle and one window. Long ones (see
 :func:`hitwatch.operators.skew.hot_keys`) are cut into pieces of equally many rows, however unevenly
 their rows lie, and the window runs over each piece. Only one row per piece is then gathered per key
 to join the pieces up. Rows with a null key are kept, but their figures are undefined.
@@ -59,38 +59,31 @@ def sequence_ends(numbered: DataFrame, keys: Sequence[str], carry: Sequence[str]
     return numbered.groupBy(*keys).agg((F.max("position") + 1).alias("length"), last.alias("last"))
 
 
-def running_sums(
-    rows: DataFrame,
-    *,
-    keys: Sequence[str],
-    order: str,
-    values: Sequence[str],
-    is_long: Column | None,
+def long_running_sums(
+    rows: DataFrame, *, keys: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:
-    """``keys``, ``order`` and the sums of ``values`` up to and including all rows that tie.
+    """Add up ``values`` per ``keys`` and ``order``, and along the order as ``<name>_so_far``.
 
-    Rows that tie thus become equal, and may or may not be merged.
+    Every sequence is taken to be long; for ordinary ones a plain window is cheaper.
     """
-    rows = rows.select(*keys, order, *values)
-
-    def summed(part: DataFrame, *within: str) -> DataFrame:
-        along = Window.partitionBy(*within).orderBy(order)
-        return part.withColumns({name: F.sum(name).over(along) for name in values})
-
-    if is_long is None:
-        return summed(rows, *keys)
-    merged = rows.where(is_long).groupBy(*keys, order).agg(*(F.sum(v).alias(v) for v in values))
-    pieces = stage(summed(_cut_evenly(merged, [*keys, order]), *keys, _PIECE)).rows
+    so_far = {f"{name}_so_far": name for name in values}
+    merged = rows.groupBy(*keys, order).agg(*(F.sum(name).alias(name) for name in values))
+    in_piece = Window.partitionBy(*keys, _PIECE).orderBy(order)
+    pieces = stage(
+        _cut_evenly(merged, [*keys, order]).withColumns(
+            {name: F.sum(value).over(in_piece) for name, value in so_far.items()}
+        )
+    ).rows
     earlier = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         pieces.groupBy(*keys, _PIECE)
-        .agg(*(F.max_by(name, order).alias(name) for name in values))
-        .select(*keys, _PIECE, *(F.sum(name).over(earlier).alias(f"_{name}") for name in values))
+        .agg(*(F.sum(value).alias(name) for name, value in so_far.items()))
+        .select(*keys, _PIECE, *(F.sum(name).over(earlier).alias(f"_{name}") for name in so_far))
     )
-    long = pieces.join(offsets, [*keys, _PIECE], "left").withColumns(
-        {name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in values}
+    return pieces.join(offsets, [*keys, _PIECE], "left").select(
+        *merged.columns,
+        *((F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in so_far),
     )
-    return summed(rows.where(~is_long), *keys).union(long.select(*rows.columns))
 
 
 def _cut_evenly(rows: DataFrame, sort_order: Sequence[str]) -> DataFrame:

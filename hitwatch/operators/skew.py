@@ -30,7 +30,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys that would fill over half a shuffle partition, or ``None``.
+    """A predicate for the keys that would overfill a shuffle partition on their own, or ``None``.
 
     It is estimated from a sample of the key columns, so it may only choose the way that a row
     takes and never decide what becomes of it.
@@ -41,7 +41,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).rollup("key").count()
     large = counts.where(F.col("count") > min_rows * fraction)
     heaviest = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    limit = heaviest.pop(None, 0) / shuffle_partitions(rows) / 2
+    limit = heaviest.pop(None, 0) / shuffle_partitions(rows)
     hot = [f"{value}L" for value, count in heaviest.items() if count > limit]
     return F.expr(f"{key} IN ({', '.join(hot)})") if hot else None
 
@@ -105,7 +105,7 @@ def spread_dates(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     days = stage(ends, total=F.sum("_rows"))
     total = days.metrics["total"] or 1
     tasks = min(shuffle_partitions(rows), math.ceil(total / _setting(rows, *HOT_KEY_ROWS)))
-    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*spread_by), "_rows")
+    place = F.col("_end") - 1 - F.floor(F.col("_rows") * (F.hash(*spread_by) / 2**32 + 0.5))
     return (
         lookup_join(dated, days, "_day", weight="_rows")
         .select(*rows.columns, (place / total * tasks).cast("int").alias("task"))

@@ -10,7 +10,8 @@ from hitwatch.operators import facets
 from hitwatch.sources.catalog import hit_feed, site_hits, tv_schedule
 from hitwatch.sources.workspace import new_folder
 from hitwatch.streaming import bots, hygiene, intervals, peaks, sessions
-from hitwatch.streaming.feed import Feed, replay
+from hitwatch.streaming.feed import Feed
+from hitwatch.streaming.replay import replay
 
 
 def _feed(spark: SparkSession, data_dir: str, order_by: str = "received_ts") -> Feed:

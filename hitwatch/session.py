@@ -7,12 +7,19 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Without this setting Spark refuses Parquet files with nanosecond times, as pandas writes them.
+READ_NANOSECONDS = "spark.sql.legacy.parquet.nanosAsLong"
+
 
 def build_session(app_name: str) -> SparkSession:
     """The running session or a new one. Master, memory and partitions come from spark-submit."""
-    running = SparkSession.getActiveSession()
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return running or builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config(READ_NANOSECONDS, "true")
+    )
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitwatch.concurrency import run_together
+from hitwatch.session import READ_NANOSECONDS
 from hitwatch.sources import filesystem
 from hitwatch.sources.layouts import Layout, conform, describe_layout
 
@@ -134,6 +135,8 @@ def _merged_schema(spark: SparkSession, sources: list[str]) -> StructType | None
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _UNREADABLE):
             return None
+        if "TIMESTAMP(NANOS" in str(error):
+            raise ValueError(f"set {READ_NANOSECONDS} to read times in nanoseconds") from error
         raise
 
 

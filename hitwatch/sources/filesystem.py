@@ -23,6 +23,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that ``path`` is on, such as ``file`` or ``hdfs``."""
+    return _open(spark, path)[0].getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, target = _open(spark, path)

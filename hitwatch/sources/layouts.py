@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     FloatType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -15,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from hitwatch.functions import parsing
+from hitwatch.functions.clock import from_nanos
 from hitwatch.sources.schemas import EVENT, MISSPELT_COLUMNS
 
 
@@ -62,18 +65,21 @@ def _whole_tag(number: Column) -> Column:
 
 
 def _converted(found: StructField, wanted: StructField) -> Column:
-    value = F.col(found.name)
-    if found.dataType == wanted.dataType:
+    value, source, target = F.col(found.name), found.dataType, wanted.dataType
+    if source == target:
         return value
-    is_text = isinstance(found.dataType, StringType)
-    is_float = isinstance(found.dataType, (FloatType, DoubleType))
+    is_text, is_float = isinstance(source, StringType), isinstance(source, (FloatType, DoubleType))
     if wanted.name == "ua_is_bot" and (is_text or is_float):
         return _whole_tag(parsing.decimal_number(value) if is_text else value)
-    if is_text and isinstance(wanted.dataType, TimestampNTZType):
+    if isinstance(target, TimestampNTZType) and is_text:
         return parsing.event_timestamp(value)
-    if is_float and isinstance(wanted.dataType, LongType):
+    if isinstance(target, TimestampNTZType) and isinstance(source, NumericType):
+        return from_nanos(value.try_cast("bigint"))
+    if isinstance(target, ArrayType) and not isinstance(source, ArrayType):
+        return F.from_json(value.cast("string"), target)
+    if isinstance(target, LongType) and is_float:
         return parsing.whole_number(value)
-    return value.try_cast(wanted.dataType)
+    return value.try_cast(target)
 
 
 def conform(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """The live feed: a folder into which the collector drops Parquet files of deliveries, in order."""
 
 import io
-import math
-import time
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -103,28 +101,3 @@ class Feed:
         schema = StructType([*HIT_FEED, StructField(_END_MARK, BooleanType())])
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
-
-
-def replay(
-    archive: DataFrame, folder: str, order_by: str = "received_ts", batches: int = 2
-) -> Feed:
-    """Lay archived deliveries out as a closed feed whose files follow ``order_by``.
-
-    It is read in about ``batches`` steps, or in more if those would exceed a feed's usual bound.
-    """
-    spark = archive.sparkSession
-    parts = batches * max(archive.rdd.getNumPartitions(), 2) - 1
-    archive.repartitionByRange(parts, order_by, "delivery_id").write.parquet(folder)
-    files = filesystem.glob(spark, f"{filesystem.literal(folder)}/part-*")
-
-    # A file stream takes the oldest files first.
-    oldest = int(time.time() - 60) * 1000 - len(files)
-    for age, file in enumerate(sorted(files, key=_part_number)):
-        filesystem.set_modified(spark, file, oldest + age)
-    feed = Feed(spark, folder, min(math.ceil((len(files) + 1) / batches), Feed.files_per_batch))
-    feed.close()
-    return feed
-
-
-def _part_number(file: str) -> int:
-    return int(filesystem.base_name(file).split("-")[1])

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hitwatch.jobs.run import JobRun, finish
 from hitwatch.session import default_settings, is_local
+from hitwatch.sources import filesystem
 from hitwatch.sources.exports import read_parquet
 from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import short_lived_stages, stage
@@ -24,14 +25,27 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A local disk renames atomically and has Hadoop's own checksums. Spark's general way of getting
+# both starts several processes per checkpoint file there.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 # Takes a micro-batch's rows and its number.
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, output_dir: str) -> dict[str, str]:
     """A stream cannot merge small partitions, so on one machine it takes one per core."""
+    if not is_local(spark):
+        return STREAM_DEFAULTS
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return STREAM_DEFAULTS | (per_core if is_local(spark) else {})
+    on_disk = LOCAL_DISK_DEFAULTS if filesystem.scheme(spark, output_dir) == "file" else {}
+    return STREAM_DEFAULTS | per_core | on_disk
 
 
 def has_batch(table: AppendTable, batch: int) -> bool:
@@ -87,7 +101,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         reaches_end = bool(every) or feed.is_closed()
         try:
-            with default_settings(feed.spark, _stream_defaults(feed.spark)):
+            with default_settings(feed.spark, _stream_defaults(feed.spark, self.output_dir)):
                 for table, writer in self._writers.items():
                     checkpoint = self.path(f"checkpoints/{table}")
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

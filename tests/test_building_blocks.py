@@ -4,11 +4,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from hitwatch.functions import clock
+from hitwatch.functions.identity import fingerprint
 from hitwatch.operators import extrema, sequences, skew, spans
 from hitwatch.operators.ranking import top
 from hitwatch.sources.workspace import stage
@@ -76,8 +78,7 @@ def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark,
     assert_same_rows(number(table.where("order >= 100"), resume=ends), expected[100:])
 
 
-@pytest.mark.parametrize("long_keys", [None, ["hot"], ["hot", "k1"]])
-def test_running_sums_include_ties_wherever_the_cuts_fall(spark, long_keys):
+def test_running_sums_include_ties_wherever_the_cuts_fall(spark):
     draw = random.Random(5)
     keys = draw.choices(["hot", "hot", "k1", "k2"], k=400)
     rows = [(key, draw.randrange(-40, 40), draw.randrange(-3, 9)) for key in keys]
@@ -85,14 +86,9 @@ def test_running_sums_include_ties_wherever_the_cuts_fall(spark, long_keys):
         (key, order, sum(v for k, o, v in rows if k == key and o <= order))
         for key, order, _ in rows
     }
-    sums = sequences.running_sums(
-        spark.createDataFrame(rows, "key string, order long, value long"),
-        keys=["key"],
-        order="order",
-        values=["value"],
-        is_long=long_keys and F.col("key").isin(long_keys),
-    )
-    assert_same_rows(sums.distinct(), expected)
+    table = spark.createDataFrame(rows, "key string, order long, value long")
+    sums = sequences.long_running_sums(table, keys=["key"], order="order", values=["value"])
+    assert_same_rows(sums.drop("value"), expected)
 
 
 @pytest.mark.parametrize("keep_unmatched", [False, True])
@@ -117,6 +113,15 @@ def test_spans_of_any_length_match_like_a_nested_loop(spark, keep_unmatched):
     assert_same_rows(joined, expected)
 
 
+def test_fingerprints_tell_apart_whatever_differs_only_in_nulls(spark):
+    lists = [None, [], [None], [None, None], [0], [0, 0], [0, None], [None, 0]]
+    rows = product([None, 0], [None, 0], lists, lists, [None, (None, 0), (0, None)])
+    schema = "a long, b long, c array<long>, d array<int>, e struct<x: long, y: long>"
+    table = spark.createDataFrame(list(rows) * 2, schema)
+    copies = table.groupBy(*fingerprint(table.schema)).count()
+    assert_same_rows(copies.select("count").distinct(), [(2,)])
+
+
 def skewed_rows(spark):
     """A third of the rows are copies under one key, and a third have no key."""
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 1000) END AS key"

@@ -4,11 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hitwatch.jobs.ingest import merge_into_store
+from hitwatch.session import READ_NANOSECONDS
 from hitwatch.sources import catalog, exports, filesystem, workspace
 from hitwatch.sources import events as event_files
 from hitwatch.sources.events import load_events
@@ -123,6 +126,31 @@ def test_old_layouts_are_converted_next_to_current_ones(spark, tmp_path):
     assert f"renamed columns: randPASS_session_id -> {SESSION}" in files.warnings
 
 
+def test_a_file_written_by_pandas_is_converted(spark, tmp_path, settings):
+    frame = pd.DataFrame(
+        {
+            "ts": np.array(["2024-10-03T00:00:00.000001999", "NaT"], "datetime64[ns]"),
+            "event": pd.Categorical(["page_view", None]),
+            "ua_is_bot": [True, False],
+            "ua_is_pc": np.array([1, 0], "uint8"),
+            "randPAS_session_id": np.array([2**64 - 1, 0], "uint64"),
+            "content_author_ids": ["[1, 2]", "nobody"],
+            "title": [None, None],
+        }
+    )
+    frame.to_parquet(tmp_path / "data_1.parquet")
+    with pytest.raises(ValueError, match=READ_NANOSECONDS):
+        load_events(spark, str(tmp_path))
+    settings({READ_NANOSECONDS: "true"})
+    assert_same_rows(
+        load_events(spark, str(tmp_path)).events.select(*frame.columns),
+        [
+            (at(microseconds=1), "page_view", 1, True, str(2**64 - 1), [1, 2], None),
+            (None, None, 0, False, "0", None, None),
+        ],
+    )
+
+
 def test_a_csv_schedule_is_read_by_column_name_in_file_order(spark, tmp_path):
     path = tmp_path / "plan.csv"
     path.write_text(

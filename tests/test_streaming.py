@@ -5,13 +5,15 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitwatch.plans import live, live_sql
 from hitwatch.sources import catalog, filesystem
 from hitwatch.streaming import bots, hygiene, intervals, peaks, sessions
-from hitwatch.streaming.feed import Feed, replay
+from hitwatch.streaming.feed import Feed
+from hitwatch.streaming.replay import replay
 from tests import odd_tables
 from tests.builders import at, hit, hits, write_file
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -97,6 +99,19 @@ def test_a_batch_that_fails_around_its_commit_takes_effect_once(
     assert_matches_sql(jobs[name](feed, out).result, expected, odd_dir)
 
 
+@pytest.mark.parametrize("order_by", ["received_ts", "delivery_id"])
+@pytest.mark.parametrize("is_ordered", [False, True])
+def test_a_replay_delivers_every_row_in_order(spark, tmp_path, as_if_huge, order_by, is_ordered):
+    for n in range(6):
+        rows = DELIVERIES[400 * n : 400 * (n + 1)] if is_ordered else DELIVERIES[n::6]
+        write_file(tmp_path / f"hit_feed.parquet/{5 * n % 6}.parquet", "hit_feed", rows[::-1])
+    feed = replay(catalog.hit_feed(spark, str(tmp_path)), f"{tmp_path}/replayed", order_by)
+    files = sorted(Path(feed.folder).glob("part-*"), key=os.path.getmtime)
+    parts = [sorted(pq.read_table(file)[order_by].to_pylist()) for file in files]
+    assert sum(parts, []) == [row[order_by] for row in DELIVERIES]
+    assert (sum(map(bool, parts)) == 6) == is_ordered
+
+
 def test_an_interval_is_written_only_when_no_timely_row_can_join_it(feed, out):
     deliver(feed, on_time([hit(), hit(ts=at(minutes=5)), hit(ts=at(hours=2, minutes=6))]))
     written = intervals.track_intervals(feed, out).result
