@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from hitwatch.jobs.run import JobRun, finish, log
 from hitwatch.plans.registry import run_query
 from hitwatch.session import build_session
 from hitwatch.sources import filesystem
-from hitwatch.sources.events import load_events
+from hitwatch.sources.events import EventFiles, load_events
 from hitwatch.sources.exports import write_parquet
 from hitwatch.sources.schedule import read_schedule, read_schedule_lines
 from hitwatch.streaming import bots as live_bots
@@ -85,39 +86,74 @@ COMMANDS: dict[str, Callable[..., JobRun]] = {
     "query": run_query,
 }
 
-
-def _events(spark: SparkSession, path: str) -> DataFrame:
-    files = load_events(spark, path)
-    for warning in files.warnings:
-        log.warning(warning)
-    return files.events
-
-
-def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
-    files = load_events(spark, path)
-    for name in files.skipped:
-        log.warning("skipped unreadable file %s", name)
-    return files.as_written
-
-
-def _layouts(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
-    names = [filesystem.base_name(path).removesuffix(".parquet") for path in paths]
-    if len(set(names)) < len(names):
-        raise ValueError("sources are told apart by the last part of their path, which must differ")
-    return {name: _raw_rows(spark, path) for name, path in zip(names, paths)}
-
-
-# Job parameters that are DataFrames are given as paths and read by these.
-_READERS: dict[str, Callable[[SparkSession, Any], Any]] = {
-    "events": _events,
-    "history": _events,
-    "rows": _raw_rows,
-    "sources": _layouts,
-    "schedule": read_schedule,
-    "lines": read_schedule_lines,
+PARAMETER_HELP = {
+    "baseline_dir": "the folder of the stored baseline",
+    "columns": "the columns to search; all by default",
+    "contamination": "the share of intervals to flag, from 0.01 to 0.5",
+    "data_dir": "the folder of the named tables",
+    "date": "the date, as YYYY-MM-DD",
+    "detectors": "the detectors to run",
+    "end_hour": "the last hour of the night, itself included",
+    "events": "a Parquet file, glob pattern or folder of events",
+    "events_path": "a Parquet file, glob pattern or folder of events",
+    "feed": "the folder into which the deliveries are dropped",
+    "files": "the names of the files to take; all by default",
+    "files_per_batch": "the most feed files in one micro-batch",
+    "files_per_step": "how many files to judge between two commits",
+    "folder": "a new folder for the feed",
+    "folds": "into how many groups to split the addresses for scoring",
+    "history": "the events to train on",
+    "hour": "the hour of day, from 0 to 23",
+    "lines": "a CSV delivery of the schedule",
+    "local_maxima_only": "take only one minute of each surge",
+    "min_score": "how many robust standard deviations make a finding",
+    "minutes": "the length of an interval",
+    "model_dir": "the folder of the stored model",
+    "name": "the name of the query",
+    "neighbours": "how many minutes on each side a local maximum must exceed",
+    "order_by": "received_ts, or delivery_id for live-bots",
+    "output_dir": "the folder to write to",
+    "pattern": "the file names to take; all Parquet files if none matches",
+    "pause": "the longest pause within a visit",
+    "peaks": "how many of the busiest minutes to take",
+    "poll_interval": "keep running and look for files this often, such as '30 seconds'",
+    "popular_types": "how many programme types count as popular",
+    "redo": "the names of finished files to judge again",
+    "rows": "a Parquet file, glob pattern or folder, read as it was written",
+    "schedule": "the schedule, as a CSV file or Parquet table",
+    "schedule_path": "the schedule, as a CSV file or Parquet table",
+    "session_column": "the column of the session cookie",
+    "slide": "how often a window starts",
+    "sources": "one path of event files per layout",
+    "start_hour": "the first hour of the night",
+    "store_dir": "the folder of the store",
+    "strict": "fail if the period has no rows",
+    "table_dir": "the folder of the stored table",
+    "threshold": "an address with more requests than this is heavy",
+    "tolerance_seconds": "how far the time of a timely row may be from its receipt",
+    "visitor_column": "the column of the visitor cookie",
+    "window": "the length of a window",
 }
 
 _LISTS = ("sources", "files", "detectors", "redo", "columns")
+_FEED_OPTIONS = [p for p in inspect.signature(Feed).parameters.values() if p.default is not p.empty]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and print its reports. Bad input ends it with a message and status 2."""
+    given = build_parser().parse_args(arguments)
+    job, spark = COMMANDS[given.command], build_session(f"hitwatch {given.command}")
+    try:
+        run = job(**_job_arguments(spark, job, vars(given)))
+        if given.output:
+            run.outputs["result"] = write_parquet(run.result, given.output)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        print(f"hitwatch {given.command}: {error}", file=sys.stderr)
+        return 2
+    if given.show or not (run.reports or run.outputs or given.json):
+        run.result.show(given.show or 20, truncate=60)
+    print(run.to_json() if given.json else run.render())
+    return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,57 +161,63 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("hitwatch", description="Find anomalies in click events.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        parameters = inspect.signature(job).parameters
+        for parameter in [*parameters.values(), *(_FEED_OPTIONS if "feed" in parameters else [])]:
+            if parameter.name != "spark":
+                _add_argument(command, parameter)
         command.add_argument("--show", type=int, default=0, help="print this many result rows")
         command.add_argument("--output", help="also write the result to this new Parquet folder")
         command.add_argument("--json", action="store_true", help="print the reports as JSON")
-        for parameter in inspect.signature(job).parameters.values():
-            _add_argument(command, parameter)
     return parser
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, kind, default = parameter.name, parameter.annotation, parameter.default
-    flag = "--" + name.replace("_", "-")
-    how: dict[str, Any] = {"type": kind} if kind in (int, float) else {}
-    if name in _LISTS:
+    how: dict[str, Any] = {"help": PARAMETER_HELP[name]}
+    if kind in (int, float):
+        how["type"] = kind
+    elif kind is bool:
+        how["action"] = "store_true"
+    elif name in _LISTS:
         how["nargs"] = "+"
-    if kind is SparkSession:
-        return
-    if kind is Feed:
-        command.add_argument(name, help="the folder into which the deliveries are dropped")
-        command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-        command.add_argument("--poll-interval", help="keep running, e.g. every '30 seconds'")
-    elif default is parameter.empty:
+    if default is parameter.empty:
         command.add_argument(name, **how)
-    elif kind is bool:
-        command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, default=default, help="default: %(default)s", **how)
-
-
-def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
-    if parameter.annotation is SparkSession:
-        return spark
-    value = getattr(given, parameter.name)
-    if parameter.annotation is Feed:
-        return Feed(spark, value, given.files_per_batch, given.poll_interval)
-    return _READERS[parameter.name](spark, value) if parameter.name in _READERS else value
+        how["help"] += " (default: %(default)s)" if default else ""
+        command.add_argument("--" + name.replace("_", "-"), default=default, **how)
+
+
+def _job_arguments(spark: SparkSession, job: Callable, given: dict[str, Any]) -> dict[str, Any]:
+    """The job's arguments by name. Those that are tables are given as paths and opened here."""
+    load = cache(partial(_load, spark))
+    openers: dict[str, Callable[[Any], Any]] = {
+        "spark": lambda _: spark,
+        "feed": lambda path: Feed(spark, path, **{p.name: given[p.name] for p in _FEED_OPTIONS}),
+        "events": lambda path: load(path).events,
+        "files": lambda names: names or load(given["events"]).file_names,
+        "history": lambda path: load(path).events,
+        "rows": lambda path: load(path).as_written,
+        "sources": lambda paths: {name: load(p).as_written for name, p in _by_name(paths).items()},
+        "schedule": partial(read_schedule, spark),
+        "lines": partial(read_schedule_lines, spark),
+    }
+    return {
+        name: openers[name](given.get(name)) if name in openers else given[name]
+        for name in inspect.signature(job).parameters
+    }
+
+
+def _load(spark: SparkSession, path: str) -> EventFiles:
+    files = load_events(spark, path)
+    for warning in files.warnings:
+        log.warning(warning)
+    return files
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and print its reports. Bad input ends it with a message and status 2."""
-    given = build_parser().parse_args(arguments)
-    job, spark = COMMANDS[given.command], build_session(f"hitwatch {given.command}")
-    try:
-        run = job(*(_argument(spark, p, given) for p in inspect.signature(job).parameters.values()))
-        if given.output:
-            run.outputs["result"] = write_parquet(run.result, given.output)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
-        print(f"hitwatch {given.command}: {error}", file=sys.stderr)
-        return 2
-    if given.show or not (run.reports or run.outputs or given.json):
-        run.result.show(given.show or 20, truncate=60)
-    print(run.to_json() if given.json else run.render())
-    return 0
+def _by_name(paths: list[str]) -> dict[str, str]:
+    named = {filesystem.base_name(path).removesuffix(".parquet"): path for path in paths}
+    if len(named) < len(paths):
+        raise ValueError("sources are told apart by the last part of their path, which must differ")
+    return named

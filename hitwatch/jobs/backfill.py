@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hitwatch.concurrency import run_together
 from hitwatch.functions.bots import REQUEST_THRESHOLD
-from hitwatch.jobs.incremental import file_names
 from hitwatch.jobs.run import JobRun, finish
 from hitwatch.operators import bots, content, devices, traffic
+from hitwatch.sources.events import file_names
 from hitwatch.sources.tables import COMMIT, AppendTable, small_table
 
 FILES_PER_STEP = 30
@@ -50,21 +50,24 @@ def backfill(
     output_dir: str,
     detectors: Sequence[str] = tuple(DETECTORS),
     redo: Sequence[str] = (),
+    files: Sequence[str] | None = None,
     files_per_step: int = FILES_PER_STEP,
 ) -> JobRun:
     """Run ``detectors`` on the files they have not finished, and count the findings of all files.
 
-    Each detector commits after every ``files_per_step`` files, which is the most that a stop can
-    cost. The files named in ``redo`` are judged again and their findings replaced.
+    ``files`` are the ones that have arrived; by default all that occur in ``events``. Those named
+    in ``redo`` are judged again and their findings replaced. Each detector commits after every
+    ``files_per_step`` files, which is the most that a stop can cost.
     """
     if not detectors or not DETECTORS.keys() >= set(detectors):
         raise ValueError(f"choose detectors from {', '.join(DETECTORS)}, not {list(detectors)}")
-    spark, files = events.sparkSession, file_names(events)
+    spark = events.sparkSession
+    arrived = file_names(events) if files is None else sorted(set(files))
 
     def catch_up(detector: str) -> str:
         table = AppendTable(spark, f"{output_dir}/{detector}")
         finished = table.progress.get("files", {})
-        pending = [name for name in files if name in redo or name not in finished]
+        pending = [name for name in arrived if name in redo or name not in finished]
         steps = [pending[i : i + files_per_step] for i in range(0, len(pending), files_per_step)]
         for step in steps if steps or table.commits else [[]]:
             findings = DETECTORS[detector](events.where(F.col("file_name").isin(step)))

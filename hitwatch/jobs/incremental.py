@@ -14,14 +14,10 @@ from hitwatch.functions.bots import REQUEST_THRESHOLD
 from hitwatch.jobs.run import JobRun, finish
 from hitwatch.operators import bots, sketches
 from hitwatch.operators.series import page_view_series
+from hitwatch.sources.events import file_names
 from hitwatch.sources.tables import AppendTable, KeyedTable
 
 
-def file_names(events: DataFrame) -> list[str]:
-    """The names of the daily files in ``events``, in the order of their arrival."""
-    return sorted(row.file_name for row in events.select("file_name").distinct().collect())
-
-
 def update_minute_table(
     events: DataFrame, table_dir: str, files: Sequence[str] | None = None
 ) -> JobRun:

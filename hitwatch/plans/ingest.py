@@ -8,6 +8,7 @@ from hitwatch.jobs import backfill, incremental, ingest, schedule
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import cleaning, health
 from hitwatch.sources import catalog
+from hitwatch.sources.events import file_names
 from hitwatch.sources.layouts import conform
 from hitwatch.sources.workspace import new_folder
 
@@ -89,6 +90,6 @@ def bot_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_two_runs(update: Callable[..., JobRun], events: DataFrame, table_dir: str) -> DataFrame:
     """Load the backlog, then run again as on the day when the newest file arrives."""
-    files = incremental.file_names(events)
+    files = file_names(events)
     update(events, table_dir, files[:-1])
     return update(events, table_dir, files).result

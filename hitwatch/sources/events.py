@@ -35,11 +35,15 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class EventFiles:
-    """One scan per layout, each with ``file_name``, and the names of the files behind them."""
+    """One scan per layout, each with ``file_name``, and the names of the files behind them.
+
+    ``file_name`` is the name of a row's source, unless sources ``bring_names`` in such a column.
+    """
 
     scans: list[DataFrame]
     loaded: list[str]
     skipped: list[str]
+    bring_names: bool
 
     @cached_property
     def events(self) -> DataFrame:
@@ -51,6 +55,11 @@ class EventFiles:
         """All rows with the columns and types of the files, for jobs that check those."""
         return _union(self.scans)
 
+    @property
+    def file_names(self) -> list[str]:
+        """The values of ``file_name``, without reading a row if the listing tells them."""
+        return file_names(self.events) if self.bring_names else self.loaded
+
     @property
     def layouts(self) -> list[Layout]:
         """How each scan differs from the declared schema."""
@@ -68,6 +77,11 @@ class EventFiles:
         return [f"skipped unreadable file {name}" for name in self.skipped] + differences
 
 
+def file_names(events: DataFrame) -> list[str]:
+    """The names of the daily files in ``events``, in the order of their arrival."""
+    return sorted(row.file_name for row in events.select("file_name").distinct().collect())
+
+
 def find_event_files(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> list[str]:
     """The Parquet sources that ``path`` stands for; a source is a file or a folder of parts.
 
@@ -107,6 +121,7 @@ def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> E
         scans=[_scan(spark, paths, schema) for (schema, _), paths in alike.items()],
         loaded=[filesystem.base_name(source) for source in sources if source in schemas],
         skipped=[filesystem.base_name(source) for source in sources if source not in schemas],
+        bring_names=any("file_name" in schema.names for schema, _ in alike),
     )
 
 

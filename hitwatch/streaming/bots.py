@@ -30,8 +30,11 @@ def alert_on_heavy_hitters(
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> JobRun:
-    """Write an alert per sliding window, address and bot status with over ``threshold`` rows."""
-    alerts = (
+    """Keep an alert per sliding window, address and bot status with over ``threshold`` rows.
+
+    An alert is stored by the batch that passes the threshold, and its count follows the window.
+    """
+    heavy = (
         feed.timely(F.col("ip").isNotNull())
         .groupBy(F.window(EVENT_TIME, window, slide), "ip", has_any_tag().alias("is_bot"))
         .agg(F.count("*").alias("requests"))
@@ -39,10 +42,10 @@ def alert_on_heavy_hitters(
         .select(wall_clock("window.start").alias("window_start"), "ip", "is_bot", "requests")
     )
     job = StreamJob(feed, output_dir)
-    job.append("alerts", alerts)
+    alerts = job.upsert("alerts", heavy, ["window_start", "ip", "is_bot"])
     job.set_aside_untimely()
     job.run()
-    return job.finish(job.read("alerts"))
+    return job.finish(alerts.read())
 
 
 def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_THRESHOLD) -> JobRun:
@@ -66,16 +69,14 @@ def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_T
 
     def judge_batch(rows: DataFrame, batch: int) -> None:
         # The state is committed last, so a batch that is run again finds the same alerts.
-        if has_batch(addresses, batch):
-            return
         changes = stage(_advance_addresses(rows, addresses.lookup(rows), threshold))
         if not has_batch(alerts, batch):
             alerts.add(_pinpoint_alerts(rows, changes, threshold), batch=batch)
         addresses.add(changes.rows, batch=batch)
 
-    job.for_each_batch("alerts", signs, judge_batch)
+    job.for_each_batch(addresses, signs, judge_batch)
     job.run()
-    return job.finish(alerts.read())
+    return job.finish(alerts.read(), "alerts")
 
 
 def _advance_addresses(rows: DataFrame, known: DataFrame, threshold: int) -> DataFrame:

@@ -9,17 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from hitwatch.functions.clock import HOUR, SECOND, from_micros, to_micros
+from hitwatch.functions.clock import SECOND, from_micros, to_micros
 from hitwatch.sources import filesystem
 from hitwatch.sources.schemas import HIT_FEED
 
-# A row is timely if its `ts` is at most this far from its `received_ts`, either way.
-TIMELY_WITHIN = HOUR
-
-# One timely row can be early by the whole tolerance and the next one late by it. With a watermark
-# further back than both, Spark never drops a timely row, wherever the batch borders fall.
-WATERMARK_DELAY = f"{2 * TIMELY_WITHIN // SECOND + 1} seconds"
-
+# Watermarks need a time with a zone. This column holds a wall-clock time as if it were UTC.
 EVENT_TIME = "event_time"
 
 _END_MARK = "end_of_feed"
@@ -27,62 +21,62 @@ _END_MARK_FILE = "end-of-feed.parquet"
 _END_OF_TIME_MICROS = 10**18
 
 
-def is_timely() -> Column:
-    """The row has a ``ts`` and it is close enough to the time of receipt."""
-    offset = F.abs(to_micros("ts") - to_micros("received_ts"))
-    return F.coalesce(offset <= TIMELY_WITHIN, F.lit(False))
-
-
 def wall_clock(instant: str) -> Column:
     """Turn an ``event_time``, or the border of a window over it, back into wall-clock time."""
     return from_micros(F.unix_micros(instant))
 
 
+def _delay() -> Column:
+    return to_micros("received_ts") - to_micros("ts")
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where the feed is and how to read it.
 
     ``files_per_batch`` bounds a micro-batch. With a ``poll_interval`` (such as ``"30 seconds"``) a
-    job keeps running until the feed is closed; without one it stops when it has caught up.
+    job keeps running until the feed is closed; without one it stops when it has caught up. A row is
+    *timely* if its ``ts`` is at most ``tolerance_seconds`` from its ``received_ts``, either way.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     poll_interval: str | None = None
+    tolerance_seconds: int = 3600
+
+    def is_timely(self) -> Column:
+        """The row has a ``ts`` and it is close enough to the time of receipt."""
+        return F.coalesce(F.abs(_delay()) <= self.tolerance_seconds * SECOND, F.lit(False))
+
+    def is_late(self) -> Column:
+        """The row was received more than the tolerance after its ``ts``."""
+        return _delay() > self.tolerance_seconds * SECOND
 
     def deliveries(self) -> DataFrame:
         """The stream of all deliveries."""
         return self._read().where(F.col(_END_MARK).isNull()).drop(_END_MARK)
 
+    def timely(self, keep: Column | None = None) -> DataFrame:
+        """The timely deliveries that meet ``keep``, with ``ts`` as a watermarked ``event_time``.
+
+        One timely row can be early by the whole tolerance and the next one late by it. The
+        watermark trails further than both, so Spark drops none, wherever the batch borders fall.
+        """
+        wanted = self.is_timely() if keep is None else self.is_timely() & keep
+        return self._watermarked("ts", wanted, 2 * self.tolerance_seconds + 1)
+
     def untimely(self) -> DataFrame:
         """The deliveries that :meth:`timely` leaves out, each with its ``reason``."""
-        reason = (
-            F.when(F.col("ts").isNull(), "no_ts")
-            .when(F.col("ts") < F.col("received_ts"), "late")
-            .otherwise("early")
-        )
-        return self.deliveries().where(~is_timely()).withColumn("reason", reason)
+        reason = F.when(F.isnull("ts"), "no_ts").when(self.is_late(), "late").otherwise("early")
+        return self.deliveries().where(~self.is_timely()).withColumn("reason", reason)
 
-    def timely(self, keep: Column | None = None) -> DataFrame:
-        """The timely deliveries that meet ``keep``, with ``ts`` as a watermarked ``event_time``.
+    def arrivals(self) -> DataFrame:
+        """All deliveries, with ``received_ts`` as a watermarked ``event_time``.
 
-        Their number shows in the stream's progress reports as the metric ``timely``. Observing it
-        also keeps Spark from moving a later filter in front of the watermark, where that filter
-        would swallow the mark that ends the feed.
+        They come in that order, so a window over it is finished a minute after its end.
         """
-        is_end, end_of_time = F.col(_END_MARK).isNotNull(), F.lit(_END_OF_TIME_MICROS)
-        wanted = is_timely() if keep is None else is_timely() & keep
-        micros = F.when(is_end, end_of_time).otherwise(to_micros("ts"))
-        return (
-            self._read()
-            .where(is_end | wanted)
-            .withColumn(EVENT_TIME, F.timestamp_micros(micros))
-            .drop(_END_MARK)
-            .withWatermark(EVENT_TIME, WATERMARK_DELAY)
-            .where(F.col(EVENT_TIME) < F.timestamp_micros(end_of_time))
-            .observe("timely", F.count("*").alias("rows"))
-        )
+        return self._watermarked("received_ts", F.lit(True), 60)
 
     def close(self) -> None:
         """Declare that no more rows will come, so that jobs also finish what is still open.
@@ -101,3 +95,21 @@ class Feed:
         schema = StructType([*HIT_FEED, StructField(_END_MARK, BooleanType())])
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+
+    def _watermarked(self, column: str, wanted: Column, delay_seconds: int) -> DataFrame:
+        """The ``wanted`` rows; their number shows in the progress reports as the metric ``feed``.
+
+        Observing it also keeps Spark from moving a later filter in front of the watermark, where
+        that filter would swallow the end mark.
+        """
+        is_end, end_of_time = F.col(_END_MARK).isNotNull(), F.lit(_END_OF_TIME_MICROS)
+        micros = F.when(is_end, end_of_time).otherwise(to_micros(column))
+        return (
+            self._read()
+            .where(is_end | wanted)
+            .withColumn(EVENT_TIME, F.timestamp_micros(micros))
+            .drop(_END_MARK)
+            .withWatermark(EVENT_TIME, f"{delay_seconds} seconds")
+            .where(F.col(EVENT_TIME) < F.timestamp_micros(end_of_time))
+            .observe("feed", F.count("*").alias("rows"))
+        )

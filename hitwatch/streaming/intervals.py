@@ -16,7 +16,7 @@ from hitwatch.operators.intervals import (
 from hitwatch.operators.sketches import SKETCH_SIZE_LOG2, sketch_key
 from hitwatch.sources.tables import AppendTable
 from hitwatch.streaming.feed import EVENT_TIME, Feed, wall_clock
-from hitwatch.streaming.runner import StreamJob, has_batch
+from hitwatch.streaming.runner import StreamJob
 
 
 def track_intervals(feed: Feed, output_dir: str, minutes: int = INTERVAL_MINUTES) -> JobRun:
@@ -77,20 +77,24 @@ def score_live_intervals(
 def search_live_columns(
     feed: Feed, baseline_dir: str, output_dir: str, min_score: float = facets.MIN_SCORE
 ) -> JobRun:
-    """Search each finished window for anomalies of any kind, against a stored baseline."""
+    """Search each finished window for anomalies of any kind, against a stored baseline.
+
+    Windows go by the time of receipt, so every row counts and no finding waits for late ones.
+    """
     baseline = facets.Baseline.load(feed.spark, baseline_dir)
-    rows = feed.timely().withColumn("window", F.window(EVENT_TIME, f"{baseline.minutes} minutes"))
-    rows = rows.withColumn("closes_at", F.window_time("window"))
+    rows = (
+        feed.arrivals()
+        .withColumn("window", F.window(EVENT_TIME, interval_width(baseline.minutes)))
+        .withColumns({"ts": F.col("received_ts"), "closes_at": F.window_time("window")})
+    )
     counts = facets.facet_counts(rows, baseline.columns, baseline.minutes, "closes_at")
     job = StreamJob(feed, output_dir)
     findings = AppendTable(feed.spark, job.path("findings"), schema=facets.FINDING_SCHEMA)
 
     def search(windows: DataFrame, batch: int) -> None:
-        if not has_batch(findings, batch):
-            findings.add(baseline.findings(windows, min_score), batch=batch)
+        findings.add(baseline.findings(windows, min_score), batch=batch)
 
-    job.for_each_batch("findings", counts, search)
-    job.set_aside_untimely()
+    job.for_each_batch(findings, counts, search)
     job.run()
     return job.finish(findings.read())
 

@@ -1,5 +1,7 @@
 """Page views per minute from the live feed, and alerts on their peaks."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from hitwatch.jobs.run import JobRun
 from hitwatch.operators.broadcasts import judge_peaks
 from hitwatch.operators.extrema import NEIGHBOURS, local_maxima
 from hitwatch.operators.series import is_page_view
-from hitwatch.sources.tables import AppendTable, KeyedTable, small_table
-from hitwatch.streaming.feed import EVENT_TIME, TIMELY_WITHIN, Feed, wall_clock
-from hitwatch.streaming.runner import StreamJob, has_batch
+from hitwatch.sources.tables import AppendTable, small_table
+from hitwatch.streaming.feed import EVENT_TIME, Feed, wall_clock
+from hitwatch.streaming.runner import StreamJob
+
+_ALERT = "ts timestamp_ntz, requests bigint, matches bigint, verdict string"
 
 
 def track_minutes(feed: Feed, output_dir: str) -> JobRun:
@@ -18,25 +22,18 @@ def track_minutes(feed: Feed, output_dir: str) -> JobRun:
 
     There is no watermark, so the state holds one small row for every minute ever seen.
     """
-    is_late = to_micros("received_ts") - to_micros("ts") > TIMELY_WITHIN
     counts = (
         feed.deliveries()
         .where(is_page_view())
         .groupBy(bin_start("ts", "1 minute").alias("ts"))
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(is_late).alias("late_requests"),
+            F.count_if(feed.is_late()).alias("late_requests"),
             F.max("received_ts").alias("last_received"),
         )
     )
     job = StreamJob(feed, output_dir)
-    minutes = KeyedTable(feed.spark, job.path("minutes"), ["ts"], schema=counts.schema)
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if not has_batch(minutes, batch):
-            minutes.add(changed, batch=batch)
-
-    job.for_each_batch("minutes", counts, upsert, mode="update")
+    minutes = job.upsert("minutes", counts, ["ts"])
     job.run()
     return job.finish(minutes.read())
 
@@ -47,8 +44,7 @@ def alert_on_spikes(
     """Write one alert per local page-view peak, judged against the schedule.
 
     The watermark releases final minutes in time order. A minute is judged once ``neighbours``
-    later ones are final, or the feed has ended. The minutes still waiting, and as many before
-    them, are recorded with each commit of alerts.
+    later ones are final, or the feed has ended.
     """
     final_minutes = (
         feed.timely(is_page_view())
@@ -57,32 +53,50 @@ def alert_on_spikes(
         .select(wall_clock("window.start").alias("ts"), "requests")
     )
     job = StreamJob(feed, output_dir)
-    alerts = AppendTable(
-        feed.spark,
-        job.path("alerts"),
-        schema="ts timestamp_ntz, requests bigint, matches bigint, verdict string",
-    )
+    alerts = AppendTable(feed.spark, job.path("alerts"), schema=_ALERT)
+    judge = _SpikeJudge(alerts, schedule, neighbours)
+    job.for_each_batch(alerts, final_minutes, judge.add_minutes)
+    job.set_aside_untimely()
+    if job.run():
+        judge.end_series()
+    return job.finish(alerts.read())
 
-    def recorded_minutes() -> DataFrame:
-        rows = alerts.progress.get("newest_minutes", [])
-        minutes = small_table(feed.spark, rows, "at bigint, requests bigint")
-        return minutes.select(from_micros(F.col("at")).alias("ts"), "requests")
 
-    def write_alerts(series: DataFrame, waiting: list[dict], **progress) -> None:
-        judged = alerts.progress.get("newest_minutes", [])[neighbours:]
-        is_due = ~to_micros("ts").isin([minute["at"] for minute in judged + waiting])
-        peaks = local_maxima(series, order=neighbours).where(is_due).select("ts", "requests")
-        alerts.add(judge_peaks(peaks, schedule), **progress)
+@dataclass(frozen=True)
+class _SpikeJudge:
+    """Finds the peaks of a growing minute series.
 
-    def judge_batch(minutes: DataFrame, batch: int) -> None:
-        if not has_batch(alerts, batch):
-            series = minutes.union(recorded_minutes())
-            newest = series.select(to_micros("ts").alias("at"), "requests").orderBy(F.desc("at"))
-            newest = [row.asDict() for row in newest.take(2 * neighbours)]
-            write_alerts(series, newest[:neighbours], batch=batch, newest_minutes=newest)
+    Each commit of alerts records the series' tail, newest first: the ``neighbours`` minutes that
+    still wait for later ones, and as many judged ones before them.
+    """
 
-    job.for_each_batch("alerts", final_minutes, judge_batch)
-    job.set_aside_untimely()
-    if job.run() and alerts.progress.get("newest_minutes"):
-        write_alerts(recorded_minutes(), waiting=[], batch=alerts.progress["batch"])
-    return job.finish(alerts.read())
+    alerts: AppendTable
+    schedule: DataFrame
+    neighbours: int
+
+    def add_minutes(self, minutes: DataFrame, batch: int) -> None:
+        """Extend the series and judge the minutes that now have all their neighbours."""
+        series = minutes.union(self._tail_series())
+        newest = series.select(to_micros("ts").alias("at"), "requests").orderBy(F.desc("at"))
+        tail = [minute.asDict() for minute in newest.take(2 * self.neighbours)]
+        waiting = tail[: self.neighbours]
+        self.alerts.add(self._new_alerts(series, waiting), batch=batch, tail=tail)
+
+    def end_series(self) -> None:
+        """Judge the waiting minutes with the neighbours that they have."""
+        if self._tail:
+            last_alerts = self._new_alerts(self._tail_series(), waiting=[])
+            self.alerts.add(last_alerts, batch=self.alerts.progress["batch"], tail=[])
+
+    @property
+    def _tail(self) -> list[dict]:
+        return self.alerts.progress.get("tail", [])
+
+    def _tail_series(self) -> DataFrame:
+        minutes = small_table(self.alerts.spark, self._tail, "at bigint, requests bigint")
+        return minutes.select(from_micros(F.col("at")).alias("ts"), "requests")
+
+    def _new_alerts(self, series: DataFrame, waiting: list[dict]) -> DataFrame:
+        not_due = [minute["at"] for minute in self._tail[self.neighbours :] + waiting]
+        peaks = local_maxima(series, order=self.neighbours).where(~to_micros("ts").isin(not_due))
+        return judge_peaks(peaks.select("ts", "requests"), self.schedule)

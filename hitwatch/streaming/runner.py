@@ -11,7 +11,7 @@ from hitwatch.jobs.run import JobRun, finish
 from hitwatch.session import default_settings, is_local
 from hitwatch.sources import filesystem
 from hitwatch.sources.exports import read_parquet
-from hitwatch.sources.tables import AppendTable
+from hitwatch.sources.tables import AppendTable, KeyedTable
 from hitwatch.sources.workspace import short_lived_stages, stage
 from hitwatch.streaming.feed import Feed
 
@@ -76,23 +76,30 @@ class StreamJob:
         """Keep the rows that event-time streams leave out in the table ``untimely``."""
         self.append("untimely", self.feed.untimely())
 
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """Keep a stored table equal to a streaming aggregate, writing each change as it comes."""
+        stored = KeyedTable(self.feed.spark, self.path(table), keys, schema=rows.schema)
+        self.for_each_batch(stored, rows, lambda changed, n: stored.add(changed, batch=n), "update")
+        return stored
+
     def for_each_batch(
-        self, table: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
+        self, table: AppendTable, rows: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> None:
-        """Have ``handle`` write each micro-batch that has rows to ``table``.
+        """Pass ``handle`` each micro-batch that has rows and that ``table`` does not hold yet.
 
-        The batch is written out first, so it can be read many times without touching the stream's
-        state again. After a stop the last batch may come twice; see :func:`has_batch`.
+        The handler's last step must be to commit to ``table`` with the number as ``batch``. A batch
+        is written out first, so it can be read many times without touching the stream's state.
         """
         spark = self.feed.spark
 
-        def handle_staged(batch: DataFrame, number: int) -> None:
+        def handle_once(batch: DataFrame, number: int) -> None:
             with short_lived_stages(spark):
                 staged = stage(batch, rows=F.count("*"))
-                if staged.metrics["rows"]:
+                if staged.metrics["rows"] and not has_batch(table, number):
                     handle(read_parquet(spark, staged.path, batch.schema), number)
 
-        self._writers[table] = rows.writeStream.outputMode(mode).foreachBatch(handle_staged)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_once)
+        self._writers[filesystem.base_name(table.path)] = writer
 
     def run(self) -> bool:
         """Run all streams as the feed prescribes; return whether they have seen its very end."""
@@ -119,9 +126,10 @@ class StreamJob:
         """What has been appended to ``table`` so far."""
         return read_parquet(self.feed.spark, self.path(table), self._schemas[table])
 
-    def finish(self, result: DataFrame) -> JobRun:
-        """The job's outcome, listing its tables."""
-        return finish(result, written={table: self.path(table) for table in self._writers})
+    def finish(self, result: DataFrame, *more_tables: str) -> JobRun:
+        """The job's outcome, listing the table of each stream and ``more_tables``."""
+        tables = *more_tables, *self._writers
+        return finish(result, written={table: self.path(table) for table in tables})
 
     def _follow_until_closed(self, queries: list[StreamingQuery]) -> None:
         while not self.feed.is_closed():

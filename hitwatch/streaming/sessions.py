@@ -60,15 +60,13 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
 
     def judge_batch(new: DataFrame, batch: int) -> None:
         # The positions are committed last, so a batch that is run again finds the same anomalies.
-        if has_batch(positions, batch):
-            return
         steps = page_order.steps_by_time(new, resume=positions.lookup(new))
         steps = stage(steps.drop(*FINGERPRINT)).rows
         if not has_batch(anomalies, batch):
             anomalies.add(page_order.anomalies(steps, "ts"), batch=batch)
         positions.add(page_order.session_positions(steps), batch=batch)
 
-    job.for_each_batch("anomalies", final_pages, judge_batch)
+    job.for_each_batch(positions, final_pages, judge_batch)
     job.set_aside_untimely()
     job.run()
-    return job.finish(anomalies.read())
+    return job.finish(anomalies.read(), "anomalies")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from hitwatch.cli import COMMANDS, main
+from tests.builders import hit, write_file
 
 
 @pytest.fixture
@@ -38,6 +39,14 @@ def test_paths_become_tables_and_lists_take_several_values(run, odd_dir, tmp_pat
     assert "mixed" in run("accept-legacy", old, tmp_path)
 
 
+def test_a_daily_run_takes_the_files_that_are_new_in_the_folder(run, tmp_path):
+    for day in (3, 4):
+        path = tmp_path / f"in/data_2024-10-0{day}.parquet"
+        write_file(path, "site_hits", [hit()] * day, without=("file_name",))
+        printed = run("update-minutes", path.parent, tmp_path / "minutes", "--show", 5)
+    assert "|7|2|data_2024-10-04.parquet|" in printed.replace(" ", "")
+
+
 def test_a_live_job_runs_over_a_replayed_feed(run, odd_dir, tmp_path):
     run("search", f"{odd_dir}/site_hits.parquet", tmp_path / "usual", tmp_path, "--columns", "ip")
     run("replay-feed", f"{odd_dir}/hit_feed.parquet", tmp_path / "feed")

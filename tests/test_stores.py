@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hitwatch.jobs import backfill, incremental, ingest, schedule
 from hitwatch.plans import ingest_sql
 from hitwatch.sources import catalog, filesystem
+from hitwatch.sources.events import file_names
 from hitwatch.sources.tables import AppendTable
 from tests.builders import at, hit, hits, write_file
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -34,7 +35,7 @@ def data_files(folder) -> set[Path]:
 def test_files_count_once_despite_stops_and_repeats(
     events, odd_dir, tmp_path, fail_once, update, sql
 ):
-    run, files = partial(update, events, str(tmp_path)), incremental.file_names(events)
+    run, files = partial(update, events, str(tmp_path)), file_names(events)
     run(files[:1])
     fail_once(filesystem, "publish")
     with pytest.raises(OSError):
@@ -48,7 +49,7 @@ def test_files_count_once_despite_stops_and_repeats(
 
 def test_visitor_summaries_add_up_over_loads(events, tmp_path):
     update = partial(incremental.update_visitor_summaries, events)
-    update(f"{tmp_path}/stepwise", incremental.file_names(events)[:2])
+    update(f"{tmp_path}/stepwise", file_names(events)[:2])
     assert_same_rows(update(f"{tmp_path}/stepwise").result, update(f"{tmp_path}/at_once").result)
 
 

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,6 +83,7 @@ def test_stopping_and_resuming_changes_nothing(spark, odd_dir, jobs, feed, out,
     [
         ("stream_minute_page_views", "minutes/commit=2"),
         ("stream_spike_alerts", "alerts/commit=2"),
+        ("stream_heavy_hitters", "alerts/commit=1"),
         ("stream_hidden_bot_alerts", "addresses/commit=2"),
         ("stream_page_order", "positions/commit=2"),
     ],
@@ -120,6 +122,20 @@ def test_an_interval_is_written_only_when_no_timely_row_can_join_it(feed, out):
     assert intervals.track_intervals(feed, out).result.count() == 3
 
 
+def test_a_smaller_tolerance_finishes_intervals_sooner(feed, out):
+    rows = on_time([hit(), hit(ts=at(minutes=8))])
+    deliver(feed, [*rows, hit(ts=at(minutes=4), delivery_id=2, received_ts=at(minutes=8))])
+    run = intervals.track_intervals(replace(feed, tolerance_seconds=60), out)
+    assert_same_rows(run.result.select("time_interval", "requests"), [(at(), 1)])
+
+
+def test_a_heavy_address_is_reported_while_its_window_is_still_open(feed, out):
+    for requests in (3, 6):
+        deliver(feed, on_time([hit()] * 3))
+        run = bots.alert_on_heavy_hitters(feed, out, threshold=2, slide="1 hour")
+        assert_same_rows(run.result, [(at(), "a", False, requests)])
+
+
 def test_a_late_row_joins_two_visits_and_exactly_the_pause_does_not_cut(feed, out):
     times = [at(), at(minutes=60), at(minutes=90, microseconds=1)]
     deliver(feed, on_time([hit(ts=ts, visitor="v") for ts in times]))
