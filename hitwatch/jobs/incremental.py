@@ -2,10 +2,12 @@
 
 Each job takes only the files that its table has not recorded, in name order, and commits their
 effect together with their names. A file can therefore be offered any number of times, and a run
-can be stopped at any point, without a row being lost or counted twice.
+can be stopped at any point, without a row being lost or counted twice. ``files`` are the ones that
+have arrived; by default all that occur in ``events``.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,29 +19,19 @@ from hitwatch.operators.series import page_view_series
 from hitwatch.sources.events import file_names
 from hitwatch.sources.tables import AppendTable, KeyedTable
 
+_MINUTE = "ts timestamp_ntz, requests long, files long, last_file string"
+_ADDRESS = (
+    "ip string, caught_in string, requests long, tagged_rows long, suspicious_rows long, "
+    "first_seen timestamp_ntz, last_seen timestamp_ntz"
+)
+
 
 def update_minute_table(
     events: DataFrame, table_dir: str, files: Sequence[str] | None = None
 ) -> JobRun:
-    """Add new files to the page views per minute, late rows to minutes that are already stored.
-
-    ``files`` are the ones that have arrived; by default all that occur in ``events``.
-    """
-    table = KeyedTable(events.sparkSession, table_dir, ["ts"])
-
-    def changed_minutes(new: DataFrame) -> DataFrame:
-        parts = page_view_series(new, per=["file_name"]).select(
-            "ts", "requests", F.lit(1).alias("files"), F.col("file_name").alias("last_file")
-        )
-        if table.commits:
-            parts = parts.unionByName(table.lookup(parts))
-        return parts.groupBy("ts").agg(
-            F.sum("requests").alias("requests"),
-            F.sum("files").alias("files"),
-            F.max("last_file").alias("last_file"),
-        )
-
-    _apply_new_files(events, files, table, changed_minutes)
+    """Add new files to the page views per minute, late rows to minutes that are already stored."""
+    table = KeyedTable(events.sparkSession, table_dir, ["ts"], schema=_MINUTE)
+    _apply_new_files(events, files, table, partial(_changed_minutes, table))
     return finish(table.read(), written={"minutes": table_dir})
 
 
@@ -54,36 +46,15 @@ def update_bot_register(
     An address is caught by the first file after which it has a tagged or suspicious row, or more
     than ``threshold`` rows. The register also holds the others, as their counts may yet add up.
     """
-    table = KeyedTable(events.sparkSession, table_dir, ["ip"])
-    counts = ("requests", "tagged_rows", "suspicious_rows")
-
-    def changed_addresses(new: DataFrame) -> DataFrame:
-        history = bots.address_profiles(new, "file_name")
-        history = history.withColumn("caught_in", F.lit(None).cast("string"))
-        if table.commits:
-            history = history.unionByName(table.lookup(history), allowMissingColumns=True)
-        # The stored entry has no file name and so comes first.
-        so_far = Window.partitionBy("ip").orderBy(F.asc_nulls_first("file_name"))
-        is_marked = F.col("tagged_rows") + F.col("suspicious_rows") > 0
-        caught = is_marked | (F.sum("requests").over(so_far) > threshold)
-        return (
-            history.withColumn("caught_by", F.when(caught, F.col("file_name")))
-            .groupBy("ip")
-            .agg(
-                F.coalesce(F.min("caught_in"), F.min("caught_by")).alias("caught_in"),
-                *(F.sum(name).alias(name) for name in counts),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
-
-    _apply_new_files(events, files, table, changed_addresses)
+    table = KeyedTable(events.sparkSession, table_dir, ["ip"], schema=_ADDRESS)
+    _apply_new_files(events, files, table, partial(_changed_addresses, table, threshold))
     hidden = bots.hidden_rows(F.col("requests") > threshold).alias("hidden_rows")
-    caught = table.read().where(F.col("caught_in").isNotNull())
-    return finish(
-        caught.select("ip", "caught_in", *counts[:2], hidden, "first_seen", "last_seen"),
-        written={"register": table_dir},
+    caught = (
+        table.read()
+        .where(F.col("caught_in").isNotNull())
+        .select("ip", "caught_in", "requests", "tagged_rows", hidden, "first_seen", "last_seen")
     )
+    return finish(caught, written={"register": table_dir})
 
 
 def update_visitor_summaries(
@@ -105,3 +76,37 @@ def _apply_new_files(
     new = sorted(set(file_names(events) if files is None else files).difference(applied))
     if new or not table.commits:
         table.add(changes(events.where(F.col("file_name").isin(new))), files=applied + new)
+
+
+def _changed_minutes(table: KeyedTable, new: DataFrame) -> DataFrame:
+    parts = page_view_series(new, per=["file_name"]).select(
+        "ts", "requests", F.lit(1).alias("files"), F.col("file_name").alias("last_file")
+    )
+    return (
+        parts.unionByName(table.lookup(parts))
+        .groupBy("ts")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("files").alias("files"),
+            F.max("last_file").alias("last_file"),
+        )
+    )
+
+
+def _changed_addresses(table: KeyedTable, threshold: int, new: DataFrame) -> DataFrame:
+    per_file = bots.address_profiles(new, "file_name")
+    # The stored entry has no file name and so comes first.
+    so_far = Window.partitionBy("ip").orderBy(F.asc_nulls_first("file_name"))
+    is_marked = F.col("tagged_rows") + F.col("suspicious_rows") > 0
+    is_caught = is_marked | (F.sum("requests").over(so_far) > threshold)
+    return (
+        per_file.unionByName(table.lookup(per_file), allowMissingColumns=True)
+        .withColumn("caught_by", F.when(is_caught, F.col("file_name")))
+        .groupBy("ip")
+        .agg(
+            F.coalesce(F.min("caught_in"), F.min("caught_by")).alias("caught_in"),
+            *(F.sum(name).alias(name) for name in ("requests", "tagged_rows", "suspicious_rows")),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )

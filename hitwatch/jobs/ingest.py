@@ -2,21 +2,22 @@
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.concurrency import run_together
-from hitwatch.functions import parsing
-from hitwatch.functions.bots import is_confirmed_bot, is_tagged
-from hitwatch.functions.devices import DEVICE_FLAGS
+from hitwatch.functions.bots import is_confirmed_bot
+from hitwatch.functions.parsing import event_timestamp
 from hitwatch.jobs.run import JobRun, finish, run_stamp
-from hitwatch.operators import cleaning
+from hitwatch.operators import cleaning, intake
+from hitwatch.operators.skew import lookup_join
 from hitwatch.sources import filesystem
 from hitwatch.sources.events import DAILY_FILES, load_events
 from hitwatch.sources.exports import append_parquet, read_parquet, write_parquet
-from hitwatch.sources.layouts import conform, describe_layout
-from hitwatch.sources.schemas import EVENT, SESSION, VISITOR
+from hitwatch.sources.layouts import describe_layout
+from hitwatch.sources.schemas import EVENT
 from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import stage
 
@@ -30,38 +31,23 @@ def list_daily_files(spark: SparkSession, events_path: str, pattern: str = DAILY
 def accept_legacy_files(rows: DataFrame, output_dir: str) -> JobRun:
     """Validate files whose ``ts`` is text; one unreadable time rejects its whole file.
 
-    A missing time, null or empty, does not. Accepted files are written with a typed ``ts``, and
-    the rejected ones are listed with each of their bad values.
+    Accepted files are written with a typed ``ts``, and the rejected ones are listed with each of
+    their bad values.
     """
-    time = parsing.event_timestamp(F.col("ts"))
-    is_missing = F.coalesce(F.col("ts") == "", F.lit(True))
-    is_bad = ~is_missing & F.col("time").isNull()
-    parsed = rows.withColumn("time", time)
-    verdicts = stage(
-        parsed.groupBy("file_name").agg(
-            F.count("*").alias("records"),
-            F.count_if(is_missing).alias("missing_ts"),
-            F.count_if(is_bad).alias("bad_ts"),
-            (F.count_if(is_bad) == 0).alias("accepted"),
-            F.min("time").alias("first_ts"),
-            F.max("time").alias("last_ts"),
-        )
-    ).rows
+    verdicts = stage(intake.time_verdicts(rows))
+    good_files = verdicts.where("accepted").select("file_name", F.col("records").alias("_records"))
     accepted = (
-        rows.join(verdicts.where("accepted"), "file_name", "left_semi").withColumn("ts", time)
+        lookup_join(rows, good_files, "file_name", weight="_records")
+        .select(*rows.columns)
+        .withColumn("ts", event_timestamp(F.col("ts")))
     )
-    bad_values = (
-        parsed.where(is_bad)
-        .groupBy("file_name", F.col("ts").alias("bad_value"))
-        .agg(F.count("*").alias("records"))
-    )
-    stamp = run_stamp()
+    tables, stamp = {"accepted": accepted, "rejected": intake.bad_times(rows)}, run_stamp()
     return finish(
-        verdicts,
-        reports={"rejected_files": verdicts.where("NOT accepted")},
+        verdicts.rows,
+        reports={"rejected_files": verdicts.rows.where("NOT accepted")},
         writes={
-            "accepted": partial(write_parquet, accepted, f"{output_dir}/accepted_{stamp}"),
-            "rejected": partial(write_parquet, bad_values, f"{output_dir}/rejected_{stamp}"),
+            name: partial(write_parquet, table, f"{output_dir}/{name}_{stamp}")
+            for name, table in tables.items()
         },
     )
 
@@ -72,7 +58,7 @@ def normalize_layouts(sources: Mapping[str, DataFrame], store_dir: str) -> JobRu
     ``sources`` names one DataFrame per layout. Rows without a usable time go to a quarantine
     table. Both tables record the files that they hold, so a rerun adds nothing.
     """
-    rows = reduce(DataFrame.unionByName, (_normalized(*source) for source in sources.items()))
+    rows = reduce(DataFrame.unionByName, starmap(intake.normalized, sources.items()))
     spark = rows.sparkSession
     origin = F.concat_ws("/", "source", "file_name")
     offered = {row[0] for row in rows.select(origin).distinct().collect()}
@@ -103,24 +89,6 @@ def normalize_layouts(sources: Mapping[str, DataFrame], store_dir: str) -> JobRu
     return finish(events.read() if events.commits else usable, written=written, notes=notes)
 
 
-def _normalized(source: str, rows: DataFrame) -> DataFrame:
-    derived: dict[str, list[Column]] = {
-        "ts": [
-            F.col("ts"),
-            F.to_date("ts").alias("date"),
-            F.hour("ts").alias("hour"),
-            F.minute("ts").alias("minute"),
-        ],
-        "ua_is_bot": [is_tagged().alias("is_bot")],
-        SESSION: [F.col(SESSION).alias("session_id")],
-        VISITOR: [F.col(VISITOR).alias("user_id")],
-        **{flag: [F.coalesce(flag, F.lit(False)).alias(flag)] for flag in DEVICE_FLAGS.values()},
-    }
-    columns = [column for name in EVENT.names for column in derived.get(name, [F.col(name)])]
-    typed = conform(rows.withColumn("raw_ts", F.col("ts").cast("string")))
-    return typed.select(F.lit(source).alias("source"), "file_name", *columns, "raw_ts")
-
-
 def clean_events(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
     """Write one copy of each event, without the rows whose bot tag is 1."""
     files = load_events(spark, events_path)
@@ -162,11 +130,8 @@ def merge_into_store(events: DataFrame, store_dir: str) -> JobRun:
     # A DataFrame keeps the file list that it was made with, so `before` is still the old store.
     after = read_parquet(spark, store_dir, dated.schema)
     counted = {"stored_before": before, "delivered": dated, "stored_after": after}
-    marks = (table.select("date", F.lit(name).alias("table")) for name, table in counted.items())
     per_date = (
-        reduce(DataFrame.union, marks)
-        .groupBy("date")
-        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in counted))
+        intake.count_side_by_side(counted, per=F.col("date"))
         .withColumn("inserted", F.col("stored_after") - F.col("stored_before"))
         .select("date", "stored_before", "delivered", "inserted", "stored_after")
     )

@@ -97,10 +97,11 @@ def search_all_columns(
     """Search any columns for anomalies of unknown kind, and store a baseline for the live feed."""
     files = load_events(spark, events_path)
     findings = facets.search_history(files.events, baseline_dir, columns, minutes, min_score)
+    incidents = top(findings.where("is_lead"), 20, by="score", ties="window_start")
     path = f"{output_dir}/findings_{run_stamp()}"
     return finish(
         findings,
-        reports={"top_findings": top(findings, 20, by="score", ties="window_start")},
+        reports={"top_findings": incidents.drop("is_lead")},
         writes={"findings": partial(write_csv_if_any, findings, path)},
         written={"baseline": baseline_dir},
         notes=files.warnings,

@@ -97,10 +97,10 @@ def flag_bots(
 
 
 def with_heavy_address(
-    rows: DataFrame, events: DataFrame, threshold: int = REQUEST_THRESHOLD
+    rows: DataFrame, per_address: DataFrame, threshold: int = REQUEST_THRESHOLD
 ) -> DataFrame:
-    """Add ``is_heavy`` to ``rows``: whether their ``ip`` is over the threshold in ``events``."""
-    heavy = stage(requests_per_address(events).where(F.col("requests") > threshold))
+    """Add ``is_heavy`` to ``rows``: whether the ``requests`` of their ``ip`` pass the threshold."""
+    heavy = stage(per_address.where(F.col("requests") > threshold))
     counts = heavy.select("ip", F.col("requests").alias("_requests"))
     joined = lookup_join(rows, counts, "ip", weight="_requests", how="left")
     return joined.withColumn("is_heavy", F.col("_requests").isNotNull()).drop("_requests")
@@ -267,7 +267,7 @@ def classes_by_minute(events: DataFrame, threshold: int = REQUEST_THRESHOLD) ->
     )
     untagged, found_out = ~F.col("is_tagged"), F.col("is_heavy") | F.col("is_suspicious")
     return (
-        with_heavy_address(views, events, threshold)
+        with_heavy_address(views, requests_per_address(events), threshold)
         .groupBy("ts")
         .agg(
             F.count("*").alias("requests"),

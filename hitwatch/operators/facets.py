@@ -20,7 +20,7 @@ windows of a live stream.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, StructField
 
@@ -45,7 +45,7 @@ NEGLIGIBLE_SHARE = RARE_SHARE / 2
 
 FINDING_SCHEMA = (
     "window_start timestamp_ntz, column_name string, value string, direction string, "
-    "observed bigint, expected double, score double"
+    "observed bigint, expected double, score double, is_lead boolean"
 )
 
 # The quartiles of a normal distribution are this many standard deviations apart.
@@ -83,7 +83,8 @@ def search_history(
 ) -> DataFrame:
     """Fit a baseline on ``events``, store it and return the anomalies among those same events.
 
-    A finding names its window, column and value, with the rows ``observed`` and ``expected``.
+    A finding names its window, column and value, with the rows ``observed`` and ``expected``. One
+    incident shows in many columns; the finding that explains its window best ``is_lead``.
     """
     columns = list(columns or searchable_columns(events))
     volumes = stage(facet_counts(events, [], minutes)).rows
@@ -201,15 +202,22 @@ def _scales(surprises: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _findings(surprises: DataFrame, scales: DataFrame, min_score: float) -> DataFrame:
+    """The volume explains nothing, so it leads only a window in which no value stands out."""
     direction = F.when(F.col("observed") > F.col("expected"), "surge").otherwise("drop")
-    score = (F.col("surprise") - F.col("typical")) / F.col("spread")
-    scored = surprises.join(F.broadcast(scales), "column_name").select(
-        "window_start",
-        "column_name",
-        "value",
-        direction.alias("direction"),
-        "observed",
-        "expected",
-        score.alias("score"),
+    best_first = _is_volume(), F.desc("surprise"), "column_name"
+    is_lead = F.row_number().over(Window.partitionBy("window_start").orderBy(*best_first)) == 1
+    return (
+        surprises.join(F.broadcast(scales), "column_name")
+        .withColumn("score", (F.col("surprise") - F.col("typical")) / F.col("spread"))
+        .where(F.col("score") > min_score)
+        .select(
+            "window_start",
+            "column_name",
+            "value",
+            direction.alias("direction"),
+            "observed",
+            "expected",
+            "score",
+            is_lead.alias("is_lead"),
+        )
     )
-    return scored.where(F.col("score") > min_score)

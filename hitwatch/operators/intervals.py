@@ -140,7 +140,11 @@ def episodes(judged: DataFrame, schedule: DataFrame, minutes: int = INTERVAL_MIN
             F.coalesce(F.sum("shows"), F.lit(0)).alias("shows_started"),
         )
         .select(
-            *("episode_start", "episode_end", "intervals", "total_requests", "peak_requests"),
+            "episode_start",
+            "episode_end",
+            "intervals",
+            "total_requests",
+            "peak_requests",
             F.when(is_surge, "surge").otherwise("drop").alias("direction"),
             "shows_started",
         )

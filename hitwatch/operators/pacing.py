@@ -10,6 +10,7 @@ from hitwatch.operators.series import is_page_view
 from hitwatch.operators.skew import hot_keys
 
 # An address keeps a beat if it has at least this many gaps and one length makes up this share.
+# One second is no beat: any crowd behind one address fills every second.
 BEAT_GAPS = 20
 BEAT_SHARE = 0.5
 
@@ -84,16 +85,17 @@ def request_rhythms(
     seconds = number_sequences(
         views, keys=["ip"], order=["at"], is_long=hot_keys(views, ["ip"]), carry=["at"]
     )
-    share = F.max("count") / F.sum("count")
+    gaps, share = F.sum("count"), F.max("count") / F.sum("count")
+    usual = F.min_by("gap", F.struct(-F.col("count"), "gap"))
     return (
         seconds.where(F.col("position") > 0)
         .groupBy("ip", F.expr(f"(at - previous_at) div {SECOND}").alias("gap"))
         .count()
         .groupBy("ip")
         .agg(
-            F.sum("count").alias("gaps"),
-            F.min_by("gap", F.struct(-F.col("count"), "gap")).alias("usual_gap_seconds"),
+            gaps.alias("gaps"),
+            usual.alias("usual_gap_seconds"),
             share.alias("usual_gap_share"),
-            ((F.sum("count") >= min_gaps) & (share >= min_share)).alias("keeps_a_beat"),
+            ((gaps >= min_gaps) & (share >= min_share) & (usual > 1)).alias("keeps_a_beat"),
         )
     )

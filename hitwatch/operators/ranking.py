@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 
 def top(rows: DataFrame, n: int, *, by: str, ties: str, per: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` rows with the greatest ``by``, overall or ``per`` group, with ``place`` from 1.
+    """The ``n`` rows with the greatest number ``by``, overall or ``per`` group, with ``place``.
 
-    Among equals the row with the lower ``ties`` value comes first.
+    Places count from 1. Among equals the row with the lower ``ties`` value comes first.
     """
     if n < 1:
         raise ValueError(f"a ranking needs at least one place, not {n}")
-    order = [F.desc(by), F.asc(ties)]
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    order = F.desc(by), F.asc(ties)
     if per:
+        place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= n)
-    return rows.orderBy(*order).limit(n).withColumn("place", place)
+    entry = F.struct(-F.col(by), ties, F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*order).limit(n).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return best.select(F.posexplode("entries.row")).selectExpr("col.*", "pos + 1 AS place")

@@ -6,31 +6,39 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import REQUEST_THRESHOLD, has_suspicious_agent, is_tagged
 from hitwatch.functions.devices import DEVICE_FLAGS, devices_used
 from hitwatch.operators import page_order
-from hitwatch.operators.bots import with_heavy_address
+from hitwatch.operators.bots import with_address, with_heavy_address
 from hitwatch.operators.content import lacks_node_id
 from hitwatch.operators.traffic import is_night
 from hitwatch.sources.schemas import SESSION
+from hitwatch.sources.workspace import stage
 
 
 def session_scorecard(events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
-    """Per session: rows, night rows, devices, bot rows, missing content ids and order breaks."""
-    signs = events.where(F.col(SESSION).isNotNull()).select(
-        F.col(SESSION).alias("session_id"),
-        "ip",
-        *DEVICE_FLAGS.values(),
-        is_night().alias("at_night"),
-        (F.col("ip").isNotNull() & (is_tagged() | has_suspicious_agent())).alias("is_marked"),
-        lacks_node_id(events).alias("lacks_node_id"),
-    )
+    """Per session: rows, night rows, devices, bot rows, missing content ids and order breaks.
+
+    Counts per session and address, and not the events, are joined with the heavy addresses.
+    """
+    is_marked = F.col("ip").isNotNull() & (is_tagged() | has_suspicious_agent())
+    pairs = stage(
+        events.groupBy(F.col(SESSION).alias("session_id"), "ip").agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_night()).alias("night_rows"),
+            F.count_if(is_marked).alias("marked_rows"),
+            F.count_if(lacks_node_id(events)).alias("missing_nodes"),
+            *(F.bool_or(flag).alias(flag) for flag in DEVICE_FLAGS.values()),
+        )
+    ).rows
+    per_address = with_address(pairs).groupBy("ip").agg(F.sum("requests").alias("requests"))
+    bot_rows = F.when(F.col("is_heavy"), F.col("requests")).otherwise(F.col("marked_rows"))
     sessions = (
-        with_heavy_address(signs, events, threshold)
+        with_heavy_address(pairs.where(F.col("session_id").isNotNull()), per_address, threshold)
         .groupBy("session_id")
         .agg(
-            F.count("*").alias("requests"),
-            F.count_if("at_night").alias("night_rows"),
+            F.sum("requests").alias("requests"),
+            F.sum("night_rows").alias("night_rows"),
             devices_used().alias("device_count"),
-            F.count_if(F.col("is_heavy") | F.col("is_marked")).alias("bot_rows"),
-            F.count_if("lacks_node_id").alias("missing_nodes"),
+            F.sum(bot_rows).alias("bot_rows"),
+            F.sum("missing_nodes").alias("missing_nodes"),
         )
     )
     breaks = page_order.breaks_per_session(events)

@@ -67,10 +67,16 @@ def traffic_profile(tallies: DataFrame) -> DataFrame:
         )
         .where("level = 'total' OR date IS NOT NULL OR hour IS NOT NULL")
         .select(
-            *("level", "date", "hour", "requests", "unique_ips", "bots"),
+            "level",
+            "date",
+            "hour",
+            "requests",
+            "unique_ips",
+            "bots",
             (F.col("requests") - F.col("bots")).alias("humans"),
             F.try_divide("bots", "requests").alias("bot_share"),
-            *("first_date", "last_date"),
+            "first_date",
+            "last_date",
         )
     )
 

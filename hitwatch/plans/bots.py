@@ -12,10 +12,8 @@ from hitwatch.sources.workspace import new_folder
 def hidden_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tagged or hidden bot row, with the evidence against it."""
     run = find_hidden_bots(spark, table_path(data_dir, "site_hits"), new_folder(spark, "bots"))
-    return run.result.select(
-        *("file_name", "ts", "event", "ip", "ua_is_bot", "ua_header"),
-        *("request_count", "suspicious_ua", "is_hidden_bot"),
-    )
+    evidence = "request_count", "suspicious_ua", "is_hidden_bot"
+    return run.result.select("file_name", "ts", "event", "ip", "ua_is_bot", "ua_header", *evidence)
 
 
 def bot_tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ WITH seconds AS (
 pauses AS (
     SELECT ip, second - lag(second) OVER (PARTITION BY ip ORDER BY second) AS gap FROM seconds)
 SELECT ip, sum(n)::BIGINT AS gaps, first(gap ORDER BY n DESC, gap) AS usual_gap_seconds,
-       max(n) / gaps AS usual_gap_share, gaps >= 20 AND usual_gap_share >= 0.5 AS keeps_a_beat
+       max(n) / gaps AS usual_gap_share,
+       gaps >= 20 AND usual_gap_share >= 0.5 AND usual_gap_seconds > 1 AS keeps_a_beat
 FROM (SELECT ip, gap, count(*) AS n FROM pauses WHERE gap IS NOT NULL GROUP BY ip, gap)
 GROUP BY ip
 """

@@ -28,6 +28,9 @@ FOOTER_JOBS = 32
 # failure, such as a lost connection, says nothing about the file and must stop the job.
 _UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
 
+# pandas stores its row labels in this column. Left in, it would make every copy look different.
+_PANDAS_INDEX = "__index_level_0__"
+
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
@@ -156,7 +159,7 @@ def _merged_schema(spark: SparkSession, sources: list[str]) -> StructType | None
 
 
 def _scan(spark: SparkSession, sources: list[str], schema: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*map(filesystem.literal, sources))
+    rows = spark.read.schema(schema).parquet(*map(filesystem.literal, sources)).drop(_PANDAS_INDEX)
     if "file_name" in schema.names:
         return rows
     return rows.select(_source_name(sources).alias("file_name"), "*")

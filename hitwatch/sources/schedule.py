@@ -69,14 +69,12 @@ def parse_schedule_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
+    fields = "start_ts", "dur", "end_ts", "title", "event_type", "channel_id"
     return (
         texts.withColumn("status", status)
         .withColumns({name: F.when(is_ok, value) for name, value in typed.items()})
         .withColumn("end_ts", F.expr("start_ts + INTERVAL 1 SECOND * dur"))
-        .select(
-            "line_no", "raw_line", "status", "start_ts", "dur", "end_ts",
-            "title", "event_type", "channel_id",
-        )
+        .select("line_no", "raw_line", "status", *fields)
     )
 
 

@@ -59,7 +59,9 @@ def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_T
     all rows of the busiest address through one task.
     """
     signs = with_address(feed.deliveries()).select(
-        *("ip", "delivery_id", "received_ts"),
+        "ip",
+        "delivery_id",
+        "received_ts",
         (~is_tagged()).alias("is_untagged"),
         (~is_tagged() & has_suspicious_agent()).alias("is_giveaway"),
     )

@@ -11,6 +11,7 @@ from hitwatch.functions.clock import bin_start
 from hitwatch.functions.identity import FINGERPRINT, fingerprint
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import content
+from hitwatch.operators.intake import count_side_by_side
 from hitwatch.session import ship_with_tasks
 from hitwatch.sources.schemas import EVENT
 from hitwatch.streaming.feed import EVENT_TIME, Feed
@@ -58,12 +59,7 @@ def route_missing_nodes(feed: Feed, output_dir: str) -> JobRun:
     for table, routed in tables.items():
         job.append(table, routed)
     job.run()
-
-    passed, quarantined = (job.read(t).select("received_ts", F.lit(t).alias("to")) for t in tables)
-    per_hour = (
-        passed.union(quarantined)
-        .groupBy(bin_start("received_ts", "1 hour").alias("hour_start"))
-        .agg(*(F.count_if(F.col("to") == table).alias(table) for table in tables))
-        .withColumn("problem_share", F.expr("quarantined / (passed + quarantined)"))
-    )
-    return job.finish(per_hour)
+    hour = bin_start("received_ts", "1 hour").alias("hour_start")
+    counts = count_side_by_side({table: job.read(table) for table in tables}, per=hour)
+    problem_share = F.expr("quarantined / (passed + quarantined)")
+    return job.finish(counts.withColumn("problem_share", problem_share))

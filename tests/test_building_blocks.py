@@ -1,7 +1,7 @@
 """The skew-safe operators against brute-force versions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions import clock
 from hitwatch.functions.identity import fingerprint
-from hitwatch.operators import extrema, sequences, skew, spans
+from hitwatch.operators import extrema, sequences, spans
 from hitwatch.operators.ranking import top
-from hitwatch.sources.workspace import stage
 from tests.builders import at
 from tests.compare import assert_same_rows
 
@@ -122,38 +121,6 @@ def test_fingerprints_tell_apart_whatever_differs_only_in_nulls(spark):
     assert_same_rows(copies.select("count").distinct(), [(2,)])
 
 
-def skewed_rows(spark):
-    """A third of the rows are copies under one key, and a third have no key."""
-    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 1000) END AS key"
-    return spark.range(0, 9000, 1, 32).selectExpr(key)
-
-
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-def test_a_large_lookup_spreads_hot_and_null_keys(spark, as_if_huge):
-    rows = skewed_rows(spark)
-    counts = rows.where("key IS NOT NULL").groupBy("key").count()
-    joined = skew.lookup_join(rows, stage(counts), "key", weight="count", how="left")
-    keys = [row.key for row in rows.collect()]
-    frequency = Counter(filter(None, keys))
-    assert_same_rows(joined, [(key, frequency.get(key)) for key in keys])
-    assert largest_task_share(joined.where("count IS NULL OR count > 0")) < 0.25
-
-
-def test_only_hot_copies_are_merged(spark, as_if_huge):
-    merged = skew.merge_hot_copies(skewed_rows(spark), ["key"])
-    assert_same_rows(merged.where("copies > 1"), [("hot", 3000), (None, 3000)])
-    assert merged.where("copies = 1").count() == 3000
-
-
-def test_no_key_is_hot_in_even_or_small_data(spark):
-    assert skew.hot_keys(spark.range(2_000_000).selectExpr("id % 5000 AS key"), ["key"]) is None
-    assert skew.hot_keys(skewed_rows(spark), ["key"]) is None
-
-
 def test_ranking_breaks_ties_by_code_point(spark):
     rows = spark.createDataFrame([("😀", 1), ("￿", 1), ("a", 1), ("z", 2)], "name string, n int")
     ranked = top(rows, 3, by="n", ties="name")

@@ -1,10 +1,13 @@
 """The command line reaches the jobs with every kind of argument."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from hitwatch.cli import COMMANDS, main
+from hitwatch.plans.registry import QUERIES
 from tests.builders import hit, write_file
 
 
@@ -54,6 +57,13 @@ def test_a_live_job_runs_over_a_replayed_feed(run, odd_dir, tmp_path):
     assert "only tagged" in printed
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parent.parent
+    for page, names in (("README.md", COMMANDS), ("docs/queries.md", QUERIES)):
+        text = (root / page).read_text(encoding="utf-8")
+        assert not [name for name in names if not re.search(f"(`|hitwatch ){name}[` ]", text)]
+
+
 def test_a_query_is_shown_or_written(run, spark, odd_dir, tmp_path):
     assert "hot" in run("query", "top_ips", odd_dir)
     run("query", "top_ips", odd_dir, "--output", tmp_path / "top")

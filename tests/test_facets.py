@@ -6,7 +6,8 @@ import pytest
 
 from hitwatch.operators import facets
 from hitwatch.plans.live import universal_anomaly_search
-from tests.builders import at, hit, write_tables
+from tests.builders import at, hit, hits, write_tables
+from tests.compare import assert_same_rows
 
 
 def traffic(days: range, incidents: dict) -> list[dict]:
@@ -56,6 +57,20 @@ def test_planted_incidents_are_found_in_history_and_in_the_feed(spark, tmp_path)
     assert (surge.observed, surge.expected) == (600, pytest.approx(120, abs=8))
 
 
+def test_the_most_telling_finding_of_a_window_leads(spark, tmp_path):
+    flood = {at(hours=3): (900, {"ip": "scraper", "event": "scroll"}), at(hours=9): (900, {})}
+    found = facets.search_history(hits(spark, traffic(range(2), flood)), str(tmp_path))
+    assert_same_rows(
+        found.select("window_start", "column_name", "is_lead"),
+        [
+            (at(hours=3), "ip", True),
+            (at(hours=3), "event", False),
+            (at(hours=3), facets.VOLUME, False),
+            (at(hours=9), facets.VOLUME, True),
+        ],
+    )
+
+
 def test_any_table_with_a_time_can_be_searched(spark, tmp_path):
     requests = spark.range(20_000).selectExpr(
         "TIMESTAMP_NTZ '2024-10-03 00:00:00' + INTERVAL 9 SECONDS * id AS ts",

@@ -58,13 +58,15 @@ def test_a_bot_that_rotates_within_its_network_is_found(spark):
 def test_a_slow_poller_keeps_a_beat_and_a_reader_does_not(spark):
     rows = [hit(ip="poller", ts=at(seconds=90 * n + 0.3 * (n % 3))) for n in range(21)] * 2
     rows += [hit(ip="reader", ts=at(seconds=n * n)) for n in range(41)]
-    rows += [hit(ip="brief", ts=at(seconds=n)) for n in range(3)] + [hit(ip="once"), hit(ts=None)]
+    rows += [hit(ip="crowd", ts=at(seconds=n)) for n in range(31)]
+    rows += [hit(ip="brief", ts=at(minutes=n)) for n in range(3)] + [hit(ip="once"), hit(ts=None)]
     assert_same_rows(
         pacing.request_rhythms(hits(spark, rows)),
         [
             ("poller", 20, 90, 1.0, True),
             ("reader", 40, 1, 0.025, False),
-            ("brief", 2, 1, 1.0, False),
+            ("crowd", 30, 1, 1.0, False),
+            ("brief", 2, 60, 1.0, False),
         ],
     )
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hitwatch.jobs.ingest import merge_into_store
+from hitwatch.operators.cleaning import distinct_events
 from hitwatch.session import READ_NANOSECONDS
 from hitwatch.sources import catalog, exports, filesystem, workspace
 from hitwatch.sources import events as event_files
@@ -151,6 +152,11 @@ def test_a_file_written_by_pandas_is_converted(spark, tmp_path, settings):
     )
 
 
+def test_the_row_labels_of_pandas_do_not_tell_copies_apart(spark, tmp_path):
+    pd.DataFrame({"ip": ["a"] * 3}, index=[7, 2, 3]).to_parquet(tmp_path / "data_1.parquet")
+    assert distinct_events(load_events(spark, str(tmp_path)).events).count() == 1
+
+
 def test_a_csv_schedule_is_read_by_column_name_in_file_order(spark, tmp_path):
     path = tmp_path / "plan.csv"
     path.write_text(
