@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import cache, partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hitwatch.jobs import (
@@ -147,8 +148,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         run = job(**_job_arguments(spark, job, vars(given)))
         if given.output:
             run.outputs["result"] = write_parquet(run.result, given.output)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
-        print(f"hitwatch {given.command}: {error}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+        print(f"hitwatch {given.command}: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
     if given.show or not (run.reports or run.outputs or given.json):
         run.result.show(given.show or 20, truncate=60)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hitwatch.concurrency import run_together
 from hitwatch.functions.bots import is_confirmed_bot
-from hitwatch.functions.parsing import event_timestamp
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import cleaning, intake
 from hitwatch.operators.skew import lookup_join
@@ -39,7 +38,7 @@ def accept_legacy_files(rows: DataFrame, output_dir: str) -> JobRun:
     accepted = (
         lookup_join(rows, good_files, "file_name", weight="_records")
         .select(*rows.columns)
-        .withColumn("ts", event_timestamp(F.col("ts")))
+        .withColumn("ts", intake.checked_time())
     )
     tables, stamp = {"accepted": accepted, "rejected": intake.bad_times(rows)}, run_stamp()
     return finish(

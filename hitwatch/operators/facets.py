@@ -87,6 +87,8 @@ def search_history(
     incident shows in many columns; the finding that explains its window best ``is_lead``.
     """
     columns = list(columns or searchable_columns(events))
+    if unknown := [name for name in columns if name not in events.columns]:
+        raise ValueError(f"the events have no column {', '.join(unknown)}")
     volumes = stage(facet_counts(events, [], minutes)).rows
     notable = stage(_notable(facet_counts(events, columns, minutes), volumes)).rows
     levels = AppendTable(events.sparkSession, f"{baseline_folder}/levels")

@@ -88,6 +88,8 @@ class ForestModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
         """Read the model that :meth:`save` stored."""
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"no model found in {folder}")
         return cls(**json.loads(filesystem.read_bytes(spark, f"{folder}/{_MODEL_FILE}")))
 
 

@@ -13,9 +13,14 @@ from hitwatch.sources.layouts import conform
 from hitwatch.sources.schemas import EVENT, SESSION, VISITOR
 
 
+def checked_time() -> Column:
+    """``ts`` as a time, or null unless it is one or is text in the strict format."""
+    return event_timestamp(F.col("ts").cast("string"))
+
+
 def _with_time(rows: DataFrame) -> DataFrame:
-    is_missing = F.coalesce(F.col("ts") == "", F.lit(True))
-    parsed = rows.withColumns({"time": event_timestamp(F.col("ts")), "is_missing": is_missing})
+    is_missing = F.coalesce(F.col("ts").cast("string") == "", F.lit(True))
+    parsed = rows.withColumns({"time": checked_time(), "is_missing": is_missing})
     return parsed.withColumn("is_bad", ~F.col("is_missing") & F.col("time").isNull())
 
 

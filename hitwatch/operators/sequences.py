@@ -2,8 +2,9 @@
 
 Ordinary sequences take one shuffle and one window. Long ones (see
 :func:`hitwatch.operators.skew.hot_keys`) are cut into pieces of equally many rows, however unevenly
-their rows lie, and the window runs over each piece. Only one row per piece is then gathered per key
-to join the pieces up. Rows with a null key are kept, but their figures are undefined.
+their rows lie, and the window runs over each piece. One row per piece is then broadcast to join the
+pieces up; there are no more of them than shuffle partitions and hot keys together. Rows with a null
+key are kept, but their figures are undefined.
 """
 
 from collections.abc import Sequence
@@ -37,9 +38,13 @@ def number_sequences(
     if is_long is None:
         return short
     pieces = _cut_evenly(rows.where(is_long).dropDuplicates([*keys, *order]), [*keys, *order])
-    long = stage(_numbered(pieces, [*keys, _PIECE], order, carry)).rows
-    resume_long = None if resume is None else resume.where(is_long)
-    return short.unionByName(_joined_up(long, keys, carry, resume_long))
+    piece_keys = [*keys, _PIECE]
+    long = stage(_numbered(pieces, piece_keys, order, carry)).rows
+    ends = sequence_ends(long, piece_keys, carry)
+    if resume is not None:
+        ends = ends.unionByName(resume.where(is_long), allowMissingColumns=True)
+    before = F.broadcast(_before_each_piece(ends, keys))
+    return short.unionByName(_continued(long, piece_keys, carry, before).drop(_PIECE))
 
 
 def number_in_pieces(
@@ -50,7 +55,8 @@ def number_in_pieces(
     ``piece`` is never null and never falls as the order rises.
     """
     numbered = _numbered(rows.withColumn(_PIECE, piece), [_PIECE], order, carry)
-    return _joined_up(numbered, [], carry, resume=None)
+    before = _before_each_piece(sequence_ends(numbered, [_PIECE], carry), keys=[])
+    return _continued(numbered, [_PIECE], carry, before).drop(_PIECE)
 
 
 def sequence_ends(numbered: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -80,7 +86,7 @@ def long_running_sums(
         .agg(*(F.sum(value).alias(name) for name, value in so_far.items()))
         .select(*keys, _PIECE, *(F.sum(name).over(earlier).alias(f"_{name}") for name in so_far))
     )
-    return pieces.join(offsets, [*keys, _PIECE], "left").select(
+    return pieces.join(F.broadcast(offsets), [*keys, _PIECE], "left").select(
         *merged.columns,
         *((F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in so_far),
     )
@@ -109,21 +115,15 @@ def _numbered(
     return numbered.where(~F.col("_is_repeat")).drop("_is_repeat")
 
 
-def _joined_up(
-    numbered: DataFrame, keys: Sequence[str], carry: Sequence[str], resume: DataFrame | None
-) -> DataFrame:
-    """Continue each piece from the one before it, and the first one from ``resume``."""
-    ends = sequence_ends(numbered, [*keys, _PIECE], carry)
-    if resume is not None:
-        ends = ends.unionByName(resume, allowMissingColumns=True)
+def _before_each_piece(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where the sequence stands as each piece begins. An end without a piece precedes them all."""
     along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_PIECE))
-    before = ends.select(
+    return ends.select(
         *keys,
         _PIECE,
         (F.sum("length").over(along) - F.col("length")).alias("length"),
         F.lag("last").over(along).alias("last"),
     )
-    return _continued(numbered, [*keys, _PIECE], carry, before).drop(_PIECE)
 
 
 def _continued(

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -148,14 +148,22 @@ def _readable_schemas(spark: SparkSession, sources: list[str]) -> dict[str, Stru
 
 
 def _merged_schema(spark: SparkSession, sources: list[str]) -> StructType | None:
+    """The one schema that fits all ``sources``, if each of them can be read."""
     try:
-        return spark.read.parquet(*map(filesystem.literal, sources), mergeSchema=True).schema
+        table = spark.read.parquet(*map(filesystem.literal, sources), mergeSchema=True)
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _UNREADABLE):
             return None
         if "TIMESTAMP(NANOS" in str(error):
             raise ValueError(f"set {READ_NANOSECONDS} to read times in nanoseconds") from error
         raise
+    return table.schema if len(sources) == 1 or _reads_each(table, sources) else None
+
+
+def _reads_each(table: DataFrame, sources: list[str]) -> bool:
+    """Next to others, Spark passes over an empty source in silence. It may be still arriving."""
+    names = {part for file in table.inputFiles() for part in unquote(file).split("/")}
+    return names.issuperset(map(filesystem.base_name, sources))
 
 
 def _scan(spark: SparkSession, sources: list[str], schema: StructType) -> DataFrame:

@@ -48,6 +48,12 @@ def _stream_defaults(spark: SparkSession, output_dir: str) -> dict[str, str]:
     return STREAM_DEFAULTS | per_core | on_disk
 
 
+def _missed_rows(query: StreamingQuery) -> bool:
+    """Whether rows were behind the watermark, which cannot happen while the feed is in order."""
+    operators = (step for batch in query.recentProgress for step in batch.stateOperators)
+    return any(step.numRowsDroppedByWatermark for step in operators)
+
+
 def has_batch(table: AppendTable, batch: int) -> bool:
     """Whether ``table`` holds the effect of a micro-batch, as it may when one is run again."""
     return table.progress.get("batch", -1) >= batch
@@ -61,6 +67,7 @@ class StreamJob:
         self.output_dir = output_dir
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
+        self._notes: list[str] = []
 
     def path(self, table: str) -> str:
         """Where the job keeps ``table``."""
@@ -120,6 +127,8 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+        if any(map(_missed_rows, queries)):
+            self._notes.append("rows were left out because feed files came out of arrival order")
         return reaches_end
 
     def read(self, table: str) -> DataFrame:
@@ -128,8 +137,8 @@ class StreamJob:
 
     def finish(self, result: DataFrame, *more_tables: str) -> JobRun:
         """The job's outcome, listing the table of each stream and ``more_tables``."""
-        tables = *more_tables, *self._writers
-        return finish(result, written={table: self.path(table) for table in tables})
+        written = {table: self.path(table) for table in (*more_tables, *self._writers)}
+        return finish(result, written=written, notes=self._notes)
 
     def _follow_until_closed(self, queries: list[StreamingQuery]) -> None:
         while not self.feed.is_closed():

@@ -76,6 +76,20 @@ def test_reports_can_be_printed_as_json(run, odd_dir):
     assert "2024-10-03" in {row["date"] for row in outcome["reports"]["traffic"]}
 
 
+@pytest.mark.parametrize(
+    "arguments, message",
+    [
+        ("page-order {events} {out} --session-column cookie", "cookie"),
+        ("search {events} {out} {out} --columns colour", "no column colour"),
+        ("score-intervals {events} {out} {out}", "no model found"),
+        ("live-clean {out}/feed {out}", "does not exist"),
+    ],
+)
+def test_a_wrong_column_or_folder_is_named(spark, odd_dir, tmp_path, capsys, arguments, message):
+    assert main(arguments.format(events=f"{odd_dir}/site_hits.parquet", out=tmp_path).split()) == 2
+    assert message in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_bad_input_gives_a_message_and_no_stack_trace(spark, tmp_path, capsys):
     assert main(["traffic", str(tmp_path)]) == 2
     message = capsys.readouterr().err

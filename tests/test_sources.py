@@ -81,12 +81,13 @@ def test_many_files_take_few_jobs_and_broken_ones_are_still_named(spark, tmp_pat
     for n in range(27):
         write_daily(tmp_path / f"data_{n:02}.parquet", [hit(session="s")])
     pq.write_table(pa.table({"randpass_session_id": ["s"]}), tmp_path / "data_20.parquet")
-    # A deliberately corrupt file, made up for the test.
+    # Deliberately corrupt files, made up for the test.
     (tmp_path / "data_04.parquet").write_text("this is not Parquet")
+    (tmp_path / "data_13.parquet").write_text("")
     footer_jobs = Mock(wraps=event_files._merged_schema)
     monkeypatch.setattr(event_files, "_merged_schema", footer_jobs)
     files = load_events(spark, str(tmp_path))
-    assert files.skipped == ["data_04.parquet"] and footer_jobs.call_count == 9
+    assert files.skipped == ["data_04.parquet", "data_13.parquet"] and footer_jobs.call_count == 15
     assert_same_rows(files.events.select("file_name", SESSION), [(n, "s") for n in files.loaded])
 
 

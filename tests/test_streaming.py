@@ -129,6 +129,13 @@ def test_a_smaller_tolerance_finishes_intervals_sooner(feed, out):
     assert_same_rows(run.result.select("time_interval", "requests"), [(at(), 1)])
 
 
+def test_a_feed_that_breaks_its_order_is_noticed(feed, out):
+    deliver(feed, on_time([hit(ts=at(hours=9))]))
+    assert not intervals.track_intervals(feed, out).notes
+    deliver(feed, on_time([hit()]))
+    assert "out of arrival order" in intervals.track_intervals(feed, out).notes[0]
+
+
 def test_a_heavy_address_is_reported_while_its_window_is_still_open(feed, out):
     for requests in (3, 6):
         deliver(feed, on_time([hit()] * 3))
