@@ -16,6 +16,11 @@ def hidden_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.result.select("file_name", "ts", "event", "ip", "ua_is_bot", "ua_header", *evidence)
 
 
+def hidden_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event that has an address, human ones too, marked with the verdict on it."""
+    return bots.flag_bots(site_hits(spark, data_dir))
+
+
 def bot_tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three readings of the bot tag differ on the values of both file layouts."""
     current, legacy = (

@@ -17,6 +17,11 @@ SELECT file_name, ts, event, ip, ua_is_bot, ua_header, request_count, suspicious
 FROM judged WHERE is_tagged OR is_hidden_bot
 """
 
+HIDDEN_BOTS_SQL = f"""
+WITH {_JUDGED}
+SELECT * EXCLUDE (is_tagged), is_tagged OR is_hidden_bot AS is_bot FROM judged
+"""
+
 BOT_TAG_READINGS_SQL = f"""
 SELECT source, raw_value, count(*) AS records, coalesce(number > 0, false) AS by_number,
        coalesce(number = 1, false) AS by_equals_one, coalesce(truth, false) AS by_truth

@@ -88,13 +88,13 @@ def file_names(events: DataFrame) -> list[str]:
 def find_event_files(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> list[str]:
     """The Parquet sources that ``path`` stands for; a source is a file or a folder of parts.
 
-    ``path`` is one source (its name ends in ``.parquet``), a glob pattern or a folder. In a folder
-    the names that match ``pattern`` are taken or, if none does, all ``*.parquet`` names, or else
-    the ``date=...`` partitions of an event store.
+    ``path`` is one source, a glob pattern or a folder. In a folder the names that match ``pattern``
+    are taken or, if none does, all ``*.parquet`` names, or else the ``date=...`` partitions of an
+    event store.
     """
     if not filesystem.exists(spark, path):
         patterns = [path]
-    elif filesystem.base_name(path).lower().endswith(".parquet"):
+    elif _is_one_source(spark, path):
         patterns = [filesystem.literal(path)]
     elif filesystem.is_folder(spark, path):
         folder = filesystem.literal(path)
@@ -128,6 +128,12 @@ def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> E
     )
 
 
+def _is_one_source(spark: SparkSession, path: str) -> bool:
+    """A stream's output is read as a whole, for only its log tells the files that count."""
+    has_parquet_name = filesystem.base_name(path).lower().endswith(".parquet")
+    return has_parquet_name or filesystem.exists(spark, f"{path}/_spark_metadata")
+
+
 def _readable_schemas(spark: SparkSession, sources: list[str]) -> dict[str, StructType]:
     """The schema to read each source with, leaving out those that cannot be read.
 

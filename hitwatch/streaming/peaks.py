@@ -54,17 +54,17 @@ def alert_on_spikes(
     )
     job = StreamJob(feed, output_dir)
     alerts = AppendTable(feed.spark, job.path("alerts"), schema=_ALERT)
-    judge = _SpikeJudge(alerts, schedule, neighbours)
-    job.for_each_batch(alerts, final_minutes, judge.add_minutes)
+    series = _GrowingSeries(alerts, schedule, neighbours)
+    job.for_each_batch(alerts, final_minutes, series.add_minutes)
     job.set_aside_untimely()
     if job.run():
-        judge.end_series()
+        series.end()
     return job.finish(alerts.read())
 
 
 @dataclass(frozen=True)
-class _SpikeJudge:
-    """Finds the peaks of a growing minute series.
+class _GrowingSeries:
+    """A minute series whose peaks are written as it grows.
 
     Each commit of alerts records the series' tail, newest first: the ``neighbours`` minutes that
     still wait for later ones, and as many judged ones before them.
@@ -82,7 +82,7 @@ class _SpikeJudge:
         waiting = tail[: self.neighbours]
         self.alerts.add(self._new_alerts(series, waiting), batch=batch, tail=tail)
 
-    def end_series(self) -> None:
+    def end(self) -> None:
         """Judge the waiting minutes with the neighbours that they have."""
         if self._tail:
             last_alerts = self._new_alerts(self._tail_series(), waiting=[])

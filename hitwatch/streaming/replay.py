@@ -1,6 +1,7 @@
 """Turn archived deliveries into a feed again, to run a live job over the past."""
 
 import math
+import posixpath
 import time
 from itertools import pairwise
 
@@ -29,10 +30,10 @@ def replay(
         raise ValueError(f"a feed is ordered by {' or '.join(ORDERS)}, not by {order_by}")
     spark, partitions = archive.sparkSession, archive.rdd.getNumPartitions()
     position = to_micros(order_by) if order_by == "received_ts" else F.col(order_by)
-    enough = 2 * batches
+    enough, files = 2 * batches, []
     if partitions >= enough and len(_in_order(archive, F.spark_partition_id(), position)) >= enough:
         files = _copy(archive, folder, position)
-    else:
+    if not files:
         files = _sort(archive, folder, order_by, parts=batches * max(partitions, 2) - 1)
 
     # A file stream takes the oldest files first.
@@ -54,11 +55,15 @@ def _in_order(rows: DataFrame, part: Column, position: Column) -> list:
 
 
 def _copy(archive: DataFrame, folder: str, position: Column) -> list[str]:
-    archive.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    copied = archive.sparkSession.read.schema(archive.schema).parquet(filesystem.literal(folder))
-    if files := _in_order(copied, F.col("_metadata.file_name"), position):
+    """Spark may split the archive anew for the write, so a copy is kept only if it is in order."""
+    spark = archive.sparkSession
+    with filesystem.temporary_folder(spark, posixpath.dirname(folder.rstrip("/")) or ".") as aside:
+        draft = f"{aside}/feed"
+        archive.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(draft)
+        copied = spark.read.schema(archive.schema).parquet(filesystem.literal(draft))
+        if files := _in_order(copied, F.col("_metadata.file_name"), position):
+            filesystem.publish(spark, draft, folder)
         return files
-    raise RuntimeError("the archive or its partitions changed while it was copied")
 
 
 def _sort(archive: DataFrame, folder: str, order_by: str, parts: int) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from hitwatch.plans import live, live_sql
 from hitwatch.sources import catalog, filesystem
+from hitwatch.sources.events import load_events
 from hitwatch.streaming import bots, hygiene, intervals, peaks, sessions
 from hitwatch.streaming.feed import Feed
 from hitwatch.streaming.replay import replay
@@ -169,6 +170,14 @@ def test_an_event_is_forgotten_once_no_copy_of_it_can_be_timely(spark, feed, out
     assert spark.read.format("statestore").load(f"{out}/checkpoints/events").count() == 2
 
 
+def test_batch_jobs_read_only_the_committed_files_of_a_stream(spark, feed, out):
+    deliver(feed, on_time([hit(), hit(ts=at(days=1))]))
+    cleaned = hygiene.clean_feed(feed, out).outputs["events"]
+    orphan = Path(cleaned, "date=2024-10-03", "part-of-a-failed-batch.parquet")
+    write_file(orphan, "site_hits", [hit()], without=("file_name",))
+    assert load_events(spark, cleaned).events.count() == 2
+
+
 def test_quarantined_rows_name_their_filled_columns(spark, feed, out):
     deliver(feed, on_time([hit(url="", content_author_ids=[]), hit(url="/", node_id=1), hit()]))
     run = hygiene.route_missing_nodes(feed, out)
