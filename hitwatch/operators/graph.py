@@ -1,7 +1,7 @@
-"""Connected components and nearest-seed distances of an undirected graph with text node ids.
+"""Connected components and nearest-seed distances of an undirected graph.
 
-Edges are rows ``(a, b)``. Neither algorithm needs a Spark job per link of a long chain, and every
-iteration is written out, so a lost executor costs at most one of them.
+Edges are rows ``(a, b)`` of text or integer ids. Neither algorithm needs a Spark job per link of a
+long chain, and every iteration is written out, so a lost executor costs at most one of them.
 """
 
 import math
@@ -34,9 +34,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     also runs before its shuffle, so a hub sends one edge per task.
     """
     merge = partial(_merge_into_stars, limit=edges_per_task)
-    schema = "a string, b string"
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    tasks = None
+    schema, tasks = edges.schema, None
     while True:
         # Sorted input makes a task that is run again send the very same edges into the shuffle.
         thinned = edges.sortWithinPartitions("a", "b").mapInArrow(merge, schema)
