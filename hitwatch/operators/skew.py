@@ -59,6 +59,15 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(~is_hot).withColumn("copies", once).union(merged)
 
 
+def broadcast_if_small(table: Staged) -> DataFrame:
+    """The rows of a stored table as a side of a join, broadcast only if its measured size allows.
+
+    Beyond that size the join shuffles, and Spark's adaptive planner splits its hot keys.
+    """
+    is_small = table.size_bytes <= _setting(table.rows, *BROADCAST_BYTES)
+    return F.broadcast(table.rows) if is_small else table.rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: Staged, key: str, *, weight: str, how: str = "inner"
 ) -> DataFrame:

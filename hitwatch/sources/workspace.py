@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -82,9 +82,22 @@ def stage(rows: DataFrame, /, **metrics: Column) -> Staged:
     Unlike a cache this survives the loss of executors and cuts the lineage, and later plans know
     the table's true size. ``metrics`` are aggregates to take during the write.
     """
-    spark = rows.sparkSession
-    folder = _short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))
-    path = f"{folder}/{uuid.uuid4().hex}"
+    return _write(rows, _current_folder(rows.sparkSession), metrics)
+
+
+def stage_once_built(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> Staged:
+    """Stage what ``build`` returns, then remove the tables that it staged on the way."""
+    folder = _current_folder(spark)
+    with short_lived_stages(spark):
+        return _write(build(*arguments), folder, {})
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))
+
+
+def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> Staged:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
