@@ -16,7 +16,7 @@ MIN_GAIN = 0.5
 
 @dataclass(frozen=True)
 class Split:
-    """An inner node. Rows whose ``feature`` is at most ``cut`` go to ``low``; a leaf is a number."""
+    """An inner node: rows with ``feature`` up to ``cut`` go to ``low``. A leaf is a number."""
 
     feature: int
     cut: float

@@ -130,7 +130,7 @@ def _edit(
         rows = zip(*(column.to_pylist() for column in columns))
         return pa.array([coder.edit(*row) for row in rows], _EDITABLE)
 
-    schema = ", ".join(["text string", *(f"{name} array<int>" for name in (*_TABLE_COLUMNS, "ids"))])
+    schema = ", ".join(["text string", *(f"{name} array<int>" for name in _EDITABLE.names[1:])])
     before = (state[name] for name in ("text", *_TABLE_COLUMNS))
     change = start.alias("start"), end.alias("end"), readable(new).alias("new")
     return with_fields(docs, in_chunks(edit_rows, schema, *before, *change))

@@ -31,6 +31,11 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
 
 
+def unpacked(rows: DataFrame, row: Column) -> DataFrame:
+    """The fields of ``row``, a document from :func:`packed` with any changes, as columns again."""
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names."""
     holder = f"fields_{uuid.uuid4().hex}"

@@ -88,7 +88,7 @@ def _fold_to_letter(character: str) -> int:
 
 
 def _grams(texts: pa.Array, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The cells (text and bucket) of all n-grams of the texts with a letter, and which those are."""
+    """The cells (text and bucket) of the n-grams of texts with a letter, and which have one."""
     letters = Characters.of(texts).folded(_fold_to_letter).padded(1)
     has_letter = letters.count(str.isalpha) > 0
     letters = letters.without(np.repeat(~has_letter, np.diff(letters.offsets)))

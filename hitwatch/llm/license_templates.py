@@ -67,7 +67,10 @@ _WORDINGS = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("MPL-2.0", "copyleft"): ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "copyleft"): (
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+    ),
     ("GPL-2.0", "copyleft"): _gnu("GNU General Public License", "2"),
     ("GPL-3.0", "copyleft"): _gnu("GNU General Public License", "3"),
     ("LGPL-2.1", "copyleft"): _gnu("GNU Lesser General Public License", "2.1"),

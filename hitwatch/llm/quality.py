@@ -196,7 +196,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     entries = Characters.of(words.vocabulary)
     lengths, letters = np.diff(entries.offsets), entries.count(str.isalpha)
-    symbols = entries.count(lambda character: not (character.isalnum() or character in _PUNCTUATION))
+    symbols = entries.count(lambda each: not (each.isalnum() or each in _PUNCTUATION))
     n_words, n_chars = words.counts(), words.total(lengths)
     rows, _, repeats = count_pairs(words.rows, words.ids)
     top_word = np.zeros(len(texts), np.int64)

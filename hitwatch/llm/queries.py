@@ -6,7 +6,18 @@ The folder holds ``documents``, ``labels`` and ``benchmark``, each as ``NAME.par
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitwatch.llm import bpe, language, licenses, quality, repetition, toxicity
+from hitwatch.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    lines,
+    near_duplicates,
+    quality,
+    repetition,
+    sharding,
+    toxicity,
+)
 from hitwatch.sources.catalog import table_path
 
 
@@ -32,7 +43,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
     docs = read_table(spark, data_dir).withColumn("held_out", _is_held_out(4, 2))
     model = language.train_language_model(docs.where(~F.col("held_out")))
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines of which an equal or similar one comes earlier."""
+    deduplicated = lines.deduplicate_lines(read_table(spark, data_dir))
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return deduplicated.select("doc_id", "text", "n_lines", n_removed, "removed_lines")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +72,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, _is_held_out(5, 0))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, by 4-word shingles and a Jaccard similarity of 0.8."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir), shingle_words=4)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains test items of the benchmark, and which."""
+    marked = decontamination.mark_contamination(
+        read_table(spark, data_dir).select("doc_id", "text"),
+        read_table(spark, data_dir, "benchmark"),
+    )
+    return marked.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition measures of every document and the verdict of the rules."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
@@ -62,10 +95,27 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in 40 shards of nearly equal bytes and like metadata."""
+    docs = read_table(spark, data_dir).withColumns(
+        {"size": sharding.document_bytes(), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))}
+    )
+    return sharding.assign_shards(docs, ["lang", "source", "n_chars"], shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is good, by rules that have not seen the held-out third."""
     docs, held_out = read_table(spark, data_dir), _is_held_out(3, 1)
-    model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(docs, labels)
     return _predictions(quality.score_quality(docs, model), held_out)
 
 
@@ -75,5 +125,5 @@ def _is_held_out(folds: int, fold: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

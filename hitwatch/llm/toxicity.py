@@ -221,9 +221,10 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[list[list[str]]]:
         .where((rate > usual) & F.col("tier").isNotNull())
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= max_terms)
+        .select("left_out", "tier", "rank", "term")
     )
     lexicons = [[[] for _ in TIERS] for _ in range(FOLDS + 1)]
-    for left_out, tier, _, term in sorted(terms.select("left_out", "tier", "rank", "term").collect()):
+    for left_out, tier, _, term in sorted(terms.collect()):
         lexicons[left_out][tier].append(term)
     return lexicons
 
