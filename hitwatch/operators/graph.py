@@ -5,9 +5,10 @@ long chain, and every iteration is written out, so a lost executor costs at most
 """
 
 import math
-from collections import defaultdict
+import sys
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -75,23 +76,24 @@ def nearest_seeds(
         found.append(searched.withColumn("steps", F.col("steps") + steps))
         if not has_large:
             return reduce(DataFrame.unionByName, found)
-        edges = large
         # Splitting costs many shuffles, so the stretch between two splits doubles.
-        for _ in range(max(steps, 4)):
-            edges, frontier, advanced = _advance(edges, frontier)
-            if not advanced:
-                return reduce(DataFrame.unionByName, found)
-            steps += 1
-            found.append(frontier.withColumn("steps", F.lit(steps)))
+        edges, stretch = stage(large).rows, max(steps, 4)
+        rings = list(islice(_rings(edges, frontier), stretch))
+        found += (ring.withColumn("steps", F.lit(n)) for n, ring in enumerate(rings, steps + 1))
+        if len(rings) < stretch:
+            return reduce(DataFrame.unionByName, found)
+        passed = reduce(DataFrame.union, [frontier, *rings[:-1]])
+        for end in "ab":
+            edges = edges.join(passed.select(F.col("node").alias(end)), end, "left_anti")
+        edges, frontier, steps = stage(edges.select("a", "b")).rows, rings[-1], steps + stretch
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
 
 
-def _with_degree(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    degrees = _both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-    return degrees.join(nodes, "node", "left")
+def _degrees(edges: DataFrame) -> DataFrame:
+    return _both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
 
 
 def _split_by_size(
@@ -102,7 +104,7 @@ def _split_by_size(
     Components without a frontier node can never be reached and are in neither.
     """
     labels = connected_components(edges, edges_per_task).rows.select("node", "component")
-    nodes = stage(_with_degree(edges, frontier).join(labels, "node"))
+    nodes = stage(_degrees(edges).join(frontier, "node", "left").join(labels, "node"))
     is_small = F.col("edge_ends") <= 2 * edges_per_task
     sizes = stage(
         nodes.rows.groupBy("component")
@@ -123,21 +125,28 @@ def _split_by_size(
     )
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """One step: the edges away from the frontier, the next frontier and whether it has a node."""
-    known = stage(_with_degree(edges, frontier))
-    for end in "ab":
-        ends = known.select(F.col("node").alias(end), F.col("seed").alias(f"{end}_seed"), "degree")
-        edges = lookup_join(edges, ends, end, weight="degree").drop("degree")
-    a_is_new, b_is_new = F.col("a_seed").isNull(), F.col("b_seed").isNull()
-    open_edges = stage(edges.where(a_is_new | b_is_new), outward=F.count_if(a_is_new != b_is_new))
-    reached = (
-        open_edges.rows.where(a_is_new != b_is_new)
-        .groupBy(F.when(a_is_new, F.col("a")).otherwise(F.col("b")).alias("node"))
-        .agg(F.min(F.coalesce("a_seed", "b_seed")).alias("seed"))
-    )
-    untouched = open_edges.rows.where(a_is_new & b_is_new).select("a", "b")
-    return untouched, reached, open_edges.metrics["outward"] > 0
+def _rings(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
+    """The nodes one, two and more steps beyond ``frontier``, each with its ``seed``.
+
+    Degrees are counted once and ride on the arcs. A step joins only the newest ring to them, and
+    what it reaches can only be in that ring, the one before, or new.
+    """
+    degrees = stage(_degrees(edges))
+    far_ends = degrees.select(F.col("node").alias("b"), F.col("degree").alias("b_degree"))
+    arcs = stage(lookup_join(_both_ways(edges), far_ends, "b", weight="b_degree")).rows
+    inner = ring = stage(frontier.join(degrees.rows, "node"))
+    while True:
+        starts = ring.select(F.col("node").alias("a"), "seed", "degree")
+        reached = (
+            lookup_join(arcs, starts, "a", weight="degree")
+            .groupBy(F.col("b").alias("node"))
+            .agg(F.min("seed").alias("seed"), F.max("b_degree").alias("degree"))
+            .join(inner.rows.union(ring.rows), "node", "left_anti")
+        )
+        inner, ring = ring, stage(reached, nodes=F.count("*"))
+        if not ring.metrics["nodes"]:
+            return
+        yield ring.rows.select("node", "seed")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -167,21 +176,23 @@ def _merge_into_stars(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator
 
 
 def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search over whole components. Starting in seed order settles the ties."""
-    neighbours, reached = defaultdict(list), {}
-    for batch in batches:
-        for a, b, seed in zip(*batch.to_pydict().values()):
-            neighbours[a].append(b)
-            if seed is not None:
-                reached[a] = (seed, 0)
-    queue = sorted(reached, key=reached.get)
-    starts = len(queue)
-    for node in queue:
-        seed, steps = reached[node]
-        for neighbour in neighbours[node]:
-            if neighbour not in reached:
-                reached[neighbour] = (seed, steps + 1)
-                queue.append(neighbour)
-    if new := queue[starts:]:
-        seeds, steps = zip(*map(reached.get, new))
-        yield pa.record_batch({"node": new, "seed": seeds, "steps": pa.array(steps, pa.int32())})
+    """Breadth-first search over all components of a task at once, a whole ring at a time."""
+    for arcs in _chunks(batches, sys.maxsize):
+        nodes, seeds = pc.unique(arcs["a"]), pc.unique(arcs["seed"]).drop_null().sort()
+        a, b = (pc.index_in(arcs[end], nodes).to_numpy() for end in "ab")
+        degrees, targets = np.bincount(a), b[np.argsort(a)]
+        ends = np.cumsum(degrees)
+        nearest, steps = np.empty(len(nodes), np.int64), np.zeros(len(nodes), np.int32)
+        nearest[a] = pc.index_in(arcs["seed"], seeds).fill_null(len(seeds)).to_numpy()
+        ring, distance = np.flatnonzero(nearest < len(seeds)), 0
+        while len(ring):
+            fans = degrees[ring]
+            reached = targets[np.repeat(ends[ring] - np.cumsum(fans), fans) + np.arange(fans.sum())]
+            is_new = nearest[reached] == len(seeds)
+            np.minimum.at(nearest, reached[is_new], np.repeat(nearest[ring], fans)[is_new])
+            ring, distance = np.unique(reached[is_new]), distance + 1
+            steps[ring] = distance
+        new = np.flatnonzero(steps)
+        yield pa.record_batch(
+            {"node": nodes.take(new), "seed": seeds.take(nearest[new]), "steps": steps[new]}
+        )
