@@ -1,20 +1,20 @@
 """One detector for anomalies of unknown kind in any event columns.
 
-Whatever goes wrong on a site (a scraper, a broken tracker release, a viral page, a lost field), it
-shows as some value of some column taking more of a time window than it usually does, or as the
-window's volume being off. So the detector needs no rule per column:
+Whatever goes wrong on a site (a scraper, a broken tracker release, a viral page, an outage), it
+shows as some value of some column taking more or less of a time window than it usually does, or as
+the window's volume being off. So the detector needs no rule per column:
 
 1. Count the rows of every *facet*, a column and one of its values, per window. Null is a value.
+   Windows without rows count as 0, and so do the values that most windows have but this one lacks.
 2. Measure each count's *surprise* against its expected count, as a Poisson deviance. A facet is
-   expected to keep its usual share of the window, and the volume its median for the time of day.
-3. Take each column's most surprising value of the window.
-4. Turn that into a ``score``: how far it lies above the column's typical top surprise, in robust
+   expected to keep its share of the other windows, a rare one to have as many rows as the column's
+   rare values usually do, and the volume to be its median for the time of day.
+3. Turn that into a ``score``: how far it lies above the column's typical top surprise, in robust
    standard deviations. Visitors click in bursts, so some address is surprising in every window;
-   this step learns how much of that is normal for each column.
+   this step learns how much of that is normal for each column and direction.
 
-Only the first step grows with the traffic, because a value with a negligible share of its window
-cannot be a surprise. The same :class:`Baseline` scores the history it was fitted on and the
-windows of a live stream.
+Every value is scored, and every one above the least score is a finding. The same :class:`Baseline`
+scores the history it was fitted on and the windows of a live stream.
 """
 
 from collections.abc import Sequence
@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, StructField
 
-from hitwatch.functions.clock import bin_start
+from hitwatch.functions.clock import HOUR, MINUTE, bin_start, from_micros, to_micros
 from hitwatch.operators.intervals import interval_width
+from hitwatch.operators.skew import broadcast_if_small
 from hitwatch.sources.schemas import ARRIVAL_COLUMNS
 from hitwatch.sources.tables import AppendTable
-from hitwatch.sources.workspace import stage
+from hitwatch.sources.workspace import Staged, stage
 
 # The facet that every row has; its count is the window's volume.
 VOLUME = "*"
@@ -36,12 +37,9 @@ VOLUME = "*"
 WINDOW_MINUTES = 15
 MIN_SCORE = 5.0
 
-# Values that are rarer than this are not stored in a baseline but expected at this share.
-RARE_SHARE = 0.001
-
-# Every value is taken to have at least this share of every window. So a window and a baseline
-# each hold at most 1 / NEGLIGIBLE_SHARE values per column.
-NEGLIGIBLE_SHARE = RARE_SHARE / 2
+# A longer time without any row is no outage but lies between two periods of data, or before a row
+# from a client whose clock is far off.
+LONGEST_OUTAGE = 7 * 24 * HOUR
 
 FINDING_SCHEMA = (
     "window_start timestamp_ntz, column_name string, value string, direction string, "
@@ -54,24 +52,36 @@ _QUARTILE_RANGE = 1.349
 
 @dataclass(frozen=True)
 class Baseline:
-    """What is normal for some columns. Its size depends on their number and not on the traffic."""
+    """What is normal for some columns.
+
+    ``shares`` has the values that average a row or more per window. ``levels`` has the usual volume
+    of each hour of day and each column's usual rows of a rare value, and ``scales`` two rows per
+    column, so these two are small whatever the traffic.
+    """
 
     columns: list[str]
     minutes: int
+    shares: Staged
     levels: DataFrame
     scales: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Baseline":
         """The baseline that :func:`search_history` last stored in ``folder``."""
-        scales = AppendTable(spark, f"{folder}/scales")
-        levels = AppendTable(spark, f"{folder}/levels")
-        return cls(levels=levels.read(), scales=scales.read(), **scales.progress)
+        shares, levels, scales = _tables(spark, folder)
+        parts = {"shares": stage(shares.read()), "levels": levels.read(), "scales": scales.read()}
+        return cls(**parts, **scales.progress)
+
+    def findings(
+        self, counts: DataFrame, min_score: float = MIN_SCORE, after: int | None = None
+    ) -> DataFrame:
+        """The anomalies in the :func:`facet_counts` of whole windows.
 
-    def findings(self, counts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The anomalies in the :func:`facet_counts` of whole windows."""
-        notable = _notable(counts, counts.where(_is_volume()))
-        return _findings(_top_surprises(notable, self.levels), self.scales, min_score)
+        ``after`` is the start of the last window that was judged before, in microseconds.
+        """
+        volumes = stage(_volumes(counts, self.minutes, after))
+        surprises = _surprises(counts, volumes, self.shares, self.levels, self.columns, False)
+        return _findings(surprises, self.scales, min_score)
 
 
 def search_history(
@@ -89,14 +99,17 @@ def search_history(
     columns = list(columns or searchable_columns(events))
     if unknown := [name for name in columns if name not in events.columns]:
         raise ValueError(f"the events have no column {', '.join(unknown)}")
-    volumes = stage(facet_counts(events, [], minutes)).rows
-    notable = stage(_notable(facet_counts(events, columns, minutes), volumes)).rows
-    levels = AppendTable(events.sparkSession, f"{baseline_folder}/levels")
-    levels.replace(_usual_levels(notable, volumes))
-    surprises = stage(_top_surprises(notable, levels.read())).rows
-    scales = AppendTable(events.sparkSession, f"{baseline_folder}/scales")
-    scales.replace(_scales(surprises, columns), columns=columns, minutes=minutes)
-    return _findings(surprises, scales.read(), min_score)
+    counts = stage(facet_counts(events, columns, minutes)).rows
+    volumes = stage(
+        _volumes(counts, minutes), rows=F.sum("volume"), windows=F.count_if(F.col("volume") > 0)
+    )
+    shares = stage(_shares(counts, volumes.metrics["rows"] or 0, volumes.metrics["windows"]))
+    stored_shares, levels, scales = _tables(events.sparkSession, baseline_folder)
+    stored_shares.replace(shares.rows)
+    levels.replace(_levels(counts, volumes.rows, shares))
+    surprises = _surprises(counts, volumes, shares, levels.read(), columns, True)
+    scales.replace(_scales(surprises), columns=columns, minutes=minutes)
+    return stage(_findings(surprises, scales.read(), min_score)).rows
 
 
 def searchable_columns(events: DataFrame) -> list[str]:
@@ -135,70 +148,125 @@ def _is_volume() -> Column:
     return F.col("column_name") == VOLUME
 
 
-def _time_of_day() -> Column:
-    return F.hour("window_start").cast("string")
+def _tables(spark: SparkSession, folder: str) -> list[AppendTable]:
+    return [AppendTable(spark, f"{folder}/{name}") for name in ("shares", "levels", "scales")]
 
 
-def _notable(counts: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The counts that are not negligible in their window, each with that window's ``volume``."""
-    sizes = volumes.select("window_start", F.col("observed").alias("volume"))
-    is_notable = F.col("observed") > NEGLIGIBLE_SHARE * F.col("volume")
-    return counts.join(sizes, "window_start").where(is_notable)
+def _by_facet(counts: DataFrame) -> DataFrame:
+    """The counts of values, each wrapped in a struct ``facet`` so that null joins too."""
+    wrapped = counts.where(~_is_volume()).withColumn("facet", F.struct("value"))
+    return wrapped.drop("value")
 
 
-def _usual_levels(notable: DataFrame, volumes: DataFrame) -> DataFrame:
-    """``usual`` is a common value's share of all rows, or the median volume of an hour of day."""
-    all_rows = volumes.agg(F.sum("observed")).scalar()
-    shares = (
-        notable.where(~_is_volume())
-        .groupBy("column_name", "value")
-        .agg((F.sum("observed") - NEGLIGIBLE_SHARE * F.sum("volume")).alias("usual"))
-        .withColumn("usual", NEGLIGIBLE_SHARE + F.col("usual") / all_rows)
-        .where(F.col("usual") > RARE_SHARE)
+def _volumes(counts: DataFrame, minutes: int, after: int | None = None) -> DataFrame:
+    """The ``volume`` of every window up to the last with rows. The calendar bounds their number."""
+    start, step = to_micros("window_start"), F.lit(minutes * MINUTE).cast("long")
+    before = F.coalesce(F.lag(start).over(Window.orderBy("window_start")), F.lit(after))
+    first_unseen = F.when((start - before).between(step, LONGEST_OUTAGE), before + step)
+    return (
+        counts.where(_is_volume())
+        .withColumn("first", F.coalesce(first_unseen, start))
+        .withColumn("at", F.explode(F.sequence("first", start, step)))
+        .select(
+            from_micros(F.col("at")).alias("window_start"),
+            F.when(F.col("at") == start, F.col("observed")).otherwise(0).alias("volume"),
+        )
     )
-    by_hour = volumes.groupBy("column_name", _time_of_day().alias("value"))
-    return shares.unionByName(by_hour.agg(F.median("observed").alias("usual")))
-
-
-def _top_surprises(notable: DataFrame, levels: DataFrame) -> DataFrame:
-    """The most surprising value of each window and column; only the volume can be too low."""
-    known = F.broadcast(levels.toDF("level_column", "level_value", "usual"))
-    its_level = [
-        F.col("level_column") == F.col("column_name"),
-        F.col("level_value").eqNullSafe(
-            F.when(_is_volume(), _time_of_day()).otherwise(F.col("value"))
-        ),
-    ]
-    usual_volume = F.coalesce("usual", F.lit(1))
-    at_usual_share = F.col("volume") * F.coalesce("usual", F.lit(RARE_SHARE))
 
-    observed, expected = F.col("observed"), F.col("expected")
-    deviance = 2 * (observed * F.log(observed / expected) - (observed - expected))
-    surprise = F.when(_is_volume() | (observed > expected), F.sqrt(F.abs(deviance))).otherwise(0.0)
-    finding = F.struct(surprise.alias("surprise"), "value", "observed", "expected")
+
+def _shares(counts: DataFrame, rows: int, windows: int) -> DataFrame:
+    """The ``total`` of each value that is not rare. It ``is_steady`` if most windows have it."""
     return (
-        notable.join(known, its_level, "left")
-        .withColumn("expected", F.when(_is_volume(), usual_volume).otherwise(at_usual_share))
-        .groupBy("window_start", "column_name")
-        .agg(F.max(finding).alias("top"))
-        .select("window_start", "column_name", "top.*")
+        _by_facet(counts)
+        .groupBy("column_name", "facet")
+        .agg(F.sum("observed").alias("total"), (2 * F.count("*") > windows).alias("is_steady"))
+        .where(F.col("total") >= windows)
+        .withColumn("all_rows", F.lit(rows).cast("long"))
     )
 
 
-def _scales(surprises: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's typical top surprise and its spread, which pure chance makes at least 1.
+def _levels(counts: DataFrame, volumes: DataFrame, shares: Staged) -> DataFrame:
+    """The ``usual`` volume per ``hour``, and per column the usual rows of a rare value."""
+    rare_rows = F.avg(F.when(F.col("total").isNull(), F.col("observed")))
+    of_rare_values = (
+        _by_facet(counts)
+        .join(broadcast_if_small(shares), ["column_name", "facet"], "left")
+        .groupBy("window_start", "column_name")
+        .agg(F.coalesce(rare_rows, F.lit(1)).alias("rows"))
+        .groupBy("column_name")
+        .agg(F.median("rows").alias("usual"))
+    )
+    by_hour = volumes.where("volume > 0").groupBy(F.hour("window_start").alias("hour"))
+    of_volume = by_hour.agg(F.median("volume").alias("usual"))
+    return of_rare_values.unionByName(of_volume, allowMissingColumns=True)
+
+
+def _surprises(
+    counts: DataFrame,
+    volumes: Staged,
+    shares: Staged,
+    levels: DataFrame,
+    columns: Sequence[str],
+    is_history: bool,
+) -> DataFrame:
+    """The ``surprise`` of every count, for each ``test``: of the volume, a surge or a drop.
 
-    A window in which a column has no notable value counts with a surprise of 0.
+    A window of the history is left out of the shares that it is judged by. A value drops only if it
+    also has fewer rows than in a usual window, and not just because others surge.
     """
-    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "surprise")))
-    surprise = F.coalesce(F.try_element_at("surprises", "column_name"), F.lit(0.0))
-    low, middle, high = (F.percentile(surprise, [0.25, 0.5, 0.75])[i] for i in range(3))
+    by_hour = F.broadcast(levels.select("hour", F.col("usual").alias("usual_volume")))
+
+    def with_usual_volume(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("hour", F.hour("window_start"))
+        return timed.join(by_hour, "hour", "left").fillna(1, "usual_volume")
+
+    own = int(is_history)
+    share = F.try_divide(F.expr(f"total - {own} * observed"), F.expr(f"all_rows - {own} * volume"))
+    values = _by_facet(counts).join(broadcast_if_small(shares), ["column_name", "facet"], "left")
+    surges = (
+        values.join(broadcast_if_small(volumes), "window_start")
+        .join(F.broadcast(levels.select("column_name", "usual")), "column_name", "left")
+        .withColumn("expected", F.greatest(share * F.col("volume"), "usual", F.lit(1)))
+    )
+    # A steady value is in most windows, so giving it a row in each adds no more than there are.
+    each_column = F.explode(F.lit(list(columns))).alias("column_name")
+    windows = broadcast_if_small(volumes.where("volume > 0").select("*", each_column))
+    seen = values.where("is_steady").select("window_start", "column_name", "facet", "observed")
+    drops = (
+        with_usual_volume(shares.rows.where("is_steady").join(windows, "column_name"))
+        .join(seen, ["window_start", "column_name", "facet"], "left")
+        .fillna(0, "observed")
+        .withColumn("expected", share * F.least("volume", "usual_volume"))
+    )
+    whole = with_usual_volume(volumes.rows).selectExpr(
+        "*", f"'{VOLUME}' AS column_name", "volume AS observed", "usual_volume AS expected"
+    )
+
+    observed, expected = F.col("observed"), F.col("expected")
+    gain = F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
+    root_deviance = F.sqrt(F.abs(2 * (gain - (observed - expected))))
+
+    def tested(rows: DataFrame, test: str, value: Column, counts_if: Column) -> DataFrame:
+        surprise = F.when(counts_if, root_deviance).otherwise(0.0)
+        added = {"value": value, "test": F.lit(test), "surprise": surprise}
+        kept = "window_start", "column_name", "observed", "expected"
+        return rows.withColumns(added).select(*kept, *added)
+
+    return (
+        tested(surges, "surge", F.col("facet.value"), observed > expected)
+        .union(tested(drops, "drop", F.col("facet.value"), observed < expected))
+        .union(tested(whole, "volume", F.lit(None), F.lit(True)))
+    )
+
+
+def _scales(surprises: DataFrame) -> DataFrame:
+    """The typical top surprise per column and test, and its spread, at least 1 by chance."""
+    low, middle, high = (F.percentile("top", [0.25, 0.5, 0.75])[i] for i in range(3))
     spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(1.0))
     return (
-        surprises.groupBy("window_start")
-        .agg(by_column.alias("surprises"))
-        .withColumn("column_name", F.explode(F.lit([VOLUME, *columns])))
-        .groupBy("column_name")
+        surprises.groupBy("window_start", "column_name", "test")
+        .agg(F.max("surprise").alias("top"))
+        .groupBy("column_name", "test")
         .agg(middle.alias("typical"), spread.alias("spread"))
     )
 
@@ -206,10 +274,10 @@ def _scales(surprises: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _findings(surprises: DataFrame, scales: DataFrame, min_score: float) -> DataFrame:
     """The volume explains nothing, so it leads only a window in which no value stands out."""
     direction = F.when(F.col("observed") > F.col("expected"), "surge").otherwise("drop")
-    best_first = _is_volume(), F.desc("surprise"), "column_name"
+    best_first = _is_volume(), F.desc("surprise"), "column_name", "value"
     is_lead = F.row_number().over(Window.partitionBy("window_start").orderBy(*best_first)) == 1
     return (
-        surprises.join(F.broadcast(scales), "column_name")
+        surprises.join(F.broadcast(scales), ["column_name", "test"])
         .withColumn("score", (F.col("surprise") - F.col("typical")) / F.col("spread"))
         .where(F.col("score") > min_score)
         .select(

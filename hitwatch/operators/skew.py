@@ -59,13 +59,17 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(~is_hot).withColumn("copies", once).union(merged)
 
 
+def is_small(table: Staged) -> bool:
+    """Whether a stored table's measured size allows broadcasting it."""
+    return table.size_bytes <= _setting(table.rows, *BROADCAST_BYTES)
+
+
 def broadcast_if_small(table: Staged) -> DataFrame:
     """The rows of a stored table as a side of a join, broadcast only if its measured size allows.
 
     Beyond that size the join shuffles, and Spark's adaptive planner splits its hot keys.
     """
-    is_small = table.size_bytes <= _setting(table.rows, *BROADCAST_BYTES)
-    return F.broadcast(table.rows) if is_small else table.rows
+    return F.broadcast(table.rows) if is_small(table) else table.rows
 
 
 def lookup_join(
@@ -77,7 +81,7 @@ def lookup_join(
     the join shuffles, and each key whose ``weight`` (a lookup column that counts its rows) is too
     much for one task is spread over many. Rows with a null key match nothing and are spread too.
     """
-    if lookup.size_bytes <= _setting(rows, *BROADCAST_BYTES):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup.rows), key, how)
 
     hot_rows = _setting(rows, *HOT_KEY_ROWS)

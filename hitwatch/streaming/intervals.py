@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_tagged
+from hitwatch.functions.clock import to_micros
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import facets
 from hitwatch.operators.forest import CONTAMINATION, ForestModel
@@ -80,6 +81,7 @@ def search_live_columns(
     """Search each finished window for anomalies of any kind, against a stored baseline.
 
     Windows go by the time of receipt, so every row counts and no finding waits for late ones.
+    Windows without any row are reported once rows come again.
     """
     baseline = facets.Baseline.load(feed.spark, baseline_dir)
     rows = (
@@ -92,7 +94,9 @@ def search_live_columns(
     findings = AppendTable(feed.spark, job.path("findings"), schema=facets.FINDING_SCHEMA)
 
     def search(windows: DataFrame, batch: int) -> None:
-        findings.add(baseline.findings(windows, min_score), batch=batch)
+        (last_window,) = windows.agg(F.max(to_micros("window_start"))).first()
+        found = baseline.findings(windows, min_score, after=findings.progress.get("last_window"))
+        findings.add(found, batch=batch, last_window=last_window)
 
     job.for_each_batch(findings, counts, search)
     job.run()

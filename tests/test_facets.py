@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from hitwatch.functions.clock import to_micros
 from hitwatch.operators import facets
 from hitwatch.plans.live import universal_anomaly_search
 from tests.builders import at, hit, hits, write_tables
@@ -36,6 +37,7 @@ def test_planted_incidents_are_found_in_history_and_in_the_feed(spark, tmp_path)
     }
     live = {
         at(days=3, hours=5): (120, {"event": "never seen before"}),
+        at(days=3, hours=16): (0, {}),
         at(days=3, hours=23, minutes=45): (120, {"content_author_ids": [1, None]}),
     }
     feed = sorted(traffic(range(3, 4), live), key=lambda row: row["ts"])
@@ -51,6 +53,7 @@ def test_planted_incidents_are_found_in_history_and_in_the_feed(spark, tmp_path)
         ("site_hits", at(days=1, hours=20), facets.VOLUME, None, "surge"),
         ("site_hits", at(days=2, hours=12), facets.VOLUME, None, "drop"),
         ("hit_feed", at(days=3, hours=5), "event", "never seen before", "surge"),
+        ("hit_feed", at(days=3, hours=16), facets.VOLUME, None, "drop"),
         ("hit_feed", at(days=3, hours=23.75), "content_author_ids", "[1,null]", "surge"),
     }
     surge = found["site_hits", at(days=1, hours=20), facets.VOLUME, None, "surge"]
@@ -76,5 +79,46 @@ def test_any_table_with_a_time_can_be_searched(spark, tmp_path):
         "TIMESTAMP_NTZ '2024-10-03 00:00:00' + INTERVAL 9 SECONDS * id AS ts",
         "if(id BETWEEN 5000 AND 5099, 5000D, 20D + pmod(hash(id), 9000) / 100D) AS load_millis",
     )
-    (finding,) = facets.search_history(requests, str(tmp_path)).collect()
-    assert finding[:5] == (at(seconds=45_000), "load_millis", "4096.0", "surge", 100)
+    *displaced, lead = facets.search_history(requests, str(tmp_path)).orderBy("is_lead").collect()
+    assert lead[:5] == (at(seconds=45_000), "load_millis", "4096.0", "surge", 100)
+    assert {(row.window_start, row.observed) for row in displaced} == {(lead.window_start, 0)}
+
+
+def steady(spark, windows: int, rows: int):
+    """Windows of equally many rows, numbered ``row``, from addresses that average ten in each."""
+    return spark.range(windows * rows).selectExpr(
+        f"id DIV {rows} AS number",
+        f"id % {rows} AS row",
+        "TIMESTAMP_NTZ '2024-10-03 00:00:00' + INTERVAL 15 MINUTES * number AS ts",
+        f"concat(number DIV 2, '-', pmod(hash(id), {rows // 10})) AS ip",
+        "if(pmod(xxhash64(id), 10) = 0, 'share', 'page_view') AS event",
+    )
+
+
+def test_scrapers_side_by_side_are_all_found(spark, tmp_path):
+    scraper = "CASE WHEN row < 200 THEN 'x' WHEN row < 390 THEN 'y' WHEN row < 570 THEN 'z' END"
+    ip = f"coalesce(if(number = 9, {scraper}, NULL), ip) AS ip"
+    found = facets.search_history(steady(spark, 24, 1000).selectExpr("ts", ip), str(tmp_path))
+    assert_same_rows(found.select("value", "observed"), [("x", 200), ("y", 190), ("z", 180)])
+
+
+@pytest.mark.parametrize("rows", [5_000, 500_000])
+def test_a_scraper_is_found_however_large_the_window(spark, tmp_path, rows):
+    ip = "if(number = 3 AND row < 400, 'scraper', ip) AS ip"
+    found = facets.search_history(steady(spark, 8, rows).selectExpr("ts", ip), str(tmp_path))
+    assert_same_rows(found.select("window_start", "value"), [(at(minutes=45), "scraper")])
+
+
+def test_an_outage_and_a_vanished_value_are_found_then_and_later(spark, tmp_path):
+    events = steady(spark, 192, 1000).where("number NOT BETWEEN 20 AND 27")
+    events = events.where("number != 50 OR event != 'share'").select("ts", "ip", "event")
+    expected = [(at(minutes=15 * n), facets.VOLUME, None, "drop", 0) for n in range(20, 28)]
+    expected.append((at(hours=12.5), "event", "share", "drop", 0))
+    found = facets.search_history(events, str(tmp_path))
+    assert_same_rows([row[:5] for row in found.collect()], expected)
+
+    counts = facets.facet_counts(events, ["ip", "event"], 15)
+    is_later = "window_start > TIMESTAMP_NTZ '2024-10-03 06:00:00'"
+    (last,) = max(counts.where(f"NOT {is_later}").select(to_micros("window_start")).collect())
+    found = facets.Baseline.load(spark, str(tmp_path)).findings(counts.where(is_later), after=last)
+    assert_same_rows([row[:5] for row in found.collect()], expected)
