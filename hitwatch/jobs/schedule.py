@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from hitwatch.concurrency import run_together
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.sources.exports import write_parquet
-from hitwatch.sources.schedule import parse_schedule_lines
-from hitwatch.sources.tables import KeyedTable
+from hitwatch.sources.schedule import SLOT, parse_schedule_lines, stored_slots
 from hitwatch.sources.workspace import stage
 
-SLOT = ["channel_id", "start_ts"]
 DETAILS = ["dur", "title", "event_type"]
 
 
@@ -36,7 +34,7 @@ def load_delivery(lines: DataFrame, output_dir: str) -> JobRun:
 
 def start_store(schedule: DataFrame, store_dir: str) -> JobRun:
     """Make ``schedule`` the stored plan: per slot (channel and start), its last listing."""
-    store = KeyedTable(schedule.sparkSession, f"{store_dir}/slots", SLOT)
+    store = stored_slots(schedule.sparkSession, store_dir)
     aside = f"{store_dir}/rows_without_slot_{run_stamp()}"
     run_together(
         schedule.sparkSession,
@@ -54,7 +52,7 @@ def apply_delivery(lines: DataFrame, store_dir: str) -> JobRun:
     It is ``inserted``, ``updated`` or ``unchanged``; nothing is deleted. Lines that cannot be read
     or name no slot are set aside.
     """
-    store = KeyedTable(lines.sparkSession, f"{store_dir}/slots", SLOT)
+    store = stored_slots(lines.sparkSession, store_dir)
     parsed = stage(parse_schedule_lines(lines)).rows
     before = store.read()
     changes = _with_action(_last_listings(parsed), before).where("action != 'unchanged'")

@@ -7,8 +7,10 @@ from hitwatch.functions import parsing
 from hitwatch.operators.sequences import number_in_pieces
 from hitwatch.sources import filesystem
 from hitwatch.sources.schemas import BROADCAST, TV_SCHEDULE
+from hitwatch.sources.tables import KeyedTable
 
 HEADER = ",".join(BROADCAST.names)
+SLOT = ["channel_id", "start_ts"]
 
 # A CSV field is quoted, with inner quotes doubled, or free of quotes and commas. Spark's CSV
 # reader repairs cut and overlong records silently, so the shape is checked with this pattern.
@@ -22,16 +24,21 @@ _READ_AS = {
 }
 
 
+def stored_slots(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The table of a schedule store, with one row per ``SLOT``."""
+    return KeyedTable(spark, f"{store_dir}/slots", SLOT)
+
+
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
-    """The schedule from a Parquet table, or from a CSV file whose header names the columns.
+    """The schedule from a store, a Parquet table or a CSV file whose header names the columns.
 
     ``line_no`` is a record's position in the CSV file, the header being 1. Further CSV columns
-    are ignored and values that cannot be read are null.
+    are ignored and values that cannot be read are null. A store gives its current slots, numbered
+    by start and channel. Any other table must bring its own ``line_no``.
     """
     _require(spark, path)
     if not path.lower().endswith(".csv"):
-        table = spark.read.schema(TV_SCHEDULE).parquet(filesystem.literal(path))
-        return table.select(*TV_SCHEDULE.names)
+        return _read_table(spark, path).select(*TV_SCHEDULE.names)
     records = spark.read.csv(filesystem.literal(path), header=True, multiLine=True, escape='"')
     return _numbered(records, first=2).select(
         "line_no",
@@ -78,6 +85,16 @@ def parse_schedule_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    store = stored_slots(spark, path.rstrip("/").removesuffix("/slots"))
+    if store.commits:
+        slots = number_in_pieces(store.read(), order=SLOT[::-1], piece=F.to_date("start_ts"))
+        return slots.withColumn("line_no", F.col("position") + 1)
+    if "line_no" not in spark.read.parquet(filesystem.literal(path)).columns:
+        raise ValueError(f"the schedule at {path} has no line_no column")
+    return spark.read.schema(TV_SCHEDULE).parquet(filesystem.literal(path))
+
+
 def _field_text(line: Column, position: int) -> Column:
     field = F.regexp_extract(line, _RECORD, position)
     unquoted = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
