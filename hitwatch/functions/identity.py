@@ -4,31 +4,31 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StructField
+from pyspark.sql.types import AtomicType, StructField, TimestampType
 
-FINGERPRINT = ("fingerprint_1", "fingerprint_2")
+FINGERPRINT = "fingerprint"
 
+_EXACT_JSON = (
+    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
+    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+)
 
-def fingerprint(fields: Iterable[StructField]) -> list[Column]:
-    """Two 64-bit hash columns that are equal for rows equal in ``fields``, null equal to null.
 
-    Shuffling these 16 bytes replaces shuffling urls, titles and user agents. Among a trillion
-    different events, the chance that any two share all 128 bits is about one in 10^15.
-    """
-    parts = ", ".join(part for field in fields for part in _hashed_parts(field))
-    return [F.expr(f"xxhash64({n}, {parts})").alias(name) for n, name in enumerate(FINGERPRINT)]
-
-
-def _hashed_parts(field: StructField) -> list[str]:
-    """Spark's hash skips nulls, so ``(null, 7)`` would equal ``(7, null)``, and ``[null]`` ``[]``.
+def fingerprint(fields: Iterable[StructField]) -> Column:
+    """A SHA-256 that is equal for rows equal in ``fields``, null equal to null, and no others.
 
-    Each value therefore comes with its null flag, and a nested one as JSON. A flat list needs that
-    slow form only if it holds a null.
+    Shuffling these 32 bytes replaces shuffling urls, titles and user agents. Clients write those
+    texts, so the hash has to be one for which nobody can construct a collision.
     """
-    name, kind = "`{}`".format(field.name.replace("`", "``")), field.dataType
-    if isinstance(kind, AtomicType):
-        return [name, f"isnull({name})"]
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
-        with_nulls = f"if(isnull(get(sort_array({name}), 0)), to_json({name}), '')"
-        return [name, with_nulls, f"isnull({name})"]
-    return [f"to_json({name})", f"isnull({name})"]
+    content = ", ".join(map(_delimited, fields))
+    return F.expr(f"unhex(sha2(concat({content}), 256))").alias(FINGERPRINT)
+
+
+def _delimited(field: StructField) -> str:
+    """A value as its length, its text and a dash, so no two rows read alike. Null is a dash."""
+    value = "`{}`".format(field.name.replace("`", "``"))
+    if isinstance(field.dataType, TimestampType):
+        value = f"unix_micros({value})"
+    elif not isinstance(field.dataType, AtomicType):
+        value = f"to_json({value}, {_EXACT_JSON})"
+    return f"concat_ws(':', string(octet_length(string({value}))), string({value}), '-')"

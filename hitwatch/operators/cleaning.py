@@ -11,12 +11,13 @@ from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.identity import FINGERPRINT, fingerprint
 from hitwatch.functions.parsing import file_date
 from hitwatch.operators.series import is_page_view
-from hitwatch.operators.skew import merge_hot_copies, spread_dates
+from hitwatch.operators.skew import is_small, merge_hot_copies, spread_dates
 from hitwatch.sources.schemas import ARRIVAL_COLUMNS, EVENT, SESSION
+from hitwatch.sources.workspace import stage
 
 
-def event_fingerprint(rows: DataFrame) -> list[Column]:
-    """Columns that are equal exactly for copies of one event."""
+def event_fingerprint(rows: DataFrame) -> Column:
+    """A column that is equal exactly for copies of one event."""
     return fingerprint(field for field in rows.schema if field.name not in ARRIVAL_COLUMNS)
 
 
@@ -25,6 +26,19 @@ def distinct_events(rows: DataFrame) -> DataFrame:
     return rows.drop(*ARRIVAL_COLUMNS).distinct()
 
 
+def possible_copies(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored events that share their time, address and session with an offered one.
+
+    The stored rows do not move for this. If the offered keys are too many to broadcast, their times
+    alone are tried; beyond that the offer is itself large, and all stored rows are returned.
+    """
+    for columns in (["ts", "ip", SESSION], ["ts"]):
+        key = F.xxhash64(*columns)
+        if is_small(keys := stage(offered.select(key.alias("key")).distinct())):
+            return stored.join(F.broadcast(keys.rows), key == F.col("key"), "left_semi")
+    return stored
+
+
 def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each offered event that is not among the stored ones.
 
@@ -63,14 +77,14 @@ def audit_files(rows: DataFrame) -> DataFrame:
     One shuffle lines the copies of each event up by file. Only its fingerprint travels.
     """
     marked = rows.select(
-        *event_fingerprint(rows),
+        event_fingerprint(rows),
         "file_name",
         "ts",
         is_confirmed_bot().alias("is_bot"),
         F.col("ip").isNull().alias("no_ip"),
         F.col(SESSION).isNull().alias("no_session"),
     )
-    file_before = F.lag("file_name").over(Window.partitionBy(*FINGERPRINT).orderBy("file_name"))
+    file_before = F.lag("file_name").over(Window.partitionBy(FINGERPRINT).orderBy("file_name"))
 
     def total(count: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))

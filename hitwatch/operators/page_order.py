@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.identity import FINGERPRINT
 from hitwatch.operators.cleaning import event_fingerprint
-from hitwatch.operators.sequences import number_sequences, sequence_ends
+from hitwatch.operators.sequences import number_sequences
 from hitwatch.operators.skew import hot_keys
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 
@@ -33,7 +33,7 @@ def page_events(
         F.col(session).alias("session_id"),
         *TIME_ORDER,
         is_confirmed_bot().alias("is_bot"),
-        *event_fingerprint(events),
+        event_fingerprint(events),
         *keep,
     )
 
@@ -52,29 +52,23 @@ def _judged(numbered: DataFrame) -> DataFrame:
     ).withColumns({"delta": F.try_subtract(number, previous), "anomaly_type": kind})
 
 
-def _by_time(
-    pages: DataFrame, keys: Sequence[str], ties: Sequence[str], resume: DataFrame | None = None
-) -> DataFrame:
+def _by_time(pages: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
     numbered = number_sequences(
         pages.select(*keys, *TIME_ORDER, *ties),
         keys=keys,
         order=[*TIME_ORDER, *ties],
         is_long=hot_keys(pages, SESSION_KEYS),
         carry=[PAGE_NUMBER],
-        resume=resume,
     )
     return _judged(numbered)
 
 
-def steps_by_time(
-    pages: DataFrame, ties: Sequence[str] = FINGERPRINT, resume: DataFrame | None = None
-) -> DataFrame:
+def steps_by_time(pages: DataFrame, ties: Sequence[str] = (FINGERPRINT,)) -> DataFrame:
     """Order each session's pages by time, number and ``ties``, and judge every step.
 
-    Pages that are equal in all of these count once. ``anomaly_type`` is null for a step that is in
-    order. ``resume`` tells where the sessions stood after earlier pages, if there were any.
+    Pages that are equal in all of these count once. ``anomaly_type`` is null for a step in order.
     """
-    return _by_time(pages.where(takes_part()), SESSION_KEYS, ties, resume)
+    return _by_time(pages.where(takes_part()), SESSION_KEYS, ties)
 
 
 def judge_events(pages: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def judge_events(pages: DataFrame) -> DataFrame:
     ride along in the same shuffle, so that they can be counted without reading the events again.
     """
     role = F.when(takes_part(), "ordered").when(F.col("is_bot"), "bot").otherwise("unordered")
-    events = _by_time(pages.withColumn("role", role), [*SESSION_KEYS, "role"], FINGERPRINT)
+    events = _by_time(pages.withColumn("role", role), [*SESSION_KEYS, "role"], [FINGERPRINT])
     verdict = F.when(F.col("role") == "ordered", F.col("anomaly_type"))
     return events.withColumn("anomaly_type", verdict)
 
@@ -95,10 +89,28 @@ def anomalies(steps: DataFrame, *also: Column | str) -> DataFrame:
     return faulty.select(*SESSION_KEYS, *STEP_COLUMNS, *also)
 
 
-def session_positions(steps: DataFrame) -> DataFrame:
-    """Where each session stands after ``steps``, in the form that ``resume`` takes."""
-    numbered = steps.withColumnRenamed("event_index", "position")
-    return sequence_ends(numbered, SESSION_KEYS, [PAGE_NUMBER])
+def stretch_summaries(steps: DataFrame) -> DataFrame:
+    """What matters of ``steps`` if they are only a stretch of their sessions.
+
+    That is each fault, and each session's opening row with the stretch's ``length`` and
+    ``last_number``.
+    """
+    openings = steps.groupBy(*SESSION_KEYS).agg(
+        F.min("event_index").alias("event_index"),
+        *(F.min_by(name, "event_index").alias(name) for name in TIME_ORDER),
+        F.count("*").alias("length"),
+        F.max_by(PAGE_NUMBER, "event_index").alias("last_number"),
+    )
+    return openings.unionByName(anomalies(steps, "ts"), allowMissingColumns=True)
+
+
+def continued_anomalies(summaries: DataFrame) -> DataFrame:
+    """The faults of stretches that come after ``pages_before`` pages, up to ``number_before``."""
+    shifted = {
+        "event_index": F.col("event_index") + F.col("pages_before"),
+        "previous_number": F.coalesce("previous_number", "number_before"),
+    }
+    return anomalies(_judged(summaries.withColumns(shifted)), "ts")
 
 
 def breaks_per_session(events: DataFrame) -> DataFrame:
@@ -149,7 +161,7 @@ def shares(counts: DataFrame) -> DataFrame:
 def faults_by_agent(events: DataFrame) -> DataFrame:
     """Steps, resets and skips per user agent; a step belongs to the row that it leads to."""
     return (
-        steps_by_time(page_events(events, keep=["ua_header"]), ties=["ua_header", *FINGERPRINT])
+        steps_by_time(page_events(events, keep=["ua_header"]), ties=["ua_header", FINGERPRINT])
         .where(F.col("event_index") > 0)
         .groupBy("ua_header")
         .agg(F.count("*").alias("transitions"), *_fault_counts())
@@ -164,11 +176,11 @@ def anomalies_by_arrival(deliveries: DataFrame) -> DataFrame:
     the transport rather than of the tracker's numbering.
     """
     pages = page_events(deliveries, keep=["delivery_id"]).where(takes_part("delivery_id"))
-    first_deliveries = pages.groupBy(*SESSION_KEYS, *TIME_ORDER, *FINGERPRINT).agg(
+    first_deliveries = pages.groupBy(*SESSION_KEYS, *TIME_ORDER, FINGERPRINT).agg(
         F.min("delivery_id").alias("delivery_id")
     )
     numbered = number_sequences(
-        first_deliveries.drop(*FINGERPRINT),
+        first_deliveries.drop(FINGERPRINT),
         keys=SESSION_KEYS,
         order=["delivery_id"],
         is_long=hot_keys(pages, SESSION_KEYS),

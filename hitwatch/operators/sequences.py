@@ -25,25 +25,18 @@ def number_sequences(
     order: Sequence[str],
     is_long: Column | None,
     carry: Sequence[str] = (),
-    resume: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``position`` (from 0) and the ``carry`` columns of the row before as ``previous_<name>``.
 
-    Rows that tie in ``keys`` and ``order`` count once. Earlier rows that these ones continue can be
-    passed as ``resume``, in the form of their :func:`sequence_ends`.
+    Rows that tie in ``keys`` and ``order`` count once.
     """
     short = _numbered(rows if is_long is None else rows.where(~is_long), keys, order, carry)
-    if resume is not None:
-        short = _continued(short, keys, carry, resume)
     if is_long is None:
         return short
     pieces = _cut_evenly(rows.where(is_long).dropDuplicates([*keys, *order]), [*keys, *order])
     piece_keys = [*keys, _PIECE]
     long = stage(_numbered(pieces, piece_keys, order, carry)).rows
-    ends = sequence_ends(long, piece_keys, carry)
-    if resume is not None:
-        ends = ends.unionByName(resume.where(is_long), allowMissingColumns=True)
-    before = F.broadcast(_before_each_piece(ends, keys))
+    before = F.broadcast(_before_each_piece(sequence_ends(long, piece_keys, carry), keys))
     return short.unionByName(_continued(long, piece_keys, carry, before).drop(_PIECE))
 
 
@@ -116,8 +109,8 @@ def _numbered(
 
 
 def _before_each_piece(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where the sequence stands as each piece begins. An end without a piece precedes them all."""
-    along = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(_PIECE))
+    """Where the sequence stands as each piece begins."""
+    along = Window.partitionBy(*keys).orderBy(_PIECE)
     return ends.select(
         *keys,
         _PIECE,

@@ -75,15 +75,24 @@ class AppendTable:
 
     def read_with_commit(self) -> DataFrame:
         """All stored rows, each with the number of the commit that wrote it."""
+        return self.read_commits(self._live_commits())
+
+    def read_commits(self, numbers: range) -> DataFrame:
+        """The same for some commits only; the others are not even listed."""
         if not self.schema:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         schema = StructType([*self.schema, StructField(COMMIT, LongType())])
-        if not self.commits:
+        if not numbers:
             return small_table(self.spark, [], schema)
-        folders = [filesystem.literal(self._folder(number)) for number in self._live_commits()]
+        folders = [filesystem.literal(self._folder(number)) for number in numbers]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def follow(self) -> DataFrame:
+        """The rows of all commits as a stream, whole commits at a time."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(f"{filesystem.literal(self.path)}/{COMMIT}=*")
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 

@@ -82,23 +82,24 @@ def stage(rows: DataFrame, /, **metrics: Column) -> Staged:
     Unlike a cache this survives the loss of executors and cuts the lineage, and later plans know
     the table's true size. ``metrics`` are aggregates to take during the write.
     """
-    return _write(rows, _current_folder(rows.sparkSession), metrics)
+    return _write(rows, scratch_path(rows.sparkSession), metrics)
 
 
 def stage_once_built(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> Staged:
     """Stage what ``build`` returns, then remove the tables that it staged on the way."""
-    folder = _current_folder(spark)
+    path = scratch_path(spark)
     with short_lived_stages(spark):
-        return _write(build(*arguments), folder, {})
+        return _write(build(*arguments), path, {})
 
 
-def _current_folder(spark: SparkSession) -> str:
-    return _short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for files that go when the application ends."""
+    folder = _short_lived_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
-def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> Staged:
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    observation = Observation()
+def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Staged:
+    spark, observation = rows.sparkSession, Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     rows.write.parquet(path, compression="snappy")

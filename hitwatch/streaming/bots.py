@@ -12,15 +12,17 @@ from hitwatch.functions.bots import (
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators.bots import with_address
 from hitwatch.operators.skew import lookup_join
-from hitwatch.sources.tables import AppendTable, KeyedTable
+from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import Staged, stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed, wall_clock
-from hitwatch.streaming.runner import StreamJob, has_batch
+from hitwatch.streaming.runner import StreamJob
 
 _ALERT = (
     "ip string, delivery_id long, received_ts timestamp_ntz, reason string, requests_so_far long"
 )
-_ADDRESS = "ip string, requests long, has_untagged boolean, has_alerted boolean"
+
+# Up to this setting's rank, Spark itself cuts a ranking short before the shuffle.
+_EARLY_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def alert_on_heavy_hitters(
@@ -55,66 +57,78 @@ def alert_on_hidden_bots(feed: Feed, output_dir: str, threshold: int = REQUEST_T
     the address has over ``threshold`` rows, an untagged one among them. The feed's files must come
     in ``delivery_id`` order.
 
-    The per-address state is a table and not a grouped state function, which would have to take
-    all rows of the busiest address through one task.
+    The counts per address are a streaming aggregate, so they are summed before the shuffle and a
+    batch touches only the state of its own addresses. The aggregate also names the batch's files,
+    which are read once more to find the very delivery.
     """
-    signs = with_address(feed.deliveries()).select(
-        "ip",
-        "delivery_id",
-        "received_ts",
-        (~is_tagged()).alias("is_untagged"),
-        (~is_tagged() & has_suspicious_agent()).alias("is_giveaway"),
+    either = F.stack(F.lit(2), "ip", F.lit(None), F.lit(None), "file").alias("ip", "file")
+    totals = (
+        _with_signs(feed.deliveries_with_file())
+        .select(either, "delivery_id", "is_untagged", "is_giveaway")
+        .groupBy("ip", "file")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min(F.when(F.col("is_untagged"), F.col("delivery_id"))).alias("first_untagged"),
+            F.min(F.when(F.col("is_giveaway"), F.col("delivery_id"))).alias("first_giveaway"),
+        )
+        .where(F.col("file").isNotNull() | _is_caught(threshold))
     )
     job = StreamJob(feed, output_dir)
     alerts = AppendTable(feed.spark, job.path("alerts"), schema=_ALERT)
-    addresses = KeyedTable(feed.spark, job.path("addresses"), ["ip"], schema=_ADDRESS)
 
-    def judge_batch(rows: DataFrame, batch: int) -> None:
-        # The state is committed last, so a batch that is run again finds the same alerts.
-        changes = stage(_advance_addresses(rows, addresses.lookup(rows), threshold))
-        if not has_batch(alerts, batch):
-            alerts.add(_pinpoint_alerts(rows, changes, threshold), batch=batch)
-        addresses.add(changes.rows, batch=batch)
+    def judge_batch(changed: DataFrame, batch: int) -> None:
+        files = [row.file for row in changed.select("file").dropna().collect()]
+        rows = with_address(feed.read_again(files)).select("ip", "delivery_id", "received_ts")
+        caught = _newly_caught(rows, changed.drop("file"), threshold)
+        caught = stage(caught, addresses=F.count("*"))
+        if caught.metrics["addresses"]:
+            alerts.add(_pinpoint_alerts(rows, caught, threshold), batch=batch)
 
-    job.for_each_batch(addresses, signs, judge_batch)
+    job.for_each_batch(alerts, totals, judge_batch, "update")
     job.run()
-    return job.finish(alerts.read(), "alerts")
+    return job.finish(alerts.read())
+
+
+def _with_signs(deliveries: DataFrame) -> DataFrame:
+    signs = {"is_untagged": ~is_tagged(), "is_giveaway": ~is_tagged() & has_suspicious_agent()}
+    return with_address(deliveries).withColumns(signs)
+
 
+def _is_caught(threshold: int) -> Column:
+    is_heavy = F.col("first_untagged").isNotNull() & (F.col("requests") > threshold)
+    return F.col("first_giveaway").isNotNull() | is_heavy
 
-def _advance_addresses(rows: DataFrame, known: DataFrame, threshold: int) -> DataFrame:
-    """Each address's state after the batch, and whether it ``alerts_now``."""
-    delivery = F.col("delivery_id")
+
+def _newly_caught(rows: DataFrame, caught: DataFrame, threshold: int) -> DataFrame:
+    """The ``caught`` addresses that were not so before ``rows``, with their ``new_rows``.
+
+    ``first_untagged`` is kept only if it is among these rows.
+    """
     news = rows.groupBy("ip").agg(
-        F.count("*").alias("new_rows"),
-        F.min(F.when(F.col("is_untagged"), delivery)).alias("first_untagged"),
-        F.min(F.when(F.col("is_giveaway"), delivery)).alias("first_giveaway"),
+        F.count("*").alias("new_rows"), F.min("delivery_id").alias("first_new")
     )
-    requests = F.col("requests") + F.col("new_rows")
-    has_untagged = F.col("has_untagged") | F.col("first_untagged").isNotNull()
-    is_caught = F.col("first_giveaway").isNotNull() | (has_untagged & (requests > threshold))
+    had_untagged = F.col("first_untagged") < F.col("first_new")
+    had_giveaway = F.col("first_giveaway") < F.col("first_new")
+    was_heavy = had_untagged & (F.col("requests") - F.col("new_rows") > threshold)
     return (
-        news.join(known, "ip", "left")
-        .fillna({"requests": 0, "has_untagged": False, "has_alerted": False})
-        .select(
-            "ip",
-            requests.alias("requests"),
-            has_untagged.alias("has_untagged"),
-            (F.col("has_alerted") | is_caught).alias("has_alerted"),
-            (~F.col("has_alerted") & is_caught).alias("alerts_now"),
-            "new_rows",
-            "first_giveaway",
-            F.when(~F.col("has_untagged"), F.col("first_untagged")).alias("first_untagged"),
-        )
+        caught.join(news, "ip")
+        .where(~F.coalesce(had_giveaway | was_heavy, F.lit(False)))
+        .withColumn("first_untagged", F.when(~had_untagged, F.col("first_untagged")))
     )
 
 
-def _pinpoint_alerts(rows: DataFrame, changes: Staged, threshold: int) -> DataFrame:
-    """Find the delivery at which each address that ``alerts_now`` does so.
+def _first_rows(rows: DataFrame, limit: int, *per: str) -> DataFrame:
+    nth = F.row_number().over(Window.partitionBy(*per).orderBy("delivery_id"))
+    return rows.withColumn("nth", nth).where(F.col("nth") <= limit)
+
+
+def _pinpoint_alerts(rows: DataFrame, caught: Staged, threshold: int) -> DataFrame:
+    """Find the delivery at which each newly ``caught`` address alerts.
 
     It is its first giveaway, its first untagged row or the row that takes it over the threshold.
     Only the last needs an order, and of no more than an address's first ``threshold + 1`` rows.
     """
-    suspects = lookup_join(rows, changes.where("alerts_now"), "ip", weight="new_rows")
+    suspects = lookup_join(rows, caught, "ip", weight="new_rows")
     delivery, earlier_rows = F.col("delivery_id"), F.col("requests") - F.col("new_rows")
 
     def moment(at: Column, received: Column, so_far: Column) -> Column:
@@ -126,10 +140,12 @@ def _pinpoint_alerts(rows: DataFrame, changes: Staged, threshold: int) -> DataFr
         so_far = F.max(earlier_rows) + F.count_if(delivery <= F.col(name))
         return moment(F.max(name), received, so_far).alias(name)
 
-    nth = F.row_number().over(Window.partitionBy("ip").orderBy(delivery))
+    early = suspects
+    if threshold >= int(rows.sparkSession.conf.get(_EARLY_RANK_LIMIT)):
+        by_task = suspects.withColumn("task", F.spark_partition_id())
+        early = _first_rows(by_task, threshold + 1, "ip", "task")
     crossings = (
-        suspects.withColumn("nth", nth)
-        .where(F.col("nth") <= threshold + 1)
+        _first_rows(early, threshold + 1, "ip")
         .withColumn("crossing", moment(delivery, F.col("received_ts"), earlier_rows + F.col("nth")))
         .where(F.col("crossing.requests_so_far") == threshold + 1)
         .select("ip", "crossing")

@@ -1,7 +1,9 @@
 """The live feed: a folder into which the collector drops Parquet files of deliveries, in order."""
 
 import io
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +59,16 @@ class Feed:
         """The stream of all deliveries."""
         return self._read().where(F.col(_END_MARK).isNull()).drop(_END_MARK)
 
+    def deliveries_with_file(self) -> DataFrame:
+        """The same with the ``file`` of each row, by which :meth:`read_again` finds it."""
+        rows = self._read().withColumn("file", F.col("_metadata.file_path"))
+        return rows.where(F.col(_END_MARK).isNull()).drop(_END_MARK)
+
+    def read_again(self, files: Iterable[str]) -> DataFrame:
+        """The deliveries in some of the feed's files, as a table."""
+        paths = (filesystem.literal(unquote(file)) for file in files)
+        return self.spark.read.schema(HIT_FEED).parquet(*paths)
+
     def timely(self, keep: Column | None = None) -> DataFrame:
         """The timely deliveries that meet ``keep``, with ``ts`` as a watermarked ``event_time``.
 

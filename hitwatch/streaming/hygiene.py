@@ -1,34 +1,24 @@
 """Clean the live feed and route its faulty rows."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.clock import bin_start
-from hitwatch.functions.identity import FINGERPRINT, fingerprint
 from hitwatch.jobs.run import JobRun
 from hitwatch.operators import content
 from hitwatch.operators.intake import count_side_by_side
-from hitwatch.session import ship_with_tasks
 from hitwatch.sources.schemas import EVENT
 from hitwatch.streaming.feed import EVENT_TIME, Feed
 from hitwatch.streaming.runner import StreamJob
 
-ship_with_tasks(__name__)
-
 
 def clean_feed(feed: Feed, output_dir: str) -> JobRun:
     """Append each timely event once, unless its bot tag is 1, to a table partitioned by date.
 
-    Only an event's fingerprint is remembered, and only until the watermark shows that no copy of
-    it can be timely.
+    An event is written and forgotten when the watermark shows that no copy of it can be timely.
+    Copies are compared by value and merged before the shuffle, so a flood of them fills no task.
     """
-    timely = feed.timely(~is_confirmed_bot()).select(*EVENT.names, EVENT_TIME, *fingerprint(EVENT))
-    thinned = timely.mapInArrow(_drop_nearby_copies, timely.schema)
-    events = thinned.dropDuplicates([EVENT_TIME, *FINGERPRINT])
+    events = feed.timely(~is_confirmed_bot()).groupBy(EVENT_TIME, *EVENT.names).count()
     job = StreamJob(feed, output_dir)
     job.append("events", events.select(*EVENT.names, F.to_date("ts").alias("date")), ["date"])
     job.set_aside_untimely()
@@ -36,14 +26,6 @@ def clean_feed(feed: Feed, output_dir: str) -> JobRun:
     return job.finish(job.read("events").drop("date"))
 
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep a flood of copies off one task: a stream's ``dropDuplicates`` has no partial step."""
-    for batch in batches:
-        fingerprints = np.column_stack([batch[name] for name in FINGERPRINT])
-        _, firsts = np.unique(fingerprints, axis=0, return_index=True)
-        yield batch.take(np.sort(firsts))
-
-
 def route_missing_nodes(feed: Feed, output_dir: str) -> JobRun:
     """Split deliveries into ``passed`` and ``quarantined`` by the content-id check.
 

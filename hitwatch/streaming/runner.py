@@ -1,5 +1,6 @@
 """Run the streams of one job together, each with its own checkpoint and exactly-once output."""
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Spark remembers the progress of a stream's last 100 batches, which take longer than this.
+_PROGRESS_CHECK_SECONDS = 10
+
 # Takes a micro-batch's rows and its number.
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -48,12 +52,6 @@ def _stream_defaults(spark: SparkSession, output_dir: str) -> dict[str, str]:
     return STREAM_DEFAULTS | per_core | on_disk
 
 
-def _missed_rows(query: StreamingQuery) -> bool:
-    """Whether rows were behind the watermark, which cannot happen while the feed is in order."""
-    operators = (step for batch in query.recentProgress for step in batch.stateOperators)
-    return any(step.numRowsDroppedByWatermark for step in operators)
-
-
 def has_batch(table: AppendTable, batch: int) -> bool:
     """Whether ``table`` holds the effect of a micro-batch, as it may when one is run again."""
     return table.progress.get("batch", -1) >= batch
@@ -67,7 +65,7 @@ class StreamJob:
         self.output_dir = output_dir
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
-        self._notes: list[str] = []
+        self._downstream: list[DataStreamWriter] = []
 
     def path(self, table: str) -> str:
         """Where the job keeps ``table``."""
@@ -90,12 +88,18 @@ class StreamJob:
         return stored
 
     def for_each_batch(
-        self, table: AppendTable, rows: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        table: AppendTable,
+        rows: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        downstream: bool = False,
     ) -> None:
         """Pass ``handle`` each micro-batch that has rows and that ``table`` does not hold yet.
 
         The handler's last step must be to commit to ``table`` with the number as ``batch``. A batch
-        is written out first, so it can be read many times without touching the stream's state.
+        is written out first, so it can be read many times without touching the stream's state. A
+        ``downstream`` stream reads what earlier ones write, so it catches up after them.
         """
         spark = self.feed.spark
 
@@ -107,28 +111,35 @@ class StreamJob:
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_once)
         self._writers[filesystem.base_name(table.path)] = writer
+        if downstream:
+            self._downstream.append(writer)
+
+    def run(self, every_second: Callable[[], None] = lambda: None) -> bool:
+        """Run all streams as the feed prescribes; return whether they have seen its very end.
 
-    def run(self) -> bool:
-        """Run all streams as the feed prescribes; return whether they have seen its very end."""
+        A job that keeps running calls ``every_second`` while it waits. If feed files come so far
+        out of order that rows fall behind a watermark, this run and all later ones fail.
+        """
         feed, queries = self.feed, []
         every = feed.poll_interval
         trigger = {"processingTime": every} if every else {"availableNow": True}
         reaches_end = bool(every) or feed.is_closed()
+        self._require_all_rows(queries)
         try:
-            with default_settings(feed.spark, _stream_defaults(feed.spark, self.output_dir)):
-                for table, writer in self._writers.items():
+            for table, writer in self._writers.items():
+                if writer in self._downstream and not every:
+                    self._wait_for(queries)
+                with default_settings(feed.spark, _stream_defaults(feed.spark, self.output_dir)):
                     checkpoint = self.path(f"checkpoints/{table}")
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             if every:
-                self._follow_until_closed(queries)
+                self._follow_until_closed(queries, every_second)
             else:
-                for query in queries:
-                    query.awaitTermination()
+                self._wait_for(queries)
         finally:
             for query in queries:
                 query.stop()
-        if any(map(_missed_rows, queries)):
-            self._notes.append("rows were left out because feed files came out of arrival order")
+            self._require_all_rows(queries)
         return reaches_end
 
     def read(self, table: str) -> DataFrame:
@@ -138,11 +149,35 @@ class StreamJob:
     def finish(self, result: DataFrame, *more_tables: str) -> JobRun:
         """The job's outcome, listing the table of each stream and ``more_tables``."""
         written = {table: self.path(table) for table in (*more_tables, *self._writers)}
-        return finish(result, written=written, notes=self._notes)
+        return finish(result, written=written)
 
-    def _follow_until_closed(self, queries: list[StreamingQuery]) -> None:
-        while not self.feed.is_closed():
-            if any(query.awaitTermination(timeout=1) for query in queries):
+    def _wait_for(self, queries: list[StreamingQuery]) -> None:
+        for query in queries:
+            while not query.awaitTermination(_PROGRESS_CHECK_SECONDS):
+                self._require_all_rows(queries)
+
+    def _follow_until_closed(self, queries: list[StreamingQuery], tick: Callable[[], None]) -> None:
+        for second in itertools.count(1):
+            if self.feed.is_closed():
+                break
+            if any(query.awaitTermination(timeout=1 / len(queries)) for query in queries):
                 raise RuntimeError("a stream was stopped before the feed was closed")
+            if second % _PROGRESS_CHECK_SECONDS == 0:
+                self._require_all_rows(queries)
+            tick()
         for query in queries:
             query.processAllAvailable()
+
+    def _require_all_rows(self, queries: list[StreamingQuery]) -> None:
+        """Fail if rows were ever behind a watermark. A mark keeps a retry from hiding the loss."""
+        spark, mark = self.feed.spark, self.path("_ROWS_LOST")
+        if not filesystem.exists(spark, mark):
+            batches = (batch for query in queries for batch in query.recentProgress)
+            steps = (step for batch in batches for step in batch.stateOperators)
+            if not any(step.numRowsDroppedByWatermark for step in steps):
+                return
+            filesystem.write_bytes(spark, mark, b"")
+        raise ValueError(
+            "rows were left out because feed files came out of arrival order; replay the feed "
+            f"into a new output folder, or remove {mark} to go on without them"
+        )

@@ -1,7 +1,11 @@
 """Visits and page-number faults in the live feed."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.devices import devices_used
@@ -10,17 +14,21 @@ from hitwatch.jobs.run import JobRun
 from hitwatch.operators import page_order
 from hitwatch.operators.page_order import SESSION_KEYS
 from hitwatch.operators.series import is_page_view
+from hitwatch.session import ship_with_tasks
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
-from hitwatch.sources.tables import AppendTable, KeyedTable
+from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed
-from hitwatch.streaming.runner import StreamJob, has_batch
+from hitwatch.streaming.runner import StreamJob
+
+ship_with_tasks(__name__)
 
-_ANOMALY = (
-    f"user_id string, session_id string, event_index long, ts timestamp_ntz, {PAGE_NUMBER} long, "
-    "previous_number long, delta long, anomaly_type string"
-)
-_POSITION = f"user_id string, session_id string, length long, last struct<{PAGE_NUMBER}: long>"
+_SESSION = "user_id string, session_id string"
+_STEP = f"{_SESSION}, event_index long, ts timestamp_ntz, {PAGE_NUMBER} long, previous_number long"
+_ANOMALY = f"{_STEP}, delta long, anomaly_type string"
+_STRETCH = f"{_STEP}, stretch long, length long, last_number long"
+_START = f"{_SESSION}, stretch long, pages_before long, number_before long"
+_POSITION = "pages long, number long"
 
 
 def cut_visits(feed: Feed, output_dir: str, pause: str = "30 minutes") -> JobRun:
@@ -46,27 +54,54 @@ def cut_visits(feed: Feed, output_dir: str, pause: str = "30 minutes") -> JobRun
 def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
     """Write each reset and skip once, in event-time order although rows arrive out of order.
 
-    Grouping by event holds each one back, copies merged, until the watermark has passed it. A
-    micro-batch thus continues its sessions exactly where the stored positions left off, and goes
-    through the same operator as the daily files.
+    A first stream holds each event back, copies merged, until the watermark has passed it. Its
+    micro-batches go through the same operator as the daily files, which splits long sessions, and
+    leave one summary per session. A second stream joins these stretches up. It keeps each session's
+    position in the state store and gets one row per session and batch, however busy the session.
     """
     has_keys = F.col(VISITOR).isNotNull() & F.col(SESSION).isNotNull()
     events = feed.timely(has_keys & F.col(PAGE_NUMBER).isNotNull() & ~is_confirmed_bot())
     pages = page_order.page_events(events, keep=[EVENT_TIME])
     final_pages = pages.groupBy(*pages.columns).count().drop(EVENT_TIME, "count")
     job = StreamJob(feed, output_dir)
+    stretches = AppendTable(feed.spark, job.path("stretches"), schema=_STRETCH)
     anomalies = AppendTable(feed.spark, job.path("anomalies"), schema=_ANOMALY)
-    positions = KeyedTable(feed.spark, job.path("positions"), SESSION_KEYS, schema=_POSITION)
+    starts = (
+        stretches.follow()
+        .where("event_index = 0")
+        .select(*SESSION_KEYS, "stretch", "length", "last_number")
+        .groupBy(*SESSION_KEYS)
+        .applyInPandasWithState(_advance_session, _START, _POSITION, "append", "NoTimeout")
+    )
 
-    def judge_batch(new: DataFrame, batch: int) -> None:
-        # The positions are committed last, so a batch that is run again finds the same anomalies.
-        steps = page_order.steps_by_time(new, resume=positions.lookup(new))
-        steps = stage(steps.drop(*FINGERPRINT)).rows
-        if not has_batch(anomalies, batch):
-            anomalies.add(page_order.anomalies(steps, "ts"), batch=batch)
-        positions.add(page_order.session_positions(steps), batch=batch)
+    def summarise(new: DataFrame, batch: int) -> None:
+        steps = stage(page_order.steps_by_time(new).drop(FINGERPRINT)).rows
+        summaries = page_order.stretch_summaries(steps)
+        stretches.add(summaries.withColumn("stretch", F.lit(stretches.commits + 1)), batch=batch)
 
-    job.for_each_batch(positions, final_pages, judge_batch)
+    def join_up(new: DataFrame, batch: int) -> None:
+        first, last = new.agg(F.min("stretch"), F.max("stretch")).first()
+        summaries = stretches.read_commits(range(first, last + 1))
+        placed = summaries.join(new, [*SESSION_KEYS, "stretch"])
+        anomalies.add(page_order.continued_anomalies(placed), batch=batch)
+
+    job.for_each_batch(stretches, final_pages, summarise)
     job.set_aside_untimely()
+    job.for_each_batch(anomalies, starts, join_up, downstream=True)
     job.run()
-    return job.finish(anomalies.read(), "anomalies")
+    return job.finish(anomalies.read())
+
+
+def _advance_session(
+    key: tuple[str, str], frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Tell each new stretch of a session where the session stood before it."""
+    (pages, number), starts = state.getOption or (0, None), []
+    columns = "stretch", "length", "last_number"
+    new = (row for frame in frames for row in zip(*(frame[name].tolist() for name in columns)))
+    for stretch, length, last_number in sorted(new):
+        starts.append((*key, stretch, pages, number))
+        pages, number = pages + length, last_number
+    state.update((pages, number))
+    names = ["user_id", "session_id", "stretch", "pages_before", "number_before"]
+    yield pd.DataFrame(starts, columns=names, dtype=object)

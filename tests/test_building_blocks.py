@@ -53,7 +53,7 @@ def test_ends_and_plateaus_are_no_maxima(spark, counts, maxima):
 
 
 @pytest.mark.parametrize("long_keys", [None, ["hot"], ["hot", "k1", "k2", "k3"]])
-def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark, long_keys):
+def test_sequences_do_not_depend_on_which_are_split(spark, long_keys):
     draw = random.Random(1)
     keys = ["hot", "hot", "k1", "k2"]
     rows = [(draw.choice(keys), n, draw.choice([None, n])) for n in range(400)]
@@ -71,10 +71,8 @@ def test_sequences_do_not_depend_on_which_are_split_or_where_they_resume(spark,
         is_long=long_keys and F.col("key").isin(long_keys),
         carry=["value"],
     )
-    earlier = number(table.where("order < 100"))
-    assert_same_rows(earlier, expected[:100])
-    ends = sequences.sequence_ends(earlier, ["key"], ["value"])
-    assert_same_rows(number(table.where("order >= 100"), resume=ends), expected[100:])
+    assert_same_rows(number(table.where("order < 100")), expected[:100])
+    assert_same_rows(number(table), expected)
 
 
 def test_running_sums_include_ties_wherever_the_cuts_fall(spark):
@@ -117,10 +115,17 @@ def test_fingerprints_tell_apart_whatever_differs_only_in_nulls(spark):
     rows = product([None, 0], [None, 0], lists, lists, [None, (None, 0), (0, None)])
     schema = "a long, b long, c array<long>, d array<int>, e struct<x: long, y: long>"
     table = spark.createDataFrame(list(rows) * 2, schema)
-    copies = table.groupBy(*fingerprint(table.schema)).count()
+    copies = table.groupBy(fingerprint(table.schema)).count()
     assert_same_rows(copies.select("count").distinct(), [(2,)])
 
 
+def test_fingerprints_keep_microseconds_and_the_borders_of_texts(spark):
+    texts = [None, "", "-", "1:a:-", "a", "a:-1:a"]
+    rows = list(product(texts, texts, [at(), at(microseconds=1)]))
+    table = spark.createDataFrame(rows, "a string, b string, ts timestamp_ntz")
+    assert table.select(fingerprint(table.schema)).distinct().count() == len(rows)
+
+
 def test_ranking_breaks_ties_by_code_point(spark):
     rows = spark.createDataFrame([("😀", 1), ("￿", 1), ("a", 1), ("z", 2)], "name string, n int")
     ranked = top(rows, 3, by="n", ties="name")

@@ -3,14 +3,11 @@
 from collections import Counter
 from unittest.mock import Mock
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hitwatch.functions.identity import FINGERPRINT
-from hitwatch.operators import pacing, page_order, sequences, skew
+from hitwatch.operators import cleaning, pacing, page_order, sequences, skew
 from hitwatch.sources.workspace import stage
-from hitwatch.streaming import hygiene
 from tests.builders import at, hit, hits
 from tests.compare import assert_same_rows
 
@@ -77,8 +74,11 @@ def test_a_busy_date_gets_many_tasks_and_a_quiet_one_few(spark, as_if_huge):
     assert spread.select("ts", F.spark_partition_id()).distinct().count() < 50 + 8
 
 
-def test_copies_in_a_stream_are_thinned_before_the_shuffle():
-    rows = [(1, 1, "first"), (1, 2, "other"), (1, 1, "copy"), (-1, 1, "last")]
-    batch = pa.record_batch(list(zip(*rows)), names=[*FINGERPRINT, "label"])
-    (thinned,) = hygiene._drop_nearby_copies([batch])
-    assert thinned["label"].to_pylist() == ["first", "other", "last"]
+def test_only_possible_copies_of_a_late_row_leave_the_stored_day(spark, request):
+    stored = hits(spark, [hit(ts=at(seconds=n // 2), ip=f"ip{n % 2}") for n in range(2000)])
+    late = hits(spark, [hit(ts=at(seconds=7), ip="ip1", url="/new")])
+    possible = cleaning.possible_copies(stored, late)
+    assert_same_rows(possible.select("ts", "ip"), [(at(seconds=7), "ip1")])
+    assert "hashpartitioning" not in possible._jdf.queryExecution().executedPlan().toString()
+    request.getfixturevalue("as_if_huge")
+    assert cleaning.possible_copies(stored, late) is stored
