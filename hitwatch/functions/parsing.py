@@ -9,6 +9,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _PLAIN_TIMESTAMP = rf"{_DATE} {_TIME}"
 _EVENT_TIMESTAMP = rf"{_DATE}[ T]{_TIME}(\.\d{{1,6}})?"
+_ISO_TIMESTAMP = rf"\A({_DATE}([ T]\d\d:\d\d(:\d\d(\.\d{{1,9}})?)?)?)(Z| ?[+-]\d\d(:?\d\d)?)?\z"
 _DECIMAL = r" *[+-]?(\d+(\.\d*)?|\.\d+) *"
 _SHORT_INTEGER = r"-?\d{1,9}"
 _DAILY_FILE = rf"\Adata_({_DATE})\.parquet\z"
@@ -28,6 +29,11 @@ def event_timestamp(text: Column) -> Column:
     return _cast_matching(text, _EVENT_TIMESTAMP, "timestamp_ntz")
 
 
+def iso_timestamp(text: Column) -> Column:
+    """A real date or time in ISO 8601, as written: a zone is allowed but shifts nothing."""
+    return F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
+
+
 def decimal_number(text: Column) -> Column:
     """A number in plain decimal notation, outer spaces ignored."""
     return _cast_matching(text, _DECIMAL, "double")

@@ -9,17 +9,20 @@ from hitwatch.functions.bots import REQUEST_THRESHOLD
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import behaviour, bots
 from hitwatch.operators.ranking import top
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import write_csv
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def find_hidden_bots(
     spark: SparkSession, events_path: str, output_dir: str, threshold: int = REQUEST_THRESHOLD
 ) -> JobRun:
     """Flag untagged bots by request volume or user-agent text, and export every bot row."""
-    files = load_events(spark, events_path)
-    profiles = stage(bots.address_profiles(files.events))
+    files = load_events(spark, events_path, needs_times=True)
+    hourly = stage(bots.address_profiles(files.events, F.hour("ts").alias("hour"))).rows
+    profiles = stage(bots.merged_profiles(hourly))
     caught = bots.bot_addresses(profiles.rows, threshold).select("ip", "requests")
     caught = stage(caught, addresses=F.count("*"))
     bot_rows = bots.flag_bots(files.events, threshold, caught).where("is_bot")
@@ -28,7 +31,7 @@ def find_hidden_bots(
         bot_rows,
         reports={
             "totals": bots.detection_totals(profiles.rows, threshold),
-            "rows_per_hour": bots.rows_per_hour(files.events).orderBy("hour"),
+            "rows_per_hour": bots.rows_per_hour(hourly).orderBy("hour"),
             "top_bots": bots.top_bots(profiles.rows, threshold),
         },
         writes={"bots": export} if caught.metrics["addresses"] else {},
@@ -36,11 +39,12 @@ def find_hidden_bots(
     )
 
 
+@skipping_damaged_files
 def score_bot_behaviour(
     spark: SparkSession, events_path: str, folds: int = behaviour.FOLDS
 ) -> JobRun:
     """Learn how tagged bots behave and rank the untagged addresses that behave alike."""
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     scored = behaviour.bot_likeness(files.events, folds)
     suspects = top(scored.where(~F.col("is_tagged")), 10, by="bot_score", ties="ip")
     return finish(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import content
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import ALL_FILES, load_events
 from hitwatch.sources.exports import write_csv_if_any, write_parquet
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def find_missing_node_ids(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
     """Find and export the rows that describe content but lack its id."""
     files = load_events(spark, events_path, ALL_FILES)
@@ -40,6 +42,7 @@ def count_missing_node_ids(rows: DataFrame, output_dir: str) -> JobRun:
     )
 
 
+@skipping_damaged_files
 def recover_node_ids(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
     """Write all events with the ids filled in that other rows of the same url agree on."""
     files = load_events(spark, events_path)

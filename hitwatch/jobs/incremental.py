@@ -18,6 +18,7 @@ from hitwatch.operators import bots, sketches
 from hitwatch.operators.series import page_view_series
 from hitwatch.sources.events import file_names
 from hitwatch.sources.tables import AppendTable, KeyedTable
+from hitwatch.sources.workspace import stage
 
 _MINUTE = "ts timestamp_ntz, requests long, files long, last_file string"
 _ADDRESS = (
@@ -82,6 +83,7 @@ def _changed_minutes(table: KeyedTable, new: DataFrame) -> DataFrame:
     parts = page_view_series(new, per=["file_name"]).select(
         "ts", "requests", F.lit(1).alias("files"), F.col("file_name").alias("last_file")
     )
+    parts = stage(parts).rows
     return (
         parts.unionByName(table.lookup(parts))
         .groupBy("ts")
@@ -94,7 +96,7 @@ def _changed_minutes(table: KeyedTable, new: DataFrame) -> DataFrame:
 
 
 def _changed_addresses(table: KeyedTable, threshold: int, new: DataFrame) -> DataFrame:
-    per_file = bots.address_profiles(new, "file_name")
+    per_file = stage(bots.address_profiles(new, "file_name")).rows
     # The stored entry has no file name and so comes first.
     so_far = Window.partitionBy("ip").orderBy(F.asc_nulls_first("file_name"))
     is_marked = F.col("tagged_rows") + F.col("suspicious_rows") > 0

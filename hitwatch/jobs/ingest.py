@@ -11,20 +11,60 @@ from hitwatch.concurrency import run_together
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import cleaning, intake
-from hitwatch.operators.skew import lookup_join
+from hitwatch.operators.skew import lookup_join, spread_dates
 from hitwatch.sources import filesystem
-from hitwatch.sources.events import DAILY_FILES, load_events
+from hitwatch.sources.damage import is_damaged, skipping_damaged_files
+from hitwatch.sources.events import ALL_FILES, DAILY_FILES, load_events
 from hitwatch.sources.exports import append_parquet, read_parquet, write_parquet
 from hitwatch.sources.layouts import describe_layout
 from hitwatch.sources.schemas import EVENT
-from hitwatch.sources.tables import AppendTable
+from hitwatch.sources.tables import AppendTable, small_table
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def list_daily_files(spark: SparkSession, events_path: str, pattern: str = DAILY_FILES) -> JobRun:
     """Load a folder of daily files and show what each readable one holds."""
     files = load_events(spark, events_path, pattern)
-    return finish(cleaning.file_inventory(files.events), notes=files.warnings)
+    return finish(stage(cleaning.file_inventory(files.events)).rows, notes=files.warnings)
+
+
+@skipping_damaged_files
+def take_in_checked(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
+    """Load each Parquet source whole or not at all into one event table with typed times.
+
+    The result has each source's ``status``: the first that applies of ``unreadable``, ``no_ts``,
+    ``bad_ts`` and ``loaded``, with the counts and times of its rows in the written table.
+    """
+    files = load_events(spark, events_path, ALL_FILES, needs_times=True)
+    path = f"{output_dir}/events_{run_stamp()}"
+    with filesystem.temporary_folder(spark, output_dir) as aside:
+        filesystem.publish(spark, write_parquet(files.events, f"{aside}/events"), path)
+
+    # A source that was rejected for its times has not been read in full yet.
+    undecided = (source for source, why in files.rejected.items() if why.status != "unreadable")
+    damaged = run_together(spark, {each: partial(is_damaged, spark, each) for each in undecided})
+    verdicts = [{"file_name": name, "status": "loaded"} for name in files.file_names]
+    for name, (source, why) in zip(files.skipped, files.rejected.items()):
+        status = "unreadable" if damaged.get(source) else why.status
+        verdicts.append({"file_name": name, "status": status, "bad_times": why.bad_times})
+    verdicts = small_table(spark, verdicts, "file_name string, status string, bad_times long")
+    counts = (
+        read_parquet(spark, path, files.events.schema)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count("ts").alias("timed_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    return finish(
+        verdicts.drop("bad_times").join(counts, "file_name", "left").fillna(0),
+        reports={"rejected": verdicts.where("status != 'loaded'")},
+        written={"events": path},
+        notes=files.warnings,
+    )
 
 
 def accept_legacy_files(rows: DataFrame, output_dir: str) -> JobRun:
@@ -65,7 +105,10 @@ def normalize_layouts(sources: Mapping[str, DataFrame], store_dir: str) -> JobRu
     def add_new_files(table: AppendTable, wanted: DataFrame) -> str:
         loaded = table.progress.get("files", [])
         if new := sorted(offered.difference(loaded)):
-            table.add(wanted.where(origin.isin(new)) if loaded else wanted, files=loaded + new)
+            wanted = wanted.where(origin.isin(new)) if loaded else wanted
+            if table.partition_by:
+                wanted = spread_dates(wanted, wanted.columns).drop("task")
+            table.add(wanted, files=loaded + new)
         return table.path
 
     events = AppendTable(spark, f"{store_dir}/events", partition_by=["date"])
@@ -88,6 +131,7 @@ def normalize_layouts(sources: Mapping[str, DataFrame], store_dir: str) -> JobRu
     return finish(events.read() if events.commits else usable, written=written, notes=notes)
 
 
+@skipping_damaged_files
 def clean_events(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
     """Write one copy of each event, without the rows whose bot tag is 1."""
     files = load_events(spark, events_path)
@@ -112,9 +156,9 @@ def clean_events(spark: SparkSession, events_path: str, output_dir: str) -> JobR
 def merge_into_store(events: DataFrame, store_dir: str) -> JobRun:
     """Add the events that the date-partitioned store lacks, and count the outcome per date.
 
-    Only the stored dates that ``events`` touch are compared, and only dates with new events get new
-    files. What is added depends on nothing but the store's content, so a merge that was stopped
-    midway or is repeated stores no event twice.
+    Only the stored dates that ``events`` touch are read, only their possible copies are shuffled,
+    and only dates with new events get new files. What is added depends on nothing but the store's
+    content, so a merge that was stopped midway or is repeated stores no event twice.
     """
     spark = events.sparkSession
     dated = events.select(*EVENT.names, F.to_date("ts").alias("date"))
@@ -123,6 +167,7 @@ def merge_into_store(events: DataFrame, store_dir: str) -> JobRun:
         before = read_parquet(spark, store_dir, dated.schema)
         dates = [row.date for row in dated.select("date").distinct().collect()]
         touched = before.where(F.col("date").isin(dates) | F.col("date").isNull())
+        touched = cleaning.possible_copies(touched, dated)
     new = cleaning.unseen_events(dated, touched).withColumn("date", F.to_date("ts"))
     append_parquet(new, store_dir, "date")
 

@@ -1,8 +1,10 @@
 """Unusual time intervals, found with an isolation forest."""
 
+import datetime
+import re
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.jobs.run import JobRun, finish, run_stamp
@@ -10,11 +12,13 @@ from hitwatch.operators import facets, intervals
 from hitwatch.operators.forest import CONTAMINATION, ForestModel
 from hitwatch.operators.intervals import INTERVAL_MINUTES
 from hitwatch.operators.ranking import top
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import write_csv, write_csv_if_any
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def find_odd_intervals(
     spark: SparkSession,
     events_path: str,
@@ -23,7 +27,7 @@ def find_odd_intervals(
     contamination: float = CONTAMINATION,
 ) -> JobRun:
     """Flag intervals with unusual traffic, surges and drops alike, and export them."""
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     features = intervals.interval_features(files.events, minutes)
     judged = intervals.fit_interval_forest(features, minutes, contamination)[1].drop("cutoff")
     in_order, stamp = judged.orderBy("time_interval"), run_stamp()
@@ -46,6 +50,7 @@ def find_odd_intervals(
     return run
 
 
+@skipping_damaged_files
 def train_then_score(
     spark: SparkSession,
     events_path: str,
@@ -58,7 +63,7 @@ def train_then_score(
     The newest day (``is_new``) has no say in the model or the cutoff, so an incident that fills
     it cannot pass for normal.
     """
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     features = stage(intervals.interval_features(files.events, minutes)).rows
     date = F.to_date("time_interval")
     features = features.withColumn("is_new", date == features.agg(F.max(date)).scalar())
@@ -68,12 +73,13 @@ def train_then_score(
     return finish(judged, written={"model": model_dir}, notes=files.warnings)
 
 
+@skipping_damaged_files
 def score_intervals(
     spark: SparkSession, events_path: str, model_dir: str, output_dir: str
 ) -> JobRun:
     """Score new event files with a stored forest, at the interval width it was trained on."""
     model = ForestModel.load(spark, model_dir)
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     features = intervals.interval_features(files.events, model.context["interval_minutes"])
     judged = stage(model.transform(features)).rows
     path = f"{output_dir}/intervals_{run_stamp()}"
@@ -85,6 +91,7 @@ def score_intervals(
     )
 
 
+@skipping_damaged_files
 def search_all_columns(
     spark: SparkSession,
     events_path: str,
@@ -95,8 +102,38 @@ def search_all_columns(
     min_score: float = facets.MIN_SCORE,
 ) -> JobRun:
     """Search any columns for anomalies of unknown kind, and store a baseline for the live feed."""
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     findings = facets.search_history(files.events, baseline_dir, columns, minutes, min_score)
+    return _report_findings(findings, baseline_dir, output_dir, files.warnings)
+
+
+@skipping_damaged_files
+def search_new_files(
+    spark: SparkSession,
+    events_path: str,
+    baseline_dir: str,
+    output_dir: str,
+    since: str | None = None,
+    min_score: float = facets.MIN_SCORE,
+) -> JobRun:
+    """Search later files, such as those after a tracker release, against a stored baseline.
+
+    A fault that lasts for days has no say in what is normal. Late rows from before the date
+    ``since`` are left out; by default that is the first date in the files' names.
+    """
+    baseline = facets.Baseline.load(spark, baseline_dir)
+    files = load_events(spark, events_path, needs_times=True)
+    dates = re.findall(r"\d{4}-\d\d-\d\d", " ".join(files.file_names))
+    first_day = datetime.date.fromisoformat(since or min(dates, default="0001-01-01"))
+    events = files.events.where(F.to_date("ts") >= first_day)
+    counts = stage(facets.facet_counts(events, baseline.columns, baseline.minutes)).rows
+    findings = stage(baseline.findings(counts, min_score)).rows
+    return _report_findings(findings, baseline_dir, output_dir, files.warnings)
+
+
+def _report_findings(
+    findings: DataFrame, baseline_dir: str, output_dir: str, warnings: list[str]
+) -> JobRun:
     incidents = top(findings.where("is_lead"), 20, by="score", ties="window_start")
     path = f"{output_dir}/findings_{run_stamp()}"
     return finish(
@@ -104,5 +141,5 @@ def search_all_columns(
         reports={"top_findings": incidents.drop("is_lead")},
         writes={"findings": partial(write_csv_if_any, findings, path)},
         written={"baseline": baseline_dir},
-        notes=files.warnings,
+        notes=warnings,
     )

@@ -1,9 +1,11 @@
 """Checks within sessions: page numbering and devices."""
 
 from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import devices, page_order
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import read_parquet, write_parquet
 from hitwatch.sources.schemas import SESSION, VISITOR
@@ -11,6 +13,7 @@ from hitwatch.sources.tables import small_table
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def check_page_order(
     spark: SparkSession,
     events_path: str,
@@ -19,13 +22,13 @@ def check_page_order(
     session_column: str = SESSION,
 ) -> JobRun:
     """Remove copies and tagged bots, then store the resets and skips in each session's numbers."""
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     pages = page_order.page_events(files.events, visitor_column, session_column)
-    counted = Observation()
-    events = page_order.judge_events(pages).observe(counted, *page_order.event_counts())
+    pages, counted = stage(pages, rows_read=F.count("*")), Observation()
+    events = page_order.judge_events(pages.rows).observe(counted, *page_order.event_counts())
     anomalies = page_order.anomalies(events)
     path = write_parquet(anomalies, f"{output_dir}/page_order_{run_stamp()}")
-    figures = {"rows_read": files.events.count()} | counted.get
+    figures = pages.metrics | counted.get
     counts = small_table(spark, [figures], ", ".join(f"{name} bigint" for name in figures))
     return finish(
         read_parquet(spark, path, anomalies.schema),
@@ -35,9 +38,10 @@ def check_page_order(
     )
 
 
+@skipping_damaged_files
 def profile_devices(spark: SparkSession, events_path: str) -> JobRun:
     """Profile each daily file's sessions by device and by hour of day."""
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     usage = stage(devices.device_usage(files.events)).rows
     by_hour = devices.sessions_by_hour(files.events, per=["file_name"])
     run = finish(

@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import broadcasts, extrema, series
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import read_csv, write_csv
 from hitwatch.sources.schedule import read_schedule
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def explain_spikes(
     spark: SparkSession,
     events_path: str,
@@ -27,7 +29,7 @@ def explain_spikes(
     Writes the whole minute series and the peaks with all their broadcasts as CSV.
     """
     schedule = read_schedule(spark, schedule_path)
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     minutes = series.page_view_series(files.events)
     minutes = stage(extrema.mark_local_maxima(minutes, order=neighbours)).rows
     busiest = series.top_peaks(minutes, peaks, local_maxima_only)
@@ -50,6 +52,7 @@ def explain_spikes(
     )
 
 
+@skipping_damaged_files
 def export_peak_matches(
     spark: SparkSession,
     events_path: str,
@@ -59,7 +62,7 @@ def export_peak_matches(
 ) -> JobRun:
     """Export the busiest minutes with their list of broadcasts as CSV, and read the export back."""
     schedule = read_schedule(spark, schedule_path)
-    files = load_events(spark, events_path)
+    files = load_events(spark, events_path, needs_times=True)
     busiest = series.top_peaks(series.page_view_series(files.events), peaks)
     matches = broadcasts.list_shows(busiest, schedule)
     path = write_csv(matches, f"{output_dir}/peaks_{run_stamp()}")

@@ -10,25 +10,29 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import REQUEST_THRESHOLD
 from hitwatch.jobs.run import JobRun, finish, run_stamp
 from hitwatch.operators import traffic
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import load_events
 from hitwatch.sources.exports import write_csv
 from hitwatch.sources.workspace import stage
 
 
+@skipping_damaged_files
 def summarise_traffic(spark: SparkSession, events_path: str) -> JobRun:
     """Report traffic, distinct addresses and bot share overall, per date and per hour of day."""
-    files = load_events(spark, events_path)
-    profile = stage(traffic.traffic_profile(traffic.hourly_tallies(files.events))).rows
+    files = load_events(spark, events_path, needs_times=True)
+    tallies = stage(traffic.hourly_tallies(files.events)).rows
+    profile = stage(traffic.traffic_profile(tallies)).rows
     return finish(
         profile,
         reports={
             "traffic": profile.orderBy("level", "date", "hour"),
-            "top_addresses": traffic.top_addresses(traffic.address_tallies(files.events)),
+            "top_addresses": traffic.top_addresses(traffic.merged_tallies(tallies)),
         },
         notes=files.warnings,
     )
 
 
+@skipping_damaged_files
 def inspect_nights(
     spark: SparkSession,
     events_path: str,
@@ -48,9 +52,12 @@ def inspect_nights(
 
     in_period = traffic.is_night(start_hour, end_hour)
     label = f"night_{start_hour:02}00_{end_hour:02}59"
-    return _inspect(spark, events_path, output_dir, in_period, label, threshold, reports, strict)
+    files = load_events(spark, events_path, needs_times=True)
+    period = files.events.where(in_period)
+    return _inspect(period, files.warnings, output_dir, label, threshold, reports, strict)
 
 
+@skipping_damaged_files
 def inspect_hour(
     spark: SparkSession,
     events_path: str,
@@ -71,39 +78,39 @@ def inspect_hour(
     day = datetime.datetime.strptime(date, "%Y-%m-%d").date()
     in_period = traffic.is_in_hour(day, hour)
     label = f"{day:%Y%m%d}_{hour:02}00"
-    return _inspect(spark, events_path, output_dir, in_period, label, threshold, reports, strict)
+    files = load_events(spark, events_path, needs_times=True, date=day)
+    # An hour is a tiny part of the input, so copying it once beats reading the input twice.
+    period = stage(files.events.where(in_period).select("ts", "ip", "ua_is_bot", "ua_header")).rows
+    return _inspect(period, files.warnings, output_dir, label, threshold, reports, strict)
 
 
 def _inspect(
-    spark: SparkSession,
-    events_path: str,
+    period: DataFrame,
+    warnings: list[str],
     output_dir: str,
-    in_period: Column,
     label: str,
     threshold: int,
     reports: Callable[[DataFrame], dict[str, DataFrame]],
     strict: bool,
 ) -> JobRun:
-    files = load_events(spark, events_path)
-    period = files.events.where(in_period).select("ts", "ip", "ua_is_bot", "ua_header")
-    events = stage(period, rows=F.count("*"))
-    if strict and not events.metrics["rows"]:
+    tallies = stage(traffic.hourly_tallies(period), rows=F.count("*"))
+    if strict and not tallies.metrics["rows"]:
         raise ValueError(f"there are no rows in period {label}")
-    per_address = traffic.address_tallies(events.rows)
+    per_address = traffic.merged_tallies(tallies.rows)
     heavy = stage(traffic.heavy_tallies(per_address, threshold), rows=F.count("*"))
     hitters = traffic.heavy_hitters(heavy.rows, threshold)
-    rows = traffic.hitter_rows(events.rows, heavy)
+    rows = traffic.hitter_rows(period, heavy)
     export = partial(write_csv, rows, f"{output_dir}/heavy_rows_{label}_{run_stamp()}")
     run = finish(
         rows,
         reports={
-            **reports(traffic.hourly_tallies(events.rows)),
+            **reports(tallies.rows),
             "heavy_hitters": traffic.summarise_hitters(hitters),
         },
         writes={"heavy_rows": export} if heavy.metrics["rows"] else {},
-        notes=files.warnings,
+        notes=warnings,
     )
-    if not events.metrics["rows"]:
+    if not tallies.metrics["rows"]:
         run.note(f"there are no rows in period {label}")
     elif not heavy.metrics["rows"]:
         run.note(f"no address is heavy in period {label}")

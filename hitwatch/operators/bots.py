@@ -2,7 +2,7 @@
 
 A row is *tagged* if its bot tag is above 0. An untagged row is *hidden* if its address has more
 than ``threshold`` rows in all or its user agent looks like a bot's. Other rows are *human*. Rows
-without an address cannot be judged and are left out.
+without an address are left out of all figures.
 
 Most figures follow from one count per address (:func:`address_profiles`). Only a result that
 needs the class of single rows joins that count back onto the events.
@@ -65,6 +65,15 @@ def address_profiles(events: DataFrame, *also_by: Column | str) -> DataFrame:
     )
 
 
+def merged_profiles(parts: DataFrame) -> DataFrame:
+    """One profile per address, from profiles that are split further."""
+    return parts.groupBy("ip").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "tagged_rows", "suspicious_rows")),
+        *(F.min(name).alias(name) for name in ("first_seen", "first_marked")),
+        *(F.max(name).alias(name) for name in ("last_seen", "last_marked")),
+    )
+
+
 def hidden_rows(is_heavy: Column) -> Column:
     """A profile's hidden rows: all untagged ones if the address is heavy, else the suspicious."""
     untagged = F.col("requests") - F.col("tagged_rows")
@@ -81,13 +90,16 @@ def flag_bots(
 ) -> DataFrame:
     """Add ``request_count``, ``suspicious_ua``, ``is_hidden_bot`` and ``is_bot`` to each row.
 
-    ``is_bot`` covers tagged and hidden rows. A caller that has already staged ``ip`` and
-    ``requests`` can pass them as ``counts``, and gets the rows of those addresses only.
+    ``is_bot`` covers tagged and hidden rows. A row without an address has no count and is judged by
+    its tag and user agent. A caller that has already staged ``ip`` and ``requests`` can pass them
+    as ``counts``, and gets the rows of those addresses only.
     """
+    how = "inner" if counts else "left"
     counts = counts or stage(requests_per_address(events))
     counts = counts.select("ip", F.col("requests").alias("request_count"))
-    counted = lookup_join(with_address(events), counts, "ip", weight="request_count")
-    gives_itself_away = (F.col("request_count") > threshold) | F.col("suspicious_ua")
+    counted = lookup_join(events, counts, "ip", weight="request_count", how=how)
+    is_heavy = F.coalesce(F.col("request_count") > threshold, F.lit(False))
+    gives_itself_away = is_heavy | F.col("suspicious_ua")
     return (
         counted.select(*events.columns, "request_count")
         .withColumn("suspicious_ua", has_suspicious_agent())
@@ -147,10 +159,10 @@ def detection_totals(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD) ->
     )
 
 
-def rows_per_hour(events: DataFrame) -> DataFrame:
-    """The rows with an address per hour of day, over all dates."""
-    timed = with_address(events).where(F.col("ts").isNotNull())
-    return timed.groupBy(F.hour("ts").alias("hour")).agg(F.count("*").alias("requests"))
+def rows_per_hour(hourly_profiles: DataFrame) -> DataFrame:
+    """The rows per hour of day over all dates, from address profiles that are split by ``hour``."""
+    timed = hourly_profiles.where(F.col("hour").isNotNull())
+    return timed.groupBy("hour").agg(F.sum("requests").alias("requests"))
 
 
 def classes_by_hour(events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
@@ -204,10 +216,11 @@ def evidence_overlap(events: DataFrame, threshold: int = REQUEST_THRESHOLD) -> D
 
 
 def heavy_networks(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD) -> DataFrame:
-    """The networks whose several addresses have more than ``threshold`` rows together.
+    """The networks whose addresses pass ``threshold`` only together.
 
     A bot that changes its address and drops its cookies often stays within one network.
-    ``quiet_requests`` are the rows of the addresses that the threshold misses one by one.
+    ``quiet_requests`` are the rows of the addresses that the threshold misses one by one, and
+    only these count: an address that is heavy by itself says nothing about its neighbours.
     """
     requests = F.col("requests")
     return (
@@ -218,7 +231,7 @@ def heavy_networks(profiles: DataFrame, threshold: int = REQUEST_THRESHOLD) -> D
             F.sum("tagged_rows").alias("tagged_rows"),
             F.sum(F.when(requests <= threshold, requests).otherwise(0)).alias("quiet_requests"),
         )
-        .where(F.col("network").isNotNull() & (F.col("addresses") > 1) & (requests > threshold))
+        .where(F.col("network").isNotNull() & (F.col("quiet_requests") > threshold))
     )
 
 

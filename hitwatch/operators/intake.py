@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitwatch.functions.bots import is_tagged
 from hitwatch.functions.devices import DEVICE_FLAGS
 from hitwatch.functions.parsing import event_timestamp
-from hitwatch.sources.layouts import conform
+from hitwatch.sources.layouts import conform, has_text_times
 from hitwatch.sources.schemas import EVENT, SESSION, VISITOR
 
 
@@ -52,7 +52,8 @@ def bad_times(rows: DataFrame) -> DataFrame:
 def normalized(source: str, rows: DataFrame) -> DataFrame:
     """Rows of any layout in the form for analysts: time parts, plain names and flags without null.
 
-    ``raw_ts`` keeps the time as it was written, for rows whose ``ts`` turns out null.
+    Text times must be in the strict format. ``raw_ts`` keeps the time as it was written, for rows
+    whose ``ts`` turns out null.
     """
     derived: dict[str, list[Column]] = {
         "ts": [
@@ -67,7 +68,8 @@ def normalized(source: str, rows: DataFrame) -> DataFrame:
         **{flag: [F.coalesce(flag, F.lit(False)).alias(flag)] for flag in DEVICE_FLAGS.values()},
     }
     columns = [column for name in EVENT.names for column in derived.get(name, [F.col(name)])]
-    typed = conform(rows.withColumn("raw_ts", F.col("ts").cast("string")))
+    strict = {"ts": checked_time()} if has_text_times(rows.schema) else {}
+    typed = conform(rows.withColumns({"raw_ts": F.col("ts").cast("string"), **strict}))
     return typed.select(F.lit(source).alias("source"), "file_name", *columns, "raw_ts")
 
 

@@ -42,6 +42,11 @@ def address_tallies(events: DataFrame, *also_by: Column) -> DataFrame:
     return groups.agg(F.count("*").alias("requests"), F.count_if(has_any_tag()).alias("bots"))
 
 
+def merged_tallies(hourly: DataFrame) -> DataFrame:
+    """The :func:`address_tallies` that follow from :func:`hourly_tallies`."""
+    return hourly.groupBy("ip").agg(*(F.sum(name).alias(name) for name in ("requests", "bots")))
+
+
 def traffic_profile(tallies: DataFrame) -> DataFrame:
     """Traffic in ``total``, per ``date`` and per ``hour`` of day, told apart by ``level``.
 

@@ -17,7 +17,7 @@ def hidden_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hidden_bots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event that has an address, human ones too, marked with the verdict on it."""
+    """Every event, human ones and those without an address too, marked with the verdict on it."""
     return bots.flag_bots(site_hits(spark, data_dir))
 
 
@@ -71,7 +71,7 @@ def bot_evidence_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The /24 and /64 networks whose addresses pass the request threshold together."""
+    """The /24 and /64 networks whose addresses pass the request threshold only together."""
     return bots.heavy_networks(bots.address_profiles(site_hits(spark, data_dir)))
 
 

@@ -20,6 +20,9 @@ FROM judged WHERE is_tagged OR is_hidden_bot
 HIDDEN_BOTS_SQL = f"""
 WITH {_JUDGED}
 SELECT * EXCLUDE (is_tagged), is_tagged OR is_hidden_bot AS is_bot FROM judged
+UNION ALL
+SELECT *, NULL, {SUSPICIOUS}, {SUSPICIOUS} AND NOT {TAGGED}, {SUSPICIOUS} OR {TAGGED}
+FROM site_hits WHERE ip IS NULL
 """
 
 BOT_TAG_READINGS_SQL = f"""

@@ -1,5 +1,6 @@
 """Find and read daily event files, whatever their layout, leaving out the unreadable ones."""
 
+import datetime
 import math
 from collections import defaultdict
 from collections.abc import Iterable
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hitwatch.concurrency import run_together
+from hitwatch.functions.parsing import iso_timestamp
 from hitwatch.session import READ_NANOSECONDS
-from hitwatch.sources import filesystem
-from hitwatch.sources.layouts import Layout, conform, describe_layout
+from hitwatch.sources import damage, filesystem
+from hitwatch.sources.layouts import Layout, conform, describe_layout, has_text_times
 
 DAILY_FILES = "data_*.parquet"
 ALL_FILES = "*.parquet"
@@ -36,6 +38,22 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+@dataclass(frozen=True)
+class Rejection:
+    """Why a source was left out: it is ``unreadable``, has ``no_ts``, or has some ``bad_ts``."""
+
+    status: str
+    bad_times: int = 0
+
+    def describe(self, name: str) -> str:
+        """A line for the user."""
+        return {
+            "unreadable": f"skipped unreadable file {name}",
+            "no_ts": f"skipped file {name}, which has no ts column",
+            "bad_ts": f"skipped file {name}, in which {self.bad_times} times cannot be read",
+        }[self.status]
+
+
 @dataclass(frozen=True)
 class EventFiles:
     """One scan per layout, each with ``file_name``, and the names of the files behind them.
@@ -45,9 +63,14 @@ class EventFiles:
 
     scans: list[DataFrame]
     loaded: list[str]
-    skipped: list[str]
+    rejected: dict[str, Rejection]
     bring_names: bool
 
+    @property
+    def skipped(self) -> list[str]:
+        """The names of the ``rejected`` sources."""
+        return list(map(filesystem.base_name, self.rejected))
+
     @cached_property
     def events(self) -> DataFrame:
         """All rows, with every event column under its declared name and type."""
@@ -77,7 +100,7 @@ class EventFiles:
     def warnings(self) -> list[str]:
         """What a job should tell its user about the load."""
         differences = [line for layout in self.layouts for line in layout.differences()]
-        return [f"skipped unreadable file {name}" for name in self.skipped] + differences
+        return [*map(Rejection.describe, self.rejected.values(), self.skipped), *differences]
 
 
 def file_names(events: DataFrame) -> list[str]:
@@ -107,25 +130,78 @@ def find_event_files(spark: SparkSession, path: str, pattern: str = DAILY_FILES)
     raise FileNotFoundError(f"no Parquet event file found at {path}")
 
 
-def load_events(spark: SparkSession, path: str, pattern: str = DAILY_FILES) -> EventFiles:
+def load_events(
+    spark: SparkSession,
+    path: str,
+    pattern: str = DAILY_FILES,
+    *,
+    needs_times: bool = False,
+    date: datetime.date | None = None,
+) -> EventFiles:
     """Read the sources of :func:`find_event_files` into one table of the declared schema.
 
-    Only footers are read here. Sources with the same schema share one scan, so the plan grows
-    with the number of layouts and not of files. It is an error if no source can be read.
+    Sources with the same schema share one scan, so the plan grows with the number of layouts and
+    not of files. With ``needs_times``, a source without ``ts`` or with a text in it that is no time
+    is rejected whole. A caller that wants the events of one ``date`` only is spared the other dates
+    of a store; daily files are all read, as late rows sit in later files. It is an error if no
+    source is left.
     """
     sources = find_event_files(spark, path, pattern)
-    schemas = _readable_schemas(spark, sources)
-    if not schemas:
-        raise ValueError(f"none of the {len(sources)} event files at {path} can be read")
-    alike = defaultdict(list)
-    for source in sorted(schemas):
-        alike[schemas[source], source.count("/")].append(source)
-    return EventFiles(
-        scans=[_scan(spark, paths, schema) for (schema, _), paths in alike.items()],
+    if date and all(map(_is_date_partition, sources)):
+        sources = [source for source in sources if source.endswith(f"={date}")] or sources[:1]
+    schemas, grouped = _readable_schemas(spark, damage.not_known_damaged(spark, sources))
+    rejected = {source: Rejection("unreadable") for source in sources if source not in schemas}
+    if needs_times:
+        rejected |= _without_usable_times(spark, schemas, grouped)
+    schemas = {source: schema for source, schema in schemas.items() if source not in rejected}
+    files = EventFiles(
+        scans=_scans(spark, schemas, date),
         loaded=[filesystem.base_name(source) for source in sources if source in schemas],
-        skipped=[filesystem.base_name(source) for source in sources if source not in schemas],
-        bring_names=any("file_name" in schema.names for schema, _ in alike),
+        rejected=dict(sorted(rejected.items())),
+        bring_names=any("file_name" in schema.names for schema in schemas.values()),
     )
+    if not schemas:
+        reasons = "; ".join(files.warnings[:3])
+        raise ValueError(f"none of the {len(sources)} event files at {path} can be read: {reasons}")
+    return files
+
+
+def _is_date_partition(source: str) -> bool:
+    return filesystem.base_name(source).startswith("date=")
+
+
+def _alike(schemas: dict[str, StructType]) -> list[tuple[list[str], StructType]]:
+    """The sources in groups of one schema and one depth."""
+    groups = defaultdict(list)
+    for source in sorted(schemas):
+        groups[schemas[source], source.count("/")].append(source)
+    return [(sources, schema) for (schema, _), sources in groups.items()]
+
+
+def _without_usable_times(
+    spark: SparkSession, schemas: dict[str, StructType], grouped: set[str]
+) -> dict[str, Rejection]:
+    """The sources that lack ``ts`` or have bad times.
+
+    The column is read only where it is text, or where a source got the schema of its group.
+    """
+    rejected = {}
+    for sources, schema in _alike(schemas):
+        is_text = has_text_times(schema)
+        doubtful = [s for s in sources if is_text or s in grouped and not _is_date_partition(s)]
+        if "ts" in describe_layout(schema).absent:
+            rejected |= dict.fromkeys(sources, Rejection("no_ts"))
+        elif doubtful:
+            is_bad = (F.col("ts") != "") & iso_timestamp(F.col("ts")).isNull()
+            tallies = _read(spark, doubtful, schema).groupBy(_source_path(doubtful))
+            tallies = tallies.agg(F.count("ts"), F.count_if(is_bad) if is_text else F.lit(0))
+            for escaped, times, bad_times in tallies.collect():
+                source = unquote(escaped)
+                if bad_times:
+                    rejected[source] = Rejection("bad_ts", bad_times)
+                elif not times and "ts" in describe_layout(_merged_schema(spark, [source])).absent:
+                    rejected[source] = Rejection("no_ts")
+    return rejected
 
 
 def _is_one_source(spark: SparkSession, path: str) -> bool:
@@ -134,23 +210,27 @@ def _is_one_source(spark: SparkSession, path: str) -> bool:
     return has_parquet_name or filesystem.exists(spark, f"{path}/_spark_metadata")
 
 
-def _readable_schemas(spark: SparkSession, sources: list[str]) -> dict[str, StructType]:
-    """The schema to read each source with, leaving out those that cannot be read.
+def _readable_schemas(
+    spark: SparkSession, sources: list[str]
+) -> tuple[dict[str, StructType], set[str]]:
+    """The schema to read each readable source with, and which of them got that of a whole group.
 
     Many sources are looked at in groups. Only a group that fails is taken apart.
     """
-    size = math.ceil(len(sources) / FOOTER_JOBS)
+    size = math.ceil(len(sources) / FOOTER_JOBS) or 1
     groups = {sources[i]: sources[i : i + size] for i in range(0, len(sources), size)}
     merged = run_together(
         spark, {first: partial(_merged_schema, spark, group) for first, group in groups.items()}
     )
-    schemas = {}
+    schemas, grouped = {}, set()
     for first, group in groups.items():
         if merged[first] is not None:
             schemas |= dict.fromkeys(group, merged[first])
+            grouped.update(group if len(group) > 1 else ())
         elif len(group) > 1:
-            schemas |= _readable_schemas(spark, group)
-    return schemas
+            more_schemas, more_grouped = _readable_schemas(spark, group)
+            schemas, grouped = schemas | more_schemas, grouped | more_grouped
+    return schemas, grouped
 
 
 def _merged_schema(spark: SparkSession, sources: list[str]) -> StructType | None:
@@ -172,17 +252,33 @@ def _reads_each(table: DataFrame, sources: list[str]) -> bool:
     return names.issuperset(map(filesystem.base_name, sources))
 
 
-def _scan(spark: SparkSession, sources: list[str], schema: StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*map(filesystem.literal, sources)).drop(_PANDAS_INDEX)
-    if "file_name" in schema.names:
-        return rows
-    return rows.select(_source_name(sources).alias("file_name"), "*")
+def _read(spark: SparkSession, sources: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(filesystem.literal, sources))
+
+
+def _scans(
+    spark: SparkSession, schemas: dict[str, StructType], date: datetime.date | None
+) -> list[DataFrame]:
+    scans = []
+    for sources, schema in _alike(schemas):
+        rows = _read(spark, sources, schema).drop(_PANDAS_INDEX)
+        by_date = (filesystem.glob(spark, f"{filesystem.literal(each)}/date=*") for each in sources)
+        if date and "date" in schema.names and all(by_date):
+            rows = rows.where(F.col("date") == date)
+        if "file_name" not in schema.names:
+            rows = rows.select(_source_name(sources).alias("file_name"), "*")
+        scans.append(rows)
+    return scans
+
+
+def _source_path(sources: list[str]) -> Column:
+    """Which of ``sources``, all at one depth, a row is from, escaped as in a URL."""
+    return F.substring_index("_metadata.file_path", "/", sources[0].count("/") + 1)
 
 
 def _source_name(sources: list[str]) -> Column:
-    """Which of ``sources``, all at one depth, a row is from. A filter on it skips whole files."""
-    source = F.substring_index("_metadata.file_path", "/", sources[0].count("/") + 1)
-    name = F.substring_index(source, "/", -1)
+    """The name of a row's source. A filter on it skips whole files."""
+    name = F.substring_index(_source_path(sources), "/", -1)
     if all(quote(plain, "=") == plain for plain in map(filesystem.base_name, sources)):
         return name
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

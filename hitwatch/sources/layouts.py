@@ -58,6 +58,11 @@ def describe_layout(schema: StructType) -> Layout:
     )
 
 
+def has_text_times(schema: StructType) -> bool:
+    """Whether a file of this ``schema`` holds its event times as text."""
+    return any(isinstance(field.dataType, StringType) for field in _event_fields(schema)["ts"])
+
+
 def _whole_tag(number: Column) -> Column:
     """A numeric bot tag as an integer. One such as 0.5 becomes 2 or -2: set, but not exactly 1."""
     whole = parsing.whole_number(number).try_cast("int")
@@ -72,7 +77,7 @@ def _converted(found: StructField, wanted: StructField) -> Column:
     if wanted.name == "ua_is_bot" and (is_text or is_float):
         return _whole_tag(parsing.decimal_number(value) if is_text else value)
     if isinstance(target, TimestampNTZType) and is_text:
-        return parsing.event_timestamp(value)
+        return parsing.iso_timestamp(value)
     if isinstance(target, TimestampNTZType) and isinstance(source, NumericType):
         return from_nanos(value.try_cast("bigint"))
     if isinstance(target, ArrayType) and not isinstance(source, ArrayType):

@@ -27,6 +27,7 @@ LEGACY = pa.schema(
 
 SCHEMAS = {
     "site_hits": to_arrow_schema(schemas.SITE_HITS),
+    "release_hits": to_arrow_schema(schemas.SITE_HITS),
     "hit_feed": to_arrow_schema(schemas.HIT_FEED),
     "legacy_hits": LEGACY,
     "tv_schedule": to_arrow_schema(schemas.TV_SCHEDULE),

@@ -92,6 +92,8 @@ def fail_once(monkeypatch) -> Callable[..., None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten days of realistic traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

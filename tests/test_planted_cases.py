@@ -43,14 +43,15 @@ def test_heavy_networks_add_up_their_addresses(spark, sample_dir):
         for ip, requests, tagged in tables.sql(counts).fetchall():
             members[network_of(ip)].append((1, requests, tagged, requests * (requests <= 100)))
     totals = [(name, *map(sum, zip(*figures))) for name, figures in members.items() if name]
-    expected = [total for total in totals if total[1] > 1 and total[2] > 100]
+    expected = [total for total in totals if total[4] > 100]
     found = heavy_networks(spark, sample_dir).collect()
-    assert expected
+    assert any(total[2] > 100 >= total[4] for total in totals)
     assert_same_rows([(shortest_form(row.network), *row[1:]) for row in found], expected)
 
 
-def test_a_bot_that_rotates_within_its_network_is_found(spark):
+def test_a_rotating_bot_is_found_and_a_heavy_address_with_a_quiet_neighbour_is_not(spark):
     rows = [hit(ip=f"2001:db8::{n % 30}") for n in range(120)] + [hit(ip="10.0.0.1")] * 120
+    rows.append(hit(ip="10.0.0.2"))
     found = bots.heavy_networks(bots.address_profiles(hits(spark, rows)))
     assert_same_rows(found, [("2001:db8:0:0::/64", 30, 120, 0, 120)])
 

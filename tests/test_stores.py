@@ -6,12 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hitwatch.jobs import backfill, incremental, ingest, schedule
+from hitwatch.jobs import backfill, incremental, ingest, schedule, spikes
+from hitwatch.jobs.traffic import inspect_hour
 from hitwatch.plans import ingest_sql
 from hitwatch.sources import catalog, filesystem
-from hitwatch.sources.events import file_names
+from hitwatch.sources.events import file_names, load_events
+from hitwatch.sources.schedule import read_schedule
 from hitwatch.sources.tables import AppendTable
-from tests.builders import at, hit, hits, write_file
+from hitwatch.streaming.peaks import alert_on_spikes
+from hitwatch.streaming.replay import replay
+from tests.builders import at, hit, hits, write_file, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -167,3 +171,46 @@ def test_applying_a_delivery_again_changes_no_slot(spark, odd_dir, tmp_path):
     assert_same_rows(second.result, first.result.withColumn("action", F.lit("unchanged")))
     reasons = {row.status for row in spark.read.parquet(first.outputs["set_aside"]).collect()}
     assert reasons == {"bad_shape", "bad_start", "bad_number", "no_slot"}
+
+
+def test_the_spike_jobs_judge_by_the_current_slots_of_the_stored_plan(spark, tmp_path):
+    store, out = f"{tmp_path}/plan", f"{tmp_path}/out"
+    rows = [hit(ts=at(minutes=minute)) for minute in (0, 1, 1, 1, 2)]
+    folder = write_tables(
+        tmp_path,
+        site_hits=rows,
+        hit_feed=[row | {"delivery_id": n, "received_ts": row["ts"]} for n, row in enumerate(rows)],
+        tv_schedule=[dict(line_no=1, start_ts=at(), dur=600, event_type="Прочее", channel_id=1)],
+        schedule_lines=[dict(line_no=1, raw_line="2024-10-03 00:00:00,600,Final,Football,1")],
+    )
+    events = f"{folder}/site_hits.parquet"
+
+    def verdict(run) -> tuple:
+        return tuple(run.result.select("matches", "verdict").first())
+
+    schedule.start_store(catalog.tv_schedule(spark, folder), store)
+    assert verdict(spikes.explain_spikes(spark, events, store, out, peaks=1)) == (1, "unjustified")
+    slots = schedule.apply_delivery(catalog.schedule_lines(spark, folder), store).outputs["slots"]
+    assert verdict(spikes.explain_spikes(spark, events, store, out, peaks=1)) == (1, "justified")
+    (peak,) = spikes.export_peak_matches(spark, events, slots, out, peaks=1).result.collect()
+    assert [show.title for show in peak.matched_shows] == ["Final"]
+    feed = replay(catalog.hit_feed(spark, folder), f"{tmp_path}/feed")
+    assert verdict(alert_on_spikes(feed, read_schedule(spark, store), out)) == (1, "justified")
+    with pytest.raises(ValueError, match="line_no"):
+        read_schedule(spark, f"{slots}/commit=1")
+
+
+def test_one_hour_opens_one_date_of_a_store_but_every_daily_file(spark, tmp_path):
+    rows = [hit(), hit(url="/"), hit(ts=at(days=1)), hit(ts=None)]
+    ingest.merge_into_store(hits(spark, rows), f"{tmp_path}/store")
+    opened = load_events(spark, f"{tmp_path}/store", date=at().date()).events.inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"date=2024-10-03"}
+    write_file(tmp_path / "daily/data_2024-10-03.parquet", "site_hits", rows[:1], ("file_name",))
+    write_file(tmp_path / "daily/data_2024-10-06.parquet", "site_hits", rows[1:], ("file_name",))
+
+    def heavy_rows(source: str, date: str) -> int:
+        run = inspect_hour(spark, f"{tmp_path}/{source}", f"{tmp_path}/out", date, 0, threshold=1)
+        return run.result.count()
+
+    assert heavy_rows("store", "2024-10-03") == heavy_rows("daily", "2024-10-03") == 2
+    assert heavy_rows("store", "2024-10-09") == 0
