@@ -26,12 +26,14 @@ from hitwatch.jobs.run import JobRun, finish, log
 from hitwatch.plans.registry import run_query
 from hitwatch.session import build_session
 from hitwatch.sources import filesystem
+from hitwatch.sources.damage import skipping_damaged_files
 from hitwatch.sources.events import EventFiles, load_events
 from hitwatch.sources.exports import write_parquet
 from hitwatch.sources.schedule import read_schedule, read_schedule_lines
 from hitwatch.streaming import bots as live_bots
 from hitwatch.streaming import hygiene as live_hygiene
 from hitwatch.streaming import intervals as live_intervals
+from hitwatch.streaming import outages as live_outages
 from hitwatch.streaming import peaks as live_peaks
 from hitwatch.streaming import sessions as live_sessions
 from hitwatch.streaming.feed import Feed
@@ -52,6 +54,7 @@ COMMANDS: dict[str, Callable[..., JobRun]] = {
     "train-forest": intervals.train_then_score,
     "score-intervals": intervals.score_intervals,
     "search": intervals.search_all_columns,
+    "search-new": intervals.search_new_files,
     "traffic": traffic.summarise_traffic,
     "nights": traffic.inspect_nights,
     "hour": traffic.inspect_hour,
@@ -62,6 +65,7 @@ COMMANDS: dict[str, Callable[..., JobRun]] = {
     "recover-ids": content.recover_node_ids,
     "backfill": backfill.backfill,
     "list-files": ingest.list_daily_files,
+    "checked-intake": ingest.take_in_checked,
     "accept-legacy": ingest.accept_legacy_files,
     "normalize": ingest.normalize_layouts,
     "clean": ingest.clean_events,
@@ -82,6 +86,7 @@ COMMANDS: dict[str, Callable[..., JobRun]] = {
     "live-search": live_intervals.search_live_columns,
     "live-heavy-hitters": live_bots.alert_on_heavy_hitters,
     "live-bots": live_bots.alert_on_hidden_bots,
+    "live-outages": live_outages.alert_on_outages,
     "live-visits": live_sessions.cut_visits,
     "live-page-order": live_sessions.watch_page_order,
     "query": run_query,
@@ -103,6 +108,7 @@ PARAMETER_HELP = {
     "files_per_step": "how many files to judge between two commits",
     "folder": "a new folder for the feed",
     "folds": "into how many groups to split the addresses for scoring",
+    "fresh_seconds": "how far the time of a fresh row may be from its receipt",
     "history": "the events to train on",
     "hour": "the hour of day, from 0 to 23",
     "lines": "a CSV delivery of the schedule",
@@ -121,9 +127,11 @@ PARAMETER_HELP = {
     "popular_types": "how many programme types count as popular",
     "redo": "the names of finished files to judge again",
     "rows": "a Parquet file, glob pattern or folder, read as it was written",
-    "schedule": "the schedule, as a CSV file or Parquet table",
-    "schedule_path": "the schedule, as a CSV file or Parquet table",
+    "schedule": "the schedule, as a CSV file, Parquet table or store",
+    "schedule_path": "the schedule, as a CSV file, Parquet table or store",
     "session_column": "the column of the session cookie",
+    "silence_seconds": "a longer time without a fresh row is an outage",
+    "since": "the first date to search, as YYYY-MM-DD",
     "slide": "how often a window starts",
     "sources": "one path of event files per layout",
     "start_hour": "the first hour of the night",
@@ -145,7 +153,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     job, spark = COMMANDS[given.command], build_session(f"hitwatch {given.command}")
     try:
-        run = job(**_job_arguments(spark, job, vars(given)))
+        run = _run(spark, job, vars(given))
         if given.output:
             run.outputs["result"] = write_parquet(run.result, given.output)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
@@ -190,6 +198,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument("--" + name.replace("_", "-"), default=default, **how)
 
 
+@skipping_damaged_files
+def _run(spark: SparkSession, job: Callable[..., JobRun], given: dict[str, Any]) -> JobRun:
+    return job(**_job_arguments(spark, job, given))
+
+
 def _job_arguments(spark: SparkSession, job: Callable, given: dict[str, Any]) -> dict[str, Any]:
     """The job's arguments by name. Those that are tables are given as paths and opened here."""
     load = cache(partial(_load, spark))

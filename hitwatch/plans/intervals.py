@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitwatch.jobs.intervals import find_odd_intervals, train_then_score
-from hitwatch.operators import intervals
+from hitwatch.jobs.intervals import find_odd_intervals, search_new_files, train_then_score
+from hitwatch.operators import facets, intervals
 from hitwatch.sources.catalog import site_hits, table_path, tv_schedule
 from hitwatch.sources.workspace import new_folder
 
@@ -54,3 +54,11 @@ def forest_train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals that are unusual for their hour of day, by repeated three-sigma clipping."""
     return intervals.clip_by_hour_of_day(site_hits(spark, data_dir))
+
+
+def release_anomaly_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies in any column on days of tracker releases, judged by the earlier daily files."""
+    baseline_dir, output_dir = new_folder(spark, "baseline"), new_folder(spark, "release-search")
+    facets.search_history(site_hits(spark, data_dir), baseline_dir)
+    events_path = table_path(data_dir, "release_hits")
+    return search_new_files(spark, events_path, baseline_dir, output_dir).result

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from hitwatch.concurrency import run_together
 from hitwatch.operators import facets
 from hitwatch.sources.catalog import hit_feed, site_hits, tv_schedule
-from hitwatch.sources.workspace import new_folder
-from hitwatch.streaming import bots, hygiene, intervals, peaks, sessions
+from hitwatch.sources.workspace import new_folder, scratch_path
+from hitwatch.streaming import bots, hygiene, intervals, outages, peaks, sessions
 from hitwatch.streaming.feed import Feed
 from hitwatch.streaming.replay import replay
 
 
 def _feed(spark: SparkSession, data_dir: str, order_by: str = "received_ts") -> Feed:
-    return replay(hit_feed(spark, data_dir), new_folder(spark, "feed"), order_by)
+    return replay(hit_feed(spark, data_dir), scratch_path(spark), order_by)
 
 
 def stream_clean_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,12 @@ def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.cut_visits(_feed(spark, data_dir), new_folder(spark, "live-visits")).result
 
 
+def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time of more than five minutes in which the feed brought no fresh row."""
+    output_dir = new_folder(spark, "live-outages")
+    return outages.alert_on_outages(_feed(spark, data_dir), output_dir).result
+
+
 def universal_anomaly_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies in any column of the daily files and of the feed, told apart by ``source``."""
     baseline_dir = new_folder(spark, "baseline")

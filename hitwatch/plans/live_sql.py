@@ -74,3 +74,16 @@ FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER B
       FROM paused)
 GROUP BY user_id, visit
 """
+
+STREAM_OUTAGE_ALERTS_SQL = """
+WITH silences AS (
+    SELECT received_ts AS silent_from, received_ts + INTERVAL 5 MINUTE AS alert_at,
+           lead(received_ts) OVER (ORDER BY received_ts) AS resumed_at
+    FROM (SELECT DISTINCT received_ts FROM hit_feed
+          WHERE abs(epoch_us(received_ts) - epoch_us(ts)) <= 60000000)
+)
+SELECT *, (SELECT count(*) FROM hit_feed
+           WHERE received_ts > silent_from AND received_ts < coalesce(resumed_at, 'infinity'))
+          AS stale_rows
+FROM silences WHERE coalesce(resumed_at, (SELECT max(received_ts) FROM hit_feed)) > alert_at
+"""

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from hitwatch.plans import live, live_sql
 from hitwatch.sources import catalog, filesystem
 from hitwatch.sources.events import load_events
-from hitwatch.streaming import bots, hygiene, intervals, peaks, sessions
+from hitwatch.streaming import bots, hygiene, intervals, outages, peaks, sessions
 from hitwatch.streaming.feed import Feed
 from hitwatch.streaming.replay import replay
 from tests import odd_tables
@@ -35,6 +35,7 @@ def jobs(spark, odd_dir):
         "stream_heavy_hitters": bots.alert_on_heavy_hitters,
         "stream_hidden_bot_alerts": bots.alert_on_hidden_bots,
         "stream_page_order": sessions.watch_page_order,
+        "stream_outage_alerts": outages.alert_on_outages,
         "stream_visitor_sessions": sessions.cut_visits,
         "stream_interval_features": intervals.track_intervals,
         "stream_interval_scoring": lambda f, out: intervals.score_live_intervals(f, history, out),
@@ -85,8 +86,10 @@ def test_stopping_and_resuming_changes_nothing(spark, odd_dir, jobs, feed, out,
         ("stream_minute_page_views", "minutes/commit=2"),
         ("stream_spike_alerts", "alerts/commit=2"),
         ("stream_heavy_hitters", "alerts/commit=1"),
-        ("stream_hidden_bot_alerts", "addresses/commit=2"),
-        ("stream_page_order", "positions/commit=2"),
+        ("stream_hidden_bot_alerts", "alerts/commit=2"),
+        ("stream_page_order", "stretches/commit=2"),
+        ("stream_page_order", "anomalies/commit=1"),
+        ("stream_outage_alerts", "alerts/commit=2"),
     ],
 )
 def test_a_batch_that_fails_around_its_commit_takes_effect_once(
@@ -130,11 +133,72 @@ def test_a_smaller_tolerance_finishes_intervals_sooner(feed, out):
     assert_same_rows(run.result.select("time_interval", "requests"), [(at(), 1)])
 
 
-def test_a_feed_that_breaks_its_order_is_noticed(feed, out):
+def test_a_feed_that_breaks_its_order_fails_the_job_and_its_retries(feed, out):
     deliver(feed, on_time([hit(ts=at(hours=9))]))
     assert not intervals.track_intervals(feed, out).notes
     deliver(feed, on_time([hit()]))
-    assert "out of arrival order" in intervals.track_intervals(feed, out).notes[0]
+    for _ in range(2):
+        with pytest.raises(ValueError, match="out of arrival order"):
+            intervals.track_intervals(feed, out)
+
+
+@pytest.mark.parametrize(
+    "name, stream", [("stream_hidden_bot_alerts", "alerts"), ("stream_page_order", "anomalies")]
+)
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, jobs, feed, out, name, stream):
+    crowd = [hit(ip=f"ip{n}", visitor="v", session=f"s{n}", number=1) for n in range(300)]
+    crowd += [hit(ip="ip0")] * 99 + [hit(ts=at(hours=3), visitor="w", session="s", number=1)]
+    *earlier, last = on_time([*crowd, crowd[0] | hit(ip="ip0", ts=at(hours=3), number=2**62 + 1)])
+    deliver(feed, earlier)
+    jobs[name](feed, out)
+    assert spark.read.format("statestore").load(f"{out}/checkpoints/{stream}").count() >= 300
+    # Damage made up for the test: these files would fail the job if they were opened again.
+    for file in [Path(feed.folder, "0.parquet"), *Path(out).glob("stretches/*/part-*")]:
+        file.write_text("overwritten")
+    deliver(feed, [last])
+    feed.close()
+    (finding,) = jobs[name](feed, out).result.collect()
+    assert finding[-2:] in [("volume", 101), (2**62, "skip")]
+
+
+def test_a_threshold_beyond_sparks_early_cut_still_finds_the_very_delivery(feed, out):
+    rows = on_time([hit()] * 1500)
+    for part in (rows[:300], rows[:299:-1]):
+        deliver(feed, part)
+    run = bots.alert_on_hidden_bots(feed, out, threshold=1200)
+    assert_same_rows(run.result, [("a", 1200, at(), "volume", 1201)])
+
+
+def test_an_outage_is_told_at_once_and_closed_later(feed, out):
+    def arrive(*rows: tuple[float, bool]) -> list:
+        times = [(at(minutes=minute), is_fresh) for minute, is_fresh in rows]
+        deliver(feed, [hit(received_ts=ts, ts=ts if is_fresh else None) for ts, is_fresh in times])
+        return rows_of(outages.alert_on_outages(feed, out).result)
+
+    assert arrive((-9, False), (0, True), (5, True), (5, False), (7, False), (10, False)) == []
+    assert arrive((11, False), (11, False)) == [(at(minutes=5), at(minutes=10), None, 4)]
+    assert arrive((11, True)) == [(at(minutes=5), at(minutes=10), at(minutes=11), 2)]
+
+
+def test_the_clock_raises_an_outage_and_held_up_rows_withdraw_it(spark, feed, out):
+    def statuses(commit: int) -> list[str]:
+        deadline = time.monotonic() + 90
+        while not Path(out, f"alerts/commit={commit}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return [row.status for row in spark.read.parquet(f"{out}/alerts/commit={commit}").collect()]
+
+    polled = replace(feed, poll_interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(outages.alert_on_outages, polled, out, silence_seconds=2)
+        try:
+            deliver(feed, on_time([hit()]))
+            assert statuses(2) == ["suspected"]
+            deliver(feed, on_time([hit(ts=at(seconds=1))]))
+            assert statuses(3) == ["withdrawn"]
+        finally:
+            feed.close()
+        assert running.result(timeout=90).result.collect() == []
 
 
 def test_a_heavy_address_is_reported_while_its_window_is_still_open(feed, out):
@@ -157,6 +221,7 @@ def test_untimely_rows_are_set_aside_with_their_reason(spark, feed, out):
     offsets = [3600, -3600, 3600.000001, -3600.000001]
     rows = [hit(ts=ts) for ts in (*(at(seconds=offset) for offset in offsets), None)]
     deliver(feed, [row | {"delivery_id": n, "received_ts": at()} for n, row in enumerate(rows)])
+    feed.close()
     run = hygiene.clean_feed(feed, out)
     untimely = spark.read.parquet(run.outputs["untimely"]).select("delivery_id", "reason")
     assert_same_rows(untimely, [(2, "early"), (3, "late"), (4, "no_ts")])
@@ -166,16 +231,20 @@ def test_untimely_rows_are_set_aside_with_their_reason(spark, feed, out):
 
 def test_an_event_is_forgotten_once_no_copy_of_it_can_be_timely(spark, feed, out):
     deliver(feed, on_time([hit(), hit(), hit(ts=at(hours=1)), hit(ts=at(hours=3))]))
-    assert hygiene.clean_feed(feed, out).result.count() == 3
+    assert hygiene.clean_feed(feed, out).result.count() == 1
     assert spark.read.format("statestore").load(f"{out}/checkpoints/events").count() == 2
+    feed.close()
+    assert hygiene.clean_feed(feed, out).result.count() == 3
 
 
 def test_batch_jobs_read_only_the_committed_files_of_a_stream(spark, feed, out):
     deliver(feed, on_time([hit(), hit(ts=at(days=1))]))
+    feed.close()
     cleaned = hygiene.clean_feed(feed, out).outputs["events"]
     orphan = Path(cleaned, "date=2024-10-03", "part-of-a-failed-batch.parquet")
     write_file(orphan, "site_hits", [hit()], without=("file_name",))
     assert load_events(spark, cleaned).events.count() == 2
+    assert load_events(spark, cleaned, date=at().date()).events.count() == 1
 
 
 def test_quarantined_rows_name_their_filled_columns(spark, feed, out):
