@@ -1,20 +1,39 @@
 """Plain DuckDB SQL that states the results of those corpus queries that SQL can express."""
 
+from collections.abc import Iterable
+
 from hitwatch.llm.repetition import GRAM_LIMITS, LINE_LIMIT
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_PLACES = "unnest(range(len(words))) AS place, unnest(words) AS word"
+
+
+def _run(width: int) -> str:
+    """So many words from this row's on, along the window ``text``; null if too few are left."""
+    return " || ' ' || ".join(f"lead(word, {shift}) OVER text" for shift in range(width))
+
+
+def _runs(widths: Iterable[int], key: str) -> str:
+    """Every ``run`` of each ``width`` in the table ``places``."""
+    return " UNION ALL ".join(
+        f"""SELECT *, {width} AS width, {_run(width)} AS run FROM places
+            WINDOW text AS (PARTITION BY {key} ORDER BY place) QUALIFY run IS NOT NULL"""
+        for width in widths
+    )
+
 
 NEAR_DEDUP_SQL = f"""
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+    SELECT doc_id, regexp_extract_all(translate(text,
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 3], ' ')
-        FOR i IN range(1, least(len(words), greatest(len(words) - 3, 1)) + 1)]) AS shingles
-    FROM worded
+), places AS (
+    SELECT doc_id, {_PLACES} FROM worded
 ), entries AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (
+        SELECT doc_id, run AS shingle FROM ({_runs([4], "doc_id")})
+        UNION
+        SELECT doc_id, array_to_string(words, ' ') FROM worded WHERE len(words) BETWEEN 1 AND 3)
 ), links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM entries a JOIN entries b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -24,29 +43,28 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reachable JOIN links ON other = a
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY 1) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM entries) USING (doc_id)
 """
 
-BENCHMARK_CONTAMINATION_SQL = r"""
-WITH texts AS (
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH worded AS (
     SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM (
         SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION SELECT true, item_id, text FROM benchmark)
-), spelt AS (
-    SELECT is_item, id, width, unnest([
-        {'start': i - 1, 'shingle': array_to_string(words[i:i + width - 1], ' ')}
-        FOR i IN range(1, len(words) - width + 2)], recursive := true)
-    FROM (SELECT *, unnest([3, 4, 5]) AS width FROM texts)
-    WHERE NOT is_item OR width = least(len(words), 5)
+), places AS (
+    SELECT is_item, id, len(words) AS n_words, {_PLACES} FROM worded
+), runs AS (
+    {_runs([3, 4, 5], "is_item, id")}
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS size
-    FROM (SELECT DISTINCT id AS item_id, shingle FROM spelt WHERE is_item)
+    FROM (SELECT DISTINCT id AS item_id, run FROM runs WHERE is_item AND width = least(n_words, 5))
 ), found AS (
-    SELECT id AS doc_id, {'item_id': item_id, 'containment': count(DISTINCT shingle) / size,
-        'start_word': min(start)::INT, 'end_word': max(start + width)::INT} AS leak
-    FROM spelt JOIN items USING (shingle) WHERE NOT is_item
-    GROUP BY id, item_id, size HAVING 100 * count(DISTINCT shingle) >= 80 * size
+    SELECT id AS doc_id, {{'item_id': item_id, 'containment': count(DISTINCT run) / size,
+        'start_word': min(place)::INT, 'end_word': max(place + width)::INT}} AS leak
+    FROM runs JOIN items USING (run) WHERE NOT is_item
+    GROUP BY id, item_id, size HAVING 100 * count(DISTINCT run) >= 80 * size
 )
 SELECT doc_id, count(leak) > 0 AS contaminated, count(leak)::INT AS n_leaks,
        coalesce(list(leak ORDER BY leak) FILTER (leak IS NOT NULL), []) AS leaks
@@ -54,7 +72,7 @@ FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
 """
 
 _GRAM_SHARES = ", ".join(
-    f"coalesce(sum(chars) FILTER (n = {n}), 0) / greatest(word_chars, 1) AS dup_{n}gram_share"
+    f"coalesce(sum(chars) FILTER (width = {n}), 0) / greatest(word_chars, 1) AS dup_{n}gram_share"
     for n in GRAM_LIMITS
 )
 _GRAM_RULES = ", ".join(
@@ -67,13 +85,14 @@ WITH worded AS (
     SELECT doc_id, text, regexp_extract_all(text, {_WORD}) AS words,
            [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
-), grams AS (
-    SELECT doc_id, n, unnest([{{'start': i, 'gram': words[i:i + n - 1]}}
-        FOR i IN range(1, len(words) - n + 2)], max_depth := 2)
-    FROM (SELECT doc_id, words, unnest({list(GRAM_LIMITS)}) AS n FROM worded)
+), places AS (
+    SELECT doc_id, {_PLACES} FROM worded
+), repeated AS (
+    FROM ({_runs(GRAM_LIMITS, "doc_id")}) QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (
-    SELECT DISTINCT doc_id, n, unnest(range(start, start + n)), length(unnest(gram)) AS chars
-    FROM (SELECT * FROM grams QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1)
+    SELECT DISTINCT doc_id, width, unnest(range(place, place + width)),
+           length(unnest(string_split(run, ' '))) AS chars
+    FROM repeated
 ), counted AS (
     SELECT doc_id, len(words) AS n_words,
            coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
@@ -85,7 +104,7 @@ WITH worded AS (
     FROM worded
 ), measured AS (
     SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, dup_line_share,
-           count(*) FILTER (n = 8) AS n_repeat_words, {_GRAM_SHARES}
+           count(*) FILTER (width = 8) AS n_repeat_words, {_GRAM_SHARES}
     FROM counted LEFT JOIN covered USING (doc_id) GROUP BY 1, 2, 3, 4, 5, 6
 ), judged AS (
     SELECT *, [rule FOR rule IN [if(n_words < 20, 'n_words', NULL),

@@ -55,6 +55,9 @@ STEM_LENGTH = 5
 NEAR_WORDS = 5
 PASSAGE_WORDS = 50
 
+# The calibration curve has flat steps. This much of the raw chance keeps the order within them.
+_TIE_BREAK = 0.001
+
 FEATURES = (
     *(
         f"{lexicon}_{measure}"
@@ -97,7 +100,7 @@ def train_toxicity_model(
 
     Beside ``abusive_words``, lexicons of up to ``max_terms`` words and stems per tier are learned.
     A training text is measured with lexicons, and calibrated with trees, that were fitted without
-    its fold, so it looks like a new text. Without any toxic example every score is 0.
+    its fold, so it looks like a new text. Without any toxic example all scores are about 0.
     """
     sample = labelled_sample(docs, labels, "toxic", max_training_rows)
     sample = sample.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int"))
@@ -276,5 +279,7 @@ def _feature_lists(texts: pa.Array, lexicons: list[list[str]]) -> pa.Array:
 
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     features = measure(texts, model.lexicons)
-    chances = np.interp(boosting.margins_of(model.trees, features), model.margins, model.chances)
+    margins = boosting.margins_of(model.trees, features)
+    chances = np.interp(margins, model.margins, model.chances)
+    chances += _TIE_BREAK * (boosting.sigmoid(margins) - chances)
     return pa.array(np.where(features[:, FEATURES.index("words")] > 0, chances, 0.0))
