@@ -14,7 +14,7 @@ from hitwatch.operators import cleaning, intake
 from hitwatch.operators.skew import lookup_join, spread_dates
 from hitwatch.sources import filesystem
 from hitwatch.sources.damage import is_damaged, skipping_damaged_files
-from hitwatch.sources.events import ALL_FILES, DAILY_FILES, load_events
+from hitwatch.sources.events import ANY_NAME, DAILY_FILES, load_events
 from hitwatch.sources.exports import append_parquet, read_parquet, write_parquet
 from hitwatch.sources.layouts import describe_layout
 from hitwatch.sources.schemas import EVENT
@@ -31,12 +31,12 @@ def list_daily_files(spark: SparkSession, events_path: str, pattern: str = DAILY
 
 @skipping_damaged_files
 def take_in_checked(spark: SparkSession, events_path: str, output_dir: str) -> JobRun:
-    """Load each Parquet source whole or not at all into one event table with typed times.
+    """Load each source, whatever its name, whole or not at all into one table with typed times.
 
     The result has each source's ``status``: the first that applies of ``unreadable``, ``no_ts``,
     ``bad_ts`` and ``loaded``, with the counts and times of its rows in the written table.
     """
-    files = load_events(spark, events_path, ALL_FILES, needs_times=True)
+    files = load_events(spark, events_path, ANY_NAME, needs_times=True)
     path = f"{output_dir}/events_{run_stamp()}"
     with filesystem.temporary_folder(spark, output_dir) as aside:
         filesystem.publish(spark, write_parquet(files.events, f"{aside}/events"), path)

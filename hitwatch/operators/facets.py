@@ -243,22 +243,29 @@ def _surprises(
     )
 
     observed, expected = F.col("observed"), F.col("expected")
-    gain = F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
-    root_deviance = F.sqrt(F.abs(2 * (gain - (observed - expected))))
+    surprise = _root_deviance(observed, expected)
+    # Traffic varies by factors, so a fall in volume is as surprising as the rise back would be.
+    smaller = F.greatest(F.least(observed, expected), F.lit(1))
+    volume_surprise = _root_deviance(F.greatest(observed, expected), smaller)
 
-    def tested(rows: DataFrame, test: str, value: Column, counts_if: Column) -> DataFrame:
-        surprise = F.when(counts_if, root_deviance).otherwise(0.0)
-        added = {"value": value, "test": F.lit(test), "surprise": surprise}
+    def tested(rows: DataFrame, test: str, value: Column, surprise: Column) -> DataFrame:
+        added = {"value": value, "test": F.lit(test), "surprise": F.coalesce(surprise, F.lit(0.0))}
         kept = "window_start", "column_name", "observed", "expected"
         return rows.withColumns(added).select(*kept, *added)
 
     return (
-        tested(surges, "surge", F.col("facet.value"), observed > expected)
-        .union(tested(drops, "drop", F.col("facet.value"), observed < expected))
-        .union(tested(whole, "volume", F.lit(None), F.lit(True)))
+        tested(surges, "surge", F.col("facet.value"), F.when(observed > expected, surprise))
+        .union(tested(drops, "drop", F.col("facet.value"), F.when(observed < expected, surprise)))
+        .union(tested(whole, "volume", F.lit(None), volume_surprise))
     )
 
 
+def _root_deviance(observed: Column, expected: Column) -> Column:
+    """About how many standard deviations a Poisson count is from its mean."""
+    gain = F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
+    return F.sqrt(F.abs(2 * (gain - (observed - expected))))
+
+
 def _scales(surprises: DataFrame) -> DataFrame:
     """The typical top surprise per column and test, and its spread, at least 1 by chance."""
     low, middle, high = (F.percentile("top", [0.25, 0.5, 0.75])[i] for i in range(3))

@@ -22,6 +22,7 @@ from hitwatch.sources.layouts import Layout, conform, describe_layout, has_text_
 
 DAILY_FILES = "data_*.parquet"
 ALL_FILES = "*.parquet"
+ANY_NAME = "[^_.]*"
 
 # The footers of any number of sources are read by this many Spark jobs.
 FOOTER_JOBS = 32
