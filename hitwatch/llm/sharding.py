@@ -90,7 +90,8 @@ def assign_shards(
             {
                 "positions": _positions(len(dimensions), narrow.metrics, shards),
                 "draw": F.xxhash64("doc_id", "group"),
-                "shard": F.lit(0),
+                # Always 0. With a literal key, Catalyst would make the first join a nested loop.
+                "shard": (F.col("size") < 0).cast("int"),
                 "leaves": F.lit(shards),
             }
         )
