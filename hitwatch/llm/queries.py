@@ -26,10 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
-    """A model learned from the labels of ``docs``, but for the fifth that is held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the folder's labelled documents, but for the fifth that is held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(5, 0))
-    return toxicity.train_toxicity_model(docs, labels)
+    return toxicity.train_toxicity_model(read_table(spark, data_dir), labels)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, by a model that has not seen the held-out fifth."""
-    docs = read_table(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir, docs))
+    scored = toxicity.score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
     return _predictions(scored, _is_held_out(5, 0))
 
 
