@@ -10,7 +10,7 @@ from hitwatch.sources.workspace import stage_once_built
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a toxicity model, learned from the folder's labels, does not reject."""
-    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir, docs))
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
