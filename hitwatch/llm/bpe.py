@@ -154,7 +154,7 @@ class _Coder(dict):
         self.prefixes: dict[bytes, tuple[int, bytes]] = {}
         self.neighbours: dict[int, bool] = {}
         self.spellings: list[bytes | None] = []
-        self.rank_of, self.longest, self.spelling_array = None, 0, None
+        self.rank_of, self.longest, self.spelling_array = None, {}, None
 
     def __missing__(self, piece: str) -> bytes:
         content = piece.encode()
@@ -174,12 +174,15 @@ class _Coder(dict):
             by_id = {rank: token for token, rank in ranks.items()}
             self.spellings = [by_id.get(rank) for rank in range(max(by_id) + 1)]
             self.spelling_array = pa.array(self.spellings, pa.binary())
-            self.rank_of, self.longest = ranks.get, max(map(len, ranks))
+            self.rank_of = ranks.get
+            # By its last two bytes, how long a token can be.
+            self.longest = {token[-2:]: len(token) for token in sorted(ranks, key=len)}
 
     def extend(self, content: bytes, table: list[int]) -> list[int]:
         """Continue the last tokens of the first prefixes of ``content`` to all of its prefixes."""
         for end in range(len(table) + 1, len(content) + 1):
-            for start in range(max(end - self.longest, 0), end):
+            longest = self.longest.get(content[max(end - 2, 0) : end], 1)
+            for start in range(max(end - longest, 0), end):
                 token = self.rank_of(content[start:end])
                 if token is not None and self.may_follow(table[start - 1] if start else -1, token):
                     table.append(token)
@@ -192,7 +195,8 @@ class _Coder(dict):
         Words share their beginnings, so most new pieces are one step from a remembered prefix.
         """
         rank_of, prefixes = self.rank_of, self.prefixes
-        for start in range(len(prefix)):
+        first = len(prefix) - self.longest.get(prefix[-2:], 1)
+        for start in range(first if first > 0 else 0, len(prefix)):
             if (token := rank_of(prefix[start:])) is not None:
                 head = prefix[:start]
                 if (before := prefixes.get(head)) is None:
