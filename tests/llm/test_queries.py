@@ -149,3 +149,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_takes_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_the_pipeline_keeps_one_of_each_odd_row(spark, odd_rows, tmp_path):
+    folder = write_folder(tmp_path, odd_rows, [(1, None, 0)], [(None, "no id at all"), (1, None)])
+    encoded = corpus_pipeline.run(spark, folder).collect()
+    expected = [doc_id for doc_id, text in set(odd_rows) if text != "no id at all"]
+    assert sorted((row.doc_id for row in encoded), key=str) == sorted(expected, key=str)
+    assert all(row.lossless for row in encoded)

@@ -58,3 +58,9 @@ def test_each_rule_names_itself(spark):
         (False, False, ["dup_line_share"]),
         (True, False, ["n_words"]),
     ]
+
+
+def test_added_columns_replace_their_namesakes_and_others_stay(spark):
+    docs = spark.sql("SELECT 'a b' AS text, 'own' AS N_WORDS, 'own' AS kept, 'own' AS `x.y`")
+    (row,) = apply_quality_rules(docs).collect()
+    assert (row.n_words, row.kept, row["x.y"]) == (2, False, "own") and "N_WORDS" not in row
