@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.operators.graph import connected_components
-from hitwatch.operators.skew import lookup_join, shuffle_partitions
+from hitwatch.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
 from hitwatch.sources.workspace import Staged, stage
 
-# Buckets with more members are crowded: they are split further where that is possible.
-CROWD = 32
-
 # An unsettled bucket is spread over one task for each so many members.
 MEMBERS_PER_TASK = 128
 
@@ -49,12 +46,12 @@ def link_groups(
     confirm: Callable[[DataFrame], DataFrame],
     *,
     plausible: PairTest = lambda a, b: F.lit(True),
-    split_crowd: Callable[[DataFrame], DataFrame] | None = None,
+    refine: Callable[[Staged], DataFrame] | None = None,
 ) -> Staged:
     """The ``component`` of every ``node`` that has a link.
 
     ``plausible`` is a cheap test on two nodes as structs, and ``confirm`` keeps those pairs
-    ``(a, b)`` that are links. ``split_crowd`` may give the nodes of crowded buckets other buckets,
+    ``(a, b)`` that are links. ``refine`` may give the nodes of unsettled buckets finer buckets,
     as rows ``(node, bucket, reach)``, provided that every two linked ones still share one.
     """
     member = F.struct(*(name for name in candidates.columns if name not in ("buckets", "company")))
@@ -70,16 +67,15 @@ def link_groups(
     left_over = (
         spokes.where("members > 2")
         .select("bucket", "b", "b.node")
-        .join(groups.rows.select("node", "component"), "node", "left")
+        .join(broadcast_if_small(groups.select("node", "component")), "node", "left")
         .select("bucket", "b", F.coalesce("component", "node").alias("component"))
     )
     unsettled = _unsettled(left_over)
+    if refine and unsettled.metrics["entries"]:
+        unsettled = _unsettled(_refined(unsettled.rows, refine))
     if not unsettled.metrics["entries"]:
         return groups
-    entries = unsettled.rows
-    if split_crowd and unsettled.metrics["fullest"] > CROWD:
-        entries = _unsettled(_without_crowds(entries, split_crowd)).rows
-    links = _confirmed(_cross_group_pairs(entries), plausible, confirm)
+    links = _confirmed(_cross_group_pairs(unsettled.rows), plausible, confirm)
     if not links.metrics["links"]:
         return groups
     known = groups.rows.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -121,21 +117,15 @@ def _unsettled(entries: DataFrame) -> Staged:
         .where("components > 1")
     )
     joined = lookup_join(entries, mixed, "bucket", weight="members")
-    return stage(joined, entries=F.count("*"), fullest=F.max("members"))
-
+    return stage(joined, entries=F.count("*"))
 
-def _without_crowds(entries: DataFrame, split_crowd: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The entries with finer buckets in place of the crowded ones.
 
-    These cover all pairs within the crowd, so in the other buckets it counts as one component.
-    """
-    entries, is_crowded = entries.withColumn("node", F.col("b.node")), F.col("members") > CROWD
-    crowd = stage(entries.where(is_crowded).select("node", "b", "component").distinct()).rows
-    finer = split_crowd(crowd.select("node")).join(crowd, "node")
-    finer = finer.select("bucket", F.col("b").withField("reach", F.col("reach")), "component")
-    as_one = crowd.selectExpr("node", "-1L AS crowd")
-    others = entries.where(~is_crowded).join(as_one, "node", "left")
-    return others.selectExpr("bucket", "b", "coalesce(crowd, component) AS component").union(finer)
+def _refined(entries: DataFrame, refine: Callable[[Staged], DataFrame]) -> DataFrame:
+    """The entries of the same nodes in their finer buckets."""
+    nodes = stage(entries.select("b.node", "b", "component").distinct())
+    finer = refine(nodes.select("node")).join(broadcast_if_small(nodes), "node")
+    member = F.col("b").withField("reach", F.col("reach"))
+    return finer.select("bucket", member.alias("b"), "component")
 
 
 def _cross_group_pairs(entries: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from hitwatch.llm.texts import (
     readable,
     struct_of,
 )
-from hitwatch.operators.skew import lookup_join
-from hitwatch.sources.workspace import stage
+from hitwatch.operators.skew import broadcast_if_small, lookup_join
+from hitwatch.sources.workspace import Staged, stage
 
 # The greatest chance that a pair exactly at the threshold shares no band, and by how many standard
 # errors its estimate may fall short before it is given up.
@@ -107,15 +107,17 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     wanted = stage(candidates.select("key", "node", "copies"))
     texts = lookup_join(keyed, wanted, "key", weight="copies").select("node", "text")
     texts = stage(texts.dropDuplicates(["node"])).rows
+    sketches = sketches.join(broadcast_if_small(wanted), "node", "left_semi")
+    sketches = stage(sketches.select("node", "size", "registers")).rows
     groups = linking.link_groups(
         candidates.drop("key", "copies"),
         partial(_confirm, sketches=sketches, texts=texts, width=width, percent=percent),
-        split_crowd=partial(_rare_shingles, texts=texts, width=width, percent=percent),
+        refine=partial(_rare_shingles, texts=texts, width=width, percent=percent),
     )
 
     members = (
         rows.select("key", "size", F.col("original").alias("node"))
-        .join(groups.rows.select("node", "component"), "node", "left")
+        .join(broadcast_if_small(groups.select("node", "component")), "node", "left")
         .select("key", "size", F.coalesce("component", "node").alias("component"))
     )
     members = stage(members).rows
@@ -135,21 +137,22 @@ def _confirm(
     similarity = percent / 100
     error = math.sqrt(similarity * (1 - similarity) / hyperminhash.BUCKETS)
     estimate = in_chunks(_estimate, "double", "a_registers", "b_registers", "a_size", "b_size")
-    sketched = linking.with_both_ends(pairs, sketches.select("node", "size", "registers"))
+    sketched = linking.with_both_ends(pairs, sketches)
     likely = sketched.where(estimate >= similarity - ESTIMATE_SLACK * error).select("a", "b")
     verify = partial(_verify, width=width, percent=percent)
     is_link = in_chunks(verify, "boolean", "a_text", "b_text")
     return linking.with_both_ends(likely, texts).where(is_link)
 
 
-def _rare_shingles(crowd: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact buckets for a crowd: the prefix and position filters of Xiao et al., PPJoin (2008).
+def _rare_shingles(nodes: Staged, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Exact buckets for some nodes: the prefix and position filters of Xiao et al., PPJoin (2008).
 
     With shingles ordered from rare to common, two linked documents share one of their first few.
     They cannot share more than the shingles from there on, which limits the size of a partner.
     """
     hashes = in_chunks(partial(_hash_shingles, width=width), "array<long>", "text")
-    sets = texts.join(crowd, "node").select("node", F.array_distinct(hashes).alias("shingles"))
+    own_texts = texts.join(broadcast_if_small(nodes), "node")
+    sets = own_texts.select("node", F.array_distinct(hashes).alias("shingles"))
     entries = stage(sets).rows.select(
         "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
     )
