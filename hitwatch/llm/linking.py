@@ -2,13 +2,15 @@
 
 A bucket's members are first compared with its hub, the member in the fullest buckets. That is one
 pair per member and settles nearly all of even a huge group of near copies. In the buckets whose
-members still lie in several groups, only pairs from different groups are then compared. No link
-that could join two groups is skipped, so the groups are the same as if all pairs had been tried.
+members still lie in several groups, only pairs from different groups are then compared. If those
+are many they are taken in growing parts, so that whoever finds a link early is spared the rest. No
+link that could join two groups is skipped: the groups are the same as if all pairs had been tried.
 
 A node is a row with a number ``node``, a ``size``, the ``reach`` (the largest size that a partner
 may have), its ``buckets`` and any narrow columns that a test of pairs needs.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,13 @@ from hitwatch.sources.workspace import Staged, stage
 # An unsettled bucket is spread over one task for each so many members.
 MEMBERS_PER_TASK = 128
 
+# The first part of the pairs between groups has about so many for each entry of these buckets.
+PAIRS_PER_ENTRY = 32
+
+# Every node has a random angle, and a pair belongs to the part in which their sum lies.
+_TURN_BITS = 30
+_TURN = 2**_TURN_BITS
+
 PairTest = Callable[[Column, Column], Column]
 
 
@@ -64,22 +73,24 @@ def link_groups(
     spokes = lookup_join(members, hubs, "bucket", weight="members").where("a.node != b.node")
     groups = connected_components(_confirmed(spokes, plausible, confirm).rows)
 
-    left_over = (
-        spokes.where("members > 2")
-        .select("bucket", "b", "b.node")
-        .join(broadcast_if_small(groups.select("node", "component")), "node", "left")
-        .select("bucket", "b", F.coalesce("component", "node").alias("component"))
-    )
-    unsettled = _unsettled(left_over)
-    if refine and unsettled.metrics["entries"]:
-        unsettled = _unsettled(_refined(unsettled.rows, refine))
-    if not unsettled.metrics["entries"]:
-        return groups
-    links = _confirmed(_cross_group_pairs(unsettled.rows), plausible, confirm)
-    if not links.metrics["links"]:
-        return groups
-    known = groups.rows.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.union(links.rows))
+    entries = _unsettled(_with_components(spokes.where("members > 2"), groups))
+    if refine and entries.metrics["entries"]:
+        entries = _unsettled(_refined(entries.rows, refine))
+
+    done, budget = 0, PAIRS_PER_ENTRY * entries.metrics["entries"]
+    while done < _TURN and entries.metrics["entries"]:
+        visits = stage(_visits(entries.rows), pairs=F.sum("hosts"))
+        if not visits.metrics["pairs"]:
+            break
+        part = range(done, min(done + math.ceil(_TURN * budget / visits.metrics["pairs"]), _TURN))
+        links = _confirmed(_meetings(visits.rows, entries.rows, part), plausible, confirm)
+        done, budget = part.stop, 4 * budget
+        if links.metrics["links"]:
+            known = groups.rows.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = connected_components(known.union(links.rows))
+            if done < _TURN:
+                entries = _unsettled(_with_components(entries.rows, groups))
+    return groups
 
 
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -102,6 +113,12 @@ def _confirmed(
     return stage(confirm(pairs.distinct()).select("a", "b"), links=F.count("*"))
 
 
+def _with_components(entries: DataFrame, groups: Staged) -> DataFrame:
+    known = broadcast_if_small(groups.select("node", "component"))
+    labelled = entries.select("bucket", "b", "b.node").join(known, "node", "left")
+    return labelled.select("bucket", "b", F.coalesce("component", "node").alias("component"))
+
+
 def _unsettled(entries: DataFrame) -> Staged:
     """The entries of buckets with several components, with the ``main`` one and the ``members``."""
     entries = stage(entries).rows
@@ -128,22 +145,39 @@ def _refined(entries: DataFrame, refine: Callable[[Staged], DataFrame]) -> DataF
     return finer.select("bucket", member.alias("b"), "component")
 
 
-def _cross_group_pairs(entries: DataFrame) -> DataFrame:
-    """Meet each member outside a bucket's main component with those of other components.
+def _visits(entries: DataFrame) -> DataFrame:
+    """For each member outside its bucket's main component, the sizes there that can suit it.
 
-    It goes only to members of sizes that can suit it, so an outlier that is too far from a crowd
-    costs one row per distinct size there, and not one per member.
+    An outlier that is too far from a crowd so costs one row per distinct size, not one per member.
     """
-    shelves = entries.groupBy("bucket", "b.size").agg(F.max("b.reach").alias("reach"))
-    salts = F.least(F.ceil(F.col("members") / MEMBERS_PER_TASK), F.lit(shuffle_partitions(entries)))
-    visitors = (
+    shelves = entries.groupBy("bucket", "b.size").agg(
+        F.max("b.reach").alias("reach"), F.count("*").alias("hosts")
+    )
+    return (
         entries.where("component != main")
         .select("bucket", "members", F.col("b").alias("a"), F.col("component").alias("origin"))
         .join(shelves, "bucket")
         .where("size <= a.reach AND a.size <= reach")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .select("bucket", "size", "salt", "a", "origin")
     )
-    hosts = entries.withColumns({"size": F.col("b.size"), "salt": F.pmod(F.hash("b.node"), salts)})
-    meetings = visitors.join(hosts, ["bucket", "size", "salt"])
-    return meetings.where("component = main OR origin < component")
+
+
+def _meetings(visits: DataFrame, entries: DataFrame, part: range) -> DataFrame:
+    """Those pairs of a visitor and a member of another component whose angles add up to ``part``.
+
+    Members are salted by their angle, so a visitor goes only to the salts that this part needs.
+    """
+    a, b = (F.pmod(F.xxhash64(f"{end}.node"), F.lit(_TURN)) for end in "ab")
+    salts = F.least(F.ceil(F.col("members") / MEMBERS_PER_TASK), F.lit(shuffle_partitions(entries)))
+
+    def salt(angle: Column) -> Column:
+        return F.shiftright(angle * salts, _TURN_BITS)
+
+    first, last = salt(_TURN + part[0] - a), salt(_TURN + part[-1] - a)
+    wanted = F.explode(F.sequence(first, F.least(last, first + salts - 1)))
+    visitors = visits.withColumn("salt", wanted).withColumn("salt", F.col("salt") % salts)
+    hosts = entries.withColumns({"size": F.col("b.size"), "salt": salt(b)})
+    return (
+        visitors.join(hosts, ["bucket", "size", "salt"])
+        .where("component = main OR origin < component")
+        .where(((a + b) % _TURN).between(part[0], part[-1]))
+    )
