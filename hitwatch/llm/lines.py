@@ -19,7 +19,7 @@ from hitwatch.llm import linking
 from hitwatch.llm.documents import document_key, packed, unpacked
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, readable, struct_of
-from hitwatch.operators.skew import lookup_join
+from hitwatch.operators.skew import broadcast_if_small, lookup_join
 from hitwatch.sources.workspace import Staged, stage
 
 GRAM_LENGTH = 4
@@ -74,11 +74,13 @@ def simhash(lines: Characters) -> np.ndarray:
     weights let a small edit flip fewer bits than even ones would, while unrelated lines still
     differ in half. All sums are whole numbers that a float holds exactly.
     """
-    cells = np.sort(lines.padded(GRAM_LENGTH // 2).gram_cells([GRAM_LENGTH], 20))
-    cells = cells[np.diff(cells, prepend=~cells[:1]) != 0]
-    signed = np.bincount(cells >> 11, minlength=(len(lines.offsets) - 1) * 2 * _BITS)
-    signed = signed.reshape(-1, 2, _BITS)
-    counters = (signed[:, 0] - signed[:, 1]).astype(np.float32).clip(-64, 64)
+    cells = lines.padded(GRAM_LENGTH // 2).gram_cells([GRAM_LENGTH], 20)
+    cells.sort()
+    is_new = np.ones(len(cells), np.int16)
+    is_new[1:] = cells[1:] != cells[:-1]
+    signed = np.zeros((len(lines.offsets) - 1, 2, _BITS), np.int16)
+    np.add.at(signed.ravel(), cells >> 11, is_new)
+    counters = (signed[:, 0] - signed[:, 1]).clip(-64, 64).astype(np.float32)
     return np.packbits(counters @ _VOTES > 0, axis=1).view(np.int64)
 
 
@@ -124,52 +126,48 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
         .withColumn("content_lines", F.size(F.array_remove("lines.size", 0)))
         .select("key", "content_lines", F.posexplode("lines").alias("number", "line"))
         .where("line.size > 0")
-        .select(F.struct("key", "number").alias("place"), "content_lines", "line.*")
+        .select("key", "number", "content_lines", "line.*")
+        .withColumn("node", F.monotonically_increasing_id())
     ).rows
     distinct = stage(
-        occurrences.groupBy("digest")
-        .agg(
-            F.min("place").alias("first"),
+        occurrences.groupBy("digest").agg(
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", *_PARTS)),
+            *(F.min(name).alias(name) for name in ("node", "size", *_PARTS)),
         )
-        .withColumn("node", F.monotonically_increasing_id())
     ).rows
-    groups = _similar_lines(docs, distinct, percent).rows.select("node", "component")
+    groups = _similar_lines(docs, occurrences, distinct, percent).select("node", "component")
     repeated = stage(
-        distinct.join(groups, "node", "left")
+        distinct.join(broadcast_if_small(groups), "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .select("digest", "first", "copies", F.coalesce("component", "node").alias("component"))
-    ).rows
-    by_group = repeated.groupBy("component")
-    keepers = stage(by_group.agg(F.min("first").alias("keeper"), F.count("*").alias("lines")))
-    verdicts = lookup_join(repeated, keepers, "component", weight="lines")
-    verdicts = stage(verdicts.select("digest", "copies", "keeper"))
+        .select("digest", "copies", F.coalesce("component", "node").alias("component"))
+    )
+    rivals = lookup_join(occurrences, repeated, "digest", weight="copies")
+    rivals = stage(rivals.select("component", "key", "number", "content_lines")).rows
+    place = F.struct("key", "number")
+    keepers = rivals.groupBy("component").agg(F.min(place).alias("keeper"), F.count("*").alias("n"))
     return stage(
-        lookup_join(occurrences, verdicts, "digest", weight="copies")
-        .where("place != keeper")
-        .groupBy("place.key", "content_lines")
-        .agg(
-            F.sort_array(F.collect_set("place.number")).alias("removed"),
-            F.count("*").alias("rows"),
-        )
+        lookup_join(rivals, stage(keepers), "component", weight="n")
+        .where(place != F.col("keeper"))
+        .groupBy("key", "content_lines")
+        .agg(F.sort_array(F.collect_set("number")).alias("removed"), F.count("*").alias("rows"))
         .withColumn("rows", F.expr("rows DIV size(removed)"))
     )
 
 
-def _similar_lines(docs: DataFrame, distinct: DataFrame, percent: int) -> Staged:
+def _similar_lines(
+    docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
+) -> Staged:
     """The groups of the distinct lines. Only the texts of lines that share a block are fetched."""
     halves = (F.shiftrightunsigned(part, shift) for part in _PARTS for shift in (0, 32))
     blocks = (half.bitwiseAND(2**32 - 1) + (block << 32) for block, half in enumerate(halves))
     reach = F.expr(f"100L * size DIV {percent:d}").alias("reach")
     candidates = linking.find_candidates(
-        distinct.select(
-            "node", "size", reach, *_PARTS, "first", "copies", F.array(*blocks).alias("buckets")
-        )
-    ).rows
+        distinct.select("node", "size", reach, *_PARTS, "copies", F.array(*blocks).alias("buckets"))
+    )
+    places = occurrences.join(broadcast_if_small(candidates.select("node", "copies")), "node")
     wanted = stage(
-        candidates.groupBy("first.key").agg(
-            F.collect_list(F.struct("node", "first.number")).alias("wanted"),
+        places.groupBy("key").agg(
+            F.collect_list(F.struct("node", "number")).alias("wanted"),
             F.min("copies").alias("copies"),
         )
     )
@@ -184,7 +182,7 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, percent: int) -> Staged
         is_link = in_chunks(partial(_verify, percent=percent), "boolean", "a_line", "b_line")
         return linking.with_both_ends(pairs, texts).where(is_link)
 
-    return linking.link_groups(candidates.drop("first", "copies"), confirm, plausible=_is_close)
+    return linking.link_groups(candidates.rows.drop("copies"), confirm, plausible=_is_close)
 
 
 def _wanted_lines(lines: Column) -> Column:
