@@ -124,8 +124,9 @@ def search_new_files(
     baseline = facets.Baseline.load(spark, baseline_dir)
     files = load_events(spark, events_path, needs_times=True)
     dates = re.findall(r"\d{4}-\d\d-\d\d", " ".join(files.file_names))
-    first_day = datetime.date.fromisoformat(since or min(dates, default="0001-01-01"))
-    events = files.events.where(F.to_date("ts") >= first_day)
+    events = files.events
+    if first_day := since or min(dates, default=None):
+        events = events.where(F.to_date("ts") >= datetime.date.fromisoformat(first_day))
     counts = stage(facets.facet_counts(events, baseline.columns, baseline.minutes)).rows
     findings = stage(baseline.findings(counts, min_score)).rows
     return _report_findings(findings, baseline_dir, output_dir, files.warnings)
