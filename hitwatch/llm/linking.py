@@ -11,8 +11,12 @@ may have), its ``buckets`` and any narrow columns that a test of pairs needs.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +34,34 @@ PAIRS_PER_ENTRY = 32
 _TURN_BITS = 30
 _TURN = 2**_TURN_BITS
 
+# Buckets are counted in so many packs per shuffle partition, and about so many at a time.
+_PACKS_PER_TASK = 16
+_BUCKETS_AT_ONCE = 2**20
+
 PairTest = Callable[[Column, Column], Column]
 
 
-def in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone in their ``bucket``, with its number of ``members``."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
-    return lookup_join(entries, stage(sizes.where("members > 1")), "bucket", weight="members")
+def in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """A row for each ``bucket`` in ``buckets`` that a node is not alone in, with its ``members``.
+
+    Most buckets have one member, so they are counted in packs of many rather than a row each.
+    """
+    tally = partial(_tally, packs=_PACKS_PER_TASK * shuffle_partitions(nodes))
+    shared = (
+        nodes.select(F.col("buckets").cast("array<long>"))
+        .mapInArrow(tally, "pack long, buckets array<long>, members array<int>")
+        .groupBy("pack")
+        .applyInArrow(_add_up, "bucket long, members long")
+    )
+    entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    return lookup_join(entries, stage(shared), "bucket", weight="members")
 
 
 def find_candidates(nodes: DataFrame) -> Staged:
     """The nodes that share a bucket, with only those ``buckets`` and their total ``company``."""
-    others = [name for name in nodes.columns if name != "buckets"]
-    entries = nodes.select(F.explode("buckets").alias("bucket"), *others)
     return stage(
-        in_shared_buckets(entries)
-        .groupBy(*others)
+        in_shared_buckets(nodes)
+        .groupBy(*(name for name in nodes.columns if name != "buckets"))
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("members").alias("company"))
     )
 
@@ -104,6 +120,37 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        held.append(batch["buckets"].flatten().to_numpy())
+        if sum(map(len, held)) >= _BUCKETS_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], packs: int) -> Iterator[pa.RecordBatch]:
+    """Count a task's buckets and deal them into packs. A bucket always goes to the same one."""
+    for entries in _gathered(batches):
+        buckets, members = np.unique(entries, return_counts=True)
+        order = np.argsort(buckets % packs)
+        numbers, sizes = np.unique(buckets % packs, return_counts=True)
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        flat = {"buckets": buckets[order], "members": members[order].astype(np.int32)}
+        lists = {name: pa.ListArray.from_arrays(offsets, own) for name, own in flat.items()}
+        yield pa.record_batch({"pack": numbers, **lists})
+
+
+def _add_up(pack: pa.Table) -> pa.Table:
+    """The buckets of one pack that have several members."""
+    buckets, members = (pc.list_flatten(pack[name]).to_numpy() for name in ("buckets", "members"))
+    buckets, places = np.unique(buckets, return_inverse=True)
+    members = np.bincount(places, members).astype(np.int64)
+    return pa.table({"bucket": buckets[members > 1], "members": members[members > 1]})
+
+
 def _confirmed(
     meetings: DataFrame, plausible: PairTest, confirm: Callable[[DataFrame], DataFrame]
 ) -> Staged:

@@ -152,13 +152,10 @@ def _rare_shingles(nodes: Staged, texts: DataFrame, width: int, percent: int) ->
     """
     hashes = in_chunks(partial(_hash_shingles, width=width), "array<long>", "text")
     own_texts = texts.join(broadcast_if_small(nodes), "node")
-    sets = own_texts.select("node", F.array_distinct(hashes).alias("shingles"))
-    entries = stage(sets).rows.select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
-    )
+    sets = stage(own_texts.select("node", F.array_distinct(hashes).alias("buckets"))).rows
     common_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
     return (
-        linking.in_shared_buckets(entries)
+        linking.in_shared_buckets(sets.withColumn("size", F.size("buckets").cast("long")))
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(100 * F.col("rest") >= percent * F.col("size"))
         .select("node", "bucket", _largest_partner(percent).alias("reach"))
