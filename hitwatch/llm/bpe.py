@@ -9,18 +9,19 @@ backwards, and its entries do not depend on later bytes, so an append or edit ca
 
 import base64
 import os
+import re
 import struct
+import sys
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOKAHEAD = 2
 
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # A task remembers about so many pieces and prefixes, of so many bytes, and as many token pairs.
 MAX_REMEMBERED = 400_000
 MAX_REMEMBERED_BYTES = 96
@@ -136,10 +140,46 @@ def _edit(
     return with_fields(docs, in_chunks(edit_rows, schema, *before, *change))
 
 
+def _splitter(text: str) -> re.Pattern:
+    """``SPLIT_PATTERN`` for this text. It is far faster without letters beyond 16-bit codes."""
+    if not text.isascii() and len(text.encode("utf-16-le")) > 2 * len(text):
+        beyond = pa.array(re.findall(r"[^\0-\uffff]", text), pa.string())
+        if pc.utf8_is_alnum(beyond).true_count:
+            return _compile_splitter(sys.maxunicode)
+    return _compile_splitter(0xFFFF)
+
+
+@cache
+def _compile_splitter(highest: int) -> re.Pattern:
+    """``SPLIT_PATTERN`` with its classes spelt out up to the code ``highest``.
+
+    What counts as a letter or digit changes with the version of Unicode, and the ids with it. The
+    classes come from Arrow's tables, which are of the same version as those of tiktoken.
+    """
+    codes = np.r_[:0xD800, 0xE000 : highest + 1]
+    characters = pa.array(map(chr, codes.tolist()), pa.string(), size=len(codes))
+
+    def ranges(is_member: pa.Array) -> str:
+        own = codes[is_member.to_numpy(zero_copy_only=False)]
+        runs = np.split(own, np.flatnonzero(np.diff(own) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    letters, digits = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{_WHITE_SPACE}{letters}{digits}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{digits}]",
+        r"\s": f"[{_WHITE_SPACE}]",
+        r"\S": f"[^{_WHITE_SPACE}]",
+    }
+    names = "|".join(map(re.escape, classes))
+    return re.compile(re.sub(names, lambda name: classes[name[0]], SPLIT_PATTERN))
+
+
 def _encode_texts(texts: pa.Array, coder: "_Coder", round_trip: bool) -> pa.Array:
     coder.prepare()
-    split = regex.compile(SPLIT_PATTERN).findall
-    rows = [b"".join(map(coder.__getitem__, split(text))) for text in texts.to_pylist()]
+    split = (_splitter(text).findall(text) for text in texts.to_pylist())
+    rows = [b"".join(map(coder.__getitem__, pieces)) for pieces in split]
     tokens = np.frombuffer(b"".join(rows), np.int32)
     offsets = offsets_of([len(row) // tokens.itemsize for row in rows])
     ids = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
@@ -251,7 +291,7 @@ class _Coder(dict):
         safe = max(bisect_right(old_starts, start - LOOKAHEAD), 1)
         starts, byte_starts = old_starts[:safe], old_byte_starts[:safe]
         table = old_table[: byte_starts[-1]]
-        for match in regex.compile(SPLIT_PATTERN).finditer(text, starts[-1]):
+        for match in _splitter(text).finditer(text, starts[-1]):
             is_behind = match.start() >= start + len(new)
             old_start = match.start() - growth * is_behind
             piece = min(bisect_left(old_starts, old_start), len(old_starts) - 1)

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -38,6 +39,17 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary):
         assert row.ids == expected(text or "") and row.decoded == (text or "").encode()
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark, vocabulary):
+    """Before ``'s`` a symbol takes the apostrophe, and after spaces white space takes them."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode + 1, 257)]
+    probes = [f"{chr(code)}'s  {chr(code)}1 " for code in codes]
+    texts = ["".join(probes[start : start + 512]) for start in range(0, len(probes), 512)]
+    expected = library_encoder(vocabulary.ranks.value)
+    encoded = corpus.by_id(bpe.encode(corpus.numbered(spark, texts), vocabulary))
+    pairs = zip(texts, encoded, strict=True)
+    assert [hex(ord(text[0])) for text, row in pairs if row.ids != expected(text)] == []
+
+
 def test_a_vocabulary_whose_ranks_follow_no_merge_order(spark, tmp_path):
     chance = random.Random(2)
     longer = {"".join(chance.choices("abc", k=chance.randint(2, 5))).encode() for _ in range(80)}
