@@ -1,13 +1,18 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each normalised line gets a SimHash of 256 bits, cut into eight blocks. By the pigeonhole principle
-two lines whose fingerprints differ in fewer than eight bits share a block, and lines somewhat
-further apart mostly do. Blocks are 32 bits wide so that billions of lines rarely meet by chance.
+Each normalised line gets a SimHash of 256 bits, cut into 16 blocks, and lines are joined on pairs
+of blocks, as in Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). By the
+pigeonhole principle two fingerprints that differ in fewer than 8 bits agree in one of 8 disjoint
+pairs, and those somewhat further apart mostly do. An edit flips more bits of a short line, so these
+are joined on 24 pairs or on all 120, which is certain below 12 and 15 bits. A pair has 32 bits, so
+that unrelated lines rarely meet by chance.
 """
 
 import hashlib
+import math
 from collections.abc import Callable
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +23,19 @@ from pyspark.sql import functions as F
 from hitwatch.llm import linking
 from hitwatch.llm.documents import document_key, packed, unpacked
 from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, readable, struct_of
+from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, offsets_of, readable, struct_of
 from hitwatch.operators.skew import broadcast_if_small, lookup_join
 from hitwatch.sources.workspace import Staged, stage
 
 GRAM_LENGTH = 4
 
-# Lines that share a block but differ in more bits than this met by chance.
+# All pairs of blocks. The first 8 are disjoint, and the first 24 lie within runs of four blocks.
+BLOCK_PAIRS = sorted(combinations(range(16), 2), key=lambda pair: pair[0] ^ pair[1])
+
+# On how many of them a line is joined, by the length that it stays below.
+PAIRS_BELOW_LENGTH = {64: 120, 128: 24, math.inf: 8}
+
+# Lines that share a pair of blocks but differ in more bits than this met by chance.
 MAX_DIFFERENT_BITS = 64
 
 # The fingerprint travels as four longs.
@@ -130,10 +141,12 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
         .withColumn("node", F.monotonically_increasing_id())
     ).rows
     distinct = stage(
-        occurrences.groupBy("digest").agg(
+        occurrences.groupBy("digest")
+        .agg(
             F.count("*").alias("copies"),
             *(F.min(name).alias(name) for name in ("node", "size", *_PARTS)),
         )
+        .withColumn("buckets", in_chunks(_buckets, "array<long>", "size", *_PARTS))
     ).rows
     groups = _similar_lines(docs, occurrences, distinct, percent).select("node", "component")
     repeated = stage(
@@ -157,13 +170,10 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
 def _similar_lines(
     docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
 ) -> Staged:
-    """The groups of the distinct lines. Only the texts of lines that share a block are fetched."""
-    halves = (F.shiftrightunsigned(part, shift) for part in _PARTS for shift in (0, 32))
-    blocks = (half.bitwiseAND(2**32 - 1) + (block << 32) for block, half in enumerate(halves))
+    """The groups of the distinct lines. Only the texts of lines that share a bucket are fetched."""
     reach = F.expr(f"100L * size DIV {percent:d}").alias("reach")
-    candidates = linking.find_candidates(
-        distinct.select("node", "size", reach, *_PARTS, "copies", F.array(*blocks).alias("buckets"))
-    )
+    nodes = distinct.select("node", "size", reach, *_PARTS, "copies", "buckets")
+    candidates = linking.find_candidates(nodes)
     places = occurrences.join(broadcast_if_small(candidates.select("node", "copies")), "node")
     wanted = stage(
         places.groupBy("key").agg(
@@ -209,6 +219,17 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(split.offsets, pa.concat_arrays(described))
 
 
+def _buckets(sizes: pa.Array, *parts: pa.Array) -> pa.Array:
+    """Per line, the number and the bits of each pair of blocks that it is joined on."""
+    blocks = np.column_stack(parts).view(np.uint16).astype(np.int64)
+    is_below = [sizes.to_numpy() < length for length in PAIRS_BELOW_LENGTH]
+    counts = np.select(is_below, list(PAIRS_BELOW_LENGTH.values()))
+    offsets, rows = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
+    numbers = np.arange(len(rows)) - offsets[rows]
+    first, second = (blocks[rows, np.take(ends, numbers)] for ends in zip(*BLOCK_PAIRS))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers << 32 | first << 16 | second)
+
+
 def _verify(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
     left, right = Characters.of(left).folded(), Characters.of(right).folded()
     longer = np.maximum(np.diff(left.offsets), np.diff(right.offsets))

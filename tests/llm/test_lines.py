@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.lines import MAX_DIFFERENT_BITS, deduplicate_lines, drop_duplicate_lines, simhash
+from hitwatch.llm.lines import (
+    BLOCK_PAIRS,
+    MAX_DIFFERENT_BITS,
+    deduplicate_lines,
+    drop_duplicate_lines,
+    simhash,
+)
 from hitwatch.llm.texts import Characters
 from tests.llm import corpus
 
@@ -25,6 +31,12 @@ def mistyped(chance: random.Random, line: str, typos: int) -> str:
     return line
 
 
+def blocks_meet(a: np.ndarray, b: np.ndarray, length: int) -> bool:
+    """Whether two blocks of one run agree, with runs as long as lines of this length have them."""
+    run = 16 if length < 64 else 4 if length < 128 else 2
+    return ((a == b).reshape(-1, run).sum(axis=1) >= 2).any()
+
+
 def test_the_edit_test_agrees_with_the_whole_table():
     chance = random.Random(1)
     texts = ["".join(chance.choices("ab日", k=chance.randint(0, 14))) for _ in range(3000)]
@@ -44,6 +56,20 @@ def test_mistyped_lines_mostly_share_a_block_and_unrelated_ones_do_not():
     assert not (blocks[1:] == blocks[:-1]).any()
 
 
+@pytest.mark.parametrize(("pairs", "certain_below"), [(8, 8), (24, 12), (120, 15)])
+def test_few_flipped_bits_always_leave_a_pair_of_blocks(pairs, certain_below):
+    for spoilt in map(set, combinations(range(16), certain_below - 1)):
+        assert any(map(spoilt.isdisjoint, BLOCK_PAIRS[:pairs]))
+
+
+def test_short_mistyped_lines_mostly_go_and_their_originals_stay(spark):
+    chance = random.Random(5)
+    lines = [corpus.prose(chance, 20)[: chance.randint(35, 60)] for _ in range(500)]
+    texts = ["\n".join(lines), "\n".join(mistyped(chance, line, 1) for line in lines)]
+    originals, copies = corpus.by_id(deduplicate_lines(corpus.numbered(spark, texts)))
+    assert originals.removed_lines == [] and len(copies.removed_lines) > 0.85 * len(lines)
+
+
 @pytest.mark.parametrize("is_huge", [False, True])
 def test_the_result_equals_that_of_comparing_all_lines(spark, request, is_huge):
     if is_huge:
@@ -59,11 +85,11 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, request, is_huge):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(" ".join(corpus.plain_words(line)), (doc_id, number))
     del first[""]
-    blocks = dict(zip(first, simhash(characters(list(first))).view(np.uint32)))
+    blocks = dict(zip(first, simhash(characters(list(first))).view(np.uint16)))
     met = [
         (a, b)
         for a, b in combinations(first, 2)
-        if (blocks[a] == blocks[b]).any()
+        if blocks_meet(blocks[a], blocks[b], max(len(a), len(b)))
         and np.bitwise_count(blocks[a] ^ blocks[b]).sum() <= MAX_DIFFERENT_BITS
     ]
     limits = np.array([max(len(a), len(b)) // 10 for a, b in met])
