@@ -141,12 +141,10 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
         .withColumn("node", F.monotonically_increasing_id())
     ).rows
     distinct = stage(
-        occurrences.groupBy("digest")
-        .agg(
+        occurrences.groupBy("digest").agg(
             F.count("*").alias("copies"),
             *(F.min(name).alias(name) for name in ("node", "size", *_PARTS)),
         )
-        .withColumn("buckets", in_chunks(_buckets, "array<long>", "size", *_PARTS))
     ).rows
     groups = _similar_lines(docs, occurrences, distinct, percent).select("node", "component")
     repeated = stage(
@@ -172,8 +170,8 @@ def _similar_lines(
 ) -> Staged:
     """The groups of the distinct lines. Only the texts of lines that share a bucket are fetched."""
     reach = F.expr(f"100L * size DIV {percent:d}").alias("reach")
-    nodes = distinct.select("node", "size", reach, *_PARTS, "copies", "buckets")
-    candidates = linking.find_candidates(nodes)
+    nodes = distinct.select("node", "size", reach, *_PARTS, "copies")
+    candidates = linking.find_candidates(nodes, _buckets, "size", *_PARTS)
     places = occurrences.join(broadcast_if_small(candidates.select("node", "copies")), "node")
     wanted = stage(
         places.groupBy("key").agg(

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitwatch.llm.texts import in_chunks
 from hitwatch.operators.graph import connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
 from hitwatch.sources.workspace import Staged, stage
@@ -39,28 +40,32 @@ _PACKS_PER_TASK = 16
 _BUCKETS_AT_ONCE = 2**20
 
 PairTest = Callable[[Column, Column], Column]
+BucketRule = Callable[..., pa.Array] | None
 
 
-def in_shared_buckets(nodes: DataFrame) -> DataFrame:
+def in_shared_buckets(nodes: DataFrame, derive: BucketRule = None, *inputs: str) -> DataFrame:
     """A row for each ``bucket`` in ``buckets`` that a node is not alone in, with its ``members``.
 
     Most buckets have one member, so they are counted in packs of many rather than a row each.
+    Nodes need not store their buckets if ``derive`` computes them from the columns ``inputs``.
     """
-    tally = partial(_tally, packs=_PACKS_PER_TASK * shuffle_partitions(nodes))
+    tally = partial(_tally, derive=derive, packs=_PACKS_PER_TASK * shuffle_partitions(nodes))
     shared = (
-        nodes.select(F.col("buckets").cast("array<long>"))
+        nodes.select(list(inputs) if derive else F.col("buckets").cast("array<long>"))
         .mapInArrow(tally, "pack long, buckets array<long>, members array<int>")
         .groupBy("pack")
         .applyInArrow(_add_up, "bucket long, members long")
     )
+    if derive:
+        nodes = nodes.withColumn("buckets", in_chunks(derive, "array<long>", *inputs))
     entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
     return lookup_join(entries, stage(shared), "bucket", weight="members")
 
 
-def find_candidates(nodes: DataFrame) -> Staged:
+def find_candidates(nodes: DataFrame, derive: BucketRule = None, *inputs: str) -> Staged:
     """The nodes that share a bucket, with only those ``buckets`` and their total ``company``."""
     return stage(
-        in_shared_buckets(nodes)
+        in_shared_buckets(nodes, derive, *inputs)
         .groupBy(*(name for name in nodes.columns if name != "buckets"))
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("members").alias("company"))
     )
@@ -120,10 +125,11 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _gathered(batches: Iterator[pa.RecordBatch], derive: BucketRule) -> Iterator[np.ndarray]:
     held = []
     for batch in batches:
-        held.append(batch["buckets"].flatten().to_numpy())
+        buckets = derive(*batch.columns) if derive else batch["buckets"]
+        held.append(buckets.flatten().to_numpy())
         if sum(map(len, held)) >= _BUCKETS_AT_ONCE:
             yield np.concatenate(held)
             held = []
@@ -131,12 +137,15 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _tally(batches: Iterator[pa.RecordBatch], packs: int) -> Iterator[pa.RecordBatch]:
+def _tally(
+    batches: Iterator[pa.RecordBatch], derive: BucketRule, packs: int
+) -> Iterator[pa.RecordBatch]:
     """Count a task's buckets and deal them into packs. A bucket always goes to the same one."""
-    for entries in _gathered(batches):
+    for entries in _gathered(batches, derive):
         buckets, members = np.unique(entries, return_counts=True)
-        order = np.argsort(buckets % packs)
-        numbers, sizes = np.unique(buckets % packs, return_counts=True)
+        places = (buckets % packs).astype(np.min_scalar_type(packs))
+        order = np.argsort(places, kind="stable")
+        numbers, sizes = np.unique(places.astype(np.int64), return_counts=True)
         offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
         flat = {"buckets": buckets[order], "members": members[order].astype(np.int32)}
         lists = {name: pa.ListArray.from_arrays(offsets, own) for name, own in flat.items()}
