@@ -6,6 +6,9 @@ pigeonhole principle two fingerprints that differ in fewer than 8 bits agree in
 pairs, and those somewhat further apart mostly do. An edit flips more bits of a short line, so these
 are joined on 24 pairs or on all 120, which is certain below 12 and 15 bits. A pair has 32 bits, so
 that unrelated lines rarely meet by chance.
+
+That gathers close copies cheaply, however many there are, but lines near the threshold differ in
+far more bits. The exact join of ``segments`` then finds every link between the groups so far.
 """
 
 import hashlib
@@ -20,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.llm import linking
+from hitwatch.llm import linking, segments
 from hitwatch.llm.documents import document_key, packed, unpacked
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, offsets_of, readable, struct_of
+from hitwatch.operators.graph import connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join
-from hitwatch.sources.workspace import Staged, stage
+from hitwatch.sources.workspace import Staged, stage, stage_once_built
 
 GRAM_LENGTH = 4
 
@@ -47,8 +51,8 @@ def deduplicate_lines(docs: DataFrame, *, min_percent: int = 90) -> DataFrame:
     """Keep one occurrence of every group of similar lines, and take the others out of ``text``.
 
     Lines end at line feeds and are compared in lower case, by their letters and digits, with one
-    space for anything in between. Equal lines are always linked. Different ones are if their
-    fingerprints meet and ``1 - edit distance / greater length`` is at least ``min_percent``. Of a
+    space for anything in between. Equal lines are always linked. Different ones are exactly if
+    their similarity, ``1 - edit distance / greater length``, is at least ``min_percent``. Of a
     connected group the first occurrence by ``doc_id`` and position stays. ``n_lines`` counts a
     document's lines before, and ``removed_lines`` lists those taken out, from 0.
 
@@ -146,7 +150,8 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
             *(F.min(name).alias(name) for name in ("node", "size", *_PARTS)),
         )
     ).rows
-    groups = _similar_lines(docs, occurrences, distinct, percent).select("node", "component")
+    close = stage_once_built(docs.sparkSession, _close_lines, docs, occurrences, distinct, percent)
+    groups = _completed(close, docs, occurrences, distinct, percent).select("node", "component")
     repeated = stage(
         distinct.join(broadcast_if_small(groups), "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -165,10 +170,10 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
     )
 
 
-def _similar_lines(
+def _close_lines(
     docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
-) -> Staged:
-    """The groups of the distinct lines. Only the texts of lines that share a bucket are fetched."""
+) -> DataFrame:
+    """The groups that fingerprints find. Only texts of lines that share a bucket are fetched."""
     reach = F.expr(f"100L * size DIV {percent:d}").alias("reach")
     nodes = distinct.select("node", "size", reach, *_PARTS, "copies")
     candidates = linking.find_candidates(nodes, _buckets, "size", *_PARTS)
@@ -190,7 +195,49 @@ def _similar_lines(
         is_link = in_chunks(partial(_verify, percent=percent), "boolean", "a_line", "b_line")
         return linking.with_both_ends(pairs, texts).where(is_link)
 
-    return linking.link_groups(candidates.rows.drop("copies"), confirm, plausible=_is_close)
+    groups = linking.link_groups(candidates.rows.drop("copies"), confirm, plausible=_is_close)
+    return groups.rows.select("node", "component")
+
+
+def _completed(
+    groups: Staged, docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
+) -> Staged:
+    """The groups of the distinct lines once all links that ``groups`` lacks are added."""
+    wanted = stage(
+        occurrences.join(distinct.select("node", "copies"), "node")
+        .join(broadcast_if_small(groups), "node", "left")
+        .groupBy("key")
+        .agg(
+            F.collect_list(F.struct("node", "component", "number")).alias("wanted"),
+            F.min("node").alias("first"),
+            F.min("copies").alias("copies"),
+        )
+        # The nodes of a document lie close together, so their distances take far less room.
+        .withColumn("wanted", F.transform("wanted", _from_first_node))
+    )
+    keyed = docs.select(document_key().alias("key"), "text")
+
+    def fetched(places: Staged) -> DataFrame:
+        joined = lookup_join(keyed, places, "key", weight="copies")
+        lines = joined.select("first", F.inline(_from_lines("text", _wanted_lines)))
+        return lines.selectExpr("coalesce(component, first + node) AS component", "line")
+
+    # Only a document whose lines all repeat can have several rows.
+    repeated = fetched(stage(wanted.rows.where("copies > 1"))).distinct()
+    lines = fetched(wanted.where("copies = 1")).union(repeated)
+    lines = lines.withColumn("line", in_chunks(_normalise, "string", readable("line")))
+    lines = lines.withColumn("size", F.length("line"))
+    counts = dict(distinct.groupBy("size").count().collect())
+    known = groups.rows.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(segments.links_between(lines, counts, percent).rows))
+
+
+def _from_first_node(line: Column) -> Column:
+    return line.withField("node", line["node"] - F.col("first"))
+
+
+def _normalise(lines: pa.Array) -> pa.Array:
+    return pa.array(Characters.of(lines).folded().texts(), pa.string())
 
 
 def _wanted_lines(lines: Column) -> Column:

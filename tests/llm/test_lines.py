@@ -9,13 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.lines import (
-    BLOCK_PAIRS,
-    MAX_DIFFERENT_BITS,
-    deduplicate_lines,
-    drop_duplicate_lines,
-    simhash,
-)
+from hitwatch.llm.lines import BLOCK_PAIRS, deduplicate_lines, drop_duplicate_lines, simhash
 from hitwatch.llm.texts import Characters
 from tests.llm import corpus
 
@@ -31,10 +25,13 @@ def mistyped(chance: random.Random, line: str, typos: int) -> str:
     return line
 
 
-def blocks_meet(a: np.ndarray, b: np.ndarray, length: int) -> bool:
-    """Whether two blocks of one run agree, with runs as long as lines of this length have them."""
-    run = 16 if length < 64 else 4 if length < 128 else 2
-    return ((a == b).reshape(-1, run).sum(axis=1) >= 2).any()
+def spread_edits(chance: random.Random, line: str, edits: int, kinds: list[str]) -> str:
+    """``line`` with evenly spread damage made up for the test; ``{}`` keeps the character."""
+    letters = list(line)
+    for edit in range(edits):
+        place = edit * len(line) // edits
+        letters[place] = chance.choice(kinds).format(line[place])
+    return "".join(letters)
 
 
 def test_the_edit_test_agrees_with_the_whole_table():
@@ -85,13 +82,7 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, request, is_huge):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(" ".join(corpus.plain_words(line)), (doc_id, number))
     del first[""]
-    blocks = dict(zip(first, simhash(characters(list(first))).view(np.uint16)))
-    met = [
-        (a, b)
-        for a, b in combinations(first, 2)
-        if blocks_meet(blocks[a], blocks[b], max(len(a), len(b)))
-        and np.bitwise_count(blocks[a] ^ blocks[b]).sum() <= MAX_DIFFERENT_BITS
-    ]
+    met = list(combinations(first, 2))
     limits = np.array([max(len(a), len(b)) // 10 for a, b in met])
     is_link = within_edits(*map(characters, map(list, zip(*met))), limits)
     links = [(first[a], first[b]) for (a, b), linked in zip(met, is_link) if linked]
@@ -109,6 +100,25 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, request, is_huge):
     assert [row.text for row in result] == expected
 
 
+@pytest.mark.parametrize("percent", [90, 70])
+def test_links_at_the_threshold_are_found_at_every_length(spark, percent):
+    chance, lines = random.Random(6), []
+    for length in (9, 10, 19, 20, 45, 63, 64, 100, 127, 128, 300, 700):
+        for kinds in (["x"], [""], ["x{}"], ["x", "", "{}日"]):
+            for excess in (0, 1):
+                line = corpus.prose(chance, length).replace(" ", "")[:length]
+                edits = length * (100 - percent) // 100 + excess
+                lines += [line, spread_edits(chance, line, edits, kinds)]
+    pairs = list(combinations(range(len(lines)), 2))
+    left, right = ([lines[end] for end in ends] for ends in zip(*pairs))
+    limits = np.array([max(len(a), len(b)) * (100 - percent) // 100 for a, b in zip(left, right)])
+    links = np.array(pairs)[within_edits(characters(left), characters(right), limits)]
+    keepers = set(corpus.lowest_reachable(range(len(lines)), links.tolist()).values())
+    kept = drop_duplicate_lines(corpus.numbered(spark, lines), min_percent=percent)
+    assert len(lines) / 2 < len(keepers) <= len(lines) * 3 / 4
+    assert {row.doc_id for row in kept.collect()} == keepers
+
+
 def test_cases_by_hand(spark):
     chance = random.Random(4)
     long = corpus.prose(chance, 150_000)
