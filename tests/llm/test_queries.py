@@ -147,6 +147,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.lossless and row.n_tokens == len(row.ids) and row.key == "key" for row in result)
 
 
+def test_the_pipeline_keeps_one_of_each_group_of_edited_paragraphs(spark, tmp_path):
+    chance = random.Random(2)
+
+    def reworded(line: str) -> str:
+        # Damage made up for the test: 5% to 10% of the characters, in one stretch.
+        count = chance.randint(len(line) // 20 + 1, len(line) // 10)
+        start = chance.randrange(len(line) - count)
+        return line[:start] + "".join(chance.choices("cghjvwxyz", k=count)) + line[start + count :]
+
+    groups = [[corpus.prose(chance, words) for words in (15, 30, 60, 90, 120)] for _ in range(20)]
+    texts = ["\n".join(lines) for lines in groups]
+    for lines in groups * 2:
+        changed = chance.sample(lines, 2)
+        texts.append("\n".join(reworded(line) if line in changed else line for line in lines))
+    folder = write_folder(tmp_path, list(enumerate(texts)), [(1, None, 0)], [])
+    assert [row.doc_id for row in corpus.by_id(corpus_pipeline.run(spark, folder))] == [*range(20)]
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
