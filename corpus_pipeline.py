@@ -24,8 +24,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """The documents that contain no item of the folder's benchmark, nor a passage of one.
+
+    Where some lines of a quoted item went as repeats, only passages of it are left to find.
+    """
+    items = decontamination.with_passages(read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, items)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,6 +106,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     return rows.join(broadcast_if_small(leaking), "key", "left_anti").select("row.*")
 
 
+def with_passages(benchmark: DataFrame, *, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ``item_id`` their passages, for texts that have lost lines.
+
+    A passage is a line with as many of the following ones as it takes to have ``min_words`` words.
+    Anything shorter is too likely to be a common phrase.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    items = benchmark.select("item_id", "text").distinct()
+    version = F.sha2("text", 256).alias("version")
+    of_item = Window.partitionBy("item_id", "version")
+    ahead = of_item.orderBy("start").rangeBetween(0, min_words - 1)
+    size = F.size("words")
+    passages = (
+        items.select("item_id", version, F.posexplode(F.split(readable(), "\n")).alias("n", "text"))
+        .select("item_id", "version", "n", _words())
+        .where(size > 0)
+        .withColumn("start", F.sum(size).over(of_item.orderBy("n")) - size)
+        .withColumn("words", F.flatten(F.collect_list("words").over(ahead)))
+        .where(size >= min_words)
+    )
+    return items.union(passages.select("item_id", F.array_join("words", " ")))
+
+
 def _item_shingles(benchmark: DataFrame, width: int, min_words: int) -> tuple[Staged, list[int]]:
     """The distinct shingles of all items, ranked by hash, and the shingle widths that occur."""
     item = F.struct("item_id", F.sha2("text", 256).alias("version")).alias("item")

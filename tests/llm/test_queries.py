@@ -175,3 +175,14 @@ def test_the_pipeline_keeps_one_of_each_odd_row(spark, odd_rows, tmp_path):
     expected = [doc_id for doc_id, text in set(odd_rows) if text != "no id at all"]
     assert sorted((row.doc_id for row in encoded), key=str) == sorted(expected, key=str)
     assert all(row.lossless for row in encoded)
+
+
+def test_the_pipeline_drops_what_line_removal_leaves_of_an_item(spark, tmp_path):
+    chance = random.Random(3)
+    intro, question, *choices = (corpus.prose(chance, words) for words in (30, 13, 5, 5, 5))
+    items = [f"{intro}\n{question}", "\n\n".join([intro, *choices])]
+    parts = [intro, *items, choices[0], ""]
+    texts = [f"{corpus.prose(chance, 80)}\n{part}" for part in parts]
+    texts.append(f"{corpus.prose(chance, 80)} {choices[1]} {choices[2]}")
+    folder = write_folder(tmp_path, list(enumerate(texts)), [(1, None, 0)], list(enumerate(items)))
+    assert [row.doc_id for row in corpus.by_id(corpus_pipeline.run(spark, folder))] == [3, 4, 5]
