@@ -7,28 +7,42 @@ matches are verified, and no link is missed.
 
 A task indexes the segments of its hosts, lines of about one length. Every line whose length suits
 them then visits and looks up all of its substrings. In a corpus so large that lines of suitable
-lengths fill many tasks, the work grows with the square of their number.
+lengths fill many tasks, the work grows with the square of their number. Disk does not: the lines
+are then stored once, and each task reads its visitors from there instead of being sent copies.
 """
 
 import math
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.texts import GOLDEN, ROW_BYTES, Characters, chunks, offsets_of
-from hitwatch.sources.workspace import Staged, stage
+from hitwatch.session import default_settings
+from hitwatch.sources.exports import read_parquet
+from hitwatch.sources.workspace import Staged, scratch_path, stage, stage_once_built
 
 # The hosts of a task have about so many characters at most, and lengths within this ratio.
 CHARACTERS_PER_TASK = 2**24
 _LENGTH_RATIO = 1.25
 
+# Lines are sent to the tasks that they visit only while that makes so many copies on average.
+MAX_SHUFFLED_COPIES = 2
+
+# Each task has its own scans of the stored lines, so a job takes only so many tasks for each core.
+_TASKS_PER_CORE = 8
+
+# Spark would otherwise run a union of single partitions as one task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Segments are short enough for so many to stay whole, lest one common phrase make a candidate.
 _WHOLE_SEGMENTS = 3
 
@@ -47,27 +61,42 @@ def links_between(lines: DataFrame, counts: dict[int, int], percent: int) -> Sta
     ``lines`` has distinct texts ``line`` with their ``size`` and the ``component`` that they are
     known to be in. ``counts`` is the number of lines of each size.
     """
-    routes = list(_routes(counts, percent))
-    if not routes:
-        return stage(lines.sparkSession.range(0).selectExpr("id AS a", "id AS b"))
-    names = ["task", "size", "part", "parts"]
-    table = lines.sparkSession.createDataFrame(pa.table(list(np.array(routes).T), names))
-    is_host = F.pmod(F.xxhash64("line"), "parts") == F.col("part")
-    return stage(
-        lines.join(F.broadcast(table), "size")
-        .select(F.col("task").cast("int"), is_host.alias("is_host"), "component", "size", "line")
-        .repartitionById(routes[-1][0] + 1, "task")
+    spark, tasks = lines.sparkSession, list(_tasks(counts, percent))
+    if not tasks:
+        return stage(spark.range(0).selectExpr("id AS a", "id AS b"))
+    copied = sum(size * counts[size] for task in tasks for size in task.sizes)
+    if copied > MAX_SHUFFLED_COPIES * sum(size * count for size, count in counts.items()):
+        return stage_once_built(spark, _links_from_store, lines, tasks, percent)
+    routes = [
+        (number, size, task.part if size >= task.hosted[0] else -1, task.parts)
+        for number, task in enumerate(tasks)
+        for size in task.sizes
+    ]
+    visits = (
+        _routed(lines, routes)
+        .select("task", _is_host().alias("is_host"), "component", "size", "line")
+        .repartitionById(len(tasks), "task")
         .sortWithinPartitions(F.desc("is_host"), "component")
-        .mapInArrow(partial(_search, percent=percent), "a long, b long")
     )
+    return stage(_searched(visits, percent))
+
+
+@dataclass(frozen=True)
+class _Task:
+    """It hosts one ``part`` of the lines of the ``hosted`` sizes; all of ``sizes`` visit it."""
+
+    hosted: list[int]
+    sizes: list[int]
+    part: int
+    parts: int
 
 
 def _edits(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return size * (100 - percent) // 100
 
 
-def _routes(counts: dict[int, int], percent: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each task with the sizes that go there, and which of how many parts it hosts, or -1."""
+def _tasks(counts: dict[int, int], percent: int) -> Iterator[_Task]:
+    """The tasks in order of size. Lines too short for an edit only visit."""
     sizes, runs, load = sorted(counts), [], math.inf
     for size in (size for size in sizes if _edits(size, percent)):
         load += size * counts[size]
@@ -75,26 +104,74 @@ def _routes(counts: dict[int, int], percent: int) -> Iterator[tuple[int, int, in
             runs.append([])
             load = size * counts[size]
         runs[-1].append(size)
-    task = 0
     for run in runs:
         shortest = run[0] - _edits(run[0], percent)
-        visitors = sizes[bisect_left(sizes, shortest) : bisect_left(sizes, run[0])]
+        visiting = sizes[bisect_left(sizes, shortest) : bisect_left(sizes, run[0])] + run
         parts = math.ceil(sum(size * counts[size] for size in run) / CHARACTERS_PER_TASK)
-        for part in range(parts):
-            yield from ((task, size, part, parts) for size in run)
-            yield from ((task, size, -1, parts) for size in visitors)
-            task += 1
+        yield from (_Task(run, visiting, part, parts) for part in range(parts))
+
+
+def _routed(lines: DataFrame, routes: list[tuple[int, int, int, int]]) -> DataFrame:
+    """The lines with each ``task`` for their size, and the ``part`` of ``parts`` that it hosts."""
+    table = pa.table(list(np.array(routes, np.int32).T), ["task", "size", "part", "parts"])
+    return lines.join(F.broadcast(lines.sparkSession.createDataFrame(table)), "size")
+
+
+def _is_host() -> Column:
+    return F.pmod(F.xxhash64("line"), "parts") == F.col("part")
+
+
+def _links_from_store(lines: DataFrame, tasks: list[_Task], percent: int) -> DataFrame:
+    """Store each line under the task that hosts it, and let every task read those that suit it."""
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession)
+    homes = [
+        (number, size, task.part, task.parts)
+        for number, task in enumerate(tasks)
+        for size in task.hosted
+    ]
+    homes += [(len(tasks), size, 0, 1) for size in tasks[0].sizes if size < tasks[0].hosted[0]]
+    hosted = _routed(lines, homes).where(_is_host()).select("component", "size", "line", "task")
+    writer = hosted.repartitionById(len(tasks) + 1, "task").write.partitionBy("task")
+    writer.parquet(path, compression="zstd")
+    stored = read_parquet(spark, path, hosted.schema)
+
+    def visits(number: int) -> DataFrame:
+        task = tasks[number]
+        first = bisect_left(tasks, task.sizes[0], key=lambda other: other.hosted[-1])
+        last = number - task.part + task.parts - 1
+        hosts = stored.where(f"task = {number}").selectExpr("*", "true AS is_host")
+        visitors = stored.where(
+            f"(task BETWEEN {first} AND {last} OR task = {len(tasks)}) AND task != {number} "
+            f"AND size >= {task.sizes[0]}"
+        ).selectExpr("*", "false AS is_host")
+        return hosts.coalesce(1).sortWithinPartitions("component").union(visitors).coalesce(1)
+
+    numbers, at_once = range(len(tasks)), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    jobs = (_union(list(map(visits, numbers[n : n + at_once]))) for n in numbers[::at_once])
+    with default_settings(spark, _SEPARATE_TASKS):
+        return _union([stage(_searched(job, percent)).rows for job in jobs])
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    """The union as a balanced tree, which is analysed far faster than a long chain."""
+    half = len(tables) // 2
+    return _union(tables[:half]).union(_union(tables[half:])) if half else tables[0]
+
+
+def _searched(visits: DataFrame, percent: int) -> DataFrame:
+    return visits.mapInArrow(partial(_search, percent=percent), "a long, b long")
 
 
 def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The links of one task. Its hosts come first, in the order of their components."""
-    held = []
+    held, batches = [], _hosts_first(batches)
     for batch in batches:
         held.append(batch)
         if batch["is_host"].false_count:
             break
     hosts = [batch[:count] for batch in held if (count := batch["is_host"].true_count)]
     if not hosts:
+        deque(batches, maxlen=0)  # Make sure that none comes late.
         return
     index, merged = _Index(hosts, percent), {}
     for pairs in _gathered(index, chain(held, batches)):
@@ -103,6 +180,17 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.record_batch({"a": list(merged), "b": list(merged.values())})
 
 
+def _hosts_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fail rather than lose the links of a host that comes too late for the index."""
+    previous = True
+    for batch in batches:
+        is_host = np.append(previous, batch["is_host"].to_numpy(zero_copy_only=False))
+        if (is_host[1:] > is_host[:-1]).any():
+            raise RuntimeError("the hosts of a task must come before its visitors")
+        previous = is_host[-1]
+        yield batch
+
+
 class _Index:
     """The segments of the hosts, hashed into slots with each zone that they can move to."""
 

@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from hitwatch.llm import segments
+from tests.costs import measured
 from tests.llm import corpus
 
 
@@ -32,3 +34,23 @@ def test_groups_equal_those_of_all_pairs_over_many_tasks(spark, monkeypatch, per
     table = spark.createDataFrame(rows, "component long, size int, line string")
     joined = segments.links_between(table, Counter(map(len, lines)), percent).rows.collect()
     assert corpus.lowest_reachable(components, joined) == corpus.lowest_reachable(components, links)
+
+
+def test_a_line_is_shuffled_once_however_many_tasks_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(segments, "CHARACTERS_PER_TASK", 2000)
+    chance = random.Random(2)
+    originals = ["".join(chance.choices("abcdefgh", k=size)) for size in [10, *[40] * 200]]
+    lines = [text for line in originals for text in (line, line[:5] + line[6:])]
+    rows = [(number, len(line), line) for number, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "component long, size int, line string")
+    with measured(spark) as costs:
+        links = segments.links_between(table, Counter(map(len, lines)), 90).rows
+    assert sorted(links.collect()) == [(n + 1, n) for n in range(0, len(lines), 2)]
+    assert costs["shuffled_rows"] == len(lines)
+    assert len(links.inputFiles()) >= 5
+
+
+def test_a_host_that_comes_late_fails_the_search():
+    batches = (pa.record_batch({"is_host": [is_host]}) for is_host in (False, True))
+    with pytest.raises(RuntimeError, match="before its visitors"):
+        list(segments._search(batches, 90))
