@@ -29,6 +29,7 @@ from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, offsets_of, readable, struct_of
 from hitwatch.operators.graph import connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join
+from hitwatch.session import default_settings
 from hitwatch.sources.workspace import Staged, stage, stage_once_built
 
 GRAM_LENGTH = 4
@@ -46,6 +47,9 @@ MAX_DIFFERENT_BITS = 64
 _PARTS = ("bits0", "bits1", "bits2", "bits3")
 _BITS = 64 * len(_PARTS)
 
+# Every step is staged, so its shuffle files can go at once instead of at a garbage collection.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def deduplicate_lines(docs: DataFrame, *, min_percent: int = 90) -> DataFrame:
     """Keep one occurrence of every group of similar lines, and take the others out of ``text``.
@@ -112,8 +116,9 @@ _VOTES = _vote_weights()
 def _with_removals(docs: DataFrame, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    rows = packed(docs, key=document_key())
-    return lookup_join(rows, _removals(docs, percent), "key", weight="rows", how="left")
+    with default_settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
+        removals = stage_once_built(docs.sparkSession, _removals, docs, percent)
+    return lookup_join(packed(docs, key=document_key()), removals, "key", weight="rows", how="left")
 
 
 def _from_lines(text: str, build: Callable[[Column], Column]) -> Column:
@@ -132,7 +137,7 @@ def _shortened() -> Column:
     return F.col("row").withField("text", text)
 
 
-def _removals(docs: DataFrame, percent: int) -> Staged:
+def _removals(docs: DataFrame, percent: int) -> DataFrame:
     """Per ``key`` of a document that loses lines: which, of how many, and its number of rows."""
     fields = ", ".join(["size int", "digest binary", *(f"{part} long" for part in _PARTS)])
     described = in_chunks(_describe_lines, f"array<struct<{fields}>>", readable())
@@ -161,7 +166,7 @@ def _removals(docs: DataFrame, percent: int) -> Staged:
     rivals = stage(rivals.select("component", "key", "number", "content_lines")).rows
     place = F.struct("key", "number")
     keepers = rivals.groupBy("component").agg(F.min(place).alias("keeper"), F.count("*").alias("n"))
-    return stage(
+    return (
         lookup_join(rivals, stage(keepers), "component", weight="n")
         .where(place != F.col("keeper"))
         .groupBy("key", "content_lines")

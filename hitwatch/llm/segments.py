@@ -16,7 +16,6 @@ from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -159,7 +158,13 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 
 
 def _searched(visits: DataFrame, percent: int) -> DataFrame:
-    return visits.mapInArrow(partial(_search, percent=percent), "a long, b long")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search(batches, percent)
+        # The worker lives on, and would keep the memory of its index through all later jobs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return visits.mapInArrow(search, "a long, b long")
 
 
 def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

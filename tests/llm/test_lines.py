@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -151,3 +152,17 @@ def test_cases_by_hand(spark):
     assert kept.columns == docs.columns
     lengths = {1: 33, 2: 17, 4: -1, 5: -1, 6: -1, 7: 7, 8: 6, None: 9}
     assert {row.doc_id: row.n_chars for row in kept.collect()} == lengths
+
+
+def test_only_the_list_of_removals_stays_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def on_disk() -> set[Path]:
+        shuffles = (file for folder in local for file in Path(folder).rglob("shuffle_*.data"))
+        return {*shared.rglob("_SUCCESS"), *shuffles}
+
+    before = on_disk()
+    kept = drop_duplicate_lines(corpus.numbered(spark, ["a line of text", "a line of test\nmore"]))
+    assert [file.name for file in on_disk() - before] == ["_SUCCESS"]
+    assert [row.text for row in corpus.by_id(kept)] == ["a line of text", "more"]
