@@ -1,11 +1,13 @@
 """Plain Parquet and CSV folders. CSV reads back without loss, lists travelling as JSON text."""
 
 import secrets
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from hitwatch.session import default_settings
 from hitwatch.sources import filesystem
 
 # Standard CSV with doubled quotes. Nothing is trimmed, null is an empty field and empty text "".
@@ -17,6 +19,9 @@ CSV_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Every open file buffers a row group, so these two bound the memory of a task together.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(2**24)}
+
 
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, AtomicType)]
@@ -28,6 +33,15 @@ def write_parquet(rows: DataFrame, path: str) -> str:
     return path
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, partitioned writes keep a file open per partition instead of sorting.
+
+    That sort holds and spills whole uncompressed rows. A task that meets more partitions than it
+    may have files open still sorts the rest of its rows.
+    """
+    return default_settings(spark, _OPEN_FILES)
+
+
 def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add ``rows`` to a partitioned Parquet folder.
 
