@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if not nodes.metrics["unsettled"]:
             return nodes
         parents = nodes.select(F.col("node").alias("b"), "component", "degree")
-        edges = lookup_join(stars, parents, "b", weight="degree")
+        edges = lookup_join(stars, parents, "b", weight="degree", peer=True)
         edges = edges.select("a", F.col("component").alias("b"))
 
 

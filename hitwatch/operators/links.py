@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.functions.bots import is_tagged
 from hitwatch.operators.graph import EDGES_PER_TASK, connected_components, nearest_seeds
-from hitwatch.operators.skew import lookup_join
+from hitwatch.operators.skew import as_peer, lookup_join
 from hitwatch.sources.schemas import VISITOR
 from hitwatch.sources.workspace import stage
 
@@ -42,18 +42,18 @@ def _edges(sightings: DataFrame) -> DataFrame:
     """Address-visitor edges, without the many visitors who have one address and so link nothing."""
     pairs = sightings.where(F.col("visitor").isNotNull()).select("node", "visitor")
     shared = stage(pairs.groupBy("visitor").count().where(F.col("count") > 1))
-    linking = lookup_join(pairs, shared, "visitor", weight="count")
+    linking = lookup_join(pairs, shared, "visitor", weight="count", peer=True)
     return linking.select(F.col("visitor").alias("a"), F.col("node").alias("b"))
 
 
 def address_groups(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each non-empty address with the first address, size and traffic of its linked group."""
     sightings = _sightings(events)
-    components = connected_components(_edges(sightings), edges_per_task).rows
+    components = connected_components(_edges(sightings), edges_per_task)
     members = stage(
         sightings.groupBy("node")
         .agg(F.sum("requests").alias("requests"), F.sum("tagged").alias("tagged"))
-        .join(components.select("node", "component"), "node", "left")
+        .join(as_peer(components.select("node", "component")), "node", "left")
     ).rows
     linked_groups = stage(
         members.where(F.col("component").isNotNull())
@@ -64,7 +64,10 @@ def address_groups(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
             F.sum("tagged").alias("group_tagged"),
         )
     )
-    return lookup_join(members, linked_groups, "component", weight="group_ips", how="left").select(
+    grouped = lookup_join(
+        members, linked_groups, "component", weight="group_ips", how="left", peer=True
+    )
+    return grouped.select(
         _address("node").alias("ip"),
         F.coalesce(_address("component"), _address("node")).alias("group_ip"),
         F.coalesce("group_ips", F.lit(1)).alias("group_ips"),

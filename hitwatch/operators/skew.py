@@ -13,6 +13,10 @@ from hitwatch.sources.workspace import Staged, stage
 BROADCAST_BYTES = "spark.hitwatch.broadcastBytes", 16 * 2**20
 HOT_KEY_ROWS = "spark.hitwatch.hotKeyRows", 50_000
 
+# A *peer* is a side of a join that is about as large as the other. Broadcasting it saves little and
+# sends it all through one process, so its limit is this many times lower.
+_PEER_DIVISOR = 16
+
 # A key outside the this-many heaviest holds less than one such share of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -59,9 +63,15 @@ def merge_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(~is_hot).withColumn("copies", once).union(merged)
 
 
-def is_small(table: Staged) -> bool:
-    """Whether a stored table's measured size allows broadcasting it."""
-    return table.size_bytes <= _setting(table.rows, *BROADCAST_BYTES)
+def is_small(table: Staged, *, peer: bool = False) -> bool:
+    """Whether a stored table's measured size allows broadcasting it, or doing so as a ``peer``."""
+    limit = _setting(table.rows, *BROADCAST_BYTES)
+    return table.size_bytes <= (limit // _PEER_DIVISOR if peer else limit)
+
+
+def as_peer(table: Staged) -> DataFrame:
+    """The rows of a stored table for a join with one of like size, which shuffles unless tiny."""
+    return table.rows.hint("broadcast" if is_small(table, peer=True) else "merge")
 
 
 def broadcast_if_small(table: Staged) -> DataFrame:
@@ -73,15 +83,22 @@ def broadcast_if_small(table: Staged) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: Staged, key: str, *, weight: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: Staged,
+    key: str,
+    *,
+    weight: str,
+    how: str = "inner",
+    peer: bool = False,
 ) -> DataFrame:
     """Inner or left join of ``rows`` with ``lookup``, which has one row per ``key``.
 
     A lookup whose measured size is small is broadcast, so the rows do not move. Beyond that size
     the join shuffles, and each key whose ``weight`` (a lookup column that counts its rows) is too
     much for one task is spread over many. Rows with a null key match nothing and are spread too.
+    A ``peer``, a lookup about as large as ``rows``, is broadcast only while it is tiny.
     """
-    if is_small(lookup):
+    if is_small(lookup, peer=peer):
         return rows.join(F.broadcast(lookup.rows), key, how)
 
     hot_rows = _setting(rows, *HOT_KEY_ROWS)
@@ -101,7 +118,9 @@ def lookup_join(
     origin = F.spark_partition_id()
     one_salt = F.when(F.col(key).isNull(), origin).otherwise(origin % salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = salted(rows, one_salt).join(salted(lookup.rows, every_salt), [key, "_salt"], how)
+    copies = salted(lookup.rows, every_salt)
+    copies = copies.hint("merge") if peer else copies
+    joined = salted(rows, one_salt).join(copies, [key, "_salt"], how)
     return joined.drop("_salt")
 
 

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from hitwatch.operators import graph
+from hitwatch.operators import graph, links
 from tests.compare import assert_same_rows
+from tests.costs import measured
 
 
 def brute_force_nearest(edges, seeds):
@@ -84,3 +85,19 @@ def test_distances_in_components_too_large_for_a_task(spark, small_tasks):
 
 def test_nothing_is_reached_without_seeds(spark):
     assert_nearest(spark, [("a", "b")], [])
+
+
+def paired_addresses(spark):
+    """Addresses made up for the test, 2.5 MB in all; two share a cookie and one is a bot."""
+    return spark.range(0, 40_000, 1, 2).selectExpr(
+        "sha2(string(id), 256) AS ip",
+        "sha2(string(id DIV 2), 256) AS randpas_user_agent_id",
+        "int(id % 2) AS ua_is_bot",
+    )
+
+
+def test_grouping_does_not_gather_the_addresses_in_one_process(spark):
+    with measured(spark) as costs:
+        groups = links.address_groups(paired_addresses(spark))
+        assert groups.where("group_ips = 2 AND group_tagged = 1").count() == 40_000
+    assert 0 < costs["returned"] < 2**20
