@@ -15,6 +15,9 @@ from hitwatch.operators.skew import is_small, merge_hot_copies, spread_dates
 from hitwatch.sources.schemas import ARRIVAL_COLUMNS, EVENT, SESSION
 from hitwatch.sources.workspace import stage
 
+# The bitmap of repeated hashes has so many words of 64 bits. The fuller it is, the more rows move.
+BITMAP_WORDS = 2**20
+
 
 def event_fingerprint(rows: DataFrame) -> Column:
     """A column that is equal exactly for copies of one event."""
@@ -22,8 +25,24 @@ def event_fingerprint(rows: DataFrame) -> Column:
 
 
 def distinct_events(rows: DataFrame) -> DataFrame:
-    """One copy of each event, without the arrival columns."""
-    return rows.drop(*ARRIVAL_COLUMNS).distinct()
+    """One copy of each event, without the arrival columns.
+
+    Only hashes are shuffled at first, and those that repeat are marked in a bitmap of fixed size.
+    An unmarked row has no copy and does not move. The marked ones are compared by their values, so
+    rows that merely share a hash or a bit all stay.
+    """
+    events = rows.drop(*ARRIVAL_COLUMNS)
+    hashed = events.withColumn("_hash", F.xxhash64("*"))
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bitmap = stage(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))).rows
+    marked = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    single, doubtful = (
+        marked.where(side).drop("_hash", "_word", "_bits") for side in (~is_marked, is_marked)
+    )
+    return single.union(doubtful.distinct())
 
 
 def possible_copies(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hitwatch.operators import cleaning, pacing, page_order, sequences, skew
 from hitwatch.sources.workspace import stage
 from tests.builders import at, hit, hits
 from tests.compare import assert_same_rows
+from tests.costs import measured
 
 
 def skewed_rows(spark):
@@ -82,3 +83,22 @@ def test_only_possible_copies_of_a_late_row_leave_the_stored_day(spark, request)
     assert "hashpartitioning" not in possible._jdf.queryExecution().executedPlan().toString()
     request.getfixturevalue("as_if_huge")
     assert cleaning.possible_copies(stored, late) is stored
+
+
+def test_events_without_a_copy_are_not_shuffled(spark):
+    url = "concat_ws('/', transform(sequence(1, 8), n -> sha2(concat(id % 4900, '-', n), 256)))"
+    rows = spark.range(0, 5000, 1, 4).selectExpr("string(id) AS file_name", f"{url} AS url")
+    with measured(spark) as costs:
+        urls = cleaning.distinct_events(rows).collect()
+    assert len(urls) == len(set(urls)) == 4900
+    assert 0 < costs["shuffled"] < sum(len(row.url) for row in urls) / 5
+
+
+def test_events_that_only_share_a_hash_or_a_bit_all_stay(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "BITMAP_WORDS", 1)
+    rows = [hit(url="x"), hit(title="x"), hit(content_author_ids=[]), hit()]
+    rows += [hit(number=n) for n in range(300)]
+    distinct = cleaning.distinct_events(hits(spark, rows + rows[::7]))
+    assert Counter(map(str, distinct.collect())) == Counter(
+        map(str, hits(spark, rows).drop("file_name").collect())
+    )
