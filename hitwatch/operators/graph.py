@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.operators.skew import lookup_join, shuffle_partitions
+from hitwatch.operators.skew import as_peer, is_small, lookup_join, shuffle_partitions
 from hitwatch.session import ship_with_tasks
 from hitwatch.sources.workspace import Staged, stage
 
@@ -82,9 +82,9 @@ def nearest_seeds(
         found += (ring.withColumn("steps", F.lit(n)) for n, ring in enumerate(rings, steps + 1))
         if len(rings) < stretch:
             return reduce(DataFrame.unionByName, found)
-        passed = reduce(DataFrame.union, [frontier, *rings[:-1]])
+        passed = stage(reduce(DataFrame.union, [frontier, *rings[:-1]]).select("node"))
         for end in "ab":
-            edges = edges.join(passed.select(F.col("node").alias(end)), end, "left_anti")
+            edges = edges.join(as_peer(passed.select(F.col("node").alias(end))), end, "left_anti")
         edges, frontier, steps = stage(edges.select("a", "b")).rows, rings[-1], steps + stretch
 
 
@@ -103,8 +103,9 @@ def _split_by_size(
 
     Components without a frontier node can never be reached and are in neither.
     """
-    labels = connected_components(edges, edges_per_task).rows.select("node", "component")
-    nodes = stage(_degrees(edges).join(frontier, "node", "left").join(labels, "node"))
+    labels = connected_components(edges, edges_per_task).select("node", "component")
+    seeded = _degrees(edges).join(frontier.hint("merge"), "node", "left")
+    nodes = stage(seeded.join(as_peer(labels), "node"))
     is_small = F.col("edge_ends") <= 2 * edges_per_task
     sizes = stage(
         nodes.rows.groupBy("component")
@@ -114,8 +115,8 @@ def _split_by_size(
         large=F.count_if(~is_small),
     )
     by_start = nodes.select(F.col("node").alias("a"), "degree", "seed", "component")
-    arcs = lookup_join(_both_ways(edges), by_start, "a", weight="degree")
-    arcs = lookup_join(arcs, sizes, "component", weight="edge_ends")
+    arcs = lookup_join(_both_ways(edges), by_start, "a", weight="degree", peer=True)
+    arcs = lookup_join(arcs, sizes, "component", weight="edge_ends", peer=True)
     full_tasks = math.ceil((sizes.metrics["small_ends"] or 0) / edges_per_task)
     tasks = max(full_tasks, shuffle_partitions(edges))
     return (
@@ -133,15 +134,16 @@ def _rings(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
     """
     degrees = stage(_degrees(edges))
     far_ends = degrees.select(F.col("node").alias("b"), F.col("degree").alias("b_degree"))
-    arcs = stage(lookup_join(_both_ways(edges), far_ends, "b", weight="b_degree")).rows
-    inner = ring = stage(frontier.join(degrees.rows, "node"))
+    arcs = stage(lookup_join(_both_ways(edges), far_ends, "b", weight="b_degree", peer=True)).rows
+    inner = ring = stage(frontier.join(as_peer(degrees), "node"))
     while True:
         starts = ring.select(F.col("node").alias("a"), "seed", "degree")
+        strategy = "broadcast" if all(is_small(r, peer=True) for r in (inner, ring)) else "merge"
         reached = (
-            lookup_join(arcs, starts, "a", weight="degree")
+            lookup_join(arcs, starts, "a", weight="degree", peer=True)
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("seed").alias("seed"), F.max("b_degree").alias("degree"))
-            .join(inner.rows.union(ring.rows), "node", "left_anti")
+            .join(inner.rows.union(ring.rows).hint(strategy), "node", "left_anti")
         )
         inner, ring = ring, stage(reached, nodes=F.count("*"))
         if not ring.metrics["nodes"]:

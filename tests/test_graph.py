@@ -101,3 +101,10 @@ def test_grouping_does_not_gather_the_addresses_in_one_process(spark):
         groups = links.address_groups(paired_addresses(spark))
         assert groups.where("group_ips = 2 AND group_tagged = 1").count() == 40_000
     assert 0 < costs["returned"] < 2**20
+
+
+def test_distances_do_not_gather_the_addresses_in_one_process(spark):
+    with measured(spark) as costs:
+        distances = links.distance_to_bots(paired_addresses(spark))
+        assert_same_rows(distances.groupBy("hops").count(), [(0, 20_000), (1, 20_000)])
+    assert 0 < costs["returned"] < 2**20
