@@ -49,7 +49,8 @@ def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     of an earlier run that was killed. So each write takes a number of its own.
     """
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.write.options(**attempt).partitionBy(*partition_by).parquet(path, mode="append")
+    with unsorted_writes(rows.sparkSession):
+        rows.write.options(**attempt).partitionBy(*partition_by).parquet(path, mode="append")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -9,6 +9,7 @@ system that renames folders atomically.
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hitwatch.sources import filesystem
+from hitwatch.sources.exports import unsorted_writes
 
 COMMIT = "commit"
 _NOTE = "_note.json"
@@ -104,7 +106,8 @@ class AppendTable:
         note = {"progress": progress, "first_commit": first_commit, "schema": schema.jsonValue()}
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
-        rows.selectExpr(*typed).write.partitionBy(*self.partition_by).parquet(draft)
+        with unsorted_writes(self.spark) if self.partition_by else nullcontext():
+            rows.selectExpr(*typed).write.partitionBy(*self.partition_by).parquet(draft)
         filesystem.write_bytes(self.spark, f"{draft}/{_NOTE}", json.dumps(note).encode())
         filesystem.publish(self.spark, draft, self._folder(self.commits + 1))
         self.commits += 1

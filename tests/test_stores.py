@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hitwatch.jobs import backfill, incremental, ingest, schedule, spikes
 from hitwatch.jobs.traffic import inspect_hour
+from hitwatch.operators import intake
 from hitwatch.plans import ingest_sql
 from hitwatch.sources import catalog, filesystem
 from hitwatch.sources.events import file_names, load_events
@@ -17,6 +18,7 @@ from hitwatch.streaming.peaks import alert_on_spikes
 from hitwatch.streaming.replay import replay
 from tests.builders import at, hit, hits, write_file, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.costs import measured
 
 
 @pytest.fixture
@@ -152,6 +154,19 @@ def test_normalizing_loses_no_row_and_a_rerun_adds_none(
     assert "legacy_hits: renamed columns: randpass_session_id -> randpas_session_id" in run.notes
 
 
+def test_a_table_by_date_is_written_without_holding_its_rows(spark, tmp_path):
+    rows = hits(spark, [hit(ts=at(days=n % 3, seconds=n)) for n in range(120)])
+    with measured(spark) as costs:
+        AppendTable(spark, str(tmp_path), partition_by=["date"]).add(intake.normalized("x", rows))
+    assert costs["written"] > 0 and costs["held_by_writers"] == 0
+
+
+def test_normalizing_keeps_all_rows_of_a_task_with_more_dates_than_open_files(spark, tmp_path):
+    times = [at(days=n % 40, seconds=n) for n in range(120)]
+    run = ingest.normalize_layouts({"x": hits(spark, [hit(ts=ts) for ts in times])}, str(tmp_path))
+    assert_same_rows(run.result.select("ts", "date"), [(ts, ts.date()) for ts in times])
+
+
 def test_a_delivery_is_split_into_schedule_and_quarantine(spark, odd_dir, tmp_path):
     run = schedule.load_delivery(catalog.schedule_lines(spark, odd_dir), str(tmp_path))
     table, quarantine = (spark.read.parquet(run.outputs[n]) for n in ("schedule", "quarantine"))
