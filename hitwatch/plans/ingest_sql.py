@@ -17,6 +17,13 @@ _LEGACY_TIME = rf"""
     CASE WHEN regexp_full_match(ts, '\d{{4}}-\d\d-\d\d[ T]{_TIME_OF_DAY}(\.\d{{1,6}})?')
           AND ts NOT LIKE '0000%' THEN try_cast(ts AS TIMESTAMP) END"""
 
+_ISO_CLOCK = r"[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
+_ISO_FORMAT = rf"^(\d{{4}}-\d\d-\d\d({_ISO_CLOCK})?)(Z| ?[+-]\d\d(:?\d\d)?)?$"
+
+_ISO_TIME = f"""
+    CASE WHEN ts NOT LIKE '0000%'
+         THEN try_cast(regexp_extract(ts, '{_ISO_FORMAT}', 1) AS TIMESTAMP) END"""
+
 _FILE_DATE = r"try_cast(regexp_extract(file_name, '^data_(\d{4}-\d\d-\d\d)\.parquet$', 1) AS DATE)"
 
 CLEAN_HITS_SQL = f"SELECT DISTINCT * EXCLUDE (file_name) FROM site_hits WHERE {NOT_CONFIRMED_BOT}"
@@ -43,19 +50,22 @@ SELECT file_name, count(*) AS records, count(*) FILTER (coalesce(ts, '') = '') A
 FROM (SELECT *, {_LEGACY_TIME} AS parsed FROM legacy_hits) GROUP BY file_name
 """
 
-_BOTH_LAYOUTS = f"""both_layouts AS (
+
+def _both_layouts(legacy_time: str) -> str:
+    return f"""both_layouts AS (
     SELECT 'site_hits' AS source, * REPLACE (ua_is_bot::DOUBLE AS ua_is_bot) FROM site_hits
     UNION ALL BY NAME
     SELECT 'legacy_hits' AS source, randpass_session_id AS randpas_session_id, * REPLACE (
-        {_LEGACY_TIME} AS ts, {as_number("ua_is_bot")} AS ua_is_bot,
+        {legacy_time} AS ts, {as_number("ua_is_bot")} AS ua_is_bot,
         ua_is_pc <> 0 AS ua_is_pc, ua_is_mobile <> 0 AS ua_is_mobile,
         CASE WHEN node_id = floor(node_id) THEN try_cast(node_id AS BIGINT) END AS node_id,
         CASE WHEN main_rubric_id = floor(main_rubric_id)
              THEN try_cast(main_rubric_id AS BIGINT) END AS main_rubric_id)
     FROM legacy_hits)"""
 
+
 COLUMN_FILL_DRIFT_SQL = f"""
-WITH {_BOTH_LAYOUTS},
+WITH {_both_layouts(_ISO_TIME)},
 per_file AS (
     SELECT file_name, count(*) AS records,
            count(COLUMNS(* EXCLUDE (source, file_name, randpass_session_id)))
@@ -77,7 +87,7 @@ GROUP BY 1, 2
 """
 
 MIXED_LAYOUT_NORMALIZE_SQL = f"""
-WITH {_BOTH_LAYOUTS}
+WITH {_both_layouts(_LEGACY_TIME)}
 SELECT source, file_name, ts, ts::DATE AS date, hour(ts)::INT AS hour, minute(ts)::INT AS minute,
        event, ip, {TAGGED} AS is_bot, ua_header, ua_is_pc IS TRUE AS ua_is_pc,
        ua_is_mobile IS TRUE AS ua_is_mobile, ua_is_tablet IS TRUE AS ua_is_tablet,
