@@ -1,11 +1,7 @@
 """Visits and page-number faults in the live feed."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from hitwatch.functions.bots import is_confirmed_bot
 from hitwatch.functions.devices import devices_used
@@ -14,21 +10,16 @@ from hitwatch.jobs.run import JobRun
 from hitwatch.operators import page_order
 from hitwatch.operators.page_order import SESSION_KEYS
 from hitwatch.operators.series import is_page_view
-from hitwatch.session import ship_with_tasks
 from hitwatch.sources.schemas import PAGE_NUMBER, SESSION, VISITOR
 from hitwatch.sources.tables import AppendTable
 from hitwatch.sources.workspace import stage
 from hitwatch.streaming.feed import EVENT_TIME, Feed
 from hitwatch.streaming.runner import StreamJob
 
-ship_with_tasks(__name__)
-
 _SESSION = "user_id string, session_id string"
 _STEP = f"{_SESSION}, event_index long, ts timestamp_ntz, {PAGE_NUMBER} long, previous_number long"
 _ANOMALY = f"{_STEP}, delta long, anomaly_type string"
 _STRETCH = f"{_STEP}, stretch long, length long, last_number long"
-_START = f"{_SESSION}, stretch long, pages_before long, number_before long"
-_POSITION = "pages long, number long"
 
 
 def cut_visits(feed: Feed, output_dir: str, pause: str = "30 minutes") -> JobRun:
@@ -56,8 +47,9 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
 
     A first stream holds each event back, copies merged, until the watermark has passed it. Its
     micro-batches go through the same operator as the daily files, which splits long sessions, and
-    leave one summary per session. A second stream joins these stretches up. It keeps each session's
-    position in the state store and gets one row per session and batch, however busy the session.
+    leave one summary per session. A second stream joins these stretches up. It gets one row per
+    session and batch, however busy the session, and keeps that row's three numbers in the state
+    store. They tell the session's position without any Python call per session.
     """
     has_keys = F.col(VISITOR).isNotNull() & F.col(SESSION).isNotNull()
     events = feed.timely(has_keys & F.col(PAGE_NUMBER).isNotNull() & ~is_confirmed_bot())
@@ -66,12 +58,11 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
     job = StreamJob(feed, output_dir)
     stretches = AppendTable(feed.spark, job.path("stretches"), schema=_STRETCH)
     anomalies = AppendTable(feed.spark, job.path("anomalies"), schema=_ANOMALY)
-    starts = (
+    histories = (
         stretches.follow()
         .where("event_index = 0")
-        .select(*SESSION_KEYS, "stretch", "length", "last_number")
         .groupBy(*SESSION_KEYS)
-        .applyInPandasWithState(_advance_session, _START, _POSITION, "append", "NoTimeout")
+        .agg(F.collect_list(F.struct("stretch", "length", "last_number")).alias("history"))
     )
 
     def summarise(new: DataFrame, batch: int) -> None:
@@ -80,28 +71,25 @@ def watch_page_order(feed: Feed, output_dir: str) -> JobRun:
         stretches.add(summaries.withColumn("stretch", F.lit(stretches.commits + 1)), batch=batch)
 
     def join_up(new: DataFrame, batch: int) -> None:
-        first, last = new.agg(F.min("stretch"), F.max("stretch")).first()
+        first = anomalies.progress.get("stretch", 0) + 1
+        (last,) = new.agg(F.max(F.array_max("history.stretch"))).first()
         summaries = stretches.read_commits(range(first, last + 1))
-        placed = summaries.join(new, [*SESSION_KEYS, "stretch"])
-        anomalies.add(page_order.continued_anomalies(placed), batch=batch)
+        placed = summaries.join(_starts(new).hint("merge"), [*SESSION_KEYS, "stretch"])
+        anomalies.add(page_order.continued_anomalies(placed), batch=batch, stretch=last)
 
     job.for_each_batch(stretches, final_pages, summarise)
     job.set_aside_untimely()
-    job.for_each_batch(anomalies, starts, join_up, downstream=True)
+    job.for_each_batch(anomalies, histories, join_up, "update", downstream=True)
     job.run()
     return job.finish(anomalies.read())
 
 
-def _advance_session(
-    key: tuple[str, str], frames: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Tell each new stretch of a session where the session stood before it."""
-    (pages, number), starts = state.getOption or (0, None), []
-    columns = "stretch", "length", "last_number"
-    new = (row for frame in frames for row in zip(*(frame[name].tolist() for name in columns)))
-    for stretch, length, last_number in sorted(new):
-        starts.append((*key, stretch, pages, number))
-        pages, number = pages + length, last_number
-    state.update((pages, number))
-    names = ["user_id", "session_id", "stretch", "pages_before", "number_before"]
-    yield pd.DataFrame(starts, columns=names, dtype=object)
+def _starts(histories: DataFrame) -> DataFrame:
+    """For each stretch of a session, where the session stood before it."""
+    in_order = Window.partitionBy(*SESSION_KEYS).orderBy("stretch")
+    return histories.select(*SESSION_KEYS, F.inline("history")).select(
+        *SESSION_KEYS,
+        "stretch",
+        (F.sum("length").over(in_order) - F.col("length")).alias("pages_before"),
+        F.lag("last_number").over(in_order).alias("number_before"),
+    )

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from hitwatch.plans import live, live_sql
 from hitwatch.sources import catalog, filesystem
@@ -283,3 +284,17 @@ def test_streams_leave_the_session_settings_alone(spark, feed, out):
     before = spark.conf.getAll
     sessions.cut_visits(feed, out)
     assert spark.conf.getAll == before
+
+
+def test_sessions_resume_without_a_python_call_for_each(feed, out, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    numbers = [1, 2, 5, 6, 1]
+    pages = [hit(ts=at(hours=3 * n), visitor="v", session="s") for n in range(len(numbers))]
+    rows = on_time([page | {"page_view_order_number": n} for page, n in zip(pages, numbers)])
+    deliver(feed, rows[:3])
+    sessions.watch_page_order(feed, out)
+    deliver(feed, rows[3:])
+    feed.close()
+    found = sessions.watch_page_order(feed, out).result
+    steps = found.select("event_index", "previous_number", "anomaly_type")
+    assert_same_rows(steps, [(2, 2, "skip"), (4, 6, "reset")])
