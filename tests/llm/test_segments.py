@@ -43,11 +43,18 @@ def test_a_line_is_shuffled_once_however_many_tasks_it_visits(spark, monkeypatch
     lines = [text for line in originals for text in (line, line[:5] + line[6:])]
     rows = [(number, len(line), line) for number, line in enumerate(lines)]
     table = spark.createDataFrame(rows, "component long, size int, line string")
+    partitions = []
+
+    def counted(visits, percent, searched=segments._searched):
+        partitions.append(visits.rdd.getNumPartitions())
+        return searched(visits, percent)
+
+    monkeypatch.setattr(segments, "_searched", counted)
     with measured(spark) as costs:
         links = segments.links_between(table, Counter(map(len, lines)), 90).rows
     assert sorted(links.collect()) == [(n + 1, n) for n in range(0, len(lines), 2)]
     assert costs["shuffled_rows"] == len(lines)
-    assert len(links.inputFiles()) >= 5
+    assert sum(partitions) == 9
 
 
 def test_a_host_that_comes_late_fails_the_search():
