@@ -1,5 +1,6 @@
 """Plain Parquet and CSV folders. CSV reads back without loss, lists travelling as JSON text."""
 
+import math
 import secrets
 from contextlib import AbstractContextManager
 
@@ -20,7 +21,8 @@ CSV_FORMAT = {
 }
 
 # Every open file buffers a row group, so these two bound the memory of a task together.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(2**24)}
+_MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = {_MAX_OPEN_FILES: "16", "parquet.block.size": str(2**24)}
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -42,6 +44,26 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _OPEN_FILES)
 
 
+def write_numbered(rows: DataFrame, path: str, count: int) -> None:
+    """Write a folder ``number=N`` for each ``number`` from 1 to ``count``, without a sort.
+
+    If some task would run out of open files, the rows are first dealt out so that each task gets a
+    short run of numbers. The rows of a run are still spread over several tasks.
+    """
+    spark, origin = rows.sparkSession, F.spark_partition_id()
+    with unsorted_writes(spark):
+        # Spark starts to sort as soon as the last file that it allows is open.
+        per_task = max(int(spark.conf.get(_MAX_OPEN_FILES)) - 1, 1)
+        met = rows.select(origin.alias("task"), "number").distinct().groupBy("task").count()
+        if count > per_task and not met.where(F.col("count") > per_task).isEmpty():
+            runs = math.ceil(count / per_task)
+            ways = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // runs, 2)
+            task = F.floor((F.col("number") - 1) / per_task) * ways + origin % ways
+            rows = rows.withColumn("_task", task.cast("int"))
+            rows = rows.repartitionById(runs * ways, "_task").drop("_task")
+        rows.write.partitionBy("number").parquet(path)
+
+
 def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add ``rows`` to a partitioned Parquet folder.
 
