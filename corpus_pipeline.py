@@ -1,25 +1,34 @@
-"""From raw documents to token ids: five stages, each written as Parquet and read by the next."""
+"""From raw documents to token ids: five stages, each written as Parquet and read by the next.
+
+Stages that send texts to Python limit the size of Arrow batches, unless the session has a limit. As
+their rows are computed only later, a stage that is called by itself leaves that setting in place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitwatch.llm import bpe, decontamination, lines, near_duplicates, toxicity
 from hitwatch.llm.queries import read_table, toxicity_model
+from hitwatch.llm.texts import SMALL_BATCHES
+from hitwatch.session import apply_defaults, default_settings
 from hitwatch.sources.workspace import stage_once_built
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a toxicity model, learned from the folder's labels, does not reject."""
+    apply_defaults(spark, SMALL_BATCHES)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with one occurrence of each group of similar lines; emptied ones go."""
+    apply_defaults(spark, SMALL_BATCHES)
     return lines.drop_duplicate_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group, by 5-word shingles and a Jaccard similarity of 0.8."""
+    apply_defaults(spark, SMALL_BATCHES)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -34,6 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ``ids`` in place of each text, with their number and whether they decode to it."""
+    apply_defaults(spark, SMALL_BATCHES)
     encoded = bpe.encode(docs, bpe.load_vocabulary(spark), round_trip=True)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": is_lossless})
@@ -52,6 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents. Working tables go once a stage is written."""
     docs = read_table(spark, sf_dir)
-    for _, function in STAGES:
-        docs = stage_once_built(spark, function, spark, docs, sf_dir).rows
+    with default_settings(spark, SMALL_BATCHES):
+        for _, function in STAGES:
+            docs = stage_once_built(spark, function, spark, docs, sf_dir).rows
     return docs

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.texts import GOLDEN, ROW_BYTES, Characters, chunks, offsets_of
+from hitwatch.llm.texts import GOLDEN, ROW_BYTES, Characters, chunks, offsets_of, release_memory
 from hitwatch.session import default_settings
 from hitwatch.sources.exports import read_parquet
 from hitwatch.sources.workspace import Staged, scratch_path, stage, stage_once_built
@@ -160,9 +160,7 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 def _searched(visits: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search(batches, percent)
-        # The worker lives on, and would keep the memory of its index through all later jobs.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return visits.mapInArrow(search, "a long, b long")
 

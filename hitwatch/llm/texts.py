@@ -1,5 +1,7 @@
 """Batches of texts as flat NumPy arrays, and the way from a text column to such batches."""
 
+import ctypes
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2**19
 ROW_BYTES = 256
 
+# An Arrow batch is held twice outside the JVM's heap and again in the worker, so long texts should
+# travel in batches far smaller than Spark's default.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**23)}
+
 SPACE = ord(" ")
 
 # An odd multiplier for polynomial hashes: two to the 64th over the golden ratio.
@@ -42,13 +48,27 @@ def chunks(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
         yield [column[start:end] for column in columns]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks. Its allocators would each keep the most that any task took from
+    them, and these amounts add up over the different steps of a job.
+    """
+    pa.default_memory_pool().release_unused()
+    # NumPy allocates from the C heap, which Arrow's release does not reach.
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def in_chunks(function: Callable[..., pa.Array], returns: str, *inputs: Column | str) -> Column:
     """A column of type ``returns`` that ``function`` computes from chunks of the ``inputs``."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()  # What the last task's function held was freed only after that task.
         for batch in batches:
             for columns in chunks(batch.flatten()):
                 yield function(*columns)
+        release_memory()
 
     # Without the mark, a filter on the result would make Catalyst compute it a second time.
     return F.arrow_udf(run, returns).asNondeterministic()(F.struct(*inputs))
