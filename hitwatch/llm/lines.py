@@ -43,6 +43,10 @@ PAIRS_BELOW_LENGTH = {64: 120, 128: 24, math.inf: 8}
 # Lines that share a pair of blocks but differ in more bits than this met by chance.
 MAX_DIFFERENT_BITS = 64
 
+# What its hub leaves open in a bucket of up to so many lines is left to the exact join. That finds
+# those links anyway, whereas each further pass over the buckets takes a dozen shuffles.
+_SMALL_BUCKET = 4096
+
 # The fingerprint travels as four longs.
 _PARTS = ("bits0", "bits1", "bits2", "bits3")
 _BITS = 64 * len(_PARTS)
@@ -200,7 +204,9 @@ def _close_lines(
         is_link = in_chunks(partial(_verify, percent=percent), "boolean", "a_line", "b_line")
         return linking.with_both_ends(pairs, texts).where(is_link)
 
-    groups = linking.link_groups(candidates.rows.drop("copies"), confirm, plausible=_is_close)
+    groups = linking.link_groups(
+        candidates.rows.drop("copies"), confirm, plausible=_is_close, hub_only_up_to=_SMALL_BUCKET
+    )
     return groups.rows.select("node", "component")
 
 

@@ -77,24 +77,32 @@ def link_groups(
     *,
     plausible: PairTest = lambda a, b: F.lit(True),
     refine: Callable[[Staged], DataFrame] | None = None,
+    hub_only_up_to: int = 2,
 ) -> Staged:
     """The ``component`` of every ``node`` that has a link.
 
     ``plausible`` is a cheap test on two nodes as structs, and ``confirm`` keeps those pairs
     ``(a, b)`` that are links. ``refine`` may give the nodes of unsettled buckets finer buckets,
     as rows ``(node, bucket, reach)``, provided that every two linked ones still share one.
+
+    In buckets of ``hub_only_up_to`` members or fewer, only pairs with the hub are tried. Above 2
+    that leaves links out, so it is for callers that complete the groups by an exact search.
     """
     member = F.struct(*(name for name in candidates.columns if name not in ("buckets", "company")))
     members = candidates.select(F.explode("buckets").alias("bucket"), "company", member.alias("b"))
+    is_crowded = F.col("members") > hub_only_up_to
     hubs = stage(
         members.groupBy("bucket").agg(
             F.max_by("b", F.struct("company", "b.node")).alias("a"), F.count("*").alias("members")
-        )
+        ),
+        crowded=F.count_if(is_crowded),
     )
     spokes = lookup_join(members, hubs, "bucket", weight="members").where("a.node != b.node")
     groups = connected_components(_confirmed(spokes, plausible, confirm).rows)
+    if not hubs.metrics["crowded"]:
+        return groups
 
-    entries = _unsettled(_with_components(spokes.where("members > 2"), groups))
+    entries = _unsettled(_with_components(spokes.where(is_crowded), groups))
     if refine and entries.metrics["entries"]:
         entries = _unsettled(_refined(entries.rows, refine))
 

@@ -45,11 +45,13 @@ _SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 # Segments are short enough for so many to stay whole, lest one common phrase make a candidate.
 _WHOLE_SEGMENTS = 3
 
-# About so many matches, and characters of pairs to verify, are held at a time.
-_STEP = 2**18
+# About so many substrings or matches, and characters of pairs to verify, are held at a time.
+_STEP = 2**16
 _PAIR_CHARACTERS = 2**20
 
+# The grams of a pair are counted in so many cells for each character of its longer line.
 _GRAM_LENGTH = 4
+_CELLS_PER_CHARACTER = 4
 
 _MULTIPLIER = np.uint32(GOLDEN >> np.uint64(32))
 
@@ -195,7 +197,11 @@ def _hosts_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Index:
-    """The segments of the hosts, hashed into slots with each zone that they can move to."""
+    """The segments of the hosts, hashed into slots with each zone that they can move to.
+
+    Most substrings of a visitor are no segment. A small Bloom filter turns them away before they
+    reach a slot and its unrelated keys.
+    """
 
     def __init__(self, hosts: list[pa.RecordBatch], percent: int):
         table = pa.Table.from_batches(hosts)
@@ -204,76 +210,91 @@ class _Index:
         self.edits = _edits(self.sizes.astype(np.int64), percent)
         self.width = max(int((self.sizes // (self.edits + _WHOLE_SEGMENTS)).min()), 1)
         self.segments = self.sizes // self.width
-        self.zone = int(self.edits.max())
+        self.needed = self.segments - self.edits
+        self.zone = int(self.edits.max()) // 2 + 1
         self.slot_bits = int(self.segments.sum()).bit_length() + 2
         self.number_bits = int(self.segments.max()).bit_length()
-        self.keys = np.concatenate(list(self._keys()))
-        self.keys.sort()
+        self.filter, keys = np.zeros(2 ** (self.slot_bits - 3), np.uint32), []
+        for hashes, entries in self._entries():
+            np.bitwise_or.at(self.filter, *self._marks(hashes))
+            keys.append(self._slots(hashes) << 32 | entries)
+        self.keys = keys = np.concatenate(keys)
+        keys.sort()
         self.starts = np.zeros(2**self.slot_bits + 1, np.int32)
-        for start in range(0, len(self.keys), _STEP):
-            slots, counts = np.unique(self.keys[start : start + _STEP] >> 32, return_counts=True)
-            self.starts[slots + 1] += counts
+        for start in range(0, len(keys), _STEP):
+            np.add.at(self.starts[1:], keys[start : start + _STEP] >> 32, np.int32(1))
         np.cumsum(self.starts, dtype=np.int32, out=self.starts)
 
     def candidates(self, lines: Characters, components: np.ndarray) -> Iterator[tuple]:
         """The visitors and hosts with enough matches, by visitor and with the likeliest first."""
         pairs, counts = np.zeros((2, 0), np.int64)
+        least = self.needed.min()
         for found, unfinished in self._matches(lines, components):
             found, repeats = np.unique(found, return_counts=True)
-            pairs, places = np.unique(np.append(pairs, found), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, repeats))
-            visitors, hosts = pairs >> 32, pairs & 0xFFFFFFFF
-            is_done = visitors < unfinished
-            chosen = np.flatnonzero(is_done & (counts >= self.segments[hosts] - self.edits[hosts]))
-            chosen = chosen[np.lexsort((-counts[chosen], visitors[chosen]))]
-            yield visitors[chosen], hosts[chosen]
-            pairs, counts = pairs[~is_done], counts[~is_done]
-
-    def _keys(self) -> Iterator[np.ndarray]:
-        """Per segment and zone, the slot above the host and the number of the segment."""
+            resumed = found.searchsorted(pairs[-1], "right") if len(pairs) else 0
+            pairs, places = np.unique(np.append(pairs, found[:resumed]), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, repeats[:resumed])).astype(np.int64)
+            pairs, counts = np.append(pairs, found[resumed:]), np.append(counts, repeats[resumed:])
+            done = pairs.searchsorted(int(unfinished) << 32)
+            chosen = np.flatnonzero(counts[:done] >= least)
+            visitors, hosts = pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF
+            gaps = self.sizes[hosts] - (lines.offsets[visitors + 1] - lines.offsets[visitors])
+            a, b = components[visitors], self.components[hosts]
+            fits = (gaps <= self.edits[hosts]) & (a != b) & ((gaps > 0) | (a < b))
+            kept = np.flatnonzero(fits & (counts[chosen] >= self.needed[hosts]))
+            kept = kept[np.lexsort((-counts[chosen[kept]], visitors[kept]))]
+            yield visitors[kept], hosts[kept]
+            pairs, counts = pairs[done:], counts[done:]
+
+    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per segment and zone, their hash, and the host above the number of the segment."""
         done = 0
         for (texts,) in chain.from_iterable(chunks([part]) for part in self.lines.chunks):
             lines = Characters.of(texts)
             rows, numbers = _expanded(self.segments[done : done + len(texts)])
             hosts, places = rows + done, numbers * self.width
-            hashes = self._hashes(lines)[lines.offsets[rows] + places]
+            hashes = _hashes(lines.codes, self.width)[lines.offsets[rows] + places]
             first = (places - np.minimum(numbers, self.edits[hosts])) // self.zone
             last = (places + np.minimum(numbers, self.segments[hosts] - 1 - numbers)) // self.zone
             own, zones = _expanded(last - first + 1)
-            slots = self._slots(hashes[own], first[own] + zones)
-            yield slots << 32 | (hosts << self.number_bits | numbers)[own]
+            zones = (first[own] + zones).astype(np.uint32)
+            yield _zoned(hashes[own], zones), (hosts << self.number_bits | numbers)[own]
             done += len(texts)
 
-    def _hashes(self, lines: Characters) -> np.ndarray:
-        """A hash of the ``width`` characters from each place on."""
-        hashes = np.zeros(len(lines.codes), np.uint32)
-        for shift in range(min(self.width, len(hashes))):
-            hashes[: len(hashes) - shift] += lines.codes[shift:]
-            hashes *= _MULTIPLIER
-        return hashes ^ hashes >> np.uint32(15)
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (32 - self.slot_bits)).astype(np.int64)
+
+    def _marks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's word of the filter, which eight slots share, and its two bits there."""
+        bits = np.uint32(1) << (hashes & 31) | np.uint32(1) << (hashes >> 5 & 31)
+        return hashes >> (35 - self.slot_bits), bits
 
-    def _slots(self, hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        mixed = (hashes + zones.astype(np.uint32)) * _MULTIPLIER
-        return (mixed >> np.uint32(32 - self.slot_bits)).astype(np.int64)
+    def _likely(self, lines: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In steps, where the substrings start that pass the filter, and their hashes."""
+        sizes = np.diff(lines.offsets)
+        rows, zones = _expanded(-(-sizes // self.zone))
+        lengths = np.minimum(sizes[rows] - zones * self.zone, self.zone)
+        zones = zones.astype(np.uint32).repeat(lengths)
+        for start in range(0, len(zones), _STEP):
+            hashes = _hashes(lines.codes[start : start + _STEP + self.width - 1], self.width)
+            hashes = _zoned(hashes, zones[start : start + len(hashes)])
+            words, bits = self._marks(hashes)
+            passed = np.flatnonzero((self.filter.take(words) & bits) == bits)
+            yield passed + start, hashes.take(passed)
 
     def _lookups(self, lines: Characters, components: np.ndarray) -> tuple[np.ndarray, ...]:
         """Visitors in order, each with a place and the start and length of a run of keys."""
-        sizes = np.diff(lines.offsets)
-        places = np.arange(len(lines.codes), dtype=np.int32)
-        places -= lines.offsets[:-1].astype(np.int32).repeat(sizes)
-        slots = self._slots(self._hashes(lines), places // self.zone)
+        places, hashes = map(np.concatenate, zip(*self._likely(lines)))
+        visitors = np.arange(len(components)).repeat(np.diff(places.searchsorted(lines.offsets)))
+        places = (places - lines.offsets.take(visitors)).astype(np.int32)
+        slots = self._slots(hashes)
         starts, ends = self.starts.take(slots), self.starts[1:].take(slots)
-        filled = np.flatnonzero(starts < ends)
-        columns = (lines.rows().view(np.int32), places, starts, ends)
-        visitors, places, starts, ends = (column.take(filled) for column in columns)
 
         # A visitor steps over its own component, so a flood of near copies makes no pairs.
         own = [self.components.searchsorted(components, side) for side in ("left", "right")]
         split = np.flatnonzero((own[1] - own[0] > 1).take(visitors))
         before, after = (
-            self.keys.searchsorted(
-                (slots[filled[split]] << 32) + (host[visitors[split]] << self.number_bits)
-            )
+            self.keys.searchsorted(slots[split] << 32 | host[visitors[split]] << self.number_bits)
             for host in own
         )
         starts, ends = np.insert(starts, split + 1, after), np.insert(ends, split, before)
@@ -283,24 +304,38 @@ class _Index:
     def _matches(self, lines: Characters, components: np.ndarray) -> Iterator[tuple]:
         """In steps, the visitor above the host of each match, and the first visitor with more."""
         owners, places, starts, counts = self._lookups(lines, components)
-        sizes = np.diff(lines.offsets).astype(np.int32)
+        sizes = np.diff(lines.offsets).astype(np.int32).take(owners)
         for step in _steps(counts, _STEP):
             offsets = offsets_of(counts[step])
             rows = np.arange(len(offsets) - 1).repeat(counts[step])
             wanted = (starts[step] - offsets[:-1]).take(rows) + np.arange(len(rows))
-            entries = self.keys.take(wanted) & 0xFFFFFFFF
-            visitors, hosts = owners[step].take(rows), entries >> self.number_bits
-            numbers = entries.astype(np.int32) & (2**self.number_bits - 1)
+            entries = self.keys.take(wanted).astype(np.uint32)
+            hosts = entries >> self.number_bits
+            numbers = entries.view(np.int32) & (2**self.number_bits - 1)
             longer = self.sizes.take(hosts)
-            gaps = longer - sizes.take(visitors)
+            gaps = longer - sizes[step].take(rows)
             moves = places[step].take(rows) - numbers * self.width
             is_near = (abs(moves) <= numbers) & (abs(gaps + moves) < longer // self.width - numbers)
             near = np.flatnonzero(is_near & (gaps >= 0))
-            visitors, hosts, gaps = visitors[near].astype(np.int64), hosts[near], gaps[near]
-            a, b = components[visitors], self.components[hosts]
-            fits = (gaps <= self.edits[hosts]) & (a != b) & ((gaps > 0) | (a < b))
-            unfinished = owners[step.stop] if step.stop < len(owners) else len(sizes)
-            yield (visitors << 32 | hosts)[fits], unfinished
+            unfinished = owners[step.stop] if step.stop < len(owners) else len(components)
+            yield owners[step].take(rows.take(near)) << 32 | hosts.take(near), unfinished
+
+
+def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` characters, put together from those of two shorter runs."""
+    hashes, covered = codes, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        left = hashes[:-step] * _MULTIPLIER
+        left ^= left >> 15
+        left += hashes[step:]
+        hashes, covered = left, covered + step
+    return hashes * _MULTIPLIER
+
+
+def _zoned(hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    """One hash of a substring and the zone that it starts in."""
+    return (hashes + zones) * _MULTIPLIER
 
 
 def _gathered(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -343,12 +378,22 @@ def _merge_linked(merged: dict[int, int], index: _Index, *pairs: np.ndarray) ->
 
 
 def _lost_grams(left: Characters, right: Characters) -> np.ndarray:
-    """How many grams of each right text the left one surely lacks; an edit spoils few of them."""
-    had, wanted = (side.gram_cells([_GRAM_LENGTH], 20) for side in (left, right))
-    had.sort()
-    cells, counts = np.unique(wanted, return_counts=True)
-    lost = counts - (had.searchsorted(cells, "right") - had.searchsorted(cells))
-    return np.bincount(cells >> 20, lost.clip(0), len(right.offsets) - 1)
+    """How many grams of each right text the left one surely lacks; an edit spoils few of them.
+
+    Grams that share a cell can only hide a loss, so the number is never too high.
+    """
+    offsets = _CELLS_PER_CHARACTER * right.offsets
+    excess = np.zeros(offsets[-1] + 1, np.int32)
+    for side, sign in ((right, 1), (left, -1)):
+        sizes, cells = np.diff(side.offsets), np.zeros(len(side.codes), np.int64)
+        cells[: 1 - _GRAM_LENGTH] = _hashes(side.codes, _GRAM_LENGTH) >> 4
+        cells *= np.diff(offsets).repeat(sizes)
+        cells >>= 28
+        cells += offsets[:-1].repeat(sizes)
+        for back in range(1, _GRAM_LENGTH):  # Grams that run over the end go to a spare cell.
+            cells[side.offsets[1:][sizes >= back] - back] = offsets[-1]
+        np.add.at(excess, cells, np.int32(sign))
+    return np.add.reduceat(np.maximum(excess, 0, out=excess)[:-1], offsets[:-1], dtype=np.int32)
 
 
 def _root(merged: dict[int, int], component: int) -> int:

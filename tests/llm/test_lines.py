@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hitwatch.llm import linking
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.lines import BLOCK_PAIRS, deduplicate_lines, drop_duplicate_lines, simhash
 from hitwatch.llm.texts import Characters
@@ -166,3 +167,22 @@ def test_only_the_list_of_removals_stays_on_disk(spark):
     kept = drop_duplicate_lines(corpus.numbered(spark, ["a line of text", "a line of test\nmore"]))
     assert [file.name for file in on_disk() - before] == ["_SUCCESS"]
     assert [row.text for row in corpus.by_id(kept)] == ["a line of text", "more"]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_only_large_buckets_are_searched_beyond_their_hubs(spark, monkeypatch, is_large):
+    chance, passes = random.Random(7), []
+    drifting = [corpus.prose(chance, 12)]
+    for _ in range(80):
+        drifting.append(mistyped(chance, drifting[-1], 1))
+
+    def counted(entries, unsettled=linking._unsettled):
+        passes.append(entries)
+        return unsettled(entries)
+
+    monkeypatch.setattr(linking, "_unsettled", counted)
+    if is_large:
+        monkeypatch.setattr("hitwatch.llm.lines._SMALL_BUCKET", 2)
+    kept = drop_duplicate_lines(corpus.numbered(spark, drifting))
+    assert [row.text for row in kept.collect()] == drifting[:1]
+    assert bool(passes) == is_large

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from hitwatch.llm import segments
+from hitwatch.llm.texts import Characters
 from tests.costs import measured
 from tests.llm import corpus
 
@@ -61,3 +63,21 @@ def test_a_host_that_comes_late_fails_the_search():
     batches = (pa.record_batch({"is_host": [is_host]}) for is_host in (False, True))
     with pytest.raises(RuntimeError, match="before its visitors"):
         list(segments._search(batches, 90))
+
+
+def test_substrings_of_unrelated_lines_rarely_reach_the_keys():
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("abcdefghijklmnop", k=400)) for _ in range(700)]
+    hosts = pa.record_batch({"component": range(350), "size": [400] * 350, "line": texts[:350]})
+    visitors = Characters.of(pa.array(texts[350:]))
+    *_, keys = segments._Index([hosts], 90)._lookups(visitors, np.arange(350, 700))
+    assert keys.sum() < 0.1 * len(visitors.codes)
+
+
+def test_the_lost_grams_never_rule_out_a_link():
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("abc日", k=chance.randint(1, 30))) for _ in range(2000)]
+    left = [text[: chance.randint(1, 30)] + chance.choice(["", "a"]) for text in texts]
+    for own in (slice(None), *(slice(number, number + 1) for number in range(100))):
+        lost = segments._lost_grams(*(Characters.of(pa.array(each[own])) for each in (left, texts)))
+        assert (lost <= 4 * np.array(list(map(corpus.levenshtein, left[own], texts[own])))).all()
