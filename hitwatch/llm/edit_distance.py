@@ -1,12 +1,19 @@
 """Test many pairs of texts at once for a small edit distance."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from hitwatch.llm.texts import Characters
 
 # The most characters that are compared in one step.
 _STEP_CELLS = 2**20
 
+# Bands of about so many 64-bit words in all advance together, by so many columns at a time. Below
+# so many pairs the calls for each column cost more than they save.
+_BAND_WORDS = 2**13
+_BAND_COLUMNS = 16
+_FEW_PAIRS = 48
+
 # No texts hold these codes, so they end every run of equal characters at the end of a text.
 _LEFT_END, _RIGHT_END = 0x110000, 0x110001
 
@@ -18,32 +25,114 @@ def within_edits(left: Characters, right: Characters, limits: np.ndarray) -> np.
     Matching" (1985). The work grows with the square of the distance rather than of the length.
     """
     (a, a_starts), (b, b_starts) = _closed(left, _LEFT_END), _closed(right, _RIGHT_END)
-    a_lengths, b_lengths = np.diff(left.offsets), np.diff(right.offsets)
+    gaps = np.diff(right.offsets) - np.diff(left.offsets)
     is_near = np.zeros(len(limits), bool)
-    pairs = np.flatnonzero(np.abs(a_lengths - b_lengths) <= limits)
-    # Per pair and diagonal: how much of the left text so many edits get through, or below 0.
-    furthest, edits = np.zeros((len(pairs), 1), np.int64), 0
+    kind = np.int32 if len(a) + len(b) < 2**29 else np.int64
+    facts = np.array([a_starts[1:] - 1, b_starts[1:] - 1, (b_starts - a_starts)[:-1], gaps, limits])
+    pairs = np.flatnonzero(np.abs(gaps) <= limits)
+    facts = facts[:, pairs].astype(kind, order="C")
+    # Per diagonal from the lowest, and pair: up to where in ``a`` so many edits get.
+    furthest, lowest, edits = a_starts[None, pairs].astype(kind), 0, 0
     while len(pairs):
-        diagonals = np.arange(-edits, edits + 1)
-        a_length, b_length = a_lengths[pairs, None], b_lengths[pairs, None]
-        furthest = np.minimum(furthest, np.minimum(a_length, b_length - diagonals))
-        to_go = np.abs(b_length - a_length - diagonals)
-        is_open = (furthest >= np.maximum(-diagonals, 0)) & (edits + to_go <= limits[pairs, None])
-        rows, columns = np.nonzero(is_open)
-        done, owners = furthest[rows, columns], pairs[rows]
-        furthest[rows, columns] += _common_lengths(
-            a, a_starts[owners] + done, b, b_starts[owners] + done + diagonals[columns]
-        )
-        furthest[~is_open] = -2
-        arrived = ((to_go == 0) & (furthest == a_length)).any(axis=1)
+        a_end, b_end, shift, gap, limit = facts
+        diagonals = np.arange(lowest, lowest + len(furthest), dtype=kind)[:, None]
+        shifts = shift + diagonals
+        furthest = np.minimum(furthest, np.minimum(a_end, b_end - shifts), order="C")
+        at_a, at_b = furthest.ravel(), (furthest + shifts).ravel()
+        equal = np.flatnonzero(a.take(at_a, mode="clip") == b.take(at_b, mode="clip"))
+        at_a[equal] += 1 + _common_lengths(a, at_a[equal] + 1, b, at_b[equal] + 1)
+        goals = (gap - lowest).clip(0, len(furthest) - 1)
+        arrived = (goals == gap - lowest) & (furthest[goals, np.arange(len(pairs))] == a_end)
         is_near[pairs[arrived]] = True
-        goes_on = ~arrived & (edits < limits[pairs])
-        pairs, edits = pairs[goes_on], edits + 1
-        before = np.pad(furthest[goes_on], ((0, 0), (2, 2)), constant_values=-2)
-        furthest = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+        goes_on, edits = ~arrived & (edits < limit), edits + 1
+        if not goes_on.any():
+            break
+        # Only diagonals from which the remaining edits can reach the last cell are followed.
+        first = max((gap - limit)[goes_on].min() + edits, lowest - 1)
+        last = min((gap + limit)[goes_on].max() - edits, lowest + len(furthest))
+        if not goes_on.all():
+            pairs, facts, furthest = pairs[goes_on], facts[:, goes_on], furthest[:, goes_on]
+        border = np.full((2, len(pairs)), -2, kind)
+        before = np.concatenate([border, furthest, border])[first - lowest + 1 : last - lowest + 4]
+        furthest, lowest = np.maximum(before[:-2], np.maximum(before[1:-1], before[2:]) + 1), first
     return is_near
 
 
+def beyond_edits(
+    longer: Characters, shorter: Characters, a: np.ndarray, b: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Which pairs of text ``a`` of ``longer`` and ``b`` of ``shorter`` surely exceed their limit.
+
+    The lengths of a pair may differ by its limit at most. A column of the edit table is held in
+    bits, as in Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances"
+    (2003), so even a near miss is cheap. The last few pairs are left to :func:`within_edits`.
+    """
+    is_beyond = np.zeros(len(limits), bool)
+    if len(limits) < _FEW_PAIRS:
+        return is_beyond
+    lengths = shorter.offsets[b + 1] - shorter.offsets[b]
+    gaps = longer.offsets[a + 1] - longer.offsets[a] - lengths
+    above = (limits - gaps) // 2
+    facts = np.array([longer.offsets[a] - above, shorter.offsets[b], lengths, above, gaps, limits])
+    lots = min(len(limits) * (int(limits.max()) // 64 + 1) // _BAND_WORDS + 1, len(limits))
+    for lot in np.array_split(np.arange(len(limits)), lots):
+        is_beyond[lot] = _edits_so_far(longer.codes, shorter.codes, facts[:, lot]) > limits[lot]
+    return is_beyond
+
+
+def _edits_so_far(a: np.ndarray, b: np.ndarray, facts: np.ndarray) -> np.ndarray:
+    """Per pair, the edits on the diagonal of the last cell, which never fall along it.
+
+    Bit 0 of the band is the diagonal that lies ``above`` the main one by so many.
+    """
+    a_starts, b_starts, lengths, above, gaps, limits = facts
+    height, pairs, edits = int(limits.max()) // 8 * 8 + 8, np.arange(len(gaps)), gaps.copy()
+    outside = (above - np.arange(0, height, 64)[:, None]).clip(0, 64).astype(np.uint64)
+    rises = ~np.uint64(0) << outside
+    falls, columns = ~rises, np.arange(_BAND_COLUMNS)[:, None]
+    rows = a.take(a_starts + np.arange(height)[:, None], mode="clip")
+    while len(pairs) >= _FEW_PAIRS:
+        rows = np.concatenate([rows, a.take(a_starts[pairs] + height + columns, mode="clip")])
+        level = _equal_bits(rows, b.take(b_starts[pairs] + columns, mode="clip"))
+        for same in level:
+            same |= _wide_sum(same & rises, rises) ^ rises | falls
+            grows, shrinks, moved = falls | ~(same | rises), same & rises, same >> 1
+            if len(same) > 1:
+                moved[:-1] |= same[1:] << 63
+            rises, falls = shrinks | ~(moved | grows), moved & grows
+        words, bits = np.divmod((above + gaps)[pairs], 64)
+        level = level.reshape(_BAND_COLUMNS, -1).take(words * len(pairs) + np.arange(len(pairs)), 1)
+        is_edit = level & np.uint64(1) << bits.astype(np.uint64) == 0
+        edits[pairs] += (is_edit & (columns < lengths[pairs])).sum(axis=0, dtype=np.uint8)
+        columns = columns + _BAND_COLUMNS
+        kept = np.flatnonzero((edits[pairs] <= limits[pairs]) & (columns[0] < lengths[pairs]))
+        state = pairs, rows[_BAND_COLUMNS:], rises, falls
+        pairs, rows, rises, falls = (each.take(kept, axis=-1) for each in state)
+    return edits
+
+
+def _equal_bits(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Per column, word and pair: which of the rows from that column's number on equal it."""
+    bands = sliding_window_view(rows[:-1], len(columns), axis=0).transpose(0, 2, 1)
+    packed = np.zeros((len(bands) // 8, *columns.shape), np.uint8)
+    for bit in reversed(range(8)):
+        packed += packed
+        packed += (bands[bit::8] == columns).view(np.uint8)
+    words = np.zeros((len(columns), -(-len(packed) // 8), columns.shape[1], 8), np.uint8)
+    for byte in range(8):
+        words[:, : len(packed[byte::8]), :, byte] = packed[byte::8].transpose(1, 0, 2)
+    return words.view("<u8")[..., 0]
+
+
+def _wide_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sums of numbers whose 64-bit words lie along the first axis, the lowest first."""
+    total = left + right
+    if len(total) > 1:  # A full word hands on the carry of the nearest lower one that is not full.
+        carries = (2 * np.arange(len(total))[:, None] + (total < right)) * (~total != 0)
+        total[1:] += np.maximum.accumulate(carries[:-1]) & 1 == 1
+    return total
+
+
 def _closed(texts: Characters, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The codes with ``end`` after each text, and where the texts now start."""
     starts = texts.offsets + np.arange(len(texts.offsets))

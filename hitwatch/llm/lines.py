@@ -27,7 +27,6 @@ from hitwatch.llm import linking, segments
 from hitwatch.llm.documents import document_key, packed, unpacked
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, offsets_of, readable, struct_of
-from hitwatch.operators.graph import connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join
 from hitwatch.session import default_settings
 from hitwatch.sources.workspace import Staged, stage, stage_once_built
@@ -143,24 +142,19 @@ def _shortened() -> Column:
 
 def _removals(docs: DataFrame, percent: int) -> DataFrame:
     """Per ``key`` of a document that loses lines: which, of how many, and its number of rows."""
-    fields = ", ".join(["size int", "digest binary", *(f"{part} long" for part in _PARTS)])
+    fields = ", ".join(["line string, size int, digest binary", *(f"{p} long" for p in _PARTS)])
     described = in_chunks(_describe_lines, f"array<struct<{fields}>>", readable())
-    occurrences = stage(
+    occurrences = segments.store(
         docs.select(document_key().alias("key"), described.alias("lines"))
         .withColumn("content_lines", F.size(F.array_remove("lines.size", 0)))
         .select("key", "content_lines", F.posexplode("lines").alias("number", "line"))
         .where("line.size > 0")
         .select("key", "number", "content_lines", "line.*")
         .withColumn("node", F.monotonically_increasing_id())
-    ).rows
-    distinct = stage(
-        occurrences.groupBy("digest").agg(
-            F.count("*").alias("copies"),
-            *(F.min(name).alias(name) for name in ("node", "size", *_PARTS)),
-        )
-    ).rows
-    close = stage_once_built(docs.sparkSession, _close_lines, docs, occurrences, distinct, percent)
-    groups = _completed(close, docs, occurrences, distinct, percent).select("node", "component")
+    )
+    distinct = _distinct(occurrences)
+    close = stage_once_built(docs.sparkSession, _close_lines, occurrences, distinct, percent)
+    groups = _completed(close, distinct, percent).select("node", "component")
     repeated = stage(
         distinct.join(broadcast_if_small(groups), "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -179,80 +173,43 @@ def _removals(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _close_lines(
-    docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
-) -> DataFrame:
+def _distinct(occurrences: DataFrame) -> DataFrame:
+    """One occurrence of each line, with the number of its ``copies``."""
+    tallies = occurrences.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min("node").alias("first")
+    )
+    copied = lookup_join(occurrences, stage(tallies.where("copies > 1")), "digest", weight="copies")
+    marks = stage(copied.selectExpr("node", "if(node = first, copies, 0) AS copies"))
+    marked = occurrences.join(broadcast_if_small(marks), "node", "left")
+    return marked.fillna({"copies": 1}).where("copies > 0")
+
+
+def _close_lines(occurrences: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """The groups that fingerprints find. Only texts of lines that share a bucket are fetched."""
     reach = F.expr(f"100L * size DIV {percent:d}").alias("reach")
-    nodes = distinct.select("node", "size", reach, *_PARTS, "copies")
+    nodes = distinct.select("node", "size", reach, *_PARTS)
     candidates = linking.find_candidates(nodes, _buckets, "size", *_PARTS)
-    places = occurrences.join(broadcast_if_small(candidates.select("node", "copies")), "node")
-    wanted = stage(
-        places.groupBy("key").agg(
-            F.collect_list(F.struct("node", "number")).alias("wanted"),
-            F.min("copies").alias("copies"),
-        )
-    )
-    keyed = docs.select(document_key().alias("key"), "text")
-    texts = stage(
-        lookup_join(keyed, wanted, "key", weight="copies")
-        .select(F.inline(_from_lines("text", _wanted_lines)))
-        .select("node", readable("line").alias("line"))
-    ).rows
+    wanted = broadcast_if_small(candidates.select("node"))
+    texts = stage(occurrences.select("node", "line").join(wanted, "node"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         is_link = in_chunks(partial(_verify, percent=percent), "boolean", "a_line", "b_line")
-        return linking.with_both_ends(pairs, texts).where(is_link)
+        return linking.with_both_ends(pairs, broadcast_if_small(texts)).where(is_link)
 
     groups = linking.link_groups(
-        candidates.rows.drop("copies"), confirm, plausible=_is_close, hub_only_up_to=_SMALL_BUCKET
+        candidates.rows, confirm, plausible=_is_close, hub_only_up_to=_SMALL_BUCKET
     )
     return groups.rows.select("node", "component")
 
 
-def _completed(
-    groups: Staged, docs: DataFrame, occurrences: DataFrame, distinct: DataFrame, percent: int
-) -> Staged:
+def _completed(groups: Staged, distinct: DataFrame, percent: int) -> Staged:
     """The groups of the distinct lines once all links that ``groups`` lacks are added."""
-    wanted = stage(
-        occurrences.join(distinct.select("node", "copies"), "node")
-        .join(broadcast_if_small(groups), "node", "left")
-        .groupBy("key")
-        .agg(
-            F.collect_list(F.struct("node", "component", "number")).alias("wanted"),
-            F.min("node").alias("first"),
-            F.min("copies").alias("copies"),
-        )
-        # The nodes of a document lie close together, so their distances take far less room.
-        .withColumn("wanted", F.transform("wanted", _from_first_node))
-    )
-    keyed = docs.select(document_key().alias("key"), "text")
-
-    def fetched(places: Staged) -> DataFrame:
-        joined = lookup_join(keyed, places, "key", weight="copies")
-        lines = joined.select("first", F.inline(_from_lines("text", _wanted_lines)))
-        return lines.selectExpr("coalesce(component, first + node) AS component", "line")
-
-    # Only a document whose lines all repeat can have several rows.
-    repeated = fetched(stage(wanted.rows.where("copies > 1"))).distinct()
-    lines = fetched(wanted.where("copies = 1")).union(repeated)
-    lines = lines.withColumn("line", in_chunks(_normalise, "string", readable("line")))
-    lines = lines.withColumn("size", F.length("line"))
+    labelled = distinct.join(broadcast_if_small(groups), "node", "left")
+    lines = labelled.select(F.coalesce("component", "node").alias("component"), "size", "line")
     counts = dict(distinct.groupBy("size").count().collect())
     known = groups.rows.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.union(segments.links_between(lines, counts, percent).rows))
-
-
-def _from_first_node(line: Column) -> Column:
-    return line.withField("node", line["node"] - F.col("first"))
-
-
-def _normalise(lines: pa.Array) -> pa.Array:
-    return pa.array(Characters.of(lines).folded().texts(), pa.string())
-
-
-def _wanted_lines(lines: Column) -> Column:
-    return F.transform("wanted", lambda each: each.withField("line", lines[each["number"]]))
+    links = known.union(segments.links_between(lines, counts, percent).rows)
+    return linking.components_of(stage(links, links=F.count("*")))
 
 
 def _is_close(a: Column, b: Column) -> Column:
@@ -260,13 +217,15 @@ def _is_close(a: Column, b: Column) -> Column:
 
 
 def _describe_lines(texts: pa.Array) -> pa.Array:
-    """Per text, the normalised length, digest and fingerprint of each line."""
+    """Per text, each normalised line with its length, digest and fingerprint."""
     split, described = pc.split_pattern(texts, "\n"), []
     for (lines,) in chunks([split.flatten()]):
         normalised = Characters.of(lines).folded()
-        digests = [hashlib.blake2b(line.encode()).digest()[:16] for line in normalised.texts()]
+        encoded = [line.encode() for line in normalised.texts()]
+        digests = [hashlib.blake2b(line).digest()[:16] for line in encoded]
         described.append(
             struct_of(
+                line=pa.array(encoded, pa.binary()).view(pa.string()),
                 size=np.diff(normalised.offsets).astype(np.int32),
                 digest=pa.array(digests, pa.binary()),
                 **dict(zip(_PARTS, simhash(normalised).T.copy())),
@@ -287,6 +246,6 @@ def _buckets(sizes: pa.Array, *parts: pa.Array) -> pa.Array:
 
 
 def _verify(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
-    left, right = Characters.of(left).folded(), Characters.of(right).folded()
+    left, right = Characters.of(left), Characters.of(right)
     longer = np.maximum(np.diff(left.offsets), np.diff(right.offsets))
     return pa.array(within_edits(left, right, longer * (100 - percent) // 100))

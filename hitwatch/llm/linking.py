@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitwatch.llm.texts import in_chunks
-from hitwatch.operators.graph import connected_components
+from hitwatch.operators.graph import EDGES_PER_TASK, connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
 from hitwatch.sources.workspace import Staged, stage
 
@@ -98,7 +98,7 @@ def link_groups(
         crowded=F.count_if(is_crowded),
     )
     spokes = lookup_join(members, hubs, "bucket", weight="members").where("a.node != b.node")
-    groups = connected_components(_confirmed(spokes, plausible, confirm).rows)
+    groups = components_of(_confirmed(spokes, plausible, confirm))
     if not hubs.metrics["crowded"]:
         return groups
 
@@ -122,6 +122,14 @@ def link_groups(
     return groups
 
 
+def components_of(links: Staged) -> Staged:
+    """The connected components of stored pairs whose number was measured as ``links``.
+
+    Tasks are filled from the start, as each further pass over scattered links takes two shuffles.
+    """
+    return connected_components(links.rows.coalesce(links.metrics["links"] // EDGES_PER_TASK + 1))
+
+
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the columns of ``nodes`` for both ends of each pair, as ``a_<name>`` and ``b_<name>``.
 

@@ -5,10 +5,11 @@ also found in the shorter line with no more edits before and after them than the
 which bounds how far they move, as in Li et al., "Pass-Join" (2011). Only pairs with that many
 matches are verified, and no link is missed.
 
-A task indexes the segments of its hosts, lines of about one length. Every line whose length suits
-them then visits and looks up all of its substrings. In a corpus so large that lines of suitable
-lengths fill many tasks, the work grows with the square of their number. Disk does not: the lines
-are then stored once, and each task reads its visitors from there instead of being sent copies.
+That holds for any n disjoint segments, so a task indexes only the rarest ones of its hosts, lines
+of about one length. Every line whose length suits them then visits and looks up its substrings
+where a segment can have moved to. In a corpus so large that lines of suitable lengths fill many
+tasks, the work grows with the square of their number. Disk does not: the lines are then stored
+once, and each task reads its visitors from there instead of being sent copies.
 """
 
 import math
@@ -20,11 +21,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.texts import GOLDEN, ROW_BYTES, Characters, chunks, offsets_of, release_memory
+from hitwatch.llm.edit_distance import beyond_edits, within_edits
+from hitwatch.llm.texts import ROW_BYTES, Characters, mix, offsets_of, release_memory
 from hitwatch.session import default_settings
 from hitwatch.sources.exports import read_parquet
 from hitwatch.sources.workspace import Staged, scratch_path, stage, stage_once_built
@@ -42,18 +45,41 @@ _TASKS_PER_CORE = 8
 # Spark would otherwise run a union of single partitions as one task.
 _SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 
-# Segments are short enough for so many to stay whole, lest one common phrase make a candidate.
-_WHOLE_SEGMENTS = 3
-
-# About so many substrings or matches, and characters of pairs to verify, are held at a time.
+# Hardly any value repeats, so building dictionaries would be wasted.
+_PACKED_TEXT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
+# Segments are short enough for so many to stay whole, and one more for each so many edits, lest a
+# common phrase make a candidate.
+_WHOLE_SEGMENTS = 2
+_EDITS_PER_WHOLE_SEGMENT = 28
+
+# An index has at most so many tables, and tells rare segments by a tally of so many hash bits.
+_TABLES = 48
+_TALLY_BITS = 20
+
+# A visitor steps over its own group if that has more hosts than this. Groups are first brought up
+# to date after so many candidates for each host.
+_FEW_HOSTS = 8
+_PAIRS_PER_HOST = 8
+
+# About so many substrings or matches, and characters of visitors, of candidate pairs and of pairs
+# to verify, are taken at a time.
 _STEP = 2**16
+_VISITOR_CHARACTERS = 2**21
+_CANDIDATE_CHARACTERS = 2**23
 _PAIR_CHARACTERS = 2**20
 
 # The grams of a pair are counted in so many cells for each character of its longer line.
 _GRAM_LENGTH = 4
 _CELLS_PER_CHARACTER = 4
 
-_MULTIPLIER = np.uint32(GOLDEN >> np.uint64(32))
+_MULTIPLIERS = mix(np.arange(32)).astype(np.uint32) | 1
+_TOP_BIT = np.uint32(2**31)
+_FAR = 2**31 - 1
 
 
 def links_between(lines: DataFrame, counts: dict[int, int], percent: int) -> Staged:
@@ -82,6 +108,13 @@ def links_between(lines: DataFrame, counts: dict[int, int], percent: int) -> Sta
     return stage(_searched(visits, percent))
 
 
+def store(lines: DataFrame, *folders: str) -> DataFrame:
+    """Write a working table of lines by ``folders``, packed more tightly than staged ones are."""
+    spark, path = lines.sparkSession, scratch_path(lines.sparkSession)
+    lines.write.options(**_PACKED_TEXT).partitionBy(*folders).parquet(path)
+    return read_parquet(spark, path, lines.schema)
+
+
 @dataclass(frozen=True)
 class _Task:
     """It hosts one ``part`` of the lines of the ``hosted`` sizes; all of ``sizes`` visit it."""
@@ -124,7 +157,7 @@ def _is_host() -> Column:
 
 def _links_from_store(lines: DataFrame, tasks: list[_Task], percent: int) -> DataFrame:
     """Store each line under the task that hosts it, and let every task read those that suit it."""
-    spark, path = lines.sparkSession, scratch_path(lines.sparkSession)
+    spark = lines.sparkSession
     homes = [
         (number, size, task.part, task.parts)
         for number, task in enumerate(tasks)
@@ -132,9 +165,7 @@ def _links_from_store(lines: DataFrame, tasks: list[_Task], percent: int) -> Dat
     ]
     homes += [(len(tasks), size, 0, 1) for size in tasks[0].sizes if size < tasks[0].hosted[0]]
     hosted = _routed(lines, homes).where(_is_host()).select("component", "size", "line", "task")
-    writer = hosted.repartitionById(len(tasks) + 1, "task").write.partitionBy("task")
-    writer.parquet(path, compression="zstd")
-    stored = read_parquet(spark, path, hosted.schema)
+    stored = store(hosted.repartitionById(len(tasks) + 1, "task"), "task")
 
     def visits(number: int) -> DataFrame:
         task = tasks[number]
@@ -178,11 +209,11 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     if not hosts:
         deque(batches, maxlen=0)  # Make sure that none comes late.
         return
-    index, merged = _Index(hosts, percent), {}
-    for pairs in _gathered(index, chain(held, batches)):
-        _merge_linked(merged, index, *map(np.concatenate, zip(*pairs)))
-    if merged:
-        yield pa.record_batch({"a": list(merged), "b": list(merged.values())})
+    index = _Index(hosts, percent)
+    for texts, *pairs in _gathered(index, chain(held, batches)):
+        _merge_linked(index, pa.concat_arrays(texts), *map(np.concatenate, pairs))
+    if index.merged:
+        yield pa.record_batch({"a": list(index.merged), "b": list(index.merged.values())})
 
 
 def _hosts_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,174 +228,250 @@ def _hosts_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Index:
-    """The segments of the hosts, hashed into slots with each zone that they can move to.
+    """The rarest segments of the hosts, in one small hash table for each stretch of a line.
 
-    Most substrings of a visitor are no segment. A small Bloom filter turns them away before they
-    reach a slot and its unrelated keys.
+    Stretches count from the nearer end of the line, from which a segment can move least. A table
+    has one bit per slot, and the number of bits set before a slot leads to its run of hosts.
     """
 
     def __init__(self, hosts: list[pa.RecordBatch], percent: int):
         table = pa.Table.from_batches(hosts)
         self.lines, self.components = table["line"], table["component"].to_numpy()
-        self.sizes = table["size"].to_numpy()
+        self.sizes = table["size"].to_numpy().astype(np.int32)
         self.edits = _edits(self.sizes.astype(np.int64), percent)
-        self.width = max(int((self.sizes // (self.edits + _WHOLE_SEGMENTS)).min()), 1)
+        wanted = self.edits + _WHOLE_SEGMENTS + self.edits // _EDITS_PER_WHOLE_SEGMENT
+        self.width = max(int((self.sizes // wanted).min()), 1)
         self.segments = self.sizes // self.width
-        self.needed = self.segments - self.edits
-        self.zone = int(self.edits.max()) // 2 + 1
-        self.slot_bits = int(self.segments.sum()).bit_length() + 2
-        self.number_bits = int(self.segments.max()).bit_length()
-        self.filter, keys = np.zeros(2 ** (self.slot_bits - 3), np.uint32), []
-        for hashes, entries in self._entries():
-            np.bitwise_or.at(self.filter, *self._marks(hashes))
-            keys.append(self._slots(hashes) << 32 | entries)
-        self.keys = keys = np.concatenate(keys)
-        keys.sort()
-        self.starts = np.zeros(2**self.slot_bits + 1, np.int32)
-        for start in range(0, len(keys), _STEP):
-            np.add.at(self.starts[1:], keys[start : start + _STEP] >> 32, np.int32(1))
-        np.cumsum(self.starts, dtype=np.int32, out=self.starts)
+        self.needed = np.minimum(self.segments, wanted) - self.edits
+        self.narrow = _narrow(self.lines.combine_chunks())
+
+        half = (int(self.segments.max()) + 1) // 2
+        stretch = math.ceil(2 * half / _TABLES)
+        tables = np.arange(2 * half) // stretch
+        self.slot_bits = (len(self.sizes) * stretch).bit_length() + 5
+        # Per table, where its segments can lie in a visitor: from its start, and from its end.
+        self.first, self.last = (np.full((tables[-1] + 1, 2), far) for far in (_FAR, -_FAR))
+        self._file(np.concatenate(list(self._entries(tables))))
+
+        # The links found so far, those that the order of the runs reflects, and that order.
+        self.merged, self.known, self.groups = {}, {}, self.components
+        self.spent, self.patience = 0, _PAIRS_PER_HOST * len(self.sizes)
 
     def candidates(self, lines: Characters, components: np.ndarray) -> Iterator[tuple]:
         """The visitors and hosts with enough matches, by visitor and with the likeliest first."""
-        pairs, counts = np.zeros((2, 0), np.int64)
-        least = self.needed.min()
-        for found, unfinished in self._matches(lines, components):
-            found, repeats = np.unique(found, return_counts=True)
-            resumed = found.searchsorted(pairs[-1], "right") if len(pairs) else 0
-            pairs, places = np.unique(np.append(pairs, found[:resumed]), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, repeats[:resumed])).astype(np.int64)
-            pairs, counts = np.append(pairs, found[resumed:]), np.append(counts, repeats[resumed:])
-            done = pairs.searchsorted(int(unfinished) << 32)
-            chosen = np.flatnonzero(counts[:done] >= least)
-            visitors, hosts = pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF
-            gaps = self.sizes[hosts] - (lines.offsets[visitors + 1] - lines.offsets[visitors])
+        sizes = np.diff(lines.offsets)
+        for visitors, hosts, counts in self._matches(lines, components):
+            gaps = self.sizes[hosts] - sizes[visitors]
             a, b = components[visitors], self.components[hosts]
-            fits = (gaps <= self.edits[hosts]) & (a != b) & ((gaps > 0) | (a < b))
-            kept = np.flatnonzero(fits & (counts[chosen] >= self.needed[hosts]))
-            kept = kept[np.lexsort((-counts[chosen[kept]], visitors[kept]))]
+            is_longer = (gaps > 0) | (gaps == 0) & (a < b)
+            fits = is_longer & (gaps <= self.edits[hosts]) & (a != b)
+            kept = np.flatnonzero(fits & (counts >= self.needed[hosts]))
+            kept = kept[np.lexsort((-counts[kept], visitors[kept]))]
             yield visitors[kept], hosts[kept]
-            pairs, counts = pairs[done:], counts[done:]
-
-    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per segment and zone, their hash, and the host above the number of the segment."""
-        done = 0
-        for (texts,) in chain.from_iterable(chunks([part]) for part in self.lines.chunks):
-            lines = Characters.of(texts)
-            rows, numbers = _expanded(self.segments[done : done + len(texts)])
-            hosts, places = rows + done, numbers * self.width
-            hashes = _hashes(lines.codes, self.width)[lines.offsets[rows] + places]
-            first = (places - np.minimum(numbers, self.edits[hosts])) // self.zone
-            last = (places + np.minimum(numbers, self.segments[hosts] - 1 - numbers)) // self.zone
-            own, zones = _expanded(last - first + 1)
-            zones = (first[own] + zones).astype(np.uint32)
-            yield _zoned(hashes[own], zones), (hosts << self.number_bits | numbers)[own]
-            done += len(texts)
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (32 - self.slot_bits)).astype(np.int64)
-
-    def _marks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's word of the filter, which eight slots share, and its two bits there."""
-        bits = np.uint32(1) << (hashes & 31) | np.uint32(1) << (hashes >> 5 & 31)
-        return hashes >> (35 - self.slot_bits), bits
-
-    def _likely(self, lines: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In steps, where the substrings start that pass the filter, and their hashes."""
-        sizes = np.diff(lines.offsets)
-        rows, zones = _expanded(-(-sizes // self.zone))
-        lengths = np.minimum(sizes[rows] - zones * self.zone, self.zone)
-        zones = zones.astype(np.uint32).repeat(lengths)
-        for start in range(0, len(zones), _STEP):
-            hashes = _hashes(lines.codes[start : start + _STEP + self.width - 1], self.width)
-            hashes = _zoned(hashes, zones[start : start + len(hashes)])
-            words, bits = self._marks(hashes)
-            passed = np.flatnonzero((self.filter.take(words) & bits) == bits)
-            yield passed + start, hashes.take(passed)
+
+    def _cut(self, hosts: slice, columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row per host: where its segments start, and which of the middle columns it lacks."""
+        numbers, segments = np.arange(columns, dtype=np.int32), self.segments[hosts, None]
+        excess = columns * self.width - self.sizes[hosts, None]
+        is_absent = (numbers >= (segments + 1) // 2) & (numbers < columns - segments // 2)
+        return (numbers * self.width - excess * (numbers >= columns // 2)) * ~is_absent, is_absent
+
+    def _entries(self, tables: np.ndarray) -> Iterator[np.ndarray]:
+        """The slot above the host for the rarest segments of each; notes how far they can move."""
+        columns = len(tables)
+        hashes = np.empty((len(self.sizes), columns), np.uint32)
+        steps = _even_steps(*hashes.shape)
+        windows = sliding_window_view(self.narrow.codes, self.width)
+        for hosts in steps:
+            codes = windows[self.narrow.offsets[hosts, None] + self._cut(hosts, columns)[0]]
+            hashes[hosts] = _hashes(codes.ravel(), self.width)[:: self.width].reshape(-1, columns)
+        seen = np.zeros(2**_TALLY_BITS, np.int32)
+        np.add.at(seen, hashes.ravel() >> 32 - _TALLY_BITS, np.int32(1))
+        seen = np.sqrt(4 * seen).clip(max=254).astype(np.uint8)
+        numbers = np.arange(columns, dtype=_unsigned(256 * columns))
+        for hosts in steps:
+            places, is_absent = self._cut(hosts, columns)
+            ranks = seen.take(hashes[hosts] >> 32 - _TALLY_BITS)
+            ranks[is_absent] = 255
+            ranks = ranks.astype(numbers.dtype) * columns + numbers
+            last = (self.edits[hosts, None] + self.needed[hosts, None] - 1).astype(np.int32)
+            is_chosen = ranks <= np.take_along_axis(np.sort(ranks), last, axis=1)
+            before = is_chosen.cumsum(axis=1, dtype=np.int32) - 1
+            after, behind = last - before, places - self.sizes[hosts, None]
+            nearer = np.minimum(before, after)
+            ranges = [(places - before, places + nearer), (behind - nearer, behind + after)]
+            for end, (low, high) in enumerate(ranges):
+                np.minimum.at(self.first[:, end], tables, np.where(is_chosen, low, _FAR).min(0))
+                np.maximum.at(self.last[:, end], tables, np.where(is_chosen, high, -_FAR).max(0))
+            slots = tables << self.slot_bits | hashes[hosts] >> 32 - self.slot_bits
+            yield (slots << 32 | np.arange(hosts.start, hosts.stop)[:, None])[is_chosen]
+
+    def _file(self, entries: np.ndarray) -> None:
+        """Fill the tables. Slots with a single host share that host's run, so runs stay compact."""
+        entries.sort()
+        hosts, slots, count = entries.astype(np.uint32), entries >> 32, len(self.sizes)
+        is_first = np.concatenate([[True], slots[1:] != slots[:-1], [True]])
+        is_shared, is_first = ~(is_first[:-1] & is_first[1:]), is_first[:-1]
+        slots = slots[is_first]
+        self.bits = np.zeros((len(self.first), 2 ** (self.slot_bits - 5)), np.uint32)
+        np.add.at(self.bits.ravel(), slots >> 5, _TOP_BIT >> (slots.astype(np.uint32) & 31))
+        self.set_so_far = np.bitwise_count(self.bits).cumsum(axis=1, dtype=np.int32)
+
+        shared = np.flatnonzero(is_shared)
+        self.hosts = np.append(np.arange(count, dtype=np.uint32), hosts[shared])
+        opens = np.concatenate([np.ones(count, bool), is_first[shared], [True]])
+        self.starts, runs = np.flatnonzero(opens).astype(np.int32), opens[:-1].cumsum() - 1
+        self.keys = runs << 32 | self.hosts
+        hosts[shared] = runs[count:]
+        self.runs = np.split(hosts[is_first], self.set_so_far[:-1, -1].cumsum())
+
+    def _hits(self, lines: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In steps, the visitor and the run of hosts for each substring whose slot is taken."""
+        sizes, longest = np.diff(lines.offsets), int(self.sizes.max())
+        codes = np.pad(lines.codes, (0, longest + self.width))
+        windows = sliding_window_view(_hashes(codes, self.width, self.slot_bits), longest)
+        tables = zip(self.bits, self.set_so_far, self.runs)
+        for first, last, table in zip(self.first, self.last, tables):
+            starts = np.maximum(max(first[0], 0), sizes + first[1])
+            spans = np.minimum(last[0], sizes + min(last[1], -self.width)) + 1 - starts
+            if spans.max() <= 0:
+                continue
+            # A copy brings the table into the cache far faster than scattered reads would.
+            bits, set_so_far, runs = (part.copy() for part in table)
+            starts = lines.offsets[:-1] + np.minimum(starts, sizes)
+            for step in _even_steps(len(sizes), spans.max()):
+                span = max(int(spans[step].max()), 1)
+                slots = windows[:, :span][starts[step]].ravel()
+                words = (slots >> 5).astype(np.intp)
+                rest = bits.take(words, mode="clip")
+                slots &= 31
+                rest <<= slots
+                hits = (rest >= _TOP_BIT).nonzero()[0]
+                found = set_so_far.take(words.take(hits)) - np.bitwise_count(rest.take(hits))
+                yield hits.astype(np.uint32) // span + step.start, runs.take(found)
 
     def _lookups(self, lines: Characters, components: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Visitors in order, each with a place and the start and length of a run of keys."""
-        places, hashes = map(np.concatenate, zip(*self._likely(lines)))
-        visitors = np.arange(len(components)).repeat(np.diff(places.searchsorted(lines.offsets)))
-        places = (places - lines.offsets.take(visitors)).astype(np.int32)
-        slots = self._slots(hashes)
-        starts, ends = self.starts.take(slots), self.starts[1:].take(slots)
-
-        # A visitor steps over its own component, so a flood of near copies makes no pairs.
-        own = [self.components.searchsorted(components, side) for side in ("left", "right")]
-        split = np.flatnonzero((own[1] - own[0] > 1).take(visitors))
-        before, after = (
-            self.keys.searchsorted(slots[split] << 32 | host[visitors[split]] << self.number_bits)
-            for host in own
-        )
-        starts, ends = np.insert(starts, split + 1, after), np.insert(ends, split, before)
-        visitors, places = (np.insert(each, split, each[split]) for each in (visitors, places))
-        return visitors, places, starts, ends - starts
+        """Visitors in order, each with the start and length of a run of hosts."""
+        bits = len(self.starts).bit_length()
+        kind = _unsigned(len(components) << bits)
+        hits = [visitors.astype(kind) << bits | runs for visitors, runs in self._hits(lines)]
+        hits = np.sort(np.concatenate([np.zeros(0, kind), *hits]))
+        # A shared run counts once, which bounds the matches of a line that repeats itself.
+        again = np.flatnonzero(hits[1:] == hits[:-1])
+        hits = np.delete(hits, again[hits[again] & 2**bits - 1 >= len(self.sizes)])
+        visitors, runs = (hits >> bits).astype(np.int64), (hits & 2**bits - 1).astype(np.int64)
+        starts, ends = self.starts.take(runs), self.starts[1:].take(runs)
+
+        # A visitor steps over its own group, so a flood of near copies makes no pairs.
+        groups = _roots(self.known, components)
+        own = [self.groups.searchsorted(groups, side) for side in ("left", "right")]
+        is_in_crowd = own[1] - own[0] > _FEW_HOSTS
+        if is_in_crowd.any():
+            split = np.flatnonzero(is_in_crowd.take(visitors))
+            before, after = (
+                self.keys.searchsorted(runs[split] << 32 | host[visitors[split]]) for host in own
+            )
+            starts, ends = np.insert(starts, split + 1, after), np.insert(ends, split, before)
+            visitors = np.insert(visitors, split, visitors[split])
+        return visitors, starts, ends - starts
 
     def _matches(self, lines: Characters, components: np.ndarray) -> Iterator[tuple]:
-        """In steps, the visitor above the host of each match, and the first visitor with more."""
-        owners, places, starts, counts = self._lookups(lines, components)
-        sizes = np.diff(lines.offsets).astype(np.int32).take(owners)
-        for step in _steps(counts, _STEP):
-            offsets = offsets_of(counts[step])
-            rows = np.arange(len(offsets) - 1).repeat(counts[step])
-            wanted = (starts[step] - offsets[:-1]).take(rows) + np.arange(len(rows))
-            entries = self.keys.take(wanted).astype(np.uint32)
-            hosts = entries >> self.number_bits
-            numbers = entries.view(np.int32) & (2**self.number_bits - 1)
-            longer = self.sizes.take(hosts)
-            gaps = longer - sizes[step].take(rows)
-            moves = places[step].take(rows) - numbers * self.width
-            is_near = (abs(moves) <= numbers) & (abs(gaps + moves) < longer // self.width - numbers)
-            near = np.flatnonzero(is_near & (gaps >= 0))
-            unfinished = owners[step.stop] if step.stop < len(owners) else len(components)
-            yield owners[step].take(rows.take(near)) << 32 | hosts.take(near), unfinished
-
-
-def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
+        """In steps, the visitors and hosts that may have enough matches, and how many they have."""
+        owners, starts, counts = self._lookups(lines, components)
+        offsets, bounds = offsets_of(counts), owners.searchsorted(np.arange(len(components) + 1))
+        bits, more = len(self.sizes).bit_length(), int(self.needed.min()) - 1
+        kind = _unsigned(len(components) << bits)
+        for visitors in _steps(np.diff(offsets[bounds]), 2 * _STEP):
+            own = slice(bounds[visitors.start], bounds[visitors.stop])
+            rows = np.arange(own.stop - own.start).repeat(counts[own])
+            wanted = np.arange(offsets[own.start], offsets[own.stop])
+            wanted += (starts[own] - offsets[own]).take(rows, mode="clip")
+            pairs = (owners[own].astype(kind) << bits).take(rows, mode="clip")
+            pairs |= self.hosts.take(wanted, mode="clip")
+            pairs.sort()
+            repeated = pairs[more:][pairs[more:] == pairs[: max(len(pairs) - more, 0)]]
+            pairs, repeats = np.unique(repeated.astype(np.int64), return_counts=True)
+            yield pairs >> bits, pairs & 2**bits - 1, repeats + more
+            self.spent, done = self.spent + len(pairs), visitors.stop
+            is_outdated = self.spent > self.patience and len(self.merged) > len(self.known)
+            if is_outdated and done < len(components):
+                self._regroup()
+                rest = Characters(lines.codes, lines.offsets[done:])
+                for later, *found in self._matches(rest, components[done:]):
+                    yield done + later, *found
+                return
+
+    def _regroup(self) -> None:
+        """Order each run by the groups found so far, and wait twice as long for the next time."""
+        self.known, self.patience = dict(self.merged), 2 * self.spent
+        groups = _roots(self.known, self.components)
+        order = groups.argsort()
+        self.keys = np.sort(self.keys >> 32 << 32 | order.argsort()[self.hosts])
+        self.groups, self.hosts = groups[order], order[self.keys & 0xFFFFFFFF].astype(np.uint32)
+
+
+def _narrow(texts: pa.Array) -> Characters:
+    """The texts with each character as its last byte in UTF-8. That can only make more matches."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+    codes = np.frombuffer(data, np.uint8)[start:end]
+    is_last = np.ones(len(codes), bool)
+    np.greater_equal(codes[1:].view(np.int8), -64, out=is_last[:-1])
+    return Characters(codes[is_last], offsets_of(pc.utf8_length(texts).to_numpy()))
+
+
+def _hashes(codes: np.ndarray, width: int, bits: int = 32) -> np.ndarray:
     """A hash of each run of ``width`` characters, put together from those of two shorter runs."""
-    hashes, covered = codes, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        left = hashes[:-step] * _MULTIPLIER
-        left ^= left >> 15
-        left += hashes[step:]
-        hashes, covered = left, covered + step
-    return hashes * _MULTIPLIER
-
-
-def _zoned(hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
-    """One hash of a substring and the zone that it starts in."""
-    return (hashes + zones) * _MULTIPLIER
-
-
-def _gathered(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Lots of candidates: the visitor's text and component, the host, and its turn among those."""
+    result = np.empty(max(len(codes) - width + 1, 0), np.uint32)
+    for start in range(0, len(result), _STEP):
+        hashes, covered = codes[start : start + _STEP + width - 1].astype(np.uint32), 1
+        while covered < width:
+            step = min(covered, width - covered)
+            left = hashes[:-step] * _MULTIPLIERS[covered.bit_length()]
+            left += hashes[step:]
+            hashes, covered = left, covered + step
+        hashes *= _MULTIPLIERS[0]
+        np.right_shift(hashes, 32 - bits, out=result[start : start + _STEP])
+    return result
+
+
+def _unsigned(limit: int) -> type:
+    """The type for numbers below ``limit``; 32 bits sort twice as fast."""
+    return np.uint32 if limit <= 2**32 else np.uint64
+
+
+def _gathered(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
+    """Lots of candidates: the visitors' texts, and per pair their component, host and turn."""
     held, load = [], 0
     for batch in batches:
-        for lines, components in chunks([batch["line"], batch["component"]]):
-            texts, components = lines.to_numpy(zero_copy_only=False), components.to_numpy()
-            for visitors, hosts in index.candidates(Characters.of(lines), components):
+        batch = batch.sort_by("size")
+        for lot in _steps(batch["size"].to_numpy(), _VISITOR_CHARACTERS):
+            lines, components = batch["line"][lot], batch["component"][lot].to_numpy()
+            for visitors, hosts in index.candidates(_narrow(lines), components):
                 turns = np.arange(len(visitors)) - visitors.searchsorted(visitors)
-                held.append((texts[visitors], components[visitors], hosts, turns))
+                held.append((lines.take(visitors[turns == 0]), components[visitors], hosts, turns))
                 load += int(index.sizes[hosts].sum())
-                if load >= _PAIR_CHARACTERS:
-                    yield held
+                if load >= _CANDIDATE_CHARACTERS:
+                    yield zip(*held)
                     held, load = [], 0
-    if held:
-        yield held
+    if load:
+        yield zip(*held)
 
 
-def _merge_linked(merged: dict[int, int], index: _Index, *pairs: np.ndarray) -> None:
+def _merge_linked(index: _Index, texts: pa.Array, *pairs: np.ndarray) -> None:
     """Verify ever more pairs of each visitor, so that an early link spares it the rest."""
-    allowed = 2
+    merged, narrow, allowed = index.merged, _narrow(texts), 2
+    pairs = [np.cumsum(pairs[-1] == 0) - 1, *pairs]
     while len(pairs[0]):
-        texts, components, hosts, turns = pairs
+        visitors, components, hosts, turns = pairs
         a, b = _roots(merged, components), _roots(merged, index.components[hosts])
         due = np.flatnonzero((a != b) & (turns < allowed))
+        ends = hosts[due], visitors[due]
+        due = due[~beyond_edits(index.narrow, narrow, *ends, index.edits[hosts[due]])]
         for step in _steps(index.sizes[hosts[due]] + ROW_BYTES, _PAIR_CHARACTERS):
             own = due[step]
-            left = Characters.of(pa.array(texts[own]))
+            left = Characters.of(texts.take(visitors[own]))
             right = Characters.of(pa.array([index.lines[host].as_py() for host in hosts[own]]))
             limits = index.edits[hosts[own]]
             limits[_lost_grams(left, right) > _GRAM_LENGTH * limits] = -1
@@ -406,14 +513,10 @@ def _root(merged: dict[int, int], component: int) -> int:
 
 
 def _roots(merged: dict[int, int], components: np.ndarray) -> np.ndarray:
-    distinct, places = np.unique(components, return_inverse=True)
-    return np.array([_root(merged, component) for component in distinct.tolist()])[places]
-
-
-def _expanded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row as often as its count says, with numbers from 0 for its repeats."""
-    rows = np.repeat(np.arange(len(counts)), counts)
-    return rows, np.arange(len(rows)) - offsets_of(counts)[rows]
+    roots, places = np.unique(components, return_inverse=True)
+    is_merged = np.isin(roots, np.fromiter(merged, np.int64), assume_unique=True)
+    roots[is_merged] = [_root(merged, component) for component in roots[is_merged].tolist()]
+    return roots[places]
 
 
 def _steps(weights: np.ndarray, load: int) -> Iterator[slice]:
@@ -421,3 +524,8 @@ def _steps(weights: np.ndarray, load: int) -> Iterator[slice]:
     offsets = offsets_of(weights)
     starts = offsets.searchsorted(np.arange(0, offsets[-1], load))
     return (slice(*ends) for ends in pairwise(np.union1d(starts, [len(weights)])))
+
+
+def _even_steps(rows: int, weight: int) -> list[slice]:
+    """Runs of rows of one ``weight`` that weigh about ``_STEP`` together."""
+    return [slice(*ends) for ends in pairwise([*range(0, rows, _STEP // weight + 1), rows])]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hitwatch.llm import segments
+from hitwatch.llm import edit_distance, segments
 from hitwatch.llm.texts import Characters
 from tests.costs import measured
 from tests.llm import corpus
@@ -81,3 +81,86 @@ def test_the_lost_grams_never_rule_out_a_link():
     for own in (slice(None), *(slice(number, number + 1) for number in range(100))):
         lost = segments._lost_grams(*(Characters.of(pa.array(each[own])) for each in (left, texts)))
         assert (lost <= 4 * np.array(list(map(corpus.levenshtein, left[own], texts[own])))).all()
+
+
+def groups_of(lines: list[str], components: list[int]) -> dict[int, int]:
+    """The groups of the components after one task has hosted all of the lines."""
+    columns = {"component": components, "size": list(map(len, lines)), "line": lines}
+    batch = pa.record_batch({"is_host": [True] * len(lines), **columns})
+    found = [row for links in segments._search(iter([batch]), 90) for row in links.to_pylist()]
+    return corpus.lowest_reachable(components, [(row["a"], row["b"]) for row in found])
+
+
+def overwritten(chance: random.Random, line: str, count: int) -> str:
+    """``line`` with so many characters in a row replaced by damage made up for the test."""
+    start = chance.randint(0, len(line) - count)
+    return line[:start] + "".join(chance.choices("0123456789", k=count)) + line[start + count :]
+
+
+def test_near_misses_of_a_crowd_are_spared_the_slow_edit_test(monkeypatch):
+    chance, verdicts = random.Random(5), []
+    line = "".join(chance.choices("abcdefghijklmnop", k=300))
+    crowd = sorted({overwritten(chance, line, 2) for _ in range(300)})
+    outliers = [overwritten(chance, line, 60) for _ in range(20)]
+
+    def noted(left, right, limits, within_edits=segments.within_edits):
+        verdicts.append(within_edits(left, right, limits))
+        return verdicts[-1]
+
+    monkeypatch.setattr(segments, "within_edits", noted)
+    lines = [*crowd, overwritten(chance, line, 28), *outliers]
+    groups = groups_of(lines, [0] * len(crowd) + [*range(1, 22)])
+    assert groups == {0: 0, 1: 0, **{n: n for n in range(2, 22)}}
+    assert np.concatenate(verdicts).all()
+
+
+def test_a_crowd_makes_no_more_pairs_once_it_is_linked(monkeypatch):
+    chance, pairs = random.Random(6), []
+    line = "".join(chance.choices("abcdefghijklmnop", k=300))
+    crowd = sorted({overwritten(chance, line, 5) for _ in range(1000)})
+    other = "".join(chance.choices("abcdefghijklmnop", k=300))
+
+    def counted(*arguments, candidates=segments._Index.candidates):
+        for visitors, hosts in candidates(*arguments):
+            pairs.append(len(hosts))
+            yield visitors, hosts
+
+    monkeypatch.setattr(segments._Index, "candidates", counted)
+    lines = [*crowd, other, overwritten(chance, other, 30)]
+    groups = groups_of(lines, [*range(len(lines))])
+    assert Counter(groups.values()) == {0: len(crowd), len(crowd): 2}
+    assert sum(pairs) < 100 * len(crowd)
+
+
+@pytest.mark.parametrize("size", [10, 29, 95, 400, 1300])
+def test_segments_are_found_however_far_the_edits_move_them(size):
+    """Each line has a copy with as much damage as a link allows, made up for the test."""
+    chance, lines, edits = random.Random(size), [], size // 10
+    for _ in range(150):
+        letters = chance.choices("abcdefghijklmnopqrstuvwxyzäöж日", k=size)
+        lines.append("".join(letters))
+        added = chance.randint(0, edits // 2)
+        dropped = chance.randint(added, edits - added)
+        kinds = ["0{}"] * added + ["1"] * (edits - added - dropped) + [""] * dropped
+        stride = chance.choice([1, 5, 9, 10])
+        first = chance.randrange(size - stride * (edits - 1))
+        for place, kind in zip(range(first, size, stride), kinds[:: chance.choice([1, -1])]):
+            letters[place] = kind.format(letters[place])
+        lines.append("".join(letters))
+    numbers = [*range(len(lines))]
+    assert groups_of(lines, numbers) == {n: n - n % 2 for n in numbers}
+
+
+@pytest.mark.parametrize("longest", [12, 170])
+def test_the_band_of_bits_rules_out_exactly_the_pairs_beyond_their_limit(monkeypatch, longest):
+    monkeypatch.setattr(edit_distance, "_FEW_PAIRS", 1)
+    chance = random.Random(7)
+    alphabets = chance.choices(["ab", "aaaab", "acd日"], k=200)
+    texts = ["".join(chance.choices(own, k=chance.randint(1, longest))) for own in alphabets]
+    shorter, longer = zip(*(sorted(pair, key=len) for pair in zip(texts[::2], texts[1::2])))
+    distances = np.array(list(map(corpus.levenshtein, longer, shorter)))
+    gaps, rows = [len(a) - len(b) for a, b in zip(longer, shorter)], np.arange(len(longer))
+    sides = [Characters.of(pa.array(side)) for side in (longer, shorter)]
+    for limits in np.maximum([distances, distances - 1, distances // 2], gaps):
+        found = edit_distance.beyond_edits(*sides, rows, rows, limits)
+        assert (found == (distances > limits)).all()
