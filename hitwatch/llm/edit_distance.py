@@ -5,8 +5,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from hitwatch.llm.texts import Characters
 
-# The most characters that are compared in one step.
+# The most characters that are compared in one step, and the fewest that are worth a step.
 _STEP_CELLS = 2**20
+_FEW_CELLS = 2**10
 
 # Bands of about so many 64-bit words in all advance together, by so many columns at a time. Below
 # so many pairs the calls for each column cost more than they save.
@@ -128,8 +129,12 @@ def _wide_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sums of numbers whose 64-bit words lie along the first axis, the lowest first."""
     total = left + right
     if len(total) > 1:  # A full word hands on the carry of the nearest lower one that is not full.
-        carries = (2 * np.arange(len(total))[:, None] + (total < right)) * (~total != 0)
-        total[1:] += np.maximum.accumulate(carries[:-1]) & 1 == 1
+        carries, is_full, step = total[:-1] < right[:-1], total[:-1] == 2**64 - 1, 1
+        while step < len(carries):
+            carries[step:] |= carries[:-step] & is_full[step:]
+            is_full[step:] = is_full[step:] & is_full[:-step]
+            step *= 2
+        total[1:] += carries
     return total
 
 
@@ -142,13 +147,13 @@ def _closed(texts: Characters, end: int) -> tuple[np.ndarray, np.ndarray]:
 def _common_lengths(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray) -> np.ndarray:
     """For how many characters the texts agree from each pair of places, in growing strides."""
     lengths = np.zeros(len(at_a), np.int64)
-    running, stride = np.flatnonzero(a[at_a] == b[at_b]), 2
+    running, stride, done = (a.take(at_a) == b.take(at_b)).nonzero()[0], 2, 0
     while len(running):
-        stride = max(min(4 * stride, _STEP_CELLS // len(running)), 1)
-        ahead = lengths[running, None] + np.arange(stride)
-        a_ahead, b_ahead = at_a[running, None] + ahead, at_b[running, None] + ahead
+        stride = max(min(4 * stride, _STEP_CELLS // len(running)), _FEW_CELLS // len(running), 1)
+        ahead = np.arange(done, done + stride)
+        a_ahead, b_ahead = at_a.take(running)[:, None] + ahead, at_b.take(running)[:, None] + ahead
         differs = a.take(a_ahead, mode="clip") != b.take(b_ahead, mode="clip")
-        stopped = differs.any(axis=1)
-        lengths[running] += np.where(stopped, differs.argmax(axis=1), stride)
-        running = running[~stopped]
+        firsts = differs.argmax(axis=1)
+        lengths[running], done = done + firsts, done + stride
+        running = running[firsts + differs[:, 0] == 0]
     return lengths

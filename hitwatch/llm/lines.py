@@ -13,9 +13,9 @@ far more bits. The exact join of ``segments`` then finds every link between the
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 from hitwatch.llm import linking, segments
 from hitwatch.llm.documents import document_key, packed, unpacked
 from hitwatch.llm.edit_distance import within_edits
-from hitwatch.llm.texts import Characters, chunks, in_chunks, mix, offsets_of, readable, struct_of
+from hitwatch.llm.texts import (
+    Characters,
+    chunks,
+    folded_lines,
+    in_chunks,
+    mix,
+    offsets_of,
+    readable,
+    struct_of,
+)
 from hitwatch.operators.skew import broadcast_if_small, lookup_join
 from hitwatch.session import default_settings
 from hitwatch.sources.workspace import Staged, stage, stage_once_built
@@ -50,6 +59,10 @@ _SMALL_BUCKET = 4096
 _PARTS = ("bits0", "bits1", "bits2", "bits3")
 _BITS = 64 * len(_PARTS)
 
+# Grams are counted and sorted in runs of lines that have about so many, which suits the cache.
+_GRAMS_PER_TALLY = 2**16
+_GRAMS_PER_SORT = 2**11
+
 # Every step is staged, so its shuffle files can go at once instead of at a garbage collection.
 _SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -66,7 +79,8 @@ def deduplicate_lines(docs: DataFrame, *, min_percent: int = 90) -> DataFrame:
     Lines without a letter or digit always stay. A null text stays null and has no lines. Rows equal
     in id and text are one document and get equal results; missing ids rank last.
     """
-    n_lines = F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0))
+    feeds = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
+    n_lines = F.coalesce(feeds + 1, F.lit(0))
     row = (
         _shortened()
         .withField("n_lines", n_lines)
@@ -96,16 +110,41 @@ def simhash(lines: Characters) -> np.ndarray:
     weights let a small edit flip fewer bits than even ones would, while unrelated lines still
     differ in half. All sums are whole numbers that a float holds exactly.
     """
-    cells = lines.padded(GRAM_LENGTH // 2).gram_cells([GRAM_LENGTH], 20)
-    cells.sort()
-    is_new = np.ones(len(cells), np.int16)
-    is_new[1:] = cells[1:] != cells[:-1]
-    signed = np.zeros((len(lines.offsets) - 1, 2, _BITS), np.int16)
-    np.add.at(signed.ravel(), cells >> 11, is_new)
-    counters = (signed[:, 0] - signed[:, 1]).clip(-64, 64).astype(np.float32)
+    counters = np.empty((len(lines.offsets) - 1, _BITS), np.float32)
+    for first, last in _runs(lines.offsets, _GRAMS_PER_TALLY):
+        own = lines.offsets[first : last + 1]
+        cells = _sorted_grams(Characters(lines.codes[own[0] : own[-1]], own - own[0]))
+        signs = 1 - (cells >> 10 & 2).astype(np.int16)
+        signs[1:] *= cells[1:] != cells[:-1]
+        signed = np.zeros((last - first, _BITS), np.int16)
+        np.add.at(signed.ravel(), (cells >> 12).astype(np.intp), signs)
+        counters[first:last] = signed.clip(-64, 64)
     return np.packbits(counters @ _VOTES > 0, axis=1).view(np.int64)
 
 
+def _runs(offsets: np.ndarray, load: int) -> Iterator[tuple[int, int]]:
+    """The first and beyond the last of runs of lines that have about ``load`` characters."""
+    starts = offsets.searchsorted(np.arange(load, offsets[-1], load)).tolist()
+    return pairwise(sorted({0, *starts, len(offsets) - 1}))
+
+
+def _sorted_grams(lines: Characters) -> np.ndarray:
+    """Per gram, its line's number above a 20-bit hash of the lowest bytes of its characters."""
+    lines = Characters(lines.codes.astype(np.uint8), lines.offsets).padded(GRAM_LENGTH // 2)
+    codes, sizes = lines.codes.tobytes() + bytes(GRAM_LENGTH), np.diff(lines.offsets)
+    cells = np.ndarray(len(lines.codes), f"<u{GRAM_LENGTH}", codes, strides=1).copy()
+    cells *= np.uint32(0x85EBCA6B)
+    cells ^= cells >> 15
+    cells *= np.uint32(0xC2B2AE35)
+    cells >>= 12
+    cells |= (np.arange(len(sizes), dtype=np.uint32) << 20).repeat(sizes)
+    ends = lines.offsets[1:, None] - GRAM_LENGTH
+    cells[ends + np.arange(1, GRAM_LENGTH)] = cells[ends]  # These would run into the next line.
+    for first, last in _runs(lines.offsets, _GRAMS_PER_SORT):
+        cells[lines.offsets[first] : lines.offsets[last]].sort()
+    return cells
+
+
 def _vote_weights() -> np.ndarray:
     numbers = np.arange(_BITS)
     ranks = 1 + mix(numbers).argsort()[numbers[:, None] ^ numbers]
@@ -194,7 +233,9 @@ def _close_lines(occurrences: DataFrame, distinct: DataFrame, percent: int) -> D
 
     def confirm(pairs: DataFrame) -> DataFrame:
         is_link = in_chunks(partial(_verify, percent=percent), "boolean", "a_line", "b_line")
-        return linking.with_both_ends(pairs, broadcast_if_small(texts)).where(is_link)
+        pairs = linking.with_both_ends(pairs, broadcast_if_small(texts))
+        # A chunk takes as many steps as its most distant pair, so long lines are best together.
+        return pairs.sortWithinPartitions(F.octet_length("a_line")).where(is_link)
 
     groups = linking.link_groups(
         candidates.rows, confirm, plausible=_is_close, hub_only_up_to=_SMALL_BUCKET
@@ -220,12 +261,13 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
     """Per text, each normalised line with its length, digest and fingerprint."""
     split, described = pc.split_pattern(texts, "\n"), []
     for (lines,) in chunks([split.flatten()]):
-        normalised = Characters.of(lines).folded()
-        encoded = [line.encode() for line in normalised.texts()]
+        encoded = folded_lines(b"\n".join(lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+        folded = pa.array(encoded, pa.binary()).view(pa.string())
+        normalised = Characters.narrow(folded)
         digests = [hashlib.blake2b(line).digest()[:16] for line in encoded]
         described.append(
             struct_of(
-                line=pa.array(encoded, pa.binary()).view(pa.string()),
+                line=folded,
                 size=np.diff(normalised.offsets).astype(np.int32),
                 digest=pa.array(digests, pa.binary()),
                 **dict(zip(_PARTS, simhash(normalised).T.copy())),
@@ -236,13 +278,15 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
 
 def _buckets(sizes: pa.Array, *parts: pa.Array) -> pa.Array:
     """Per line, the number and the bits of each pair of blocks that it is joined on."""
-    blocks = np.column_stack(parts).view(np.uint16).astype(np.int64)
+    blocks = np.column_stack(parts).view(np.uint16).astype(np.uint32)
     is_below = [sizes.to_numpy() < length for length in PAIRS_BELOW_LENGTH]
     counts = np.select(is_below, list(PAIRS_BELOW_LENGTH.values()))
-    offsets, rows = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
-    numbers = np.arange(len(rows)) - offsets[rows]
-    first, second = (blocks[rows, np.take(ends, numbers)] for ends in zip(*BLOCK_PAIRS))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers << 32 | first << 16 | second)
+    buckets = np.empty(counts.sum(), np.int64)
+    for count in PAIRS_BELOW_LENGTH.values():
+        is_own = counts == count
+        first, second = (blocks[is_own].take(ends, axis=1) for ends in zip(*BLOCK_PAIRS[:count]))
+        buckets[is_own.repeat(counts)] = (first << 16 | second | np.arange(count) << 32).ravel()
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), buckets)
 
 
 def _verify(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:

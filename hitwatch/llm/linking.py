@@ -16,11 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitwatch.llm.texts import in_chunks
+from hitwatch.llm.texts import GOLDEN, in_chunks
 from hitwatch.operators.graph import EDGES_PER_TASK, connected_components
 from hitwatch.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
 from hitwatch.sources.workspace import Staged, stage
@@ -39,6 +38,13 @@ _TURN = 2**_TURN_BITS
 _PACKS_PER_TASK = 16
 _BUCKETS_AT_ONCE = 2**20
 
+# The sieve for shared buckets has so many bits for each, and at most so many in all.
+_SIEVE_BITS_PER_BUCKET = 32
+_SIEVE_BITS = 2**26
+
+# Buckets travel multiplied by GOLDEN, which spreads them evenly over all 64 bits. This undoes it.
+_UNSPREAD = np.uint64(pow(int(GOLDEN), -1, 2**64))
+
 PairTest = Callable[[Column, Column], Column]
 BucketRule = Callable[..., pa.Array] | None
 
@@ -50,16 +56,18 @@ def in_shared_buckets(nodes: DataFrame, derive: BucketRule = None, *inputs: str)
     Nodes need not store their buckets if ``derive`` computes them from the columns ``inputs``.
     """
     tally = partial(_tally, derive=derive, packs=_PACKS_PER_TASK * shuffle_partitions(nodes))
-    shared = (
+    shared = stage(
         nodes.select(list(inputs) if derive else F.col("buckets").cast("array<long>"))
-        .mapInArrow(tally, "pack long, buckets array<long>, members array<int>")
+        .mapInArrow(tally, "pack long, buckets binary, repeats binary")
         .groupBy("pack")
-        .applyInArrow(_add_up, "bucket long, members long")
+        .applyInArrow(_add_up, "bucket long, members long"),
+        buckets=F.count("*"),
     )
     if derive:
-        nodes = nodes.withColumn("buckets", in_chunks(derive, "array<long>", *inputs))
+        likely = in_chunks(_sieved(derive, shared), "array<long>", *inputs)
+        nodes = nodes.withColumn("buckets", likely)
     entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    return lookup_join(entries, stage(shared), "bucket", weight="members")
+    return lookup_join(entries, shared, "bucket", weight="members")
 
 
 def find_candidates(nodes: DataFrame, derive: BucketRule = None, *inputs: str) -> Staged:
@@ -156,24 +164,63 @@ def _gathered(batches: Iterator[pa.RecordBatch], derive: BucketRule) -> Iterator
 def _tally(
     batches: Iterator[pa.RecordBatch], derive: BucketRule, packs: int
 ) -> Iterator[pa.RecordBatch]:
-    """Count a task's buckets and deal them into packs. A bucket always goes to the same one."""
+    """Count a task's buckets and deal them into packs. A bucket always goes to the same one.
+
+    A pack has its distinct ``buckets``, and as ``repeats`` those with further members and how many.
+    Both are plain bytes, which Spark copies at once instead of number by number.
+    """
+    borders = np.arange(1, packs, dtype=np.uint64) * np.uint64((2**64 - 1) // packs)
     for entries in _gathered(batches, derive):
-        buckets, members = np.unique(entries, return_counts=True)
-        places = (buckets % packs).astype(np.min_scalar_type(packs))
-        order = np.argsort(places, kind="stable")
-        numbers, sizes = np.unique(places.astype(np.int64), return_counts=True)
-        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        flat = {"buckets": buckets[order], "members": members[order].astype(np.int32)}
-        lists = {name: pa.ListArray.from_arrays(offsets, own) for name, own in flat.items()}
-        yield pa.record_batch({"pack": numbers, **lists})
+        buckets, members = np.unique(entries.view(np.uint64) * GOLDEN, return_counts=True)
+        shared = np.flatnonzero(members > 1)
+        repeats = np.column_stack([buckets[shared], members[shared].astype(np.uint64) - 1])
+        parts = zip(
+            np.split(buckets, buckets.searchsorted(borders)),
+            np.split(repeats, repeats[:, 0].searchsorted(borders)),
+        )
+        rows = [
+            {"pack": pack, "buckets": own.tobytes(), "repeats": more.tobytes()}
+            for pack, (own, more) in enumerate(parts)
+            if len(own)
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _add_up(pack: pa.Table) -> pa.Table:
     """The buckets of one pack that have several members."""
-    buckets, members = (pc.list_flatten(pack[name]).to_numpy() for name in ("buckets", "members"))
-    buckets, places = np.unique(buckets, return_inverse=True)
-    members = np.bincount(places, members).astype(np.int64)
-    return pa.table({"bucket": buckets[members > 1], "members": members[members > 1]})
+    buckets = np.sort(np.frombuffer(b"".join(pack["buckets"].to_pylist()), np.uint64))
+    repeats = np.frombuffer(b"".join(pack["repeats"].to_pylist()), np.uint64)
+    again = buckets[1:][buckets[1:] == buckets[:-1]]
+    shared, places = np.unique(np.append(repeats[::2], again), return_inverse=True)
+    others = np.bincount(places, np.append(repeats[1::2], np.ones(len(again)))).astype(np.int64)
+    return pa.table({"bucket": (shared * _UNSPREAD).view(np.int64), "members": others + 1})
+
+
+def _sieved(derive: BucketRule, shared: Staged) -> BucketRule:
+    """``derive`` without most of the buckets that are not ``shared``, so that they make no rows.
+
+    The sieve is a bitmap of bounded size. A fuller one only lets more through to the join.
+    """
+    slots = min(_SIEVE_BITS_PER_BUCKET * shared.metrics["buckets"], _SIEVE_BITS) + 1
+    taken = (
+        shared.rows.selectExpr(f"int(pmod(bucket, {slots})) AS slot")
+        .groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))
+        .toArrow()
+    )
+    words = np.zeros(slots // 64 + 1, np.int64)
+    words[taken["word"].to_numpy()] = taken["bits"].to_numpy()
+
+    def likely(*columns: pa.Array) -> pa.Array:
+        lists = derive(*columns)
+        buckets = lists.values.to_numpy()
+        places = buckets % slots
+        kept = np.flatnonzero(words.take(places >> 6) >> (places & 63) & 1 == 1)
+        offsets = kept.searchsorted(lists.offsets.to_numpy()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, buckets[kept])
+
+    return likely
 
 
 def _confirmed(

@@ -21,7 +21,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +56,10 @@ _PACKED_TEXT = {
 _WHOLE_SEGMENTS = 2
 _EDITS_PER_WHOLE_SEGMENT = 28
 
+# Chance matches of a pair grow with the square of its edits. So do the further whole segments that
+# are asked of a long line, as far as it has any to spare; the first at so many edits.
+_LONG_LINE_EDITS = 56
+
 # An index has at most so many tables, and tells rare segments by a tally of so many hash bits.
 _TABLES = 48
 _TALLY_BITS = 20
@@ -66,10 +69,11 @@ _TALLY_BITS = 20
 _FEW_HOSTS = 8
 _PAIRS_PER_HOST = 8
 
-# About so many substrings or matches, and characters of visitors, of candidate pairs and of pairs
+# About so many substrings, matches, and characters of visitors, of candidate pairs and of pairs
 # to verify, are taken at a time.
 _STEP = 2**16
-_VISITOR_CHARACTERS = 2**21
+_MATCHES = 2**19
+_VISITOR_CHARACTERS = 2**20
 _CANDIDATE_CHARACTERS = 2**23
 _PAIR_CHARACTERS = 2**20
 
@@ -103,7 +107,7 @@ def links_between(lines: DataFrame, counts: dict[int, int], percent: int) -> Sta
         _routed(lines, routes)
         .select("task", _is_host().alias("is_host"), "component", "size", "line")
         .repartitionById(len(tasks), "task")
-        .sortWithinPartitions(F.desc("is_host"), "component")
+        .sortWithinPartitions(F.desc("is_host"), F.expr("if(is_host, component, size)"))
     )
     return stage(_searched(visits, percent))
 
@@ -165,7 +169,8 @@ def _links_from_store(lines: DataFrame, tasks: list[_Task], percent: int) -> Dat
     ]
     homes += [(len(tasks), size, 0, 1) for size in tasks[0].sizes if size < tasks[0].hosted[0]]
     hosted = _routed(lines, homes).where(_is_host()).select("component", "size", "line", "task")
-    stored = store(hosted.repartitionById(len(tasks) + 1, "task"), "task")
+    dealt = hosted.repartitionById(len(tasks) + 1, "task")
+    stored = store(dealt.sortWithinPartitions("task", "size"), "task")
 
     def visits(number: int) -> DataFrame:
         task = tasks[number]
@@ -209,8 +214,9 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     if not hosts:
         deque(batches, maxlen=0)  # Make sure that none comes late.
         return
-    index = _Index(hosts, percent)
-    for texts, *pairs in _gathered(index, chain(held, batches)):
+    index, first = _Index(hosts, percent), held[-1][held[-1]["is_host"].true_count :]
+    del held, hosts
+    for texts, *pairs in _gathered(index, chain([index.own, first], batches)):
         _merge_linked(index, pa.concat_arrays(texts), *map(np.concatenate, pairs))
     if index.merged:
         yield pa.record_batch({"a": list(index.merged), "b": list(index.merged.values())})
@@ -235,15 +241,16 @@ class _Index:
     """
 
     def __init__(self, hosts: list[pa.RecordBatch], percent: int):
-        table = pa.Table.from_batches(hosts)
-        self.lines, self.components = table["line"], table["component"].to_numpy()
-        self.sizes = table["size"].to_numpy().astype(np.int32)
+        (self.own,) = pa.Table.from_batches(hosts).combine_chunks().to_batches()
+        self.lines, self.components = self.own["line"], self.own["component"].to_numpy()
+        self.sizes = self.own["size"].to_numpy().astype(np.int32)
         self.edits = _edits(self.sizes.astype(np.int64), percent)
         wanted = self.edits + _WHOLE_SEGMENTS + self.edits // _EDITS_PER_WHOLE_SEGMENT
         self.width = max(int((self.sizes // wanted).min()), 1)
         self.segments = self.sizes // self.width
+        wanted += self.edits**2 // _LONG_LINE_EDITS**2
         self.needed = np.minimum(self.segments, wanted) - self.edits
-        self.narrow = _narrow(self.lines.combine_chunks())
+        self.narrow = Characters.narrow(self.lines, self.sizes)
 
         half = (int(self.segments.max()) + 1) // 2
         stretch = math.ceil(2 * half / _TABLES)
@@ -326,39 +333,46 @@ class _Index:
         self.runs = np.split(hosts[is_first], self.set_so_far[:-1, -1].cumsum())
 
     def _hits(self, lines: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In steps, the visitor and the run of hosts for each substring whose slot is taken."""
-        sizes, longest = np.diff(lines.offsets), int(self.sizes.max())
-        codes = np.pad(lines.codes, (0, longest + self.width))
-        windows = sliding_window_view(_hashes(codes, self.width, self.slot_bits), longest)
+        """In steps, the visitor and the run of hosts for each substring whose slot is taken.
+
+        Substrings are laid out by place, then by visitor. As the visitors have about one length,
+        those that a table needs then lie side by side, and overlapping tables share them.
+        """
+        sizes = np.diff(lines.offsets)
+        count, shortest, longest = len(sizes), int(sizes.min()), int(sizes.max())
+        rows = sliding_window_view(np.pad(lines.codes, (0, longest)), longest)[lines.offsets[:-1]]
+        slots = _hashes(rows.T.ravel(), self.width, self.slot_bits, stride=count)
+        words = np.right_shift(slots, 5, out=np.empty(len(slots), np.intp))
+        slots &= 31
+        starts = np.maximum(self.first[:, 0], shortest + self.first[:, 1]).clip(0) * count
+        ends = (np.minimum(self.last[:, 0], longest + self.last[:, 1]) + 1) * count
         tables = zip(self.bits, self.set_so_far, self.runs)
-        for first, last, table in zip(self.first, self.last, tables):
-            starts = np.maximum(max(first[0], 0), sizes + first[1])
-            spans = np.minimum(last[0], sizes + min(last[1], -self.width)) + 1 - starts
-            if spans.max() <= 0:
-                continue
+        for start, end, (bits, set_so_far, runs) in zip(starts, ends.clip(0, len(slots)), tables):
             # A copy brings the table into the cache far faster than scattered reads would.
-            bits, set_so_far, runs = (part.copy() for part in table)
-            starts = lines.offsets[:-1] + np.minimum(starts, sizes)
-            for step in _even_steps(len(sizes), spans.max()):
-                span = max(int(spans[step].max()), 1)
-                slots = windows[:, :span][starts[step]].ravel()
-                words = (slots >> 5).astype(np.intp)
-                rest = bits.take(words, mode="clip")
-                slots &= 31
-                rest <<= slots
+            bits, set_so_far, runs = bits.copy(), set_so_far.copy(), runs.copy()
+            for low, high in pairwise([*range(start, end, _STEP), end]):
+                rest = bits.take(words[low:high], mode="clip")
+                rest <<= slots[low:high]
                 hits = (rest >= _TOP_BIT).nonzero()[0]
-                found = set_so_far.take(words.take(hits)) - np.bitwise_count(rest.take(hits))
-                yield hits.astype(np.uint32) // span + step.start, runs.take(found)
+                found = set_so_far.take(words[low:high].take(hits, mode="clip"), mode="clip")
+                found -= np.bitwise_count(rest.take(hits, mode="clip"))
+                visitors = hits.astype(np.uint32) + np.uint32(low % count)
+                visitors -= visitors // count * count
+                yield visitors, runs.take(found, mode="clip")
 
     def _lookups(self, lines: Characters, components: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Visitors in order, each with the start and length of a run of hosts."""
+        """The matches with a host alone in its slot, as visitor above host, and then the others.
+
+        Those are visitors in order, each with the start and length of a run of hosts.
+        """
         bits = len(self.starts).bit_length()
-        kind = _unsigned(len(components) << bits)
+        kind = _unsigned(len(components) + 1 << bits)
         hits = [visitors.astype(kind) << bits | runs for visitors, runs in self._hits(lines)]
-        hits = np.sort(np.concatenate([np.zeros(0, kind), *hits]))
+        hits = np.concatenate([np.zeros(0, kind), *hits])
+        is_alone = hits & 2**bits - 1 < len(self.sizes)
+        single, hits = hits.compress(is_alone), np.sort(hits.compress(~is_alone))
         # A shared run counts once, which bounds the matches of a line that repeats itself.
-        again = np.flatnonzero(hits[1:] == hits[:-1])
-        hits = np.delete(hits, again[hits[again] & 2**bits - 1 >= len(self.sizes)])
+        hits = hits[_is_first(hits)]
         visitors, runs = (hits >> bits).astype(np.int64), (hits & 2**bits - 1).astype(np.int64)
         starts, ends = self.starts.take(runs), self.starts[1:].take(runs)
 
@@ -373,25 +387,29 @@ class _Index:
             )
             starts, ends = np.insert(starts, split + 1, after), np.insert(ends, split, before)
             visitors = np.insert(visitors, split, visitors[split])
-        return visitors, starts, ends - starts
+        return single, visitors, starts, ends - starts
 
     def _matches(self, lines: Characters, components: np.ndarray) -> Iterator[tuple]:
         """In steps, the visitors and hosts that may have enough matches, and how many they have."""
-        owners, starts, counts = self._lookups(lines, components)
+        single, owners, starts, counts = self._lookups(lines, components)
         offsets, bounds = offsets_of(counts), owners.searchsorted(np.arange(len(components) + 1))
-        bits, more = len(self.sizes).bit_length(), int(self.needed.min()) - 1
-        kind = _unsigned(len(components) << bits)
-        for visitors in _steps(np.diff(offsets[bounds]), 2 * _STEP):
+        bits, more = len(self.starts).bit_length(), int(self.needed.min()) - 1
+        steps = list(_steps(np.diff(offsets[bounds]) + 1, _MATCHES))
+        if len(steps) > 1:
+            single.sort()
+        borders = np.array([step.start for step in steps[1:]], single.dtype) << bits
+        for visitors, alone in zip(steps, np.split(single, single.searchsorted(borders))):
             own = slice(bounds[visitors.start], bounds[visitors.stop])
             rows = np.arange(own.stop - own.start).repeat(counts[own])
             wanted = np.arange(offsets[own.start], offsets[own.stop])
             wanted += (starts[own] - offsets[own]).take(rows, mode="clip")
-            pairs = (owners[own].astype(kind) << bits).take(rows, mode="clip")
-            pairs |= self.hosts.take(wanted, mode="clip")
+            pairs = (owners[own].astype(single.dtype) << bits).take(rows, mode="clip")
+            pairs = np.concatenate([pairs | self.hosts.take(wanted, mode="clip"), alone])
             pairs.sort()
             repeated = pairs[more:][pairs[more:] == pairs[: max(len(pairs) - more, 0)]]
-            pairs, repeats = np.unique(repeated.astype(np.int64), return_counts=True)
-            yield pairs >> bits, pairs & 2**bits - 1, repeats + more
+            firsts = np.flatnonzero(_is_first(repeated))
+            pairs = repeated[firsts].astype(np.int64)
+            yield pairs >> bits, pairs & 2**bits - 1, np.diff(firsts, append=len(repeated)) + more
             self.spent, done = self.spent + len(pairs), visitors.stop
             is_outdated = self.spent > self.patience and len(self.merged) > len(self.known)
             if is_outdated and done < len(components):
@@ -410,32 +428,29 @@ class _Index:
         self.groups, self.hosts = groups[order], order[self.keys & 0xFFFFFFFF].astype(np.uint32)
 
 
-def _narrow(texts: pa.Array) -> Characters:
-    """The texts with each character as its last byte in UTF-8. That can only make more matches."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    start, end = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
-    codes = np.frombuffer(data, np.uint8)[start:end]
-    is_last = np.ones(len(codes), bool)
-    np.greater_equal(codes[1:].view(np.int8), -64, out=is_last[:-1])
-    return Characters(codes[is_last], offsets_of(pc.utf8_length(texts).to_numpy()))
-
-
-def _hashes(codes: np.ndarray, width: int, bits: int = 32) -> np.ndarray:
-    """A hash of each run of ``width`` characters, put together from those of two shorter runs."""
-    result = np.empty(max(len(codes) - width + 1, 0), np.uint32)
-    for start in range(0, len(result), _STEP):
-        hashes, covered = codes[start : start + _STEP + width - 1].astype(np.uint32), 1
+def _hashes(codes: np.ndarray, width: int, bits: int = 32, stride: int = 1) -> np.ndarray:
+    """A hash of each run of ``width`` codes ``stride`` apart, from those of two shorter runs."""
+    reach = (width - 1) * stride
+    result, at_once = np.empty(max(len(codes) - reach, 0), np.uint32), max(_STEP, 4 * reach)
+    for start in range(0, len(result), at_once):
+        hashes, covered = codes[start : start + at_once + reach].astype(np.uint32), 1
         while covered < width:
             step = min(covered, width - covered)
-            left = hashes[:-step] * _MULTIPLIERS[covered.bit_length()]
-            left += hashes[step:]
+            left = hashes[: -step * stride] * _MULTIPLIERS[covered.bit_length()]
+            left += hashes[step * stride :]
             hashes, covered = left, covered + step
         hashes *= _MULTIPLIERS[0]
-        np.right_shift(hashes, 32 - bits, out=result[start : start + _STEP])
+        np.right_shift(hashes, 32 - bits, out=result[start : start + at_once])
     return result
 
 
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    is_first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_first[1:])
+    return is_first
+
+
 def _unsigned(limit: int) -> type:
     """The type for numbers below ``limit``; 32 bits sort twice as fast."""
     return np.uint32 if limit <= 2**32 else np.uint64
@@ -445,10 +460,13 @@ def _gathered(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[Iter
     """Lots of candidates: the visitors' texts, and per pair their component, host and turn."""
     held, load = [], 0
     for batch in batches:
-        batch = batch.sort_by("size")
-        for lot in _steps(batch["size"].to_numpy(), _VISITOR_CHARACTERS):
-            lines, components = batch["line"][lot], batch["component"][lot].to_numpy()
-            for visitors, hosts in index.candidates(_narrow(lines), components):
+        sizes = batch["size"].to_numpy()
+        order = sizes.argsort(kind="stable")
+        for lot in _steps(np.full(len(sizes), sizes.max(initial=0)), _VISITOR_CHARACTERS):
+            own = batch.take(order[lot])
+            lines, components = own["line"], own["component"].to_numpy()
+            narrow = Characters.narrow(lines, sizes[order[lot]])
+            for visitors, hosts in index.candidates(narrow, components):
                 turns = np.arange(len(visitors)) - visitors.searchsorted(visitors)
                 held.append((lines.take(visitors[turns == 0]), components[visitors], hosts, turns))
                 load += int(index.sizes[hosts].sum())
@@ -461,7 +479,7 @@ def _gathered(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[Iter
 
 def _merge_linked(index: _Index, texts: pa.Array, *pairs: np.ndarray) -> None:
     """Verify ever more pairs of each visitor, so that an early link spares it the rest."""
-    merged, narrow, allowed = index.merged, _narrow(texts), 2
+    merged, narrow, allowed = index.merged, Characters.narrow(texts), 2
     pairs = [np.cumsum(pairs[-1] == 0) - 1, *pairs]
     while len(pairs[0]):
         visitors, components, hosts, turns = pairs
@@ -472,7 +490,7 @@ def _merge_linked(index: _Index, texts: pa.Array, *pairs: np.ndarray) -> None:
         for step in _steps(index.sizes[hosts[due]] + ROW_BYTES, _PAIR_CHARACTERS):
             own = due[step]
             left = Characters.of(texts.take(visitors[own]))
-            right = Characters.of(pa.array([index.lines[host].as_py() for host in hosts[own]]))
+            right = Characters.of(index.lines.take(hosts[own]))
             limits = index.edits[hosts[own]]
             limits[_lost_grams(left, right) > _GRAM_LENGTH * limits] = -1
             links = own[within_edits(left, right, limits)]

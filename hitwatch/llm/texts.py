@@ -117,6 +117,33 @@ def fold_to_word(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else SPACE
 
 
+# ASCII but for the line feed is folded; the bytes of wider characters stay.
+_FOLDED_BYTES = bytes(fold_to_word(chr(n)) if n < 128 and chr(n) != "\n" else n for n in range(256))
+
+
+def folded_lines(text: bytes) -> list[bytes]:
+    """The lines of a UTF-8 text as :meth:`Characters.folded` gives them, without decoding ASCII."""
+    codes = np.frombuffer(bytearray(text.translate(_FOLDED_BYTES)), np.uint8)
+    places = np.flatnonzero(codes >= 128)
+    wide = np.frombuffer(codes[places].tobytes().decode().encode("utf-32-le"), np.uint32)
+    folded = Characters(wide, offsets_of([len(wide)])).each(fold_to_word, np.uint32)
+    lengths, is_gap = _utf8_lengths(wide), folded == SPACE
+    resized = np.unique(wide[~is_gap & (_utf8_lengths(folded) != lengths)])
+    if len(resized):  # The lower case of a few letters does not fit into their place.
+        for letter in map(chr, resized):
+            text = text.replace(letter.encode(), chr(fold_to_word(letter)).encode())
+        return folded_lines(text)
+    filled = folded.repeat(np.where(is_gap, lengths, 1))
+    codes[places] = np.frombuffer(filled.tobytes().decode("utf-32-le").encode(), np.uint8)
+    is_kept = codes != SPACE
+    is_kept[1:] |= codes[:-1] > SPACE
+    return [line.rstrip() for line in codes[is_kept].tobytes().split(b"\n")]
+
+
+def _utf8_lengths(codes: np.ndarray) -> np.ndarray:
+    return np.uint8(1) + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+
+
 @dataclass(frozen=True)
 class Characters:
     """The code points of several texts in one array; text ``i`` starts at ``offsets[i]``."""
@@ -131,6 +158,21 @@ class Characters:
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         return cls(codes, offsets_of(pc.utf8_length(texts).to_numpy()))
 
+    @classmethod
+    def narrow(cls, texts: pa.Array, sizes: np.ndarray | None = None) -> "Characters":
+        """Each character as its last byte in UTF-8: few bytes to hash, but some fall together.
+
+        ``sizes`` spares counting the characters of each text.
+        """
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        start, end = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]]
+        codes = np.frombuffer(data, np.uint8)[start:end]
+        is_last = np.ones(len(codes), bool)
+        np.greater_equal(codes[1:].view(np.int8), -64, out=is_last[:-1])
+        sizes = pc.utf8_length(texts).to_numpy() if sizes is None else sizes
+        return cls(codes[is_last], offsets_of(sizes))
+
     def rows(self) -> np.ndarray:
         """For each character, the number of its text."""
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.uint32), np.diff(self.offsets))

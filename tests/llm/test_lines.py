@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitwatch.llm import linking
 from hitwatch.llm.edit_distance import within_edits
 from hitwatch.llm.lines import BLOCK_PAIRS, deduplicate_lines, drop_duplicate_lines, simhash
-from hitwatch.llm.texts import Characters
+from hitwatch.llm.texts import Characters, folded_lines
 from tests.llm import corpus
 
 
@@ -46,6 +46,24 @@ def test_the_edit_test_agrees_with_the_whole_table():
         assert (found == (distances <= limits)).all()
 
 
+def test_folding_bytes_agrees_with_folding_every_character():
+    chance = random.Random(8)
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    # Jumbles made up for the test, with letters whose lower case has more or fewer bytes.
+    letters = "aZ9 .\n\r\0ÄİȺẞ\u212a—\u0301日😀𐐀"
+    jumbles = ["".join(chance.choices(letters, k=chance.randint(0, 12))) for _ in range(2000)]
+    for text in [everything, *jumbles]:
+        expected = characters(text.split("\n")).folded().texts()
+        assert [line.decode() for line in folded_lines(text.encode())] == expected
+
+
+def test_a_fingerprint_does_not_depend_on_the_neighbouring_lines():
+    chance = random.Random(9)
+    lines = [corpus.prose(chance, 900)[: chance.choice([0, 1, 3, 80, 3000])] for _ in range(100)]
+    alone = np.concatenate([simhash(characters([line])) for line in lines])
+    assert (simhash(characters(lines)) == alone).all()
+
+
 def test_mistyped_lines_mostly_share_a_block_and_unrelated_ones_do_not():
     chance = random.Random(2)
     lines = [corpus.prose(chance, 40) for _ in range(500)]

@@ -1,5 +1,6 @@
 """Buckets that their hubs do not settle lose no link, and cost few pairs where links are common."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +36,26 @@ def test_a_loose_crowd_is_joined_up_long_before_all_pairs_are_tried(spark):
     groups, tried = link_one_bucket(spark, 3000, "pmod(hash(least(a, b), greatest(a, b)), 5) = 0")
     assert groups == [(node, 0) for node in range(3000)]
     assert tried < 40 * 3000
+
+
+@pytest.mark.parametrize("is_sieve_full", [False, True])
+def test_lone_buckets_hardly_reach_the_join_and_all_shared_ones_do(
+    spark, monkeypatch, is_sieve_full
+):
+    joined = []
+
+    def derive(nodes: pa.Array) -> pa.Array:
+        own = [[-1 - n // 4, *range(50 * n, 50 * n + 50)] for n in nodes.to_pylist()]
+        return pa.array(own, pa.list_(pa.int64()))
+
+    def counted(entries, *arguments, lookup_join=linking.lookup_join, **options):
+        joined.append(entries.count())
+        return lookup_join(entries, *arguments, **options)
+
+    monkeypatch.setattr(linking, "lookup_join", counted)
+    if is_sieve_full:
+        monkeypatch.setattr(linking, "_SIEVE_BITS", 64)
+    nodes = spark.range(0, 1000, 1, 7).selectExpr("id AS node")
+    shared = linking.in_shared_buckets(nodes, derive, "node").select("node", "bucket", "members")
+    assert sorted(map(tuple, shared.collect())) == [(n, -1 - n // 4, 4) for n in range(1000)]
+    assert sum(joined) == 51_000 if is_sieve_full else sum(joined) < 5000

@@ -114,6 +114,38 @@ def test_near_misses_of_a_crowd_are_spared_the_slow_edit_test(monkeypatch):
     assert np.concatenate(verdicts).all()
 
 
+def test_long_lines_that_share_only_a_passage_are_no_candidates():
+    chance = random.Random(8)
+    passage, *rests = ("".join(chance.choices("abcdefghijklmnop", k=3750)) for _ in range(3))
+    # Each rest repeats itself, so the shared passage has the rarest segments.
+    lines = [passage[:250] + (rest[:90] * 42)[:3750] for rest in rests]
+    hosts = pa.record_batch({"component": [0, 1], "size": [4000] * 2, "line": lines})
+    found = segments._Index([hosts], 90).candidates(Characters.of(hosts["line"]), np.arange(2))
+    assert sum(len(visitors) for visitors, _ in found) == 0
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 2**20])
+def test_groups_do_not_depend_on_how_much_is_taken_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(segments, "_MATCHES", at_once)
+    monkeypatch.setattr(segments, "_STEP", 97 * at_once)
+    monkeypatch.setattr(segments, "_VISITOR_CHARACTERS", 500 * at_once)
+    chance, found = random.Random(9), set()
+    for _ in range(40):
+        line = "".join(chance.choices("abcd日", k=chance.randint(80, 100)))
+        for _ in range(6):
+            found.add(line)
+            for _ in range(chance.randint(4, 11)):
+                place = chance.randint(0, len(line))
+                line = line[:place] + chance.choice(["", "a", "bc"]) + line[place + 1 :]
+    lines, numbers = sorted(found), [*range(len(found))]
+    pairs = np.array(list(combinations(numbers, 2)))
+    sides = [Characters.of(pa.array(lines).take(ends)) for ends in pairs.T]
+    limits = np.array(list(map(len, lines)))[pairs].max(axis=1) // 10
+    links = pairs[edit_distance.within_edits(*sides, limits)].tolist()
+    assert len(links) > 40
+    assert groups_of(lines, numbers) == corpus.lowest_reachable(numbers, links)
+
+
 def test_a_crowd_makes_no_more_pairs_once_it_is_linked(monkeypatch):
     chance, pairs = random.Random(6), []
     line = "".join(chance.choices("abcdefghijklmnop", k=300))
@@ -164,3 +196,13 @@ def test_the_band_of_bits_rules_out_exactly_the_pairs_beyond_their_limit(monkeyp
     for limits in np.maximum([distances, distances - 1, distances // 2], gaps):
         found = edit_distance.beyond_edits(*sides, rows, rows, limits)
         assert (found == (distances > limits)).all()
+
+
+@pytest.mark.parametrize("words", [1, 2, 3, 6, 17])
+def test_carries_run_through_any_number_of_full_words(words):
+    chance, values = random.Random(words), [0, 1, 2**64 - 1]
+    picks = [chance.choices(values, odds, k=500 * words) for odds in ([1, 1, 9], [9, 1, 1])]
+    left, right = np.array(picks, "<u8").reshape(2, words, 500)
+    for columns in zip(left.T, right.T, edit_distance._wide_sum(left, right).T):
+        a, b, total = (int.from_bytes(column.tobytes(), "little") for column in columns)
+        assert total == (a + b) % 2 ** (64 * words)
